@@ -1,0 +1,47 @@
+"""Watching the headers of arriving files, since a column that a header lacks loads silently as null."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridelake.ingest.feeds import Feed, feed_property, owning_feed
+from ridelake.schemas import BRONZE_SCHEMAS, without_lineage
+from ridelake.sources.csv_formats import BY_HEADER, header_names
+
+# After any byte-order mark and blank lines, the first line with its CR, if it has one.
+_FIRST_LINE = r"\A\x{FEFF}?(?: *+\r?\n)*+([^\n]*)"
+
+
+def header_drift(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Per table and header layout: its files, when they came, and what it lacks, adds or reorders.
+
+    ``files`` has ``stage_path``, ``modified_at`` and ``file_bytes``. Only feeds in the header format count.
+    """
+    table = feed_property(feeds, lambda feed: feed.table if feed.format == BY_HEADER else None)
+    columns = feed_property(feeds, lambda feed: without_lineage(BRONZE_SCHEMAS[feed.table]).names, "array<string>")
+    first_line = F.regexp_extract(F.make_valid_utf8(F.col("file_bytes").cast("string")), _FIRST_LINE, 1)
+    headers = (
+        files.withColumn("metadata_id", owning_feed(feeds, "stage_path"))
+        .where(F.col("metadata_id").isin([feed.id for feed in feeds if feed.format == BY_HEADER]))
+        .select("metadata_id", "modified_at", F.regexp_replace(first_line, r"\r\z", "").alias("header"))
+        .where(F.trim("header") != "")
+        .withColumns({"target_table_name": table, "expected": columns, "names": header_names(F.col("header"))})
+    )
+    layouts = headers.groupBy("target_table_name", "expected", F.array_join("names", ",").alias("layout")).agg(
+        F.count("*").alias("files"),
+        F.min("modified_at").alias("first_seen"),
+        F.max("modified_at").alias("last_seen"),
+        F.min("names").alias("names"),
+    )
+    unknown = F.filter("names", lambda name: ~F.array_contains("expected", name))
+    return layouts.select(
+        "target_table_name",
+        "layout",
+        "files",
+        "first_seen",
+        "last_seen",
+        F.array_join(F.array_except("expected", "names"), ",").alias("missing_columns"),
+        F.array_join(unknown, ",").alias("unknown_columns"),
+        (F.array_intersect("names", "expected") != F.array_intersect("expected", "names")).alias("reordered"),
+    )
