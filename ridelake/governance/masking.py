@@ -6,7 +6,7 @@ A mask is a projection, not an access control: whoever can read the files can re
 import warnings
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
@@ -34,6 +34,13 @@ def is_mismatched(field: StructField) -> bool:
     return tag_of(field) is not None and not is_masked(field)
 
 
+def masked_sql(field: StructField) -> str:
+    """The SQL expression for what a reader who isn't exempt sees in a column."""
+    if not is_masked(field):
+        return f"`{field.name}`"
+    return f"CAST({MASKS[tag_of(field)][1]!r} AS {field.dataType.simpleString()})"
+
+
 def apply_masking(rows: DataFrame, role: str | None) -> DataFrame:
     """The rows as a reader with this active role sees them. A missing role isn't exempt.
 
@@ -44,12 +51,20 @@ def apply_masking(rows: DataFrame, role: str | None) -> DataFrame:
     if visible := [field.name for field in rows.schema if is_mismatched(field)]:
         message = f"no mask fits the tag and type of {', '.join(visible)}; the values stay visible"
         warnings.warn(message, TagMismatchWarning, stacklevel=2)
-    masks = {
-        field.name: F.lit(MASKS[tag_of(field)][1]).cast(field.dataType).alias(field.name, metadata=field.metadata)
-        for field in rows.schema
-        if is_masked(field)
-    }
-    return rows.select([masks.get(name, name) for name in rows.columns])
+    return rows.select(
+        [F.expr(masked_sql(f)).alias(f.name, metadata=f.metadata) if is_masked(f) else f.name for f in rows.schema]
+    )
+
+
+def register_sql_masks(spark: SparkSession) -> None:
+    """Define ``mask_numeric(value, tag, role)`` and ``mask_string(value, tag, role)`` for the session's SQL."""
+    exempt = ", ".join(map(repr, EXEMPT_ROLES))
+    for name, tag, sql_type in (("mask_numeric", NUMERIC_INFO, "BIGINT"), ("mask_string", STRING_INFO, "STRING")):
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(clear {sql_type}, tag STRING, active_role STRING) "
+            f"RETURNS {sql_type} "
+            f"RETURN if(tag = {tag!r} AND coalesce(active_role, '') NOT IN ({exempt}), {MASKS[tag][1]!r}, clear)"
+        )
 
 
 def as_seen_by(rows: DataFrame, *roles: str) -> DataFrame:

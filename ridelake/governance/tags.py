@@ -6,9 +6,9 @@ before writing.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 PII_INFO, SENSITIVITY = "PII_INFO", "SENSITIVITY"
 NUMERIC_INFO, STRING_INFO = "NUMERIC_INFO", "STRING_INFO"
@@ -17,26 +17,34 @@ NUMERIC_INFO, STRING_INFO = "NUMERIC_INFO", "STRING_INFO"
 ALLOWED_VALUES = {PII_INFO: (NUMERIC_INFO, STRING_INFO), SENSITIVITY: None}
 
 
-def tag_columns(rows: DataFrame, tag: str, values: Mapping[str, str]) -> DataFrame:
-    """Put ``tag`` on exactly the columns named in ``values``; their other tags stay."""
+def tag_schema(schema: StructType, tag: str, values: Mapping[str, str]) -> StructType:
+    """The schema with ``tag`` on exactly the columns named in ``values``; other tags stay."""
     if tag not in ALLOWED_VALUES:
         raise ValueError(f"unknown tag {tag!r}; known are {', '.join(ALLOWED_VALUES)}")
     allowed = ALLOWED_VALUES[tag]
     if allowed and (refused := [value for value in values.values() if value not in allowed]):
         raise ValueError(f"{tag} accepts only {' and '.join(allowed)}, not {refused}")
     values = {name.lower(): value for name, value in values.items()}
-    if unknown := values.keys() - {name.lower() for name in rows.columns}:
+    if unknown := values.keys() - {name.lower() for name in schema.names}:
         raise ValueError(f"can't tag unknown columns {sorted(unknown)}")
 
-    changed = {}
-    for field in rows.schema:
+    def retagged(field: StructField) -> StructField:
         metadata = {key: value for key, value in field.metadata.items() if key != tag}
         if field.name.lower() in values:
             metadata[tag] = values[field.name.lower()]
-        if metadata != field.metadata:
-            # The cast keeps a column that loses its only tag from inheriting it again.
-            changed[field.name] = F.col(field.name).cast(field.dataType).alias(field.name, metadata=metadata)
-    return rows.select([changed.get(name, name) for name in rows.columns])
+        return StructField(field.name, field.dataType, field.nullable, metadata)
+
+    return StructType([retagged(field) for field in schema])
+
+
+def tag_columns(rows: DataFrame, tag: str, values: Mapping[str, str]) -> DataFrame:
+    """The rows with the tags of :func:`tag_schema`."""
+
+    def column(old: StructField, new: StructField) -> Column | str:
+        # The cast keeps a column that loses its only tag from inheriting it again.
+        return new.name if old == new else F.col(new.name).cast(new.dataType).alias(new.name, metadata=new.metadata)
+
+    return rows.select(list(map(column, rows.schema, tag_schema(rows.schema, tag, values))))
 
 
 def tag_of(field: StructField, tag: str = PII_INFO) -> str | None:

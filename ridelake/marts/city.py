@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.months import month_key
-from ridelake.marts.executive import EXECUTIVE_COLUMNS
 from ridelake.marts.monthly_feeds import CITY_MONTH, typed_buckets
 from ridelake.operators.joins import left_join_many
 from ridelake.operators.shares import share_of_total
+from ridelake.schemas import CITY_SCHEMA
 
 
 def bucket_shares(buckets: DataFrame) -> DataFrame:
@@ -26,5 +26,4 @@ def city_view(executive: DataFrame, buckets: DataFrame) -> DataFrame:
 
     The executive measures repeat on every bucket row, so don't sum them.
     """
-    expanded = left_join_many(executive, bucket_shares(buckets), ["city_id", "month"])
-    return expanded.select(*EXECUTIVE_COLUMNS, "trips_bucket", "repeat_passenger_count", "bucket_share")
+    return left_join_many(executive, bucket_shares(buckets), ["city_id", "month"]).select(CITY_SCHEMA.names)

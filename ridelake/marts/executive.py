@@ -18,16 +18,7 @@ from ridelake.marts.monthly_feeds import (
 )
 from ridelake.operators.bags import count_copies, union_all
 from ridelake.operators.joins import lookup
-
-# The mart's columns, in order.
-EXECUTIVE_COLUMNS = """
-    city_id city_name month month_name start_of_month
-    total_trips total_revenue total_distance_km avg_passenger_rating avg_driver_rating
-    distance_km_new distance_km_repeated revenue_new revenue_repeated trips_new trips_repeated
-    revenue_weekday revenue_weekend trips_weekday trips_weekend day_type
-    new_passengers repeat_passengers total_passengers total_target_trips target_new_passengers
-    avg_fare_per_km_new avg_fare_per_km_repeat
-""".split()
+from ridelake.schemas import EXECUTIVE_SCHEMA
 
 
 def executive_view(
@@ -52,9 +43,10 @@ def with_calendar(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     return lookup(trips, days, "date")
 
 
-def trip_subtotals(dated_trips: DataFrame) -> DataFrame:
+def trip_subtotals(dated_trips: DataFrame, *more_keys: str) -> DataFrame:
     """Counts and sums that may be added up over any split of the trips."""
     return dated_trips.groupBy(
+        *more_keys,
         "city_id",
         "start_of_month",
         "month_name",
@@ -91,7 +83,7 @@ def executive_view_from_subtotals(
             }
         )
         .join(plans, ["city_id", "month"], "left")
-        .select(EXECUTIVE_COLUMNS)
+        .select(EXECUTIVE_SCHEMA.names)
     )
 
 

@@ -5,9 +5,10 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ridelake.concurrency import together
-from ridelake.governance.tags import NUMERIC_INFO, PII_INFO, tag_columns
+from ridelake.governance.tags import NUMERIC_INFO, PII_INFO, tag_columns, tag_schema
 from ridelake.marts.city import city_view
 from ridelake.marts.executive import executive_view
 from ridelake.marts.passenger import passenger_view
@@ -15,7 +16,10 @@ from ridelake.schemas import (
     BUCKETS,
     CALENDAR,
     CITIES,
+    CITY_SCHEMA,
+    EXECUTIVE_SCHEMA,
     GOLD,
+    PASSENGER_SCHEMA,
     PASSENGER_TARGETS,
     RATING_TARGETS,
     SUMMARY,
@@ -31,6 +35,7 @@ class Mart:
     """A gold table. ``compute`` takes the stored ``gold_inputs``, then the silver mirrors of ``inputs``."""
 
     name: str
+    schema: StructType
     compute: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     sensitive_columns: tuple[str, ...]
@@ -39,8 +44,16 @@ class Mart:
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(GOLD, self.name)
 
+    @property
+    def tags(self) -> dict[str, str]:
+        return dict.fromkeys(self.sensitive_columns, NUMERIC_INFO)
+
+    @property
+    def tagged_schema(self) -> StructType:
+        return tag_schema(self.schema, PII_INFO, self.tags)
+
     def tagged(self, rows: DataFrame) -> DataFrame:
-        return tag_columns(rows, PII_INFO, dict.fromkeys(self.sensitive_columns, NUMERIC_INFO))
+        return tag_columns(rows, PII_INFO, self.tags)
 
 
 # The columns that reveal revenue, in the executive and the city mart.
@@ -56,12 +69,14 @@ _REVENUE_COLUMNS = (
 
 EXECUTIVE = Mart(
     name="executive_view",
+    schema=EXECUTIVE_SCHEMA,
     compute=executive_view,
     inputs=(TRIPS, CALENDAR, CITIES, SUMMARY, TRIP_TARGETS, PASSENGER_TARGETS),
     sensitive_columns=(*_REVENUE_COLUMNS, "total_distance_km"),
 )
 CITY = Mart(
     name="city_view",
+    schema=CITY_SCHEMA,
     compute=city_view,
     gold_inputs=(EXECUTIVE.name,),
     inputs=(BUCKETS,),
@@ -69,6 +84,7 @@ CITY = Mart(
 )
 PASSENGER = Mart(
     name="passenger_view",
+    schema=PASSENGER_SCHEMA,
     compute=passenger_view,
     inputs=(*EXECUTIVE.inputs, RATING_TARGETS),
     sensitive_columns=(

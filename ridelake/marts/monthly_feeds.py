@@ -1,6 +1,6 @@
 """The monthly feeds with their text read as dates and numbers. Unreadable text becomes null.
 
-Each function returns ``city_id``, ``date`` (the month as it was given, which isn't always its first
+A typed feed has ``city_id``, ``date`` (the month as it was given, which isn't always its first
 day), ``start_of_month``, the feed's values and the lineage columns that its input has.
 """
 
@@ -16,9 +16,14 @@ CITY_MONTH = ["city_id", "start_of_month"]
 PASSENGER_COUNTS = ["new_passengers", "repeat_passengers", "total_passengers"]
 
 
+def month_date(feed: DataFrame) -> Column:
+    """A feed's ``month`` as a date, whether it is stored as one or as text."""
+    return F.col("month") if isinstance(feed.schema["month"].dataType, DateType) else iso_date("month")
+
+
 def dated(feed: DataFrame, *values: Column | str) -> DataFrame:
-    """Any monthly feed, whether its ``month`` is a date or text, with the given values."""
-    date = F.col("month") if isinstance(feed.schema["month"].dataType, DateType) else iso_date("month")
+    """Any monthly feed, with the given values."""
+    date = month_date(feed)
     lineage = [name for name in LINEAGE.names if name in feed.columns]
     return feed.select("city_id", date.alias("date"), month_start(date).alias("start_of_month"), *values, *lineage)
 

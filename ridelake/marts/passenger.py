@@ -11,14 +11,7 @@ from ridelake.functions.text import iso_date, whole_number
 from ridelake.marts.monthly_feeds import CITY_MONTH, PASSENGER_COUNTS, typed_summary
 from ridelake.operators.bags import count_copies, repeat_rows
 from ridelake.operators.joins import lookup
-
-# The mart's columns, in order.
-PASSENGER_COLUMNS = """
-    city_id city_name month_key month_name start_of_month
-    total_passengers new_passengers repeat_passengers repeat_passenger_rate
-    avg_passenger_rating avg_driver_rating
-    target_avg_passenger_rating target_new_passengers new_pax_target_delta new_pax_target_attainment
-""".split()
+from ridelake.schemas import PASSENGER_SCHEMA
 
 
 def passenger_view(
@@ -38,16 +31,10 @@ def passenger_view(
     ``corrected``, counts are taken once and ratings cover all of the month's trips.
     """
     months = calendar.select("start_of_month", "month_name")
-    if corrected:
-        months = months.distinct()
-        rated_days = calendar.select("date", "start_of_month")
-    else:
-        rated_days = calendar.select(F.col("start_of_month").alias("date"), "start_of_month").distinct()
-
     goals = count_copies(rating_targets.select("city_id", "target_avg_passenger_rating"), "goal_copies")
     rows = (
-        _passenger_counts(summary, cities, months)
-        .join(_monthly_ratings(trips, rated_days), CITY_MONTH, "left")
+        _passenger_counts(summary, cities, months.distinct() if corrected else months)
+        .join(_monthly_ratings(trips, rated_days(calendar, corrected)), CITY_MONTH, "left")
         .join(_monthly_targets(trip_targets, passenger_targets), ["city_id", "month_key"], "left")
         .join(goals, "city_id", "left")
     )
@@ -60,7 +47,14 @@ def passenger_view(
         }
     )
     copies = F.coalesce("target_copies", F.lit(1)) * F.coalesce("goal_copies", F.lit(1))
-    return repeat_rows(rows, copies).select(PASSENGER_COLUMNS)
+    return repeat_rows(rows, copies).select(PASSENGER_SCHEMA.names)
+
+
+def rated_days(calendar: DataFrame, corrected: bool = False) -> DataFrame:
+    """Each ``date`` whose trips count towards the ratings of a ``start_of_month``, as often as they count."""
+    if corrected:
+        return calendar.select("date", "start_of_month")
+    return calendar.select(F.col("start_of_month").alias("date"), "start_of_month").distinct()
 
 
 def _passenger_counts(summary: DataFrame, cities: DataFrame, months: DataFrame) -> DataFrame:
@@ -76,11 +70,11 @@ def _passenger_counts(summary: DataFrame, cities: DataFrame, months: DataFrame)
     return named.withColumns({name: F.col(name) * weight for name in PASSENGER_COUNTS})
 
 
-def _monthly_ratings(trips: DataFrame, rated_days: DataFrame) -> DataFrame:
+def _monthly_ratings(trips: DataFrame, days: DataFrame) -> DataFrame:
     """Mean ratings per city and month over the trips on the days that count for that month."""
     ratings = ("passenger_rating", "driver_rating")
     means = [weighted_mean(F.col(name), F.col("copies")).alias(f"avg_{name}") for name in ratings]
-    return lookup(trips, count_copies(rated_days), "date").groupBy(CITY_MONTH).agg(*means)
+    return lookup(trips, count_copies(days), "date").groupBy(CITY_MONTH).agg(*means)
 
 
 def _monthly_targets(trip_targets: DataFrame, passenger_targets: DataFrame) -> DataFrame:

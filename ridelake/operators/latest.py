@@ -9,16 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.bags import without_nulls
+from ridelake.operators.joins import lookup
+
 
 def latest_loaded(value: str) -> Column:
     """Aggregate: the value of the latest load, then of the last record, then the greatest; nulls lowest."""
     return F.max(F.struct("load_timestamp", "file_row_num", value))[value]
 
 
+def latest_non_null(value: str) -> Column:
+    """Aggregate: like :func:`latest_loaded`, among the rows that have a value."""
+    return F.max(F.when(F.isnotnull(value), F.struct("load_timestamp", "file_row_num", value)))[value]
+
+
 def current_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key without nulls, the non-null value that was loaded last; null if the key has none."""
-    version = F.when(F.col(value).isNotNull(), F.struct("load_timestamp", "file_row_num", value))
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.max(version)[value].alias(value))
+    """The value that was loaded last, for each key without nulls that has one."""
+    return without_nulls(rows, *keys, value).groupBy(*keys).agg(latest_loaded(value).alias(value))
 
 
 def greatest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

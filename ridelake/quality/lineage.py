@@ -31,6 +31,25 @@ def lineage_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def loaded_files(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and source file: its rows, their first and last record number, and their null fields."""
+
+    def null_fields(name: str, rows: DataFrame) -> DataFrame:
+        nulls = sum(F.isnull(column).cast("int") for column in rows.columns if column not in LINEAGE.names)
+        return rows.select(F.lit(name).alias("table_name"), "source_file", "file_row_num", nulls.alias("nulls"))
+
+    return (
+        union_all(null_fields(name, rows) for name, rows in tables.items())
+        .groupBy("table_name", "source_file")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("file_row_num").alias("first_row_num"),
+            F.max("file_row_num").alias("last_row_num"),
+            F.sum("nulls").alias("null_fields"),
+        )
+    )
+
+
 def late_loads(monthly_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per monthly feed and month: the rows and cities that missed their load day, and by how many days."""
     rows = union_all(dated(feed, F.lit(name).alias("table_name")) for name, feed in monthly_tables.items())

@@ -26,7 +26,8 @@ STAGED_FILES = "staged_files"
 CATALOG_OBJECTS = "catalog_objects"
 ACCESS_GRANTS = "access_grants"
 
-_TEXT, _LONG, _DATE, _LOCAL_TIME = T.StringType(), T.LongType(), T.DateType(), T.TimestampNTZType()
+_TEXT, _LONG, _DOUBLE = T.StringType(), T.LongType(), T.DoubleType()
+_DATE, _LOCAL_TIME = T.DateType(), T.TimestampNTZType()
 
 
 def _schema(**columns: T.DataType) -> T.StructType:
@@ -90,6 +91,57 @@ BUSINESS_KEYS = {
     RATING_TARGETS: ("city_id",),
 }
 
+EXECUTIVE_SCHEMA = _schema(
+    city_id=_TEXT,
+    city_name=_TEXT,
+    month=_TEXT,
+    month_name=_TEXT,
+    start_of_month=_DATE,
+    total_trips=_LONG,
+    total_revenue=_LONG,
+    total_distance_km=_LONG,
+    avg_passenger_rating=_DOUBLE,
+    avg_driver_rating=_DOUBLE,
+    distance_km_new=_LONG,
+    distance_km_repeated=_LONG,
+    revenue_new=_LONG,
+    revenue_repeated=_LONG,
+    trips_new=_LONG,
+    trips_repeated=_LONG,
+    revenue_weekday=_LONG,
+    revenue_weekend=_LONG,
+    trips_weekday=_LONG,
+    trips_weekend=_LONG,
+    day_type=_TEXT,
+    new_passengers=_LONG,
+    repeat_passengers=_LONG,
+    total_passengers=_LONG,
+    total_target_trips=_LONG,
+    target_new_passengers=_LONG,
+    avg_fare_per_km_new=_DOUBLE,
+    avg_fare_per_km_repeat=_DOUBLE,
+)
+CITY_SCHEMA = T.StructType(
+    [*EXECUTIVE_SCHEMA, *_schema(trips_bucket=_TEXT, repeat_passenger_count=_TEXT, bucket_share=_DOUBLE)]
+)
+PASSENGER_SCHEMA = _schema(
+    city_id=_TEXT,
+    city_name=_TEXT,
+    month_key=_TEXT,
+    month_name=_TEXT,
+    start_of_month=_DATE,
+    total_passengers=_LONG,
+    new_passengers=_LONG,
+    repeat_passengers=_LONG,
+    repeat_passenger_rate=_DOUBLE,
+    avg_passenger_rating=_DOUBLE,
+    avg_driver_rating=_DOUBLE,
+    target_avg_passenger_rating=_TEXT,
+    target_new_passengers=_TEXT,
+    new_pax_target_delta=_LONG,
+    new_pax_target_attainment=_DOUBLE,
+)
+
 # The audit tables that a deployment creates.
 AUDIT_SCHEMAS = {
     TABLE_CONTROL: _schema(

@@ -116,13 +116,6 @@ class Table:
             hidden.rename(target)
         return batch
 
-    def insert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Append like SQL's INSERT: columns bind by position, and their number must fit."""
-        stored = self.read_as_stored().schema
-        if len(rows.columns) != len(stored):
-            raise ValueError(f"{self.location.path} has {len(stored)} columns, the rows {len(rows.columns)}")
-        self.append(rows.toDF(*stored.names).to(stored), batch)
-
     def rewrite(self, compute: Callable[[], DataFrame], by_month_of: Column | str | None = None) -> None:
         """Replace contents that exist nowhere else: all of them, or only the months returned.
 
