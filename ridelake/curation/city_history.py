@@ -7,7 +7,10 @@ from ridelake.operators.bags import without_nulls
 from ridelake.operators.joins import lookup
 from ridelake.operators.latest import greatest_rows
 from ridelake.operators.ordered import run_starts
-from ridelake.sources.table import Table
+from ridelake.schemas import SILVER
+from ridelake.sources.warehouse import Warehouse
+
+NAME_HISTORY, NAME_SIGHTINGS = "city_name_history", "city_name_sightings"
 
 _LOAD = ["city_id", "load_timestamp"]
 
@@ -21,13 +24,14 @@ def name_versions(cities: DataFrame) -> DataFrame:
     return versions.join(ends, ["city_id", "version"], "left").withColumn("is_current", F.isnull("valid_to"))
 
 
-def merge_city_loads(history: Table, sightings: Table, batch: DataFrame) -> None:
-    """Merge bronze city rows into the history, closing and opening versions of the cities they name.
+def merge_city_loads(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Merge bronze city rows into the silver history, closing and opening versions of the cities they name.
 
-    ``sightings`` keeps the name of every load, even one that changed nothing: if an older load with
+    A second table keeps the name of every load, even one that changed nothing: if an older load with
     another name turns up later, that load starts a version after all. So loads may be merged in any
     order and any number of times.
     """
+    history, sightings = warehouse.table(SILVER, NAME_HISTORY), warehouse.table(SILVER, NAME_SIGHTINGS)
     arrived = _name_per_load(batch)
     sightings.append(arrived)
     touched = arrived.select("city_id").distinct()

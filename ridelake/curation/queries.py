@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.curation import cleansing, repair
-from ridelake.curation.city_history import merge_city_loads
-from ridelake.curation.summaries import merge_summaries, restatements
+from ridelake.curation.city_history import NAME_HISTORY, merge_city_loads
+from ridelake.curation.summaries import CURRENT_SUMMARIES, merge_summaries, restatements
 from ridelake.schemas import BRONZE, BUCKETS, CALENDAR, CITIES, SILVER, SUMMARY, TRIPS
 from ridelake.sources.snapshot import read_table, sandbox
 from ridelake.streaming.replay import deliveries
@@ -27,10 +27,10 @@ def remove_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_passenger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current summary per city and month, after merging summaries and corrections batch by batch."""
-    current = sandbox(spark, data_dir).table(SILVER, "passenger_summary_current")
+    warehouse = sandbox(spark, data_dir)
     for batch in deliveries(read_table(spark, data_dir, SUMMARY)):
-        merge_summaries(current, batch)
-    return current.read()
+        merge_summaries(warehouse, batch)
+    return warehouse.read(SILVER, CURRENT_SUMMARIES)
 
 
 def summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,6 @@ def summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validity period of each city name, after merging the earlier and then the later city loads."""
     warehouse = sandbox(spark, data_dir)
-    history, sightings = warehouse.table(SILVER, "city_name_history"), warehouse.table(SILVER, "city_name_sightings")
     for batch in deliveries(read_table(spark, data_dir, CITIES), count=2):
-        merge_city_loads(history, sightings, batch)
-    return history.read()
+        merge_city_loads(warehouse, batch)
+    return warehouse.read(SILVER, NAME_HISTORY)

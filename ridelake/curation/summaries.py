@@ -9,20 +9,25 @@ from ridelake.operators.bags import without_nulls
 from ridelake.operators.joins import lookup
 from ridelake.operators.latest import greatest_rows
 from ridelake.operators.ordered import run_starts
-from ridelake.sources.table import Table, month_partition
+from ridelake.schemas import SILVER
+from ridelake.sources.table import month_partition
+from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming.incremental import distinct_months
 
+CURRENT_SUMMARIES = "passenger_summary_current"
+
 # What makes one summary row later than another, most significant first.
 _RECENCY = ["load_timestamp", "file_row_num", "source_file", "total_passengers", "new_passengers", "repeat_passengers"]
 
 
-def merge_summaries(current: Table, batch: DataFrame) -> None:
-    """Upsert bronze summary rows into a typed table with one row per city and month.
+def merge_summaries(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Upsert bronze summary rows into a typed silver table with one row per city and month.
 
     The latest row wins whole. Stored rows compete like new ones, so batches may come in any order
     and any number of times. Only the months in the batch are read and rewritten.
     """
     arrived = without_nulls(typed_summary(batch), *CITY_MONTH).drop("date")
+    current = warehouse.table(SILVER, CURRENT_SUMMARIES)
     current.create(arrived.schema)
     if months := distinct_months(arrived, month_partition("start_of_month")):
         current.rewrite(

@@ -27,10 +27,16 @@ class Environment:
     seed_from: str | None
 
 
+def environment_names(config_dir: str | Path = DEFAULT_CONFIG_DIR) -> list[str]:
+    """The environments that a configuration folder describes."""
+    files = sorted(Path(config_dir).glob("*.yml"))
+    return [file.stem for file in files if "environment" in _read_config(file)]
+
+
 def open_environment(name: str, root: Location, config_dir: str | Path = DEFAULT_CONFIG_DIR) -> Environment:
     """Read an environment's configuration. Its tables lie in its ``database`` folder below ``root``."""
     file = Path(config_dir) / f"{name}.yml"
-    config = yaml.safe_load(file.read_text(encoding="utf-8")) or {}
+    config = _read_config(file)
     if wrong := (config.keys() - _OPTIONAL_KEYS) ^ _REQUIRED_KEYS:
         raise ValueError(f"{file} has missing or unknown keys: {sorted(wrong)}")
     if config["environment"] != name:
@@ -47,3 +53,7 @@ def open_environment(name: str, root: Location, config_dir: str | Path = DEFAULT
         quality_rules=Path(config_dir) / config["quality_rules"],
         seed_from=config.get("seed_from"),
     )
+
+
+def _read_config(file: Path) -> dict:
+    return yaml.safe_load(file.read_text(encoding="utf-8")) or {}

@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.ingest.feeds import Feed, feed_property, owning_feed
+from ridelake.ingest.process_log import LOAD_FAILED
 from ridelake.sources.scratch import materialize
 from ridelake.sources.stage import Stage
 
 
-def archive_files(stage: Stage, feeds: Sequence[Feed], files: DataFrame, consumed: DataFrame) -> None:
-    """Move those of the listed ``files`` that are ``consumed`` and whose feed has an archive.
+def archive_files(stage: Stage, feeds: Sequence[Feed], files: DataFrame, log: DataFrame) -> None:
+    """Move those of the listed ``files`` that were loaded without failing, if their feed has an archive.
 
     The log decides, not the current run, so a run that was stopped before archiving is made up for.
     """
+    consumed = log.where(F.col("status") != LOAD_FAILED).selectExpr("file_name AS stage_path")
     moves = files.join(consumed, "stage_path", "left_semi").withColumn("target_path", _archive_path(feeds))
     stage.move(moves.where(F.col("target_path").isNotNull()))
 
@@ -26,8 +28,7 @@ def file_outcomes(stage: Stage, feeds: Sequence[Feed], log: DataFrame) -> DataFr
     or the name is taken there), PENDING (not loaded yet) or UNCLAIMED (no active feed takes it).
     """
     present = materialize(stage.all_files())
-    failed = (F.col("row_count") == 0) & (F.col("error_count") > 0)
-    logged = log.select(F.col("file_name").alias("stage_path"), failed.alias("failed"))
+    logged = log.selectExpr("file_name AS stage_path", "status")
     owner = owning_feed(feeds, "stage_path")
 
     archived = (
@@ -38,8 +39,8 @@ def file_outcomes(stage: Stage, feeds: Sequence[Feed], log: DataFrame) -> DataFr
     )
     reason = (
         F.when(F.isnull("metadata_id"), "UNCLAIMED")
-        .when(F.isnull("failed"), "PENDING")
-        .when(F.col("failed"), "FAILED")
+        .when(F.isnull("status"), "PENDING")
+        .when(F.col("status") == LOAD_FAILED, "FAILED")
         .otherwise("KEPT")
     )
     in_place = (

@@ -2,7 +2,7 @@
 
 A load takes a feed's new files exactly once, wherever it may be stopped:
 
-1. It claims the files under a new load id.
+1. It parses the files into scratch space and claims them under a new load id.
 2. It appends their accepted and their rejected records, each as a batch of that name.
 3. It appends their log entries under the same name, which completes the load.
 
@@ -15,21 +15,23 @@ from collections.abc import Collection
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.concurrency import for_each, together
 from ridelake.ingest.archive import archive_files
 from ridelake.ingest.feeds import Feed, active_feeds, owning_feed
+from ridelake.ingest.process_log import log_entries, rejected_records
 from ridelake.run import Run
 from ridelake.schemas import AUDIT, BRONZE, FEED_CONTROL, LOAD_CLAIMS, PROCESS_LOG, REJECTED_RECORDS, without_lineage
-from ridelake.sources.csv_formats import NO_FAULT, READERS, WRONG_FIELD_COUNT, number_records
+from ridelake.sources.csv_formats import NO_FAULT, READERS, file_blocks, number_records
 from ridelake.sources.scratch import materialize, scratch_folder
 from ridelake.sources.stage import Stage
 from ridelake.sources.warehouse import Warehouse
 
-LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
+# Small files are read together until a task, and the bronze file it leads to, has this much input.
+_LEAST_BYTES_PER_TASK = 1 << 20
 
 
 class FileLoader:
@@ -74,99 +76,56 @@ class FileLoader:
 
             def load_feed(feed: Feed) -> None:
                 self.resume(feed)
-                if feed.id in new_bytes:
-                    lines = self.stage.lines_in(feed.folder).where(F.lit(new_bytes[feed.id] > 0))
-                    load_id = self._claim(feed, candidates.where(F.col("metadata_id") == feed.id))
-                    self.load_lines(feed, lines, load_id)
+                if (size := new_bytes.get(feed.id)) is not None:
+                    parsed = self._parse(feed, self.stage.lines_in(feed.folder).where(F.lit(size > 0)))
+                    new = self._not_logged(candidates.where(F.col("metadata_id") == feed.id))
+                    self._store(feed, parsed.coalesce(size // _LEAST_BYTES_PER_TASK + 1), new)
 
             try:
                 for_each(self.spark, load_feed, feeds)
             finally:
-                archive_files(self.stage, self.feeds, files, self.consumed_files())
+                archive_files(self.stage, self.feeds, files, self.log.read())
+
+    def load_lines(self, feed: Feed, raw_lines: DataFrame) -> None:
+        """Load the feed's new files among those whose lines are given, as a stream hands them over."""
+        self._store(feed, self._parse(feed, raw_lines).hint("rebalance"))
 
     def resume(self, feed: Feed) -> None:
         """Complete the feed's loads that were stopped."""
         for load_id in sorted(self.claims.batches(f"feed{feed.id}-*") - self.log.batches(f"feed{feed.id}-*")):
-            self.load_lines(feed, self.stage.lines_in(feed.folder), load_id)
+            parsed = self._parse(feed, self.stage.lines_in(feed.folder))
+            self._store(feed, parsed, self.claims.read_batch(load_id).dropDuplicates(["source_file"]), load_id)
 
-    def load_lines(self, feed: Feed, raw_lines: DataFrame, load_id: str | None = None) -> None:
-        """Load from the lines of whole files: those claimed under ``load_id``, or else the feed's new ones."""
-        source_file = self.stage.path_of("file_uri")
+    def _store(self, feed: Feed, parsed: DataFrame, files: DataFrame | None = None, load_id: str | None = None) -> None:
+        """Carry out one load of ``files``, by default of the feed's new files that have parsed lines."""
         with scratch_folder(self.spark) as scratch:
-            parsed = materialize(READERS[feed.format](raw_lines, self._fields(feed)), scratch)
+            parsed = materialize(parsed, scratch)
+            blocks = file_blocks(parsed).select(self.stage.path_of("file_uri").alias("source_file"), "*")
+            if files is None:
+                blocks = self._not_logged(blocks.where(owning_feed(self.feeds, "source_file") == feed.id))
+            else:
+                blocks = files.select("source_file").join(blocks, "source_file", "left")
+
             if load_id is None:
-                seen = parsed.select("file_uri").distinct().select(source_file.alias("source_file"))
-                load_id = self._claim(feed, seen.where(owning_feed(self.feeds, "source_file") == feed.id))
-            files = self.claims.read_batch(load_id)
-            records = number_records(parsed, files, source_file)
+                load_id = self.claims.append(blocks, f"feed{feed.id}-{uuid4().hex}")
+                blocks = self.claims.read_batch(load_id)
+            else:
+                blocks = materialize(blocks, scratch)
+
+            records, bronze = number_records(parsed, blocks), self.warehouse.table(BRONZE, feed.table)
+            accepted = records.where(F.col("fault") == NO_FAULT).withColumn("load_timestamp", self.run.local_time)
             together(
                 self.spark,
-                lambda: self.warehouse.table(BRONZE, feed.table).append(self._accepted(feed, records), load_id),
-                lambda: self.quarantine.append(self._rejected(feed, records), load_id),
+                lambda: bronze.append(accepted.select(bronze.schema.names), load_id),
+                lambda: self.quarantine.append(rejected_records(records, feed.table, self._fields(feed)), load_id),
             )
-            self.log.append(self._log_entries(feed, files, records), load_id)
-
-    def consumed_files(self) -> DataFrame:
-        """The ``stage_path`` of every file that is logged and didn't fail."""
-        return self.log.read().where(F.col("status") != LOAD_FAILED).select(F.col("file_name").alias("stage_path"))
+            self.log.append(log_entries(blocks, self.quarantine.read_batch(load_id), feed.table, self.run), load_id)
 
-    def _not_logged(self, files: DataFrame) -> DataFrame:
-        return files.join(self.log.read().select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
-
-    def _claim(self, feed: Feed, files: DataFrame) -> str:
-        return self.claims.append(self._not_logged(files).select("source_file"), f"feed{feed.id}-{uuid4().hex}")
+    def _parse(self, feed: Feed, raw_lines: DataFrame) -> DataFrame:
+        return READERS[feed.format](raw_lines, self._fields(feed))
 
     def _fields(self, feed: Feed) -> StructType:
         return without_lineage(self.warehouse.bronze_schemas[feed.table])
 
-    def _faulty_column(self, feed: Feed) -> Column:
-        return F.get(F.lit(self._fields(feed).names), F.col("fault") - 1)
-
-    def _accepted(self, feed: Feed, records: DataFrame) -> DataFrame:
-        accepted = records.where(F.col("fault") == NO_FAULT).withColumn("load_timestamp", self.run.local_time)
-        return accepted.select(self.warehouse.bronze_schemas[feed.table].names)
-
-    def _rejected(self, feed: Feed, records: DataFrame) -> DataFrame:
-        return records.where(F.col("fault") != NO_FAULT).select(
-            "source_file",
-            "file_row_num",
-            F.lit(feed.table).alias("target_table_name"),
-            F.when(F.col("fault") == WRONG_FIELD_COUNT, "FIELD_COUNT").otherwise("BAD_VALUE").alias("reason"),
-            self._faulty_column(feed).alias("column_name"),
-            "field_count",
-            "raw_line",
-        )
-
-    def _log_entries(self, feed: Feed, files: DataFrame, records: DataFrame) -> DataFrame:
-        rejected_at = F.when(F.col("fault") != NO_FAULT, F.col("file_row_num"))
-        counts = records.groupBy("source_file").agg(
-            F.count("*").alias("parsed"),
-            F.count(rejected_at).alias("errors"),
-            F.min(rejected_at).alias("first_error_line_number"),
-            F.min_by("fault", rejected_at).alias("fault"),
-            F.min_by("field_count", rejected_at).alias("field_count"),
-        )
-        parsed, errors, column = F.col("parsed"), F.col("errors"), self._faulty_column(feed)
-        status = F.when(errors == 0, LOADED).when(errors == parsed, LOAD_FAILED).otherwise(PARTIALLY_LOADED)
-        message = F.coalesce(
-            F.concat(F.lit("unreadable value in column "), column),
-            F.concat(F.lit("wrong number of fields: "), F.col("field_count").cast("string")),
-        )
-        return (
-            files.join(counts, "source_file", "left")
-            .fillna(0, ["parsed", "errors"])
-            .select(
-                F.lit(BRONZE).alias("target_schema_name"),
-                F.col("source_file").alias("file_name"),
-                F.lit(feed.table).alias("target_table_name"),
-                self.run.local_time.alias("last_load_time"),
-                status.alias("status"),
-                (parsed - errors).alias("row_count"),
-                parsed.alias("row_parsed"),
-                message.alias("first_error_message"),
-                "first_error_line_number",
-                column.alias("first_error_col_name"),
-                errors.alias("error_count"),
-                F.lit(self.run.user).alias("created_by"),
-            )
-        )
+    def _not_logged(self, files: DataFrame) -> DataFrame:
+        return files.join(self.log.read().selectExpr("file_name AS source_file"), "source_file", "left_anti")

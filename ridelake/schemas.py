@@ -191,7 +191,7 @@ AUDIT_SCHEMAS = {
 
 # The audit tables that the file loader adds on its first run.
 LOADER_SCHEMAS = {
-    LOAD_CLAIMS: _schema(source_file=_TEXT),
+    LOAD_CLAIMS: _schema(source_file=_TEXT, file_uri=_TEXT, block_start=_LONG, records=_LONG, id_to_number=_LONG),
     REJECTED_RECORDS: _schema(
         source_file=_TEXT,
         file_row_num=_LONG,

@@ -63,26 +63,29 @@ def header_names(line: Column) -> Column:
     return F.transform(_quoted_fields(line), lambda field: F.lower(_unquote(F.trim(field))))
 
 
-def number_records(parsed: DataFrame, files: DataFrame, source_file: Column) -> DataFrame:
-    """The parsed lines of the wanted ``files`` without their headers, numbered from 1 in ``file_row_num``.
+def file_blocks(parsed: DataFrame) -> DataFrame:
+    """One row per block, the part of a file that one task has read: its ``records``, and how to number them.
 
-    No file is sorted or passed through one task. Line ids are consecutive within a block, so a
-    record's number is its offset in its block plus the lines in the file's earlier blocks. That
-    needs stable ids: ``parsed`` must be stored. ``source_file`` derives a file's name from its URI.
+    Line ids are consecutive within a block, so a record's number is its id minus the block's first,
+    plus the lines in the file's earlier blocks. Ids must be stable, so ``parsed`` must be stored.
     """
     earlier = Window.partitionBy("file_uri").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        parsed.groupBy(_BLOCK)
-        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
-        .select(
-            *_BLOCK,
-            source_file.alias("source_file"),
-            (or_zero(F.sum("lines").over(earlier)) - F.col("first_id")).alias("id_to_number"),
-        )
-        .join(files, "source_file", "left_semi")
+    earlier_lines = or_zero(F.sum("lines").over(earlier))
+    blocks = parsed.groupBy(_BLOCK).agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
+    return blocks.select(
+        *_BLOCK,
+        (F.col("lines") - (earlier_lines == 0).cast("int")).alias("records"),
+        (earlier_lines - F.col("first_id")).alias("id_to_number"),
     )
+
+
+def number_records(parsed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The parsed lines of the given :func:`file_blocks` without headers, numbered from 1 in ``file_row_num``.
+
+    No file is sorted or passed through one task, however large it is.
+    """
     numbered = parsed.join(blocks, _BLOCK).withColumn("file_row_num", F.col("line_id") + F.col("id_to_number"))
-    return numbered.where(F.col("file_row_num") > 0).drop(*_PLACE, "id_to_number")
+    return numbered.where(F.col("file_row_num") > 0)
 
 
 def _clean(raw_lines: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ import pytest
 from ridelake.session import build_session
 from ridelake.sources.location import Location
 from ridelake.sources.warehouse import Warehouse
+from tests.messy import messy_tables
+from tests.support import write_snapshot
+from tests.tiny import TINY_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run many tiny jobs, on which the JVM's optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -27,6 +32,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy_snapshot(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("messy"), messy_tables(seed=7))
+
+
+@pytest.fixture(scope="session")
+def tiny_snapshot(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("tiny"), TINY_TABLES)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(Location(spark, tmp_path / "warehouse"))
