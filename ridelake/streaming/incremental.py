@@ -50,10 +50,18 @@ def for_each_delivery(stream: DataFrame, state: Location, apply: Callable[[DataF
     run_until_current(stream.writeStream.outputMode("update").foreachBatch(apply), state)
 
 
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append what a micro-batch gave, unless an earlier attempt has, and return it as stored."""
+    if table.batches(str(batch_id)):
+        # Spark commits a stream's state only as the rows are computed, so a replay must compute them too.
+        rows.write.format("noop").mode("append").save()
+    return table.read_batch(table.append(rows, str(batch_id)))
+
+
 def add_subtotals(state: Location, subtotals: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Store a micro-batch's subtotals, once. Returns them, and those of all batches so far."""
     table = Table(state / "subtotals", subtotals.schema)
-    return table.read_batch(table.append(subtotals, str(batch_id))), table.read()
+    return append_once(table, subtotals, batch_id), table.read()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

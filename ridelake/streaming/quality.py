@@ -1,6 +1,7 @@
 """Keeping a table's quality report current without reading its old rows again."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ridelake.operators.bags import union_all
 from ridelake.quality.checks import report, require_columns
 from ridelake.quality.rules import COUNT, NULL, UNIQUE, Check
 from ridelake.sources.table import Table
-from ridelake.streaming.incremental import first_arrivals, for_each_delivery, large_state, state_folder
+from ridelake.streaming.incremental import append_once, first_arrivals, for_each_delivery, large_state, state_folder
 
 
 def refresh_quality_report(source: Table, checks: Sequence[Check], tallies: Table, results: Table) -> None:
@@ -31,17 +32,17 @@ def refresh_quality_report(source: Table, checks: Sequence[Check], tallies: Tabl
         new_values = first_arrivals(cells.where(F.isnotnull("value")))
         flags.append(new_values.select([(F.col("column") == name).alias(f"new_{name}") for name in unique]))
     flags = union_all(flags)
+    tallies = replace(tallies, schema=StructType([StructField(name, LongType()) for name in flags.columns]))
 
     def tally(delivery: DataFrame, batch_id: int) -> None:
-        tallies.append(delivery.agg(*(F.count_if(name).alias(name) for name in delivery.columns)), str(batch_id))
+        append_once(tallies, delivery.agg(*(F.count_if(name).alias(name) for name in delivery.columns)), batch_id)
 
     def observed(check: Check) -> Column:
         if check.kind == NULL:
             return sum_or_zero(f"null_{check.column}")
         return sum_or_zero("rows") - (0 if check.kind == COUNT else sum_or_zero(f"new_{check.column}"))
 
-    schema = StructType([StructField(name, LongType()) for name in flags.columns])
-    state = state_folder(tallies, schema, [source], *flags.columns)
+    state = state_folder(tallies, tallies.schema, [source], *flags.columns)
     with large_state(state.spark):
         for_each_delivery(flags, state, tally)
     results.overwrite(report(tallies.read(), {check: observed(check) for check in checks}))

@@ -1,18 +1,21 @@
 """Helpers for building small inputs and comparing results as bags of rows."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from itertools import zip_longest
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ridelake.schemas import SNAPSHOT_SCHEMAS
+from ridelake.sources.table import Table
 
 
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
@@ -83,6 +86,36 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands in for the end of a process in the middle of a job."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, when: Callable[..., bool] = lambda *args, **kwargs: True):
+    """Expect the block to fail because calls of ``owner.name`` that meet ``when`` are stopped."""
+    original = getattr(owner, name)
+
+    def guarded(*args, **kwargs):
+        if when(*args, **kwargs):
+            raise Stop("stopped by the test")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, guarded), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def data_files(table: Table) -> set[str]:
+    """The table's visible Parquet files, relative to its folder."""
+    files = (str(file.relative_to(table.location.path)) for file in Path(table.location.path).rglob("*.parquet"))
+    return {file for file in files if not file.startswith("_")}
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run the query and return the plan that adaptive execution ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
