@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.measures import or_zero
 from ridelake.governance.masking import EXEMPT_ROLES
-from ridelake.operators.bags import count_copies, union_all
+from ridelake.operators.bags import count_copies, union_all, without_nulls
 from ridelake.operators.graph import shortest_paths, shortest_paths_from
 from ridelake.operators.joins import lookup
 from ridelake.operators.ordered import with_running_total
@@ -111,6 +111,24 @@ def users_who_can_unmask(grants: DataFrame) -> DataFrame:
     )
 
 
+def stale_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
+    """The grants on single objects that could be revoked without anyone losing anything.
+
+    ``reason`` is OBJECT_DROPPED, or COVERED_BY_SCHEMA if the grantee has the same privilege through
+    a grant on the object's whole schema.
+    """
+    holder = ["grantee", "privilege_name"]
+    given = without_nulls(_object_grants(grants), "privilege_name", "object_id").groupBy(*holder, "object_id")
+    given = given.agg(F.count("*").alias("grants"), F.max("granted_at").alias("last_granted_at"))
+    placed = given.join(objects, "object_id", "left")
+    reason = F.when(F.isnull("created_at"), "OBJECT_DROPPED").when(_is_covered(), "COVERED_BY_SCHEMA")
+    return (
+        lookup(placed, _schema_grants(grants, *holder), [*holder, *_SCHEMA_AND_KIND], "left")
+        .select(*given.columns, reason.alias("reason"))
+        .where(F.isnotnull("reason"))
+    )
+
+
 def _role_edges(grants: DataFrame) -> DataFrame:
     memberships = grants.where((F.col("grant_scope") == "ROLE") & F.isnotnull("granted_role"))
     return memberships.selectExpr("grantee AS source", "granted_role AS target")

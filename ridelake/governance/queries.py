@@ -79,6 +79,11 @@ def users_who_can_unmask(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.users_who_can_unmask(read_table(spark, data_dir, ACCESS_GRANTS))
 
 
+def stale_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants on single objects that were dropped, or that a grant on their schema covers anyway."""
+    return access.stale_grants(*read_tables(spark, data_dir, ACCESS_GRANTS, CATALOG_OBJECTS))
+
+
 def _stored_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     warehouse = sandbox(spark, data_dir, silver=BRONZE_SCHEMAS)
     build_gold(warehouse)

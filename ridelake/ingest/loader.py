@@ -91,10 +91,12 @@ class FileLoader:
         self._store(feed, self._parse(feed, raw_lines).hint("rebalance"))
 
     def resume(self, feed: Feed) -> None:
-        """Complete the feed's loads that were stopped."""
+        """Complete the feed's loads that were stopped. Their files must still be in the stage."""
         for load_id in sorted(self.claims.batches(f"feed{feed.id}-*") - self.log.batches(f"feed{feed.id}-*")):
-            parsed = self._parse(feed, self.stage.lines_in(feed.folder))
-            self._store(feed, parsed, self.claims.read_batch(load_id).dropDuplicates(["source_file"]), load_id)
+            files = self.claims.read_batch(load_id).select("source_file").distinct()
+            if gone := files.subtract(self.stage.files_in([feed.folder]).select("stage_path")).first():
+                raise FileNotFoundError(f"load {load_id} was stopped and needs {gone.source_file} to complete")
+            self._store(feed, self._parse(feed, self.stage.lines_in(feed.folder)), files, load_id)
 
     def _store(self, feed: Feed, parsed: DataFrame, files: DataFrame | None = None, load_id: str | None = None) -> None:
         """Carry out one load of ``files``, by default of the feed's new files that have parsed lines."""

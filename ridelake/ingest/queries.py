@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.ingest.archive import file_outcomes
 from ridelake.ingest.feeds import active_feeds, owning_feed, register_unknown_folders
-from ridelake.ingest.headers import header_drift
 from ridelake.ingest.loader import FileLoader
+from ridelake.ingest.screening import copied_files, header_drift
 from ridelake.run import Run
 from ridelake.schemas import (
     AUDIT,
@@ -99,6 +99,12 @@ def staged_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_drift(files, active_feeds(control))
 
 
+def copied_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged files that repeat another under a new name, and would double its rows."""
+    files, control = read_tables(spark, data_dir, STAGED_FILES, FEED_CONTROL)
+    return copied_files(files, active_feeds(control))
+
+
 def _load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return _load(spark, data_dir, [table]).warehouse.read(BRONZE, table)
 

@@ -1,4 +1,7 @@
-"""Watching the headers of arriving files, since a column that a header lacks loads silently as null."""
+"""Screening arriving files for what the loader would take in silently: changed headers, and copies.
+
+Both reports take files as rows of ``stage_path``, ``modified_at`` and ``file_bytes``.
+"""
 
 from collections.abc import Sequence
 
@@ -6,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.ingest.feeds import Feed, feed_property, owning_feed
+from ridelake.operators.joins import lookup
 from ridelake.schemas import BRONZE_SCHEMAS, without_lineage
 from ridelake.sources.csv_formats import BY_HEADER, header_names
+from ridelake.sources.scratch import materialize
 
 # After any byte-order mark and blank lines, the first line with its CR, if it has one.
 _FIRST_LINE = r"\A\x{FEFF}?(?: *+\r?\n)*+([^\n]*)"
@@ -16,7 +21,7 @@ _FIRST_LINE = r"\A\x{FEFF}?(?: *+\r?\n)*+([^\n]*)"
 def header_drift(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Per table and header layout: its files, when they came, and what it lacks, adds or reorders.
 
-    ``files`` has ``stage_path``, ``modified_at`` and ``file_bytes``. Only feeds in the header format count.
+    Only feeds in the header format count; there, a column that the header lacks loads as null.
     """
     table = feed_property(feeds, lambda feed: feed.table if feed.format == BY_HEADER else None)
     columns = feed_property(feeds, lambda feed: without_lineage(BRONZE_SCHEMAS[feed.table]).names, "array<string>")
@@ -45,3 +50,21 @@ def header_drift(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         F.array_join(unknown, ",").alias("unknown_columns"),
         (F.array_intersect("names", "expected") != F.array_intersect("expected", "names")).alias("reordered"),
     )
+
+
+def copied_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The non-empty files that repeat an earlier file for the same table, whose rows would thus load twice."""
+    owned = files.withColumn("metadata_id", owning_feed(feeds, "stage_path"))
+    digests = materialize(
+        owned.where(F.isnotnull("metadata_id") & (F.length("file_bytes") > 0)).select(
+            "stage_path",
+            "modified_at",
+            feed_property(feeds, lambda feed: feed.table).alias("target_table_name"),
+            F.sha2("file_bytes", 256).alias("digest"),
+            F.length("file_bytes").cast("bigint").alias("size_bytes"),
+        )
+    )
+    content = ["target_table_name", "digest"]
+    originals = digests.groupBy(content).agg(F.min(F.struct("modified_at", "stage_path")).stage_path.alias("copy_of"))
+    copies = lookup(digests, originals, content).where(F.col("stage_path") != F.col("copy_of"))
+    return copies.select("stage_path", "copy_of", "target_table_name", "modified_at", "size_bytes")

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.marts import distortions
 from ridelake.marts.gold import CITY, EXECUTIVE, PASSENGER, PASSENGER_CORRECTED, build_mart
-from ridelake.sources.snapshot import sandbox
+from ridelake.schemas import PASSENGER_TARGETS, TRIP_TARGETS
+from ridelake.sources.snapshot import read_tables, sandbox
 
 
 def executive_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +28,14 @@ def passenger_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_view_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger KPIs with true counts and with ratings over the whole month."""
     return build_mart(sandbox(spark, data_dir, silver=PASSENGER.inputs), PASSENGER_CORRECTED).read()
+
+
+def passenger_view_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What correcting the passenger mart changes per city and month, and which met targets it undoes."""
+    inputs = read_tables(spark, data_dir, *PASSENGER.inputs)
+    return distortions.passenger_view_differences(PASSENGER.compute(*inputs), PASSENGER_CORRECTED.compute(*inputs))
+
+
+def inflated_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city-months whose targets the executive mart misstates because target rows repeat."""
+    return distortions.inflated_targets(*read_tables(spark, data_dir, TRIP_TARGETS, PASSENGER_TARGETS))

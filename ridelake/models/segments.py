@@ -17,6 +17,8 @@ FEWEST_TRIPS = 30
 
 # The search ends once at most this share of the cities would still change segment.
 _SETTLED = 0.002
+# A guard against cities that floating-point ties would send back and forth for ever.
+_MOST_PASSES = 500
 
 Centres = dict[int, list[float]]
 
@@ -50,12 +52,13 @@ def segment_cities(trips: DataFrame, segments: int = 3) -> DataFrame:
 
     segment = _equal_runs(F.col("position"), count, segments)
     centres, _ = _centres(cities, point, segment, segment)
-    while True:
+    for _ in range(_MOST_PASSES):
         nearest = _nearest(point, centres)
         centres, moved = _centres(cities, point, nearest, segment)
         if moved <= _SETTLED * count:
-            return cities.select("city_id", *FEATURES, segment.alias("segment"))
+            break
         segment = nearest
+    return cities.select("city_id", *FEATURES, segment.alias("segment"))
 
 
 def _spread(feature: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.bags import without_nulls
-from ridelake.operators.joins import lookup
+from ridelake.sources.scratch import materialize
 
 
 def latest_loaded(value: str) -> Column:
@@ -41,15 +41,15 @@ def superseded_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     same task, then the winners of those heats. No task sees all rows of a key.
     """
     keys = list(keys)
-    contested = rows.groupBy(keys).count().where(F.col("count") > 1).select(keys)
+    contested = materialize(rows.groupBy(keys).count().where(F.col("count") > 1).select(keys))
     best_first = [F.desc(name) for name in _full_order(rows, keys, order)]
 
     def loses_among(peers: Column) -> Column:
         return F.row_number().over(Window.partitionBy(*keys, peers).orderBy(best_first)) > 1
 
     return (
-        lookup(rows, contested, keys, "left_semi")
-        .withColumn("_heat", F.spark_partition_id())
+        rows.withColumn("_heat", F.spark_partition_id())
+        .join(contested, keys, "left_semi")
         .withColumn("_lost_heat", loses_among(F.col("_heat")))
         .withColumn("_lost_final", loses_among(F.when(F.col("_lost_heat"), F.col("_heat"))))
         .where(F.col("_lost_heat") | F.col("_lost_final"))

@@ -22,6 +22,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # Folders this far below the root, such as <stage>/inbound/<feed>/, are listed by one task each.
 _LISTING_DEPTH = 3
+# The start of the name under which a file is written before it is renamed into place.
+_PARTIAL = ".partial-"
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,7 @@ class Stage:
                     target = f"{root}/{path}"
                     if not files.get_file_info(target).is_file:
                         folder = target.rpartition("/")[0]
-                        partial = f"{folder}/.partial-{uuid4().hex}"
+                        partial = f"{folder}/{_PARTIAL}{uuid4().hex}"
                         files.create_dir(folder)
                         with files.open_output_stream(partial, compression=None) as sink:
                             sink.write(content.as_buffer())
@@ -131,7 +133,8 @@ class Stage:
                         paths = [entry.path.removeprefix(f"{root}/") for entry in found]
                         yield pa.record_batch({"stage_path": paths, "size_bytes": [entry.size for entry in found]})
 
-        return folders.mapInArrow(list_folders, "stage_path string, size_bytes bigint")
+        listed = folders.mapInArrow(list_folders, "stage_path string, size_bytes bigint")
+        return listed.where(~F.substring_index("stage_path", "/", -1).startswith(_PARTIAL))
 
     @property
     def _arrow_uri(self) -> str:

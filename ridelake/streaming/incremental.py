@@ -6,10 +6,9 @@ jobs only append subtotals under the batch's id and overwrite months with what t
 """
 
 import hashlib
-from collections.abc import Callable, Collection, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -18,7 +17,7 @@ from ridelake.sources.location import Location
 from ridelake.sources.table import Table, month_partition
 
 # State that grows with the data belongs on disk, not on the executors' heaps.
-_LARGE_STATE_SETTINGS = {
+LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -75,19 +74,6 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-@contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session chooses otherwise."""
-    unset = [key for key in _LARGE_STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _LARGE_STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def distinct_months(rows: DataFrame, month: Column) -> list[str]:
     """The different month names in some rows. The calendar bounds their number, not the data."""
     return [name for (name,) in rows.select(month).distinct().collect()]

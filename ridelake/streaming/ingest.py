@@ -7,6 +7,7 @@ from ridelake.concurrency import for_each
 from ridelake.ingest.feeds import Feed
 from ridelake.ingest.loader import FileLoader
 from ridelake.schemas import FILE_FED_TABLES
+from ridelake.session import defaults
 from ridelake.streaming.incremental import for_each_delivery
 
 
@@ -27,8 +28,11 @@ def ingest_new_files(loader: FileLoader, tables: Collection[str] = FILE_FED_TABL
         current.append(feed)
 
     feeds = loader.prepare(tables)
+    # Left to itself, Spark starts one task per file just to look up the files of a micro-batch.
+    listing_tasks = str(loader.spark.sparkContext.defaultParallelism)
     try:
-        for_each(loader.spark, ingest, feeds)
+        with defaults(loader.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            for_each(loader.spark, ingest, feeds)
     finally:
         # A file without lines never shows in a stream. The batch loader logs those, and archives.
         loader.load_feeds(current)

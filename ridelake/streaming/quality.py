@@ -11,8 +11,15 @@ from ridelake.functions.measures import sum_or_zero
 from ridelake.operators.bags import union_all
 from ridelake.quality.checks import report, require_columns
 from ridelake.quality.rules import COUNT, NULL, UNIQUE, Check
+from ridelake.session import defaults
 from ridelake.sources.table import Table
-from ridelake.streaming.incremental import append_once, first_arrivals, for_each_delivery, large_state, state_folder
+from ridelake.streaming.incremental import (
+    LARGE_STATE_SETTINGS,
+    append_once,
+    first_arrivals,
+    for_each_delivery,
+    state_folder,
+)
 
 
 def refresh_quality_report(source: Table, checks: Sequence[Check], tallies: Table, results: Table) -> None:
@@ -43,6 +50,6 @@ def refresh_quality_report(source: Table, checks: Sequence[Check], tallies: Tabl
         return sum_or_zero("rows") - (0 if check.kind == COUNT else sum_or_zero(f"new_{check.column}"))
 
     state = state_folder(tallies, tallies.schema, [source], *flags.columns)
-    with large_state(state.spark):
+    with defaults(state.spark, LARGE_STATE_SETTINGS):
         for_each_delivery(flags, state, tally)
     results.overwrite(report(tallies.read(), {check: observed(check) for check in checks}))

@@ -8,13 +8,14 @@ from ridelake.functions.months import month_key, month_start
 from ridelake.marts.monthly_feeds import CITY_MONTH, typed_trip_targets
 from ridelake.operators.bags import count_copies, without_nulls
 from ridelake.operators.latest import current_values
+from ridelake.session import defaults
 from ridelake.sources.table import Table, month_partition
 from ridelake.streaming.incremental import (
+    LARGE_STATE_SETTINGS,
     add_subtotals,
     distinct_months,
     first_arrivals,
     for_each_delivery,
-    large_state,
     state_folder,
     within_months,
 )
@@ -32,7 +33,7 @@ def refresh_distinct_totals(trips: Table, totals: Table) -> None:
             sums = [F.sum(name).alias(name) for name in ("trips", "revenue", "distance_km")]
             totals.overwrite_months(within_months(subtotals, "date", months).groupBy(_CITY_DAY).agg(*sums), "date")
 
-    with large_state(state.spark):
+    with defaults(state.spark, LARGE_STATE_SETTINGS):
         for_each_delivery(first_arrivals(trips.stream()), state, apply)
 
 
