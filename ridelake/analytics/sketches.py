@@ -34,14 +34,14 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
         # The sketch would skip empty text, so it gets hashes.
         return F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS).alias(name)
 
+    def estimate(name: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(estimated[name])
+
     months = without_nulls(trips, "date").groupBy(month_start("date").alias("month"))
     periods = F.array(month_key("month"), F.date_format("month", "yyyy"), F.lit("all"))
     return (
         months.agg(F.count("*").alias("row_count"), *map(sketch, estimated))
         .withColumn("period", F.explode(periods))
         .groupBy("period")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(estimated[name]) for name in estimated),
-        )
+        .agg(F.sum("row_count").alias("row_count"), *map(estimate, estimated))
     )

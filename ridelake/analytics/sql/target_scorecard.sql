@@ -24,6 +24,7 @@ WITH passenger_targets AS (
     LEFT JOIN ${current_new_passengers} USING (city_id, month)
     LEFT JOIN rating_targets USING (city_id)
 )
-SELECT *, len([score FOR score IN [trip_attainment, new_passenger_attainment, rating_attainment] IF score >= 1])::INTEGER
-              AS targets_met
+SELECT *,
+       len([score FOR score IN [trip_attainment, new_passenger_attainment, rating_attainment] IF score >= 1])::INTEGER
+           AS targets_met
 FROM scores

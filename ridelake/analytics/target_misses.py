@@ -84,7 +84,8 @@ def explain_misses(
 
 
 def _trip_figures(trips: DataFrame, calendar: DataFrame) -> DataFrame:
-    kind, fare, distance = passenger_class(F.col("passenger_type")), F.col("fare_amount"), F.col("distance_travelled_km")
+    kind = passenger_class(F.col("passenger_type"))
+    fare, distance = F.col("fare_amount"), F.col("distance_travelled_km")
     priced = (fare > 0) & (distance > 0)
     return per_city_month(
         lookup(trips, day_types(calendar), "date", "left"),

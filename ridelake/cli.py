@@ -28,7 +28,16 @@ from ridelake.plans.publishing import publish
 from ridelake.quality.checks import QualityError, enforce, validate
 from ridelake.quality.rules import load_checks
 from ridelake.run import Run
-from ridelake.schemas import AUDIT, BRONZE, BRONZE_SCHEMAS, CITIES, FEED_CONTROL, FILE_FED_TABLES, SUMMARY, TABLE_CONTROL
+from ridelake.schemas import (
+    AUDIT,
+    BRONZE,
+    BRONZE_SCHEMAS,
+    CITIES,
+    FEED_CONTROL,
+    FILE_FED_TABLES,
+    SUMMARY,
+    TABLE_CONTROL,
+)
 from ridelake.session import build_session
 from ridelake.sources.csv_formats import READERS
 from ridelake.sources.databases import CatalogDatabase

@@ -1,7 +1,8 @@
 WITH cleaned AS (
     SELECT * REPLACE (
         upper(trim(city_id, ' ')) AS city_id,
-        CASE lower(trim(passenger_type, ' '))[:3] WHEN 'new' THEN 'new' WHEN 'rep' THEN 'repeated' END AS passenger_type,
+        CASE lower(trim(passenger_type, ' '))[:3] WHEN 'new' THEN 'new' WHEN 'rep' THEN 'repeated' END
+            AS passenger_type,
         CASE WHEN passenger_rating BETWEEN 1 AND 10 THEN passenger_rating END AS passenger_rating,
         CASE WHEN driver_rating BETWEEN 1 AND 10 THEN driver_rating END AS driver_rating)
     FROM fact_trips

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.months import month_key
+from ridelake.functions.months import month_key, month_partition
 from ridelake.marts.monthly_feeds import CITY_MONTH, typed_summary
 from ridelake.operators.bags import without_nulls
 from ridelake.operators.joins import lookup
 from ridelake.operators.latest import greatest_rows
+from ridelake.operators.month_filters import distinct_months
 from ridelake.operators.ordered import run_starts
 from ridelake.schemas import SILVER
-from ridelake.sources.table import month_partition
 from ridelake.sources.warehouse import Warehouse
-from ridelake.streaming.incremental import distinct_months
 
 CURRENT_SUMMARIES = "passenger_summary_current"
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NO_MONTH = "none"
+
 
 def month_start(date: Column | str) -> Column:
     """The first day of the date's month."""
@@ -14,6 +16,11 @@ def month_key(date: Column | str) -> Column:
     return F.date_format(date, "yyyy-MM")
 
 
+def month_partition(date: Column | str) -> Column:
+    """The name of the table partition that holds a date: its :func:`month_key`, or ``NO_MONTH`` for null."""
+    return F.coalesce(month_key(date), F.lit(NO_MONTH))
+
+
 def month_index(date: Column | str) -> Column:
     """A number that grows by one per month, for range frames and gaps that cross year ends."""
     return F.year(date) * 12 + F.month(date)

@@ -95,8 +95,10 @@ def users_who_can_unmask(grants: DataFrame) -> DataFrame:
     The search runs backwards from the exempt roles, so it never looks at the rest of the hierarchy.
     """
     edges = _role_edges(grants)
-    backwards, is_exempt = edges.selectExpr("target AS source", "source AS target"), F.col("source").isin(*EXEMPT_ROLES)
-    leads = _including_themselves(shortest_paths_from(backwards, is_exempt), backwards.where(is_exempt).select("source"))
+    backwards = edges.selectExpr("target AS source", "source AS target")
+    is_exempt = F.col("source").isin(*EXEMPT_ROLES)
+    exempt = backwards.where(is_exempt).select("source")
+    leads = _including_themselves(shortest_paths_from(backwards, is_exempt), exempt)
     users = grants.where(F.col("grantee_kind") == "USER").selectExpr("grantee AS source").distinct()
     entries = lookup(edges.distinct(), users, "source", "left_semi").selectExpr("source AS user_name", "target")
     shortest = F.min(F.struct("depth", "target"))

@@ -1,6 +1,6 @@
 """Predicting which trips get a low passenger rating.
 
-A logistic regression on the city's record, the passenger class and the driver rating. These take few
+A logistic regression on the city's record, the passenger class and ``driver_rating``. These take few
 values, so trips are counted into cells once, and the solver iterates over weighted cells only.
 """
 
@@ -23,7 +23,7 @@ HIGHEST_LOW_RATING = 6
 
 # A city's record counts as if it also had this many trips with the network's share of low ratings.
 _PRIOR_TRIPS = 20
-# The driver rating from which that predictor is measured, and the bound that keeps chances off 0 and 1.
+# The value from which driver_rating is measured, and the bound that keeps chances off 0 and 1.
 _TYPICAL_RATING = 7
 _LARGEST_LOG_ODDS = 12.0
 

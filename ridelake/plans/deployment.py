@@ -13,6 +13,7 @@ from ridelake.operators.bags import count_copies, union_all
 from ridelake.plans.promotion import promote
 from ridelake.schemas import AUDIT, AUDIT_SCHEMAS, BRONZE, BRONZE_SCHEMAS, LAYERS, LOADER_SCHEMAS
 from ridelake.sources.location import Location
+from ridelake.sources.table import Table
 from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming.gold import refresh_gold
 from ridelake.streaming.silver import refresh_silver
@@ -68,8 +69,8 @@ def build_silver(warehouse: Warehouse) -> None:
 
 def stored_tables(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
     """The tables of a layer, with the columns and tags found in storage."""
-    names = warehouse.table_names(layer)
-    return dict(zip(names, for_each(warehouse.spark, lambda name: warehouse.table(layer, name).read_as_stored(), names)))
+    tables = {name: warehouse.table(layer, name) for name in warehouse.table_names(layer)}
+    return dict(zip(tables, for_each(warehouse.spark, Table.read_as_stored, tables.values())))
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

@@ -102,11 +102,9 @@ def unreadable_text_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each text that the marts would take as null though it isn't, with its rows, files and first load."""
 
     def unreadable(name: str, rows: DataFrame) -> DataFrame:
-        cells = [
-            F.struct(F.lit(column).alias("column_name"), F.when(read(column).isNull(), F.col(column)).alias("raw_value"))
-            for column, read in TEXT_READERS[name].items()
-        ]
-        return rows.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells)), "source_file", "load_timestamp")
+        failed = {column: F.when(read(column).isNull(), F.col(column)) for column, read in TEXT_READERS[name].items()}
+        marked = rows.withColumns({"table_name": F.lit(name), **failed})
+        return marked.unpivot(["table_name", "source_file", "load_timestamp"], list(failed), "column_name", "raw_value")
 
     return (
         union_all(unreadable(name, rows) for name, rows in tables.items())

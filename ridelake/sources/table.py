@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake.functions.months import month_key
+from ridelake.functions.months import month_partition
 from ridelake.sources.location import Location, OwnFolder
 
 _PARTITION = "calendar_month"
@@ -21,11 +21,6 @@ _GENERATION = "_generation-"
 _READY, _APPLIED = "_ready", "_applied"
 
 
-def month_partition(date: Column | str) -> Column:
-    """The name of the partition that holds a date: ``yyyy-MM``, or ``none`` for null."""
-    return F.coalesce(month_key(date), F.lit("none"))
-
-
 @dataclass(frozen=True)
 class Table:
     """A table at ``location``. With a declared ``schema``, reading needn't inspect the files."""

@@ -12,23 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.concurrency import together
+from ridelake.functions.months import month_partition
 from ridelake.marts.city import city_view
 from ridelake.marts.executive import executive_view_from_subtotals, trip_subtotals, with_calendar
 from ridelake.marts.gold import CITY, EXECUTIVE, PASSENGER, Mart
 from ridelake.marts.monthly_feeds import month_date
 from ridelake.marts.passenger import passenger_view, rated_days
 from ridelake.operators.bags import union_all
+from ridelake.operators.month_filters import distinct_months, within_months
 from ridelake.schemas import BUCKETS, CALENDAR, CITIES, MONTHLY_TABLES, PASSENGER_TARGETS, SUMMARY, TRIP_TARGETS, TRIPS
 from ridelake.sources.location import Location
-from ridelake.sources.table import Table, month_partition
+from ridelake.sources.table import Table
 from ridelake.sources.warehouse import Warehouse
-from ridelake.streaming.incremental import (
-    add_subtotals,
-    distinct_months,
-    for_each_delivery,
-    state_folder,
-    within_months,
-)
+from ridelake.streaming.incremental import add_subtotals, for_each_delivery, state_folder
 
 _ALL_MONTHS = "all"
 
@@ -57,7 +53,7 @@ def refresh_executive_view(warehouse: Warehouse) -> None:
         new, subtotals = add_subtotals(state, trip_subtotals(arrivals, "touches_all"), batch_id)
         if months := _touched_months(new):
             if _ALL_MONTHS not in months:
-                subtotals = within_months(subtotals, "start_of_month", months)
+                subtotals = within_months(subtotals, F.col("start_of_month"), months)
             rows = executive_view_from_subtotals(subtotals, *(_read(inputs, name, months) for name in others))
             mart.overwrite_months(EXECUTIVE.tagged(rows), "start_of_month")
 
@@ -120,8 +116,8 @@ def _with_changes(stream: DataFrame, inputs: Mapping[str, Table], names: Collect
 
 
 def _touched_months(changes: DataFrame) -> list[str]:
-    dates = changes.select("touches_all", "start_of_month").distinct()
-    return distinct_months(dates, F.when(F.col("touches_all"), _ALL_MONTHS).otherwise(month_partition("start_of_month")))
+    month = F.when(F.col("touches_all"), _ALL_MONTHS).otherwise(month_partition("start_of_month"))
+    return distinct_months(changes, month)
 
 
 def _read(inputs: Mapping[str, Table], name: str, months: Collection[str]) -> DataFrame:
@@ -129,4 +125,4 @@ def _read(inputs: Mapping[str, Table], name: str, months: Collection[str]) -> Da
     rows = inputs[name].read()
     if _ALL_MONTHS in months or name not in (CALENDAR, *MONTHLY_TABLES):
         return rows
-    return within_months(rows, "start_of_month" if name == CALENDAR else month_date(rows), months)
+    return within_months(rows, F.col("start_of_month") if name == CALENDAR else month_date(rows), months)

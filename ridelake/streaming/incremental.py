@@ -6,15 +6,15 @@ jobs only append subtotals under the batch's id and overwrite months with what t
 """
 
 import hashlib
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ridelake.sources.location import Location
-from ridelake.sources.table import Table, month_partition
+from ridelake.sources.table import Table
 
 # State that grows with the data belongs on disk, not on the executors' heaps.
 LARGE_STATE_SETTINGS = {
@@ -41,7 +41,7 @@ def state_folder(target: Table, schema: StructType, sources: Iterable[Table], *c
 
 def run_until_current(writer: DataStreamWriter, state: Location) -> None:
     """Run a stream over everything that has arrived so far; a failure is raised."""
-    writer.option("checkpointLocation", (state / "checkpoint").path).trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=(state / "checkpoint").path).awaitTermination()
 
 
 def for_each_delivery(stream: DataFrame, state: Location, apply: Callable[[DataFrame, int], None]) -> None:
@@ -72,13 +72,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
     return seen.where("_is_new").drop("_is_new")
-
-
-def distinct_months(rows: DataFrame, month: Column) -> list[str]:
-    """The different month names in some rows. The calendar bounds their number, not the data."""
-    return [name for (name,) in rows.select(month).distinct().collect()]
-
-
-def within_months(rows: DataFrame, date: Column | str, months: Collection[str]) -> DataFrame:
-    """The rows whose date lies in one of the named months."""
-    return rows.where(month_partition(date).isin(*months))

@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.measures import sum_or_zero
-from ridelake.functions.months import month_key, month_start
+from ridelake.functions.months import month_key, month_partition, month_start
 from ridelake.marts.monthly_feeds import CITY_MONTH, typed_trip_targets
 from ridelake.operators.bags import count_copies, without_nulls
 from ridelake.operators.latest import current_values
+from ridelake.operators.month_filters import distinct_months, within_months
 from ridelake.session import defaults
-from ridelake.sources.table import Table, month_partition
+from ridelake.sources.table import Table
 from ridelake.streaming.incremental import (
     LARGE_STATE_SETTINGS,
     add_subtotals,
-    distinct_months,
     first_arrivals,
     for_each_delivery,
     state_folder,
-    within_months,
 )
 
 _CITY_DAY = ["city_id", "date"]
@@ -31,7 +30,8 @@ def refresh_distinct_totals(trips: Table, totals: Table) -> None:
         new, subtotals = add_subtotals(state, _daily_totals(new_trips), batch_id)
         if months := distinct_months(new, month_partition("date")):
             sums = [F.sum(name).alias(name) for name in ("trips", "revenue", "distance_km")]
-            totals.overwrite_months(within_months(subtotals, "date", months).groupBy(_CITY_DAY).agg(*sums), "date")
+            rows = within_months(subtotals, F.col("date"), months).groupBy(_CITY_DAY).agg(*sums)
+            totals.overwrite_months(rows, "date")
 
     with defaults(state.spark, LARGE_STATE_SETTINGS):
         for_each_delivery(first_arrivals(trips.stream()), state, apply)
@@ -45,7 +45,7 @@ def refresh_target_progress(trips: Table, trip_targets: Table, progress: Table)
     def apply(arrivals: DataFrame, batch_id: int) -> None:
         new, subtotals = add_subtotals(state, _daily_counts(arrivals), batch_id)
         if months := distinct_months(new, month_partition("date")):
-            rows = target_progress(within_months(subtotals, "date", months), trip_targets.read())
+            rows = target_progress(within_months(subtotals, F.col("date"), months), trip_targets.read())
             progress.overwrite_months(rows, F.col("month").cast("date"))
 
     arrivals = trips.stream().select(_CITY_DAY)

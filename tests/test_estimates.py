@@ -164,7 +164,7 @@ def test_planted_causes_of_misses_are_named(spark, tmp_path):
     tables[CALENDAR] = [(month + timedelta(day), month, "", "Weekday") for month in months for day in range(20)]
     for city, changed in april.items():
         for month, (new, repeated, bucket, target) in zip(months, [usual, usual, usual, changed]):
-            tables[TRIPS] += [("t", month, city, "new", 5, 50, 8)] * new + [("t", month, city, "rep", 5, 50, 8)] * repeated
+            tables[TRIPS] += [("t", month, city, kind, 5, 50, 8) for kind in ["new"] * new + ["rep"] * repeated]
             tables[BUCKETS].append((str(month), city, bucket, "10"))
             tables[TRIP_TARGETS].append((month, city, target))
     misses = explain_target_misses(spark, write_snapshot(tmp_path, tables)).collect()

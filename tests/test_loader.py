@@ -63,7 +63,10 @@ def test_bad_records_are_logged_and_quarantined(loader):
     loader.load()
     assert_same_rows(
         loader.warehouse.read(BRONZE, TRIP_TARGETS),
-        [(date(2024, 1, 31), ' "A" ', 5, "s/targets/a.csv", 1, RUN.time), (*[None] * 3, "s/targets/a.csv", 4, RUN.time)],
+        [
+            (date(2024, 1, 31), ' "A" ', 5, "s/targets/a.csv", 1, RUN.time),
+            (None, None, None, "s/targets/a.csv", 4, RUN.time),
+        ],
     )
     assert_same_rows(
         loader.quarantine.read().drop("source_file", "target_table_name"),
@@ -108,6 +111,18 @@ def test_a_stopped_load_is_completed_once_though_more_files_have_come(loader, fi
     assert not early.exists()
 
 
+def test_a_stopped_load_waits_for_a_file_that_has_gone(loader):
+    file = deliver(loader, "cities/a.csv", b"city_id\nA\n")
+    with appending_to("process_log"):
+        loader.load()
+    elsewhere = file.rename(file.with_suffix(".away"))
+    with pytest.raises(FileNotFoundError, match="s/cities/a.csv"):
+        loader.load()
+    elsewhere.rename(file)
+    loader.load()
+    assert cities(loader).count() == loader.log.read().first().row_count == 1
+
+
 def test_a_stop_before_archiving_is_made_up_for_without_loading_again(loader):
     deliver(loader, "cities/a.csv", b"city_id\nA\n")
     with stopping(Stage, "move"):

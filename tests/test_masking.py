@@ -40,7 +40,7 @@ def test_a_tag_that_does_not_fit_the_type_warns_and_masks_nothing(tagged):
         assert_same_rows(apply_masking(mismatched, "ANALYST"), CLEAR)
 
 
-@pytest.mark.parametrize("tag, values", [(PII_INFO, {"name": "OTHER"}), (PII_INFO, {"no": STRING_INFO}), ("COLOUR", {})])
+@pytest.mark.parametrize("tag, values", [(PII_INFO, {"name": "OTHER"}), (PII_INFO, {"no": STRING_INFO}), ("HUE", {})])
 def test_unknown_tags_values_and_columns_are_refused(tagged, tag, values):
     with pytest.raises(ValueError):
         tag_columns(tagged, tag, values)
@@ -63,7 +63,8 @@ def test_the_masks_are_available_in_sql(spark):
                mask_string('x', 'NUMERIC_INFO', role)
         FROM VALUES ('ANALYST'), ('ACCOUNTADMIN'), (NULL) AS readers(role)
     """)
-    assert_same_rows(seen, [("ANALYST", -1, "**MASKED**", "x"), ("ACCOUNTADMIN", 5, "x", "x"), (None, -1, "**MASKED**", "x")])
+    masked = (-1, "**MASKED**", "x")
+    assert_same_rows(seen, [("ANALYST", *masked), ("ACCOUNTADMIN", 5, "x", "x"), (None, *masked)])
 
 
 def test_leaks_are_found_and_vanish_once_their_source_is_tagged(spark, tiny_snapshot):

@@ -38,8 +38,9 @@ def test_each_control_row_gets_its_own_outcome(spark, warehouse, tiny_snapshot):
     control.append(spark.createDataFrame(rows, control.schema))
     warehouse.table(BRONZE, "payments").append(spark.range(2))
 
+    nulls = (None, None)
     expected = [
-        (source, on, status, error, *(("copier", TIME) if on else (None, None)), *[7 if status == "SUCCESS" else None] * 2)
+        (source, on, status, error, *(("copier", TIME) if on else nulls), *((7, 7) if status == "SUCCESS" else nulls))
         for _, source, _, on, status, error in cases
     ]
     for zone in ("UTC", "Asia/Kolkata"):
