@@ -167,7 +167,7 @@ def _misses(months: DataFrame, measure: str, **passenger_parts: Column) -> DataF
         target.alias("target"),
         actual.alias("actual"),
         (target - actual).alias("shortfall"),
-        *(F.when(usual.isNotNull(), parts.get(cause, 0.0)).otherwise(0.0).alias(cause) for cause in explained),
+        *(F.when(usual.isNotNull(), parts.get(cause, 0) + 0.0).otherwise(0.0).alias(cause) for cause in explained),
     )
     misses = misses.withColumn(rest, F.col("shortfall") - sum(map(F.col, explained)))
     largest = F.greatest(*(F.struct(F.col(cause).alias("part"), F.lit(cause).alias("cause")) for cause in CAUSES))

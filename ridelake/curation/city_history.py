@@ -7,11 +7,9 @@ from ridelake.operators.bags import without_nulls
 from ridelake.operators.joins import lookup
 from ridelake.operators.latest import greatest_rows
 from ridelake.operators.ordered import run_starts
-from ridelake.schemas import SILVER
+from ridelake.schemas import NAME_HISTORY, NAME_SIGHTINGS, SILVER
 from ridelake.sources.warehouse import Warehouse
 
-NAME_HISTORY, NAME_SIGHTINGS = "city_name_history", "city_name_sightings"
-
 _LOAD = ["city_id", "load_timestamp"]
 
 
@@ -36,7 +34,7 @@ def merge_city_loads(warehouse: Warehouse, batch: DataFrame) -> None:
     sightings.append(arrived)
     touched = arrived.select("city_id").distinct()
     versions = name_versions(lookup(sightings.read(), touched, "city_id", "left_semi"))
-    history.create(versions.schema)
+    history.reserve()
     history.rewrite(lambda: lookup(history.read(), touched, "city_id", "left_anti").unionByName(versions))
 
 

@@ -7,11 +7,9 @@ from ridelake.concurrency import together
 from ridelake.functions.trips import passenger_class, rating_on_scale
 from ridelake.operators.joins import lookup
 from ridelake.operators.latest import greatest_rows, superseded_rows
-from ridelake.schemas import BRONZE, CALENDAR, CITIES, SILVER, TRIPS
+from ridelake.schemas import BRONZE, CALENDAR, CITIES, CLEANSED_TRIPS, QUARANTINED_TRIPS, SILVER, TRIPS
 from ridelake.sources.warehouse import Warehouse
 
-CLEANSED_TRIPS, QUARANTINED_TRIPS = "fact_trips_cleansed", "fact_trips_quarantine"
-
 
 def split_trips(trips: DataFrame, calendar: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The cleansed trips, and every other input row as it came, with a ``reason``.

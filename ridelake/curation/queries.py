@@ -3,9 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.curation import cleansing, repair
-from ridelake.curation.city_history import NAME_HISTORY, merge_city_loads
-from ridelake.curation.summaries import CURRENT_SUMMARIES, merge_summaries, restatements
-from ridelake.schemas import BRONZE, BUCKETS, CALENDAR, CITIES, SILVER, SUMMARY, TRIPS
+from ridelake.curation.city_history import merge_city_loads
+from ridelake.curation.summaries import merge_summaries, restatements
+from ridelake.schemas import (
+    BRONZE,
+    BUCKETS,
+    CALENDAR,
+    CITIES,
+    CLEANSED_TRIPS,
+    CURRENT_SUMMARIES,
+    NAME_HISTORY,
+    SILVER,
+    SUMMARY,
+    TRIPS,
+)
 from ridelake.sources.snapshot import read_table, sandbox
 from ridelake.streaming.replay import deliveries
 
@@ -14,7 +25,7 @@ def cleanse_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed trips table, with one valid row per trip; the rest goes to a quarantine."""
     warehouse = sandbox(spark, data_dir, bronze=[TRIPS, CALENDAR, CITIES])
     cleansing.cleanse_trips(warehouse)
-    return warehouse.read(SILVER, cleansing.CLEANSED_TRIPS)
+    return warehouse.read(SILVER, CLEANSED_TRIPS)
 
 
 def remove_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:

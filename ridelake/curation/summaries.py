@@ -10,11 +10,9 @@ from ridelake.operators.joins import lookup
 from ridelake.operators.latest import greatest_rows
 from ridelake.operators.month_filters import distinct_months
 from ridelake.operators.ordered import run_starts
-from ridelake.schemas import SILVER
+from ridelake.schemas import CURRENT_SUMMARIES, SILVER
 from ridelake.sources.warehouse import Warehouse
 
-CURRENT_SUMMARIES = "passenger_summary_current"
-
 # What makes one summary row later than another, most significant first.
 _RECENCY = ["load_timestamp", "file_row_num", "source_file", "total_passengers", "new_passengers", "repeat_passengers"]
 
@@ -27,7 +25,7 @@ def merge_summaries(warehouse: Warehouse, batch: DataFrame) -> None:
     """
     arrived = without_nulls(typed_summary(batch), *CITY_MONTH).drop("date")
     current = warehouse.table(SILVER, CURRENT_SUMMARIES)
-    current.create(arrived.schema)
+    current.reserve()
     if months := distinct_months(arrived, month_partition("start_of_month")):
         current.rewrite(
             lambda: greatest_rows(current.read_months(months).unionByName(arrived), CITY_MONTH, _RECENCY),

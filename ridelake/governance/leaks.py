@@ -73,8 +73,9 @@ INFERENCES = {
 def mask_leaks(marts: Mapping[str, DataFrame]) -> DataFrame:
     """Per tagged column and inference: how many values it gives, and how many of them are right or close.
 
-    ``marts`` holds the three standard marts with their clear values and tags. The ``verdict`` is EXACT
-    if all derived values are right, LIKELY if most are, APPROXIMATE if most are close, and else SAFE.
+    ``marts`` holds the three standard marts with their clear values and tags. The ``verdict`` is NONE
+    without derived values, EXACT if all are right, LIKELY if most are, APPROXIMATE if most are close,
+    and else WEAK.
     """
     executive, city, passenger = (_readers_view(marts[mart.name]) for mart in (EXECUTIVE, CITY, PASSENGER))
     grain = [*CITY_MONTH, "city_name", "month_name", "day_type"]
@@ -90,10 +91,11 @@ def mask_leaks(marts: Mapping[str, DataFrame]) -> DataFrame:
 
     derived, exact, close = F.col("derived_values"), F.col("exact_values"), F.col("close_values")
     verdict = (
-        F.when((derived > 0) & (exact == derived), "EXACT")
+        F.when(derived == 0, "NONE")
+        .when(exact == derived, "EXACT")
         .when(2 * exact > derived, "LIKELY")
         .when(2 * close > derived, "APPROXIMATE")
-        .otherwise("SAFE")
+        .otherwise("WEAK")
     )
     return scores.withColumns({"exposed_share": F.try_divide(exact, "tagged_values"), "verdict": verdict})
 

@@ -51,7 +51,7 @@ class FileLoader:
     def load(self, tables: Collection[str] | None = None) -> None:
         """Load and archive the new files of the named bronze tables, by default of all.
 
-        Feeds load side by side. One that fails stops no other; its error is raised at the end.
+        Feeds load side by side. A feed or file that fails stops no other; its error is raised at the end.
         """
         self.load_feeds(self.prepare(tables))
 
@@ -76,10 +76,8 @@ class FileLoader:
 
             def load_feed(feed: Feed) -> None:
                 self.resume(feed)
-                if (size := new_bytes.get(feed.id)) is not None:
-                    parsed = self._parse(feed, self.stage.lines_in(feed.folder).where(F.lit(size > 0)))
-                    new = self._not_logged(candidates.where(F.col("metadata_id") == feed.id))
-                    self._store(feed, parsed.coalesce(size // _LEAST_BYTES_PER_TASK + 1), new)
+                if feed.id in new_bytes:
+                    self._load_new(feed, candidates.where(F.col("metadata_id") == feed.id), new_bytes[feed.id])
 
             try:
                 for_each(self.spark, load_feed, feeds)
@@ -98,6 +96,20 @@ class FileLoader:
                 raise FileNotFoundError(f"load {load_id} was stopped and needs {gone.source_file} to complete")
             self._store(feed, self._parse(feed, self.stage.lines_in(feed.folder)), files, load_id)
 
+    def _load_new(self, feed: Feed, files: DataFrame, size: int, unreadable: tuple[str, ...] = ()) -> None:
+        """Load those of the files that aren't logged. One that can't be read at all stays for the next run."""
+        lines = self.stage.lines_in(feed.folder).where(F.lit(size > 0))
+        if unreadable:
+            lines = lines.where(~self.stage.path_of("file_uri").isin(*unreadable))
+            files = files.where(~F.col("source_file").isin(*unreadable))
+        parsed = self._parse(feed, lines).coalesce(size // _LEAST_BYTES_PER_TASK + 1)
+        try:
+            self._store(feed, parsed, self._not_logged(files))
+        except Exception as error:
+            if (culprit := self.stage.file_that_caused(error)) not in (None, *unreadable):
+                self._load_new(feed, files, size, (*unreadable, culprit))
+            raise
+
     def _store(self, feed: Feed, parsed: DataFrame, files: DataFrame | None = None, load_id: str | None = None) -> None:
         """Carry out one load of ``files``, by default of the feed's new files that have parsed lines."""
         with scratch_folder(self.spark) as scratch:

@@ -5,13 +5,15 @@ targets over the last year gets the plain forecast; the stretch grows to 5% at a
 """
 
 from datetime import date
+from itertools import count, takewhile
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.analytics.targets import reported_figures
 from ridelake.functions.measures import clamp
-from ridelake.functions.months import month_key
+from ridelake.functions.months import month_index, month_key
 from ridelake.marts.monthly_feeds import CITY_MONTH
 from ridelake.marts.monthly_trips import per_city_month
 from ridelake.models.forecast import forecast_quarter, months_from
@@ -19,8 +21,10 @@ from ridelake.sources.scratch import materialize
 
 LARGEST_STRETCH = 0.05
 NO_STRETCH_AT, FULL_STRETCH_AT = 0.9, 1.1
+# A city without past targets gets one from this monthly mean on. Most below it are mistyped city ids.
+SMALLEST_NEW_TARGET = 10
 
-# A month with less than this share of the trips of the month before holds stray dates or has only begun.
+# A month with less than this share of the usual trips holds stray dates or has only begun.
 _FULL_MONTH = 0.5
 
 
@@ -45,19 +49,15 @@ def recommend_targets(
 
 
 def _first_open_month(monthly: DataFrame) -> date:
-    """The first month that isn't full, looking from the month by which nearly all trips had happened."""
-    totals = dict(monthly.where(F.col("trips") > 0).groupBy(_month_number()).sum("trips").collect())
-    remaining = all_trips = sum(totals.values())
-    for month in sorted(totals):
-        remaining -= totals[month]
-        if remaining <= 0.1 * all_trips and totals.get(month + 1, 0) < _FULL_MONTH * totals[month]:
-            year, months_before = divmod(month + 1, 12)
-            return date(year, months_before + 1, 1)
-    return date.today().replace(day=1)
-
-
-def _month_number() -> Column:
-    return F.year("start_of_month") * 12 + F.month("start_of_month") - 1
+    """The month after the last full one in the longest unbroken run of months, which stray dates don't reach."""
+    totals = dict(monthly.where(F.col("trips") > 0).groupBy(month_index("start_of_month")).sum("trips").collect())
+    if not totals:
+        return date.today().replace(day=1)
+    starts = sorted((month for month in totals if month - 1 not in totals), reverse=True)
+    run = max((list(takewhile(totals.__contains__, count(start))) for start in starts), key=len)
+    usual = median(totals[month] for month in run)
+    year, months_gone = divmod(max(month for month in run if totals[month] >= _FULL_MONTH * usual), 12)
+    return date(year, months_gone + 1, 1)
 
 
 def _recommend(monthly: DataFrame, figure: str, first_month: date) -> DataFrame:
@@ -75,6 +75,7 @@ def _recommend(monthly: DataFrame, figure: str, first_month: date) -> DataFrame:
     return (
         forecast_quarter(monthly, figure, first_month)
         .join(record, "city_id", "left")
+        .where(F.isnotnull("last_target") | (F.col("baseline") >= SMALLEST_NEW_TARGET))
         .select(
             *CITY_MONTH,
             F.col("forecast").alias(f"forecast_{figure}"),

@@ -19,6 +19,9 @@ def with_audit_columns(rows: DataFrame, run: Run) -> DataFrame:
 
 
 def with_surrogate_id(rows: DataFrame, existing: DataFrame, name: str) -> DataFrame:
-    """Add positive ids above all of ``existing``. They are unique but have gaps, and hold once stored."""
+    """Add unique positive ids above all of ``existing``. They hold once the rows are stored.
+
+    Each partition has its own range of ids, so a few rows are numbered in sequence and many with gaps.
+    """
     highest = existing.agg(F.greatest(F.max(name), F.lit(0))).scalar()
-    return rows.withColumn(name, highest + 1 + F.monotonically_increasing_id())
+    return rows.hint("rebalance").withColumn(name, highest + 1 + F.monotonically_increasing_id())

@@ -16,6 +16,12 @@ TRIP_TARGETS = "monthly_target_trips"
 PASSENGER_TARGETS = "monthly_target_new_passengers"
 RATING_TARGETS = "city_target_passenger_rating"
 
+CLEANSED_TRIPS = "fact_trips_cleansed"
+QUARANTINED_TRIPS = "fact_trips_quarantine"
+CURRENT_SUMMARIES = "passenger_summary_current"
+NAME_HISTORY = "city_name_history"
+NAME_SIGHTINGS = "city_name_sightings"
+
 TABLE_CONTROL = "table_load_metadata"
 FEED_CONTROL = "file_load_metadata"
 PROCESS_LOG = "process_log"
@@ -91,6 +97,26 @@ BUSINESS_KEYS = {
     RATING_TARGETS: ("city_id",),
 }
 
+# The silver tables that stand beside the mirrors once they have been curated.
+CURATED_SCHEMAS = {
+    CLEANSED_TRIPS: BRONZE_SCHEMAS[TRIPS],
+    QUARANTINED_TRIPS: T.StructType([*BRONZE_SCHEMAS[TRIPS], *_schema(reason=_TEXT)]),
+    CURRENT_SUMMARIES: plus_lineage(
+        _schema(
+            city_id=_TEXT, start_of_month=_DATE, new_passengers=_LONG, repeat_passengers=_LONG, total_passengers=_LONG
+        )
+    ),
+    NAME_HISTORY: _schema(
+        city_id=_TEXT,
+        version=T.IntegerType(),
+        city_name=_TEXT,
+        valid_from=_LOCAL_TIME,
+        valid_to=_LOCAL_TIME,
+        is_current=T.BooleanType(),
+    ),
+    NAME_SIGHTINGS: _schema(city_id=_TEXT, load_timestamp=_LOCAL_TIME, file_row_num=_LONG, city_name=_TEXT),
+}
+
 EXECUTIVE_SCHEMA = _schema(
     city_id=_TEXT,
     city_name=_TEXT,

@@ -8,7 +8,7 @@ sources can't move files and don't show empty ones.
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
@@ -24,6 +24,11 @@ Batches = Iterator[pa.RecordBatch]
 _LISTING_DEPTH = 3
 # The start of the name under which a file is written before it is renamed into place.
 _PARTIAL = ".partial-"
+# Delivered files have no Hadoop checksum files, and looking for them fails on a colon in the name.
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,8 @@ class Stage:
         spark = self.root.spark
         # Spark's default would skip a file that is a week older than the newest one it has seen.
         reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
+        if self.root.uri.startswith("file:"):
+            reader = reader.options(**_WITHOUT_LOCAL_CHECKSUMS)
         # A recursive lookup keeps subfolders from being taken for partitions; the filter prunes their files.
         text = reader.text(location.literal_glob, lineSep="\n", recursiveFileLookup=True)
         file_uri = F.col("_metadata.file_path")
@@ -79,6 +86,12 @@ class Stage:
         below_root = F.substr(file_uri, F.lit(len(self.root.uri) + 2))
         return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
 
+    def file_that_caused(self, error: Exception) -> str | None:
+        """The stage path of the file that Spark failed to read, if that is what the error says."""
+        root = re.escape(urlsplit(self.root.uri).path)
+        found = re.search(rf"FAILED_READ_FILE\S* .*? file \S*?{root}/(\S+)\.(?:\s|$)", str(error))
+        return unquote(found[1]) if found else None
+
     def move(self, moves: DataFrame) -> None:
         """Move each ``stage_path`` to its ``target_path``. A file stays where it is if that name is taken."""
         uri = self._arrow_uri

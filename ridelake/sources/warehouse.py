@@ -12,6 +12,7 @@ from ridelake.schemas import (
     AUDIT_SCHEMAS,
     BRONZE,
     BRONZE_SCHEMAS,
+    CURATED_SCHEMAS,
     LAYERS,
     LOADER_SCHEMAS,
     SILVER,
@@ -66,5 +67,5 @@ class Warehouse:
 
     def _declared_schemas(self, layer: str) -> Mapping[str, StructType]:
         if layer == SILVER:
-            return {mirror_name(name): schema for name, schema in self.bronze_schemas.items()}
+            return CURATED_SCHEMAS | {mirror_name(name): schema for name, schema in self.bronze_schemas.items()}
         return {BRONZE: self.bronze_schemas, AUDIT: AUDIT_SCHEMAS | LOADER_SCHEMAS}.get(layer, {})

@@ -6,6 +6,7 @@ jobs only append subtotals under the batch's id and overwrite months with what t
 """
 
 import hashlib
+import threading
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,9 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# PySpark sets up its callbacks on the first foreachBatch, in a way that isn't safe for several threads.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def state_folder(target: Table, schema: StructType, sources: Iterable[Table], *conditions: str) -> Location:
     """The folder for the state of the job that derives ``target`` from ``sources``.
@@ -46,7 +50,9 @@ def run_until_current(writer: DataStreamWriter, state: Location) -> None:
 
 def for_each_delivery(stream: DataFrame, state: Location, apply: Callable[[DataFrame, int], None]) -> None:
     """Call ``apply`` with each micro-batch of new or changed rows and its id."""
-    run_until_current(stream.writeStream.outputMode("update").foreachBatch(apply), state)
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    run_until_current(writer, state)
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -17,7 +17,6 @@ def ingest_new_files(loader: FileLoader, tables: Collection[str] = FILE_FED_TABL
     A stream remembers the files it has read, so those that stay in the stage aren't scanned again.
     A feed that fails stops no other; its error is raised at the end.
     """
-    current = []
 
     def ingest(feed: Feed) -> None:
         loader.resume(feed)
@@ -25,7 +24,6 @@ def ingest_new_files(loader: FileLoader, tables: Collection[str] = FILE_FED_TABL
             state = loader.log.location / f"_feed{feed.id}-{hashlib.sha256(repr(feed).encode()).hexdigest()[:16]}"
             lines = loader.stage.lines_in(feed.folder, streaming=True)
             for_each_delivery(lines, state, lambda arrived, _: loader.load_lines(feed, arrived))
-        current.append(feed)
 
     feeds = loader.prepare(tables)
     # Left to itself, Spark starts one task per file just to look up the files of a micro-batch.
@@ -34,5 +32,5 @@ def ingest_new_files(loader: FileLoader, tables: Collection[str] = FILE_FED_TABL
         with defaults(loader.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             for_each(loader.spark, ingest, feeds)
     finally:
-        # A file without lines never shows in a stream. The batch loader logs those, and archives.
-        loader.load_feeds(current)
+        # The batch loader takes what the streams can't, such as files without lines, and archives.
+        loader.load_feeds(feeds)

@@ -1,10 +1,10 @@
 from datetime import datetime
 
-from ridelake.curation.city_history import NAME_HISTORY, merge_city_loads
+from ridelake.curation.city_history import merge_city_loads
 from ridelake.curation.cleansing import split_trips
 from ridelake.curation.repair import remove_repeated_loads
-from ridelake.curation.summaries import CURRENT_SUMMARIES, merge_summaries
-from ridelake.schemas import BRONZE, CALENDAR, CITIES, SILVER, SUMMARY, TRIPS
+from ridelake.curation.summaries import merge_summaries
+from ridelake.schemas import BRONZE, CALENDAR, CITIES, CURRENT_SUMMARIES, NAME_HISTORY, SILVER, SUMMARY, TRIPS
 from ridelake.sources.snapshot import read_tables
 from ridelake.sources.table import Table
 from tests.support import assert_same_rows, frame, stopping

@@ -1,5 +1,6 @@
 """The file loader on real files. Their contents, broken ones included, are made up for the tests."""
 
+import gzip
 from datetime import date, datetime
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from tests.support import assert_same_rows, frame, settings, stopping
 
 RUN = Run("loader", datetime(2025, 4, 15, 2))
 FEEDS = [
-    (1, CITIES, "s", "cities/", None, "s/done/", "*.csv", "CSV_FORMAT_WITH_HEADER", "Y"),
+    (1, CITIES, "s", "cities/", None, "s/done/", "*.csv*", "CSV_FORMAT_WITH_HEADER", "Y"),
     (2, TRIP_TARGETS, "s", "targets/", None, None, "*.csv", "CSV_FORMAT", "Y"),
 ]
 BOTH_WAYS = pytest.mark.parametrize("load", [FileLoader.load, ingest_new_files], ids=["batch", "stream"])
@@ -141,6 +142,19 @@ def test_a_failing_feed_stops_no_other(loader, load):
     assert outcomes(loader) == {"s/cities/a.csv": "ARCHIVED", "s/targets/a.csv": "PENDING"}
 
 
+@BOTH_WAYS
+def test_a_file_that_cannot_be_read_stops_no_other_and_is_tried_again(loader, load):
+    deliver(loader, "cities/at 10:30.csv", b"city_id\nA\n")
+    deliver(loader, "cities/b (1).csv.gz", b"not compressed after all")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load(loader)
+    assert_same_rows(cities(loader), [("A", None, 1)])
+
+    deliver(loader, "cities/b (1).csv.gz", gzip.compress(b"city_id\nB\n"))
+    load(loader)
+    assert_same_rows(cities(loader), [("A", None, 1), ("B", None, 1)])
+
+
 @BOTH_WAYS
 def test_where_files_end_up(loader, load):
     expected = {

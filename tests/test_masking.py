@@ -82,7 +82,7 @@ def test_leaks_are_found_and_vanish_once_their_source_is_tagged(spark, tiny_snap
     assert found[EXECUTIVE.name, "city_view.total_distance_km"] == (3, 3, "EXACT")
     assert found[EXECUTIVE.name, "distance_km_new + distance_km_repeated"] == (2, 2, "EXACT")
     assert found[PASSENGER.name, "new_passengers + repeat_passengers"] == (2, 2, "EXACT")
-    assert found[PASSENGER.name, "executive_view.avg_driver_rating"] == (2, 0, "SAFE")
+    assert found[PASSENGER.name, "executive_view.avg_driver_rating"] == (2, 0, "WEAK")
 
     marts[CITY.name] = tag_columns(marts[CITY.name], PII_INFO, EXECUTIVE.tags)
-    assert findings()[EXECUTIVE.name, "city_view.total_distance_km"] == (0, 0, "SAFE")
+    assert findings()[EXECUTIVE.name, "city_view.total_distance_km"] == (0, 0, "NONE")

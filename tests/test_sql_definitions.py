@@ -1,5 +1,6 @@
 """Every snapshot query that has an SQL definition returns what DuckDB computes for it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,14 +12,24 @@ from tests.support import assert_matches_sql
 
 QUERIES = snapshot_queries()
 DEFINED = sorted(QUERIES.keys() & {file.stem for file in Path(ridelake.__file__).parent.glob("*/sql/*.sql")})
+CASES = [("messy", name) for name in DEFINED]
+CASES += [("sf0.01", name) for name in ("city_view", "passenger_view", "load_active_feeds", "effective_privileges")]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_rows(spark, messy_snapshot, name):
-    assert_matches_sql(QUERIES[name](spark, messy_snapshot), sql_definition(name), messy_snapshot)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, messy_snapshot):
+    """The selected cases, run a few at a time: on so few rows, each job leaves most cores idle."""
 
+    def compare(snapshot: str, name: str) -> None:
+        data_dir = messy_snapshot if snapshot == "messy" else str(data_root / snapshot)
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_definition(name), data_dir)
 
-@pytest.mark.parametrize("name", ["city_view", "passenger_view", "load_active_feeds", "effective_privileges"])
-def test_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_definition(name), data_dir)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
