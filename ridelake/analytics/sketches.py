@@ -1,25 +1,42 @@
-"""Estimates from sketches, whose size doesn't grow with the rows they summarise."""
+"""Estimates from sketches, whose size doesn't grow with the rows they summarise.
+
+Every task makes a sketch per group. Those of one group are merged in two steps, first within a lane
+of tasks, so that no task has to take in a sketch from each of very many others.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.months import month_key, month_start
-from ridelake.operators.bags import union_all, without_nulls
+from ridelake.operators.bags import without_nulls
 
 FARE_QUANTILES = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
 
-# A quantile's rank is off by at most the number of rows divided by this.
-_QUANTILE_ACCURACY = 2_000
+# KLL sketches of this size are exact up to as many values, and within about 0.04% in rank beyond.
+_QUANTILE_SKETCH_SIZE = 8_192
 # Sketches of 2^14 hashes count exactly up to that number, and with a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
+_TASKS_PER_LANE = 512
 
 
 def fare_quantiles(trips: DataFrame) -> DataFrame:
     """Median and high fares per city and, under a null city, for the network. Each is a fare that occurs."""
-    fares = without_nulls(trips, "city_id", "fare_amount")
-    quantiles = F.percentile_approx("fare_amount", list(FARE_QUANTILES.values()), _QUANTILE_ACCURACY)
-    measures = [F.count("*").alias("trips"), *(quantiles[i].alias(name) for i, name in enumerate(FARE_QUANTILES))]
-    return union_all([fares.groupBy("city_id").agg(*measures), fares.agg(*measures).where(F.col("trips") > 0)])
+    merged = [F.sum("trips").alias("trips"), F.kll_merge_agg_bigint("fares", _QUANTILE_SKETCH_SIZE).alias("fares")]
+    quantiles = [F.kll_sketch_get_quantile_bigint("fares", F.lit(q)).alias(name) for name, q in FARE_QUANTILES.items()]
+    per_lane = (
+        _in_lanes(without_nulls(trips, "city_id", "fare_amount"))
+        .groupBy("city_id", "lane")
+        .agg(F.count("*").alias("trips"), F.kll_sketch_agg_bigint("fare_amount", _QUANTILE_SKETCH_SIZE).alias("fares"))
+    )
+    with_network = per_lane.withColumn("city_id", F.explode(F.array("city_id", F.lit(None))))
+    return (
+        _in_lanes(with_network)
+        .groupBy("city_id", "lane")
+        .agg(*merged)
+        .groupBy("city_id")
+        .agg(*merged)
+        .select("city_id", "trips", *quantiles)
+    )
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
@@ -37,7 +54,7 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     def estimate(name: str) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(estimated[name])
 
-    months = without_nulls(trips, "date").groupBy(month_start("date").alias("month"))
+    months = _in_lanes(without_nulls(trips, "date")).groupBy(month_start("date").alias("month"), "lane")
     periods = F.array(month_key("month"), F.date_format("month", "yyyy"), F.lit("all"))
     return (
         months.agg(F.count("*").alias("row_count"), *map(sketch, estimated))
@@ -45,3 +62,7 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(F.sum("row_count").alias("row_count"), *map(estimate, estimated))
     )
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.floor(F.spark_partition_id() / _TASKS_PER_LANE))

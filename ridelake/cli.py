@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from ridelake.ingest.loader import FileLoader
 from ridelake.ingest.replication import FAILED, replicate_tables
 from ridelake.plans.deployment import deploy, describe_tables
 from ridelake.plans.monthly_cycle import run_monthly_cycle
-from ridelake.plans.promotion import promote
+from ridelake.plans.promotion import compare_environments, promote
 from ridelake.plans.publishing import publish
 from ridelake.quality.checks import QualityError, enforce, validate
 from ridelake.quality.rules import load_checks
@@ -45,7 +46,9 @@ from ridelake.sources.location import Location
 from ridelake.sources.scratch import materialize
 from ridelake.streaming.gold import refresh_gold
 from ridelake.streaming.ingest import ingest_new_files
+from ridelake.streaming.quality import TRIP_STREAM_RULES, refresh_quality_report
 from ridelake.streaming.silver import refresh_silver
+from ridelake.streaming.trip_totals import refresh_distinct_totals, refresh_target_progress
 
 _QUERY_PACKAGES = ("plans", "marts", "ingest", "streaming", "curation", "quality", "governance", "analytics", "models")
 _SHOWN_ROWS = 100
@@ -81,6 +84,14 @@ def _promote(spark: SparkSession, args: Arguments) -> None:
     promote(_environment(spark, args, args.source).warehouse, _environment(spark, args).warehouse, batch=args.batch)
 
 
+def _compare(spark: SparkSession, args: Arguments) -> int:
+    """Show the rows of a bronze table that differ from another environment's, and fail if there are any."""
+    sides = [_environment(spark, args, name).warehouse for name in (args.source, args.environment)]
+    differences = materialize(compare_environments(*(side.read(BRONZE, args.table) for side in sides)))
+    _show(differences)
+    return 0 if differences.isEmpty() else 1
+
+
 def _add_feed(spark: SparkSession, args: Arguments) -> None:
     """Add an active file feed to the control table."""
     archive = args.archive and f"{args.archive.strip('/')}/"
@@ -148,6 +159,14 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     refresh_gold(warehouse)
 
 
+def _track(spark: SparkSession, args: Arguments) -> None:
+    """Bring the daily totals, the target progress and the running quality report up to date with the trips."""
+    warehouse = _environment(spark, args).warehouse
+    refresh_distinct_totals(warehouse)
+    refresh_target_progress(warehouse)
+    refresh_quality_report(warehouse, load_checks(args.config_dir / TRIP_STREAM_RULES))
+
+
 def _monthly(spark: SparkSession, args: Arguments) -> None:
     """Run the monthly cycle: load, refresh and check."""
     run_monthly_cycle(_environment(spark, args), _run(spark, args))
@@ -211,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     in_environment = argparse.ArgumentParser(add_help=False)
     in_environment.add_argument("--root", required=True, help="folder or URI that holds the environments")
     in_environment.add_argument("--environment", required=True, help="name of a configuration file, such as prod")
-    in_environment.add_argument("--config-dir", default=DEFAULT_CONFIG_DIR, help="folder with the configuration")
+    in_environment.add_argument("--config-dir", type=Path, default=DEFAULT_CONFIG_DIR, help="configuration folder")
     stamped = argparse.ArgumentParser(add_help=False, parents=[in_environment])
     stamped.add_argument("--user", help="user to record; by default the session's")
     stamped.add_argument("--run-time", type=datetime.fromisoformat, help="time to record, in UTC; by default now")
@@ -228,6 +247,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--source", required=True, help="environment to promote from")
     option("--batch", help="name under which the promotion can be repeated without appending twice")
 
+    option = command("compare", _compare, in_environment)
+    option("--source", required=True, help="the development environment to compare with")
+    option("--table", required=True, choices=list(BRONZE_SCHEMAS), metavar="TABLE")
+
     option = command("add-feed", _add_feed, stamped)
     option("--table", required=True, choices=list(BRONZE_SCHEMAS), metavar="TABLE")
     option("--format", required=True, choices=list(READERS))
@@ -248,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--rules", help="rules file; by default the environment's")
 
     command("refresh", _refresh, in_environment)
+    command("track", _track, in_environment)
     command("monthly", _monthly, stamped)
     command("curate", _curate, in_environment)
 

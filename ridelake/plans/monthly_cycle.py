@@ -1,18 +1,18 @@
 """The monthly cycle, from staged files to gold."""
 
 import logging
+from collections.abc import Sequence
 
 from ridelake.environment import Environment
 from ridelake.ingest.loader import FileLoader
 from ridelake.quality.checks import QualityError, enforce, validate
-from ridelake.quality.rules import load_checks
+from ridelake.quality.rules import Check, load_checks
 from ridelake.run import Run
-from ridelake.schemas import AUDIT
+from ridelake.schemas import AUDIT, QUALITY_REPORT
+from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming.gold import refresh_gold
 from ridelake.streaming.silver import refresh_silver
 
-QUALITY_REPORT = "quality_report"
-
 logger = logging.getLogger(__name__)
 
 
@@ -29,9 +29,13 @@ def run_monthly_cycle(environment: Environment, run: Run) -> None:
     finally:
         refresh_silver(warehouse)
         refresh_gold(warehouse)
-        reports = warehouse.table(AUDIT, QUALITY_REPORT)
-        batch = reports.append(validate(warehouse, checks).withColumn("checked_at", run.local_time))
-        try:
-            enforce(reports.read_batch(batch))
-        except QualityError as failures:
-            logger.warning("%s", failures)
+        _report_quality(warehouse, checks, run)
+
+
+def _report_quality(warehouse: Warehouse, checks: Sequence[Check], run: Run) -> None:
+    reports = warehouse.table(AUDIT, QUALITY_REPORT)
+    batch = reports.append(validate(warehouse, checks).withColumn("checked_at", run.local_time))
+    try:
+        enforce(reports.read_batch(batch))
+    except QualityError as failures:
+        logger.warning("%s", failures)

@@ -22,11 +22,15 @@ CURRENT_SUMMARIES = "passenger_summary_current"
 NAME_HISTORY = "city_name_history"
 NAME_SIGHTINGS = "city_name_sightings"
 
+DAILY_TOTALS = "daily_trip_totals"
+TARGET_PROGRESS = "target_progress"
+
 TABLE_CONTROL = "table_load_metadata"
 FEED_CONTROL = "file_load_metadata"
 PROCESS_LOG = "process_log"
 LOAD_CLAIMS = "load_claims"
 REJECTED_RECORDS = "rejected_records"
+QUALITY_REPORT = "quality_report"
 
 STAGED_FILES = "staged_files"
 CATALOG_OBJECTS = "catalog_objects"
@@ -167,6 +171,10 @@ PASSENGER_SCHEMA = _schema(
     new_pax_target_delta=_LONG,
     new_pax_target_attainment=_DOUBLE,
 )
+DAILY_TOTALS_SCHEMA = _schema(city_id=_TEXT, date=_DATE, trips=_LONG, revenue=_LONG, distance_km=_LONG)
+TARGET_PROGRESS_SCHEMA = _schema(
+    city_id=_TEXT, month=_TEXT, trips=_LONG, target_trips=_LONG, attainment=_DOUBLE, reached_on=_DATE
+)
 
 # The audit tables that a deployment creates.
 AUDIT_SCHEMAS = {

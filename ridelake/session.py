@@ -20,10 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine: as many partitions as cores, small files split too, and a JVM set up for throughput.
+# On one machine: as many partitions as cores, small splits and memory pages, and a JVM for throughput.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "2m",
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
 }
 

@@ -10,9 +10,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ridelake.functions.measures import sum_or_zero
 from ridelake.operators.bags import union_all
 from ridelake.quality.checks import report, require_columns
-from ridelake.quality.rules import COUNT, NULL, UNIQUE, Check
+from ridelake.quality.rules import COUNT, NULL, UNIQUE, Check, RuleError
+from ridelake.schemas import AUDIT
 from ridelake.session import defaults
-from ridelake.sources.table import Table
+from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming.incremental import (
     LARGE_STATE_SETTINGS,
     append_once,
@@ -21,24 +22,27 @@ from ridelake.streaming.incremental import (
     state_folder,
 )
 
+# The rules file, in the configuration folder, with the checks that follow the trips.
+TRIP_STREAM_RULES = "trip_stream_rules.yml"
 
-def refresh_quality_report(source: Table, checks: Sequence[Check], tallies: Table, results: Table) -> None:
-    """Store in ``results`` what the checks give for all rows of ``source`` so far.
 
-    Each delivery adds one row to ``tallies``: its rows, its nulls, and its values never seen before.
-    All three add up over deliveries.
-    """
-    rows = source.stream()
-    require_columns(rows, checks)
-    nullable = sorted({check.column for check in checks if check.kind == NULL})
-    unique = sorted({check.column for check in checks if check.kind == UNIQUE})
+def report_name(table: str) -> str:
+    """The audit table that holds a table's running quality report."""
+    return f"{table}_quality"
 
-    flags = [rows.select(F.lit(True).alias("rows"), *(F.isnull(name).alias(f"null_{name}") for name in nullable))]
-    if unique:
-        cells = rows.select([F.col(name).cast("string") for name in unique]).unpivot([], unique, "column", "value")
-        new_values = first_arrivals(cells.where(F.isnotnull("value")))
-        flags.append(new_values.select([(F.col("column") == name).alias(f"new_{name}") for name in unique]))
-    flags = union_all(flags)
+
+def refresh_quality_report(warehouse: Warehouse, checks: Sequence[Check]) -> None:
+    """Store what the checks of one table give for all its rows so far, under its :func:`report_name`.
+
+    Each delivery adds one row of tallies: its rows, its nulls, and its values never seen before. All
+    three add up over deliveries.
+    """
+    if len({(check.layer, check.table) for check in checks}) != 1:
+        raise RuleError("the checks of a stream must all be of one table")
+    source = warehouse.table(checks[0].layer, checks[0].table)
+    name = report_name(checks[0].table)
+    results, tallies = warehouse.table(AUDIT, name), warehouse.table(AUDIT, f"{name}_tallies")
+    flags = _things_to_count(source.stream(), checks)
     tallies = replace(tallies, schema=StructType([StructField(name, LongType()) for name in flags.columns]))
 
     def tally(delivery: DataFrame, batch_id: int) -> None:
@@ -53,3 +57,15 @@ def refresh_quality_report(source: Table, checks: Sequence[Check], tallies: Tabl
     with defaults(state.spark, LARGE_STATE_SETTINGS):
         for_each_delivery(flags, state, tally)
     results.overwrite(report(tallies.read(), {check: observed(check) for check in checks}))
+
+
+def _things_to_count(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """A stream of flags: ``rows`` and ``null_<column>`` per row, and ``new_<column>`` per new value."""
+    require_columns(rows, checks)
+    nullable, unique = (sorted({check.column for check in checks if check.kind == kind}) for kind in (NULL, UNIQUE))
+    flags = [rows.select(F.lit(True).alias("rows"), *(F.isnull(name).alias(f"null_{name}") for name in nullable))]
+    if unique:
+        cells = rows.select([F.col(name).cast("string") for name in unique]).unpivot([], unique, "column", "value")
+        new_values = first_arrivals(cells.where(F.isnotnull("value")))
+        flags.append(new_values.select([(F.col("column") == name).alias(f"new_{name}") for name in unique]))
+    return union_all(flags)

@@ -4,6 +4,7 @@ After every delivery the job is started from its checkpoint and run until it is
 """
 
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ from ridelake.schemas import (
     BRONZE_SCHEMAS,
     BUCKETS,
     CALENDAR,
+    DAILY_TOTALS,
     FEED_CONTROL,
     FILE_FED_TABLES,
     GOLD,
     PASSENGER_TARGETS,
     STAGED_FILES,
     SUMMARY,
+    TARGET_PROGRESS,
     TRIP_TARGETS,
     TRIPS,
 )
@@ -34,7 +37,7 @@ from ridelake.sources.stage import Stage
 from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming import gold
 from ridelake.streaming.ingest import ingest_new_files
-from ridelake.streaming.quality import refresh_quality_report
+from ridelake.streaming.quality import TRIP_STREAM_RULES, refresh_quality_report, report_name
 from ridelake.streaming.replay import deliveries, replay
 from ridelake.streaming.silver import refresh_mirror
 from ridelake.streaming.trip_totals import refresh_distinct_totals, refresh_target_progress
@@ -53,9 +56,7 @@ def stream_ingest_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver trips after following all appends to bronze."""
-    warehouse = sandbox(spark, data_dir)
-    replay(spark, data_dir, {TRIPS: warehouse.table(BRONZE, TRIPS)}, lambda: refresh_mirror(warehouse, TRIPS))
-    return warehouse.mirror(TRIPS).read()
+    return _replay_trips(spark, data_dir, partial(refresh_mirror, name=TRIPS)).mirror(TRIPS).read()
 
 
 def refresh_executive_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,28 +79,25 @@ def refresh_passenger_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per city in which a row that is sent again counts once."""
-    warehouse = sandbox(spark, data_dir)
-    trips, totals = warehouse.table(BRONZE, TRIPS), warehouse.table(GOLD, "daily_trip_totals")
-    replay(spark, data_dir, {TRIPS: trips}, lambda: refresh_distinct_totals(trips, totals))
-    return totals.read()
+    return _replay_trips(spark, data_dir, refresh_distinct_totals).read(GOLD, DAILY_TOTALS)
 
 
 def stream_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null, uniqueness and row-count report for trips, kept current while they arrive."""
-    warehouse = sandbox(spark, data_dir)
-    trips, checks = warehouse.table(BRONZE, TRIPS), load_checks(DEFAULT_CONFIG_DIR / "trip_stream_rules.yml")
-    tallies, results = warehouse.table(AUDIT, "trip_quality_tallies"), warehouse.table(AUDIT, "trip_quality")
-    replay(spark, data_dir, {TRIPS: trips}, lambda: refresh_quality_report(trips, checks, tallies, results))
-    return results.read().drop("table_name")
+    refresh = partial(refresh_quality_report, checks=load_checks(DEFAULT_CONFIG_DIR / TRIP_STREAM_RULES))
+    return _replay_trips(spark, data_dir, refresh).read(AUDIT, report_name(TRIPS)).drop("table_name")
 
 
 def stream_target_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's trips against its monthly target, with the day on which the target was reached."""
-    warehouse = sandbox(spark, data_dir, bronze=[TRIP_TARGETS])
-    trips, targets = warehouse.table(BRONZE, TRIPS), warehouse.table(BRONZE, TRIP_TARGETS)
-    progress = warehouse.table(GOLD, "target_progress")
-    replay(spark, data_dir, {TRIPS: trips}, lambda: refresh_target_progress(trips, targets, progress))
-    return progress.read()
+    return _replay_trips(spark, data_dir, refresh_target_progress).read(GOLD, TARGET_PROGRESS)
+
+
+def _replay_trips(spark: SparkSession, data_dir: str, refresh: Callable[[Warehouse], None]) -> Warehouse:
+    """Replay the trips into bronze; the other tables are complete from the start."""
+    warehouse = sandbox(spark, data_dir, bronze=BRONZE_SCHEMAS.keys() - {TRIPS})
+    replay(spark, data_dir, {TRIPS: warehouse.table(BRONZE, TRIPS)}, lambda: refresh(warehouse))
+    return warehouse
 
 
 def _replay_silver(

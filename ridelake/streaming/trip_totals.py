@@ -1,4 +1,4 @@
-"""Running figures over arriving trips: daily totals without resent rows, and progress towards targets."""
+"""Gold tables that follow the bronze trips: daily totals without resent rows, and progress towards targets."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +9,18 @@ from ridelake.marts.monthly_feeds import CITY_MONTH, typed_trip_targets
 from ridelake.operators.bags import count_copies, without_nulls
 from ridelake.operators.latest import current_values
 from ridelake.operators.month_filters import distinct_months, within_months
+from ridelake.schemas import (
+    BRONZE,
+    DAILY_TOTALS,
+    DAILY_TOTALS_SCHEMA,
+    GOLD,
+    TARGET_PROGRESS,
+    TARGET_PROGRESS_SCHEMA,
+    TRIP_TARGETS,
+    TRIPS,
+)
 from ridelake.session import defaults
-from ridelake.sources.table import Table
+from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming.incremental import (
     LARGE_STATE_SETTINGS,
     add_subtotals,
@@ -22,9 +32,14 @@ from ridelake.streaming.incremental import (
 _CITY_DAY = ["city_id", "date"]
 
 
-def refresh_distinct_totals(trips: Table, totals: Table) -> None:
-    """Keep trips, revenue and distance per city and day, counting equal rows once however late they come."""
-    state = state_folder(totals, _daily_totals(trips.read()).schema, [trips])
+def refresh_distinct_totals(warehouse: Warehouse) -> None:
+    """Keep trips, revenue and distance per city and day, counting equal rows once however late they come.
+
+    Every distinct row stays in the stream's state, whose number of partitions is fixed on the first
+    run: set ``spark.sql.shuffle.partitions`` for the size that the table will reach.
+    """
+    trips, totals = warehouse.table(BRONZE, TRIPS), warehouse.table(GOLD, DAILY_TOTALS)
+    state = state_folder(totals, DAILY_TOTALS_SCHEMA, [trips])
 
     def apply(new_trips: DataFrame, batch_id: int) -> None:
         new, subtotals = add_subtotals(state, _daily_totals(new_trips), batch_id)
@@ -37,10 +52,11 @@ def refresh_distinct_totals(trips: Table, totals: Table) -> None:
         for_each_delivery(first_arrivals(trips.stream()), state, apply)
 
 
-def refresh_target_progress(trips: Table, trip_targets: Table, progress: Table) -> None:
+def refresh_target_progress(warehouse: Warehouse) -> None:
     """Keep :func:`target_progress` current as trips arrive and, unless they are mounted, as targets do."""
-    schema = target_progress(_daily_counts(trips.read()), trip_targets.read()).schema
-    state = state_folder(progress, schema, [trips, trip_targets])
+    trips, trip_targets = warehouse.table(BRONZE, TRIPS), warehouse.table(BRONZE, TRIP_TARGETS)
+    progress = warehouse.table(GOLD, TARGET_PROGRESS)
+    state = state_folder(progress, TARGET_PROGRESS_SCHEMA, [trips, trip_targets])
 
     def apply(arrivals: DataFrame, batch_id: int) -> None:
         new, subtotals = add_subtotals(state, _daily_counts(arrivals), batch_id)

@@ -41,6 +41,10 @@ def test_deploy_load_refresh_check_and_serve(spark, tmp_path, capsys):
     assert_same_rows(production.read(AUDIT, FEED_CONTROL).select("file_path"), [("in/",), ("stray/",)])
     assert production.read(SILVER, "fact_trips_cleansed").count() == 6
 
+    assert run("track") == 0
+    assert production.read(GOLD, "target_progress").count() == 4
+    assert [run("compare", "--source", "dev", "--table", name) for name in (TRIPS, CITIES)] == [0, 1]
+
     assert run("validate") == 1
     assert "unique check of fact_trips.city_id" in capsys.readouterr().err
 

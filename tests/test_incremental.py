@@ -14,15 +14,17 @@ from ridelake.schemas import (
     BUCKETS,
     CALENDAR,
     CITIES,
+    DAILY_TOTALS,
     GOLD,
     RATING_TARGETS,
     SUMMARY,
+    TARGET_PROGRESS,
     TRIP_TARGETS,
     TRIPS,
 )
 from ridelake.sources.table import Table
 from ridelake.streaming.gold import refresh_gold
-from ridelake.streaming.quality import refresh_quality_report
+from ridelake.streaming.quality import refresh_quality_report, report_name
 from ridelake.streaming.silver import refresh_mirror
 from ridelake.streaming.trip_totals import refresh_distinct_totals, refresh_target_progress
 from tests.support import assert_same_rows, data_files, frame, stopping
@@ -121,37 +123,36 @@ def test_a_mirror_follows_appends_and_replacements(spark, warehouse):
 
 
 def test_resent_rows_are_remembered_across_restarts(spark, warehouse):
-    trips, totals = warehouse.table(BRONZE, TRIPS), warehouse.table(GOLD, "totals")
+    trips, totals = warehouse.table(BRONZE, TRIPS), warehouse.table(GOLD, DAILY_TOTALS)
     nulls, other_fare = (None,) * 8, (*LATE_TRIP[:5], -4, 1, 1)
     trips.append(frame(spark, TRIPS, [LATE_TRIP, LATE_TRIP, nulls]))
-    refresh_distinct_totals(trips, totals)
+    refresh_distinct_totals(warehouse)
     trips.append(frame(spark, TRIPS, [LATE_TRIP, nulls, other_fare]))
     with stopping(Table, "overwrite_months"):
-        refresh_distinct_totals(trips, totals)
+        refresh_distinct_totals(warehouse)
     trips.append(frame(spark, TRIPS, [other_fare, ("t9", FEBRUARY, "B")]))
-    refresh_distinct_totals(trips, totals)
+    refresh_distinct_totals(warehouse)
     assert_same_rows(totals.read(), [("A", JANUARY, 2, 40, 8), (None, None, 1, 0, 0), ("B", FEBRUARY, 1, 0, 0)])
 
 
 def test_the_streamed_quality_report_equals_a_fresh_one(spark, warehouse):
-    trips = warehouse.table(BRONZE, TRIPS)
-    tallies, results = warehouse.table(AUDIT, "tallies"), warehouse.table(AUDIT, "results")
+    trips, results = warehouse.table(BRONZE, TRIPS), warehouse.table(AUDIT, report_name(TRIPS))
     checks = [Check(kind, TRIPS, column) for kind in (NULL, UNIQUE) for column in ("trip_id", "date", "passenger_type")]
     checks.append(Check(COUNT, TRIPS, threshold=8))
     for delivery in ([], TINY_TABLES[TRIPS], [TINY_TABLES[TRIPS][0], (None,)]):
         trips.append(frame(spark, TRIPS, delivery))
-        refresh_quality_report(trips, checks, tallies, results)
+        refresh_quality_report(warehouse, checks)
         assert_same_rows(results.read(), check_table(trips.read(), checks))
 
 
 def test_a_late_trip_or_target_moves_the_day_on_which_the_target_was_reached(spark, warehouse):
     trips, targets = warehouse.table(BRONZE, TRIPS), warehouse.table(BRONZE, TRIP_TARGETS)
-    progress = warehouse.table(GOLD, "progress")
+    progress = warehouse.table(GOLD, TARGET_PROGRESS)
 
     def after(days: list[int], new_targets: list[tuple]):
         trips.append(frame(spark, TRIPS, [("t", date(2024, 1, day), "A") for day in days]))
         targets.append(frame(spark, TRIP_TARGETS, new_targets))
-        refresh_target_progress(trips, targets, progress)
+        refresh_target_progress(warehouse)
         return progress.read().drop("city_id", "month")
 
     assert_same_rows(after([10, 20], [(JANUARY, "A", 2)]), [(2, 2, 1.0, date(2024, 1, 20))])
