@@ -23,7 +23,7 @@ from ridelake.ingest.feeds import add_feeds, register_unknown_folders
 from ridelake.ingest.loader import FileLoader
 from ridelake.ingest.replication import FAILED, replicate_tables
 from ridelake.plans.deployment import deploy, describe_tables
-from ridelake.plans.monthly_cycle import run_monthly_cycle
+from ridelake.plans.monthly_cycle import refresh, run_monthly_cycle
 from ridelake.plans.promotion import compare_environments, promote
 from ridelake.plans.publishing import publish
 from ridelake.quality.checks import QualityError, enforce, validate
@@ -44,10 +44,8 @@ from ridelake.sources.csv_formats import READERS
 from ridelake.sources.databases import CatalogDatabase
 from ridelake.sources.location import Location
 from ridelake.sources.scratch import materialize
-from ridelake.streaming.gold import refresh_gold
 from ridelake.streaming.ingest import ingest_new_files
 from ridelake.streaming.quality import TRIP_STREAM_RULES, refresh_quality_report
-from ridelake.streaming.silver import refresh_silver
 from ridelake.streaming.trip_totals import refresh_distinct_totals, refresh_target_progress
 
 _QUERY_PACKAGES = ("plans", "marts", "ingest", "streaming", "curation", "quality", "governance", "analytics", "models")
@@ -154,9 +152,7 @@ def _validate(spark: SparkSession, args: Arguments) -> int:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Bring silver and gold up to date with bronze."""
-    warehouse = _environment(spark, args).warehouse
-    refresh_silver(warehouse)
-    refresh_gold(warehouse)
+    refresh(_environment(spark, args).warehouse)
 
 
 def _track(spark: SparkSession, args: Arguments) -> None:

@@ -116,8 +116,9 @@ def build_mart(warehouse: Warehouse, mart: Mart) -> Table:
 
 def build_gold(warehouse: Warehouse) -> None:
     """Build the standard marts in full; the city mart waits for the executive mart that it reads."""
-    together(
-        warehouse.spark,
-        lambda: [build_mart(warehouse, mart) for mart in (EXECUTIVE, CITY)],
-        lambda: build_mart(warehouse, PASSENGER),
-    )
+
+    def executive_then_city() -> None:
+        build_mart(warehouse, EXECUTIVE)
+        build_mart(warehouse, CITY)
+
+    together(warehouse.spark, executive_then_city, lambda: build_mart(warehouse, PASSENGER))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+from ridelake.concurrency import together
 from ridelake.environment import Environment
 from ridelake.ingest.loader import FileLoader
 from ridelake.quality.checks import QualityError, enforce, validate
@@ -27,9 +28,13 @@ def run_monthly_cycle(environment: Environment, run: Run) -> None:
     try:
         FileLoader(warehouse, environment.stage, run).load()
     finally:
-        refresh_silver(warehouse)
-        refresh_gold(warehouse)
-        _report_quality(warehouse, checks, run)
+        together(warehouse.spark, lambda: refresh(warehouse), lambda: _report_quality(warehouse, checks, run))
+
+
+def refresh(warehouse: Warehouse) -> None:
+    """Bring silver, then gold, up to date with bronze."""
+    refresh_silver(warehouse)
+    refresh_gold(warehouse)
 
 
 def _report_quality(warehouse: Warehouse, checks: Sequence[Check], run: Run) -> None:

@@ -30,12 +30,14 @@ _ALL_MONTHS = "all"
 
 
 def refresh_gold(warehouse: Warehouse) -> None:
-    """Refresh the three standard marts; the city mart waits for the executive mart that it reads."""
-    together(
-        warehouse.spark,
-        lambda: [refresh(warehouse) for refresh in (refresh_executive_view, refresh_city_view)],
-        lambda: refresh_passenger_view(warehouse),
-    )
+    """Refresh the three standard marts."""
+    together(warehouse.spark, lambda: refresh_executive_and_city(warehouse), lambda: refresh_passenger_view(warehouse))
+
+
+def refresh_executive_and_city(warehouse: Warehouse) -> None:
+    """Refresh the executive mart, then the city mart that reads it."""
+    refresh_executive_view(warehouse)
+    refresh_city_view(warehouse)
 
 
 def refresh_executive_view(warehouse: Warehouse) -> None:

@@ -67,8 +67,7 @@ def refresh_executive_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_city_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city mart, kept current behind the executive mart while trips and buckets arrive."""
-    refreshes = (gold.refresh_executive_view, gold.refresh_city_view)
-    return CITY.table(_replay_silver(spark, data_dir, (TRIPS, BUCKETS), *refreshes)).read()
+    return CITY.table(_replay_silver(spark, data_dir, (TRIPS, BUCKETS), gold.refresh_executive_and_city)).read()
 
 
 def refresh_passenger_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +100,10 @@ def _replay_trips(spark: SparkSession, data_dir: str, refresh: Callable[[Warehou
 
 
 def _replay_silver(
-    spark: SparkSession, data_dir: str, growing: Collection[str], *refreshes: Callable[[Warehouse], None]
+    spark: SparkSession, data_dir: str, growing: Collection[str], refresh: Callable[[Warehouse], None]
 ) -> Warehouse:
     """Replay the ``growing`` tables into silver; the others are complete from the start."""
     warehouse = sandbox(spark, data_dir, silver=[name for name in BRONZE_SCHEMAS if name not in growing])
     targets = {name: warehouse.mirror(name) for name in growing}
-    replay(spark, data_dir, targets, lambda: [refresh(warehouse) for refresh in refreshes])
+    replay(spark, data_dir, targets, lambda: refresh(warehouse))
     return warehouse

@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.cli import snapshot_queries
+from ridelake.functions.months import NO_MONTH
 from ridelake.governance.masking import apply_masking
 from ridelake.marts.city import bucket_shares
 from ridelake.marts.gold import EXECUTIVE, PASSENGER
 from ridelake.operators.joins import left_join_many, lookup
+from ridelake.operators.month_filters import within_months
+from ridelake.schemas import TRIPS
 from ridelake.sources.snapshot import read_tables
 from tests.support import executed_plan, settings
 
@@ -76,6 +79,14 @@ def test_top_cities_are_limited_before_the_shuffle(spark, messy_snapshot):
     assert len(re.findall("WindowGroupLimit.*Partial", plan)) == 2
 
 
+def test_month_filters_reach_the_parquet_scan(spark, tiny_snapshot):
+    [trips] = read_tables(spark, tiny_snapshot, TRIPS)
+    wanted = within_months(trips, F.col("date"), ["2024-03", "2024-02"])
+    assert "GreaterThanOrEqual(date,2024-02-01), LessThanOrEqual(date,2024-03-31)" in executed_plan(wanted)
+    assert wanted.count() == 2
+    assert within_months(trips, F.col("date"), [NO_MONTH]).isEmpty()
+
+
 def test_masked_columns_are_not_read(spark, tiny_snapshot):
     plan = executed_plan(apply_masking(QUERIES["executive_view"](spark, tiny_snapshot), "ANALYST"))
     assert "revenue" not in plan.partition("ReadSchema")[2]
