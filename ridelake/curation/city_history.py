@@ -30,11 +30,12 @@ def merge_city_loads(warehouse: Warehouse, batch: DataFrame) -> None:
     order and any number of times.
     """
     history, sightings = warehouse.table(SILVER, NAME_HISTORY), warehouse.table(SILVER, NAME_SIGHTINGS)
+    history.reserve()
+    sightings.reserve()
     arrived = _name_per_load(batch)
-    sightings.append(arrived)
+    sightings.append(arrived.exceptAll(sightings.read()))
     touched = arrived.select("city_id").distinct()
     versions = name_versions(lookup(sightings.read(), touched, "city_id", "left_semi"))
-    history.reserve()
     history.rewrite(lambda: lookup(history.read(), touched, "city_id", "left_anti").unionByName(versions))
 
 

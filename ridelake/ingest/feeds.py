@@ -11,6 +11,7 @@ from ridelake.operators.audit_columns import with_audit_columns, with_surrogate_
 from ridelake.run import Run
 from ridelake.schemas import BRONZE_SCHEMAS
 from ridelake.sources.csv_formats import READERS
+from ridelake.sources.location import escape_glob
 from ridelake.sources.table import Table
 
 # The values of is_active that switch a feed on, in any case.
@@ -35,6 +36,12 @@ class Feed:
     def folder(self) -> str:
         return self.prefix[: self.prefix.rindex("/") + 1]
 
+    @property
+    def name_glob(self) -> str:
+        """The Hadoop glob for the names in ``folder`` that match."""
+        pattern = "".join(character if character in "*?" else escape_glob(character) for character in self.pattern)
+        return escape_glob(self.prefix.removeprefix(self.folder)) + pattern
+
     def matches(self, stage_path: Column) -> Column:
         """Only ``*`` and ``?`` are wildcards, case matters, and subfolders don't match."""
         wildcards = {"*": "[^/]*", "?": "[^/]", "/": "(?!)"}

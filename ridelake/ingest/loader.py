@@ -32,6 +32,8 @@ from ridelake.sources.warehouse import Warehouse
 
 # Small files are read together until a task, and the bronze file it leads to, has this much input.
 _LEAST_BYTES_PER_TASK = 1 << 20
+# Files this much older than the oldest new one were loaded before, and aren't scanned again.
+_CLOCK_SLACK_SECONDS = 3600
 
 
 class FileLoader:
@@ -72,12 +74,13 @@ class FileLoader:
             listed = listed.withColumn("metadata_id", owning_feed(self.feeds, "stage_path"))
             files = materialize(listed.where(F.col("metadata_id").isin([feed.id for feed in feeds])), scratch)
             candidates = files.withColumnRenamed("stage_path", "source_file")
-            new_bytes = dict(self._not_logged(candidates).groupBy("metadata_id").sum("size_bytes").collect())
+            per_feed = self._not_logged(candidates).groupBy("metadata_id")
+            backlogs = dict(per_feed.agg(F.struct(F.sum("size_bytes"), F.min("unix_time"))).collect())
 
             def load_feed(feed: Feed) -> None:
                 self.resume(feed)
-                if feed.id in new_bytes:
-                    self._load_new(feed, candidates.where(F.col("metadata_id") == feed.id), new_bytes[feed.id])
+                if feed.id in backlogs:
+                    self._load_new(feed, candidates.where(F.col("metadata_id") == feed.id), *backlogs[feed.id])
 
             try:
                 for_each(self.spark, load_feed, feeds)
@@ -94,11 +97,14 @@ class FileLoader:
             files = self.claims.read_batch(load_id).select("source_file").distinct()
             if gone := files.subtract(self.stage.files_in([feed.folder]).select("stage_path")).first():
                 raise FileNotFoundError(f"load {load_id} was stopped and needs {gone.source_file} to complete")
-            self._store(feed, self._parse(feed, self.stage.lines_in(feed.folder)), files, load_id)
+            self._store(feed, self._parse(feed, self.stage.lines_in(feed.folder, feed.name_glob)), files, load_id)
 
-    def _load_new(self, feed: Feed, files: DataFrame, size: int, unreadable: tuple[str, ...] = ()) -> None:
-        """Load those of the files that aren't logged. One that can't be read at all stays for the next run."""
-        lines = self.stage.lines_in(feed.folder).where(F.lit(size > 0))
+    def _load_new(self, feed: Feed, files: DataFrame, size: int, oldest: int, *unreadable: str) -> None:
+        """Load those of the files that aren't logged, which have ``size`` bytes and date from ``oldest`` on.
+
+        A file that can't be read at all is left out, and stays for the next run.
+        """
+        lines = self.stage.lines_in(feed.folder, feed.name_glob, oldest - _CLOCK_SLACK_SECONDS).where(F.lit(size > 0))
         if unreadable:
             lines = lines.where(~self.stage.path_of("file_uri").isin(*unreadable))
             files = files.where(~F.col("source_file").isin(*unreadable))
@@ -107,7 +113,7 @@ class FileLoader:
             self._store(feed, parsed, self._not_logged(files))
         except Exception as error:
             if (culprit := self.stage.file_that_caused(error)) not in (None, *unreadable):
-                self._load_new(feed, files, size, (*unreadable, culprit))
+                self._load_new(feed, files, size, oldest, *unreadable, culprit)
             raise
 
     def _store(self, feed: Feed, parsed: DataFrame, files: DataFrame | None = None, load_id: str | None = None) -> None:

@@ -5,7 +5,10 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-_GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
+
+def escape_glob(text: str) -> str:
+    """The Hadoop glob that matches just this text."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
 class Location:
@@ -21,7 +24,7 @@ class Location:
     @property
     def literal_glob(self) -> str:
         """The path for Spark's readers, which would otherwise expand brackets and stars in it."""
-        return _GLOB_CHARACTERS.sub(r"\\\1", self.path)
+        return escape_glob(self.path)
 
     @cached_property
     def uri(self) -> str:

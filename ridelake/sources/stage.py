@@ -38,14 +38,14 @@ class Stage:
     root: Location
 
     def files_in(self, folders: Iterable[str]) -> DataFrame:
-        """``stage_path`` and ``size_bytes`` of the files directly in the folders, which end in a slash."""
+        """``stage_path``, ``size_bytes`` and ``unix_time`` of the files directly in folders that end in a slash."""
         folders = sorted(set(folders))
         folder = F.get(F.lit(folders).cast("array<string>"), F.col("id").cast("int"))
         tasks = self.root.spark.range(len(folders), numPartitions=len(folders) or 1)
         return self._list(tasks.select(folder.alias("folder"), F.lit(False).alias("recursive")))
 
     def all_files(self) -> DataFrame:
-        """``stage_path`` and ``size_bytes`` of every file, archived ones included."""
+        """Like :meth:`files_in`, for every file, archived ones included."""
         uri = self._arrow_uri
 
         def upper_folders(_: Batches) -> Batches:
@@ -66,8 +66,11 @@ class Stage:
         folders = spark.range(1, numPartitions=1).mapInArrow(upper_folders, "folder string, recursive boolean")
         return self._list(folders.repartition(spark.sparkContext.defaultParallelism))
 
-    def lines_in(self, folder: str, streaming: bool = False) -> DataFrame:
-        """The raw lines (``value``) of the files directly in a folder, with ``file_uri`` and ``block_start``."""
+    def lines_in(self, folder: str, names: str = "*", since: int | None = None, streaming: bool = False) -> DataFrame:
+        """The raw lines (``value``) of the files directly in a folder, with ``file_uri`` and ``block_start``.
+
+        Files are opened only if they match the glob ``names`` and weren't modified before the Unix time ``since``.
+        """
         location = self.root / folder
         spark = self.root.spark
         # Spark's default would skip a file that is a week older than the newest one it has seen.
@@ -75,7 +78,9 @@ class Stage:
         if self.root.uri.startswith("file:"):
             reader = reader.options(**_WITHOUT_LOCAL_CHECKSUMS)
         # A recursive lookup keeps subfolders from being taken for partitions; the filter prunes their files.
-        text = reader.text(location.literal_glob, lineSep="\n", recursiveFileLookup=True)
+        text = reader.text(location.literal_glob, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+        if since is not None:
+            text = text.where(F.unix_seconds("_metadata.file_modification_time") >= since)
         file_uri = F.col("_metadata.file_path")
         return text.where(file_uri == F.concat(F.lit(f"{location.uri}/"), "_metadata.file_name")).select(
             file_uri.alias("file_uri"), F.col("_metadata.file_block_start").alias("block_start"), "value"
@@ -143,10 +148,15 @@ class Stage:
                     folder = f"{root}/{row['folder']}"
                     selector = arrow_fs.FileSelector(folder, allow_not_found=True, recursive=row["recursive"])
                     if found := [entry for entry in files.get_file_info(selector) if entry.is_file]:
-                        paths = [entry.path.removeprefix(f"{root}/") for entry in found]
-                        yield pa.record_batch({"stage_path": paths, "size_bytes": [entry.size for entry in found]})
-
-        listed = folders.mapInArrow(list_folders, "stage_path string, size_bytes bigint")
+                        yield pa.record_batch(
+                            {
+                                "stage_path": [entry.path.removeprefix(f"{root}/") for entry in found],
+                                "size_bytes": [entry.size for entry in found],
+                                "unix_time": [entry.mtime_ns // 10**9 for entry in found],
+                            }
+                        )
+
+        listed = folders.mapInArrow(list_folders, "stage_path string, size_bytes bigint, unix_time bigint")
         return listed.where(~F.substring_index("stage_path", "/", -1).startswith(_PARTIAL))
 
     @property

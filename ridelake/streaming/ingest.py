@@ -22,7 +22,7 @@ def ingest_new_files(loader: FileLoader, tables: Collection[str] = FILE_FED_TABL
         loader.resume(feed)
         if (loader.stage.root / feed.folder).exists():
             state = loader.log.location / f"_feed{feed.id}-{hashlib.sha256(repr(feed).encode()).hexdigest()[:16]}"
-            lines = loader.stage.lines_in(feed.folder, streaming=True)
+            lines = loader.stage.lines_in(feed.folder, feed.name_glob, streaming=True)
             for_each_delivery(lines, state, lambda arrived, _: loader.load_lines(feed, arrived))
 
     feeds = loader.prepare(tables)

@@ -21,7 +21,7 @@ FEEDS = [
     (2, " DIM_CITY ", "in/city [1]/", "done/city/", "*.csv", " csv_format_with_header", " True "),
     (3, schemas.SUMMARY, "in/shared/", "done/shared/", "s*.csv", "CSV_FORMAT_WITH_HEADER", "1"),
     (9, schemas.BUCKETS, "in/shared/", None, "*.csv", "CSV_FORMAT", "YES"),
-    (6, schemas.TRIP_TARGETS, "in/goals/", "in/goals/done/", "trips+*", "CSV_FORMAT_WITH_HEADER", "Y"),
+    (6, schemas.TRIP_TARGETS, "in/goals/", "in/goals/done/", "trips+[^{!,*", "CSV_FORMAT_WITH_HEADER", "Y"),
     (7, schemas.RATING_TARGETS, "in/missing/", "done/missing/", "*", "CSV_FORMAT", "Y"),
     (1, schemas.CITIES, "in/trips/", "done/never/", "*", "CSV_FORMAT", None),
     (4, "fact_refunds", "in/trips/", "done/never/", "*", "CSV_FORMAT", "Y"),
@@ -114,7 +114,7 @@ def _files(rng: random.Random) -> dict[str, list[tuple]]:
         ("s/in/city [1]/c", schemas.CITIES, True),
         ("s/in/shared/s", schemas.SUMMARY, True),
         ("s/in/shared/b", schemas.BUCKETS, False),
-        ("s/in/goals/trips+", schemas.TRIP_TARGETS, True),
+        ("s/in/goals/trips+[^{!,", schemas.TRIP_TARGETS, True),
     ]:
         files |= {f"{start}{name}.csv": content(table, by_header) for name in ("", "1", " (é)", "%41+", "{a,b}", "k=v")}
         files |= {f"{start}empty.csv": b"", f"{start}blank.csv": b"\xef\xbb\xbf \r\n\n", f"{start}bad.csv": b"h\na,b"}

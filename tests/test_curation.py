@@ -4,7 +4,17 @@ from ridelake.curation.city_history import merge_city_loads
 from ridelake.curation.cleansing import split_trips
 from ridelake.curation.repair import remove_repeated_loads
 from ridelake.curation.summaries import merge_summaries
-from ridelake.schemas import BRONZE, CALENDAR, CITIES, CURRENT_SUMMARIES, NAME_HISTORY, SILVER, SUMMARY, TRIPS
+from ridelake.schemas import (
+    BRONZE,
+    CALENDAR,
+    CITIES,
+    CURRENT_SUMMARIES,
+    NAME_HISTORY,
+    NAME_SIGHTINGS,
+    SILVER,
+    SUMMARY,
+    TRIPS,
+)
 from ridelake.sources.snapshot import read_tables
 from ridelake.sources.table import Table
 from tests.support import assert_same_rows, frame, stopping
@@ -56,6 +66,7 @@ def test_a_late_load_splits_a_version_and_merging_it_again_changes_nothing(spark
             ("B", 1, None, FIRST, None, True),
         ],
     )
+    assert warehouse.read(SILVER, NAME_SIGHTINGS).count() == 4
 
 
 def test_a_stopped_repair_is_completed_and_repairing_again_changes_nothing(spark, warehouse):

@@ -1,6 +1,7 @@
 """The file loader on real files. Their contents, broken ones included, are made up for the tests."""
 
 import gzip
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -20,7 +21,7 @@ from tests.support import assert_same_rows, frame, settings, stopping
 RUN = Run("loader", datetime(2025, 4, 15, 2))
 FEEDS = [
     (1, CITIES, "s", "cities/", None, "s/done/", "*.csv*", "CSV_FORMAT_WITH_HEADER", "Y"),
-    (2, TRIP_TARGETS, "s", "targets/", None, None, "*.csv", "CSV_FORMAT", "Y"),
+    (2, TRIP_TARGETS, "s", "targets/", None, None, "*.csv*", "CSV_FORMAT", "Y"),
 ]
 BOTH_WAYS = pytest.mark.parametrize("load", [FileLoader.load, ingest_new_files], ids=["batch", "stream"])
 
@@ -155,6 +156,17 @@ def test_a_file_that_cannot_be_read_stops_no_other_and_is_tried_again(loader, lo
     assert_same_rows(cities(loader), [("A", None, 1), ("B", None, 1)])
 
 
+def test_stray_files_and_those_loaded_long_ago_are_not_opened(loader):
+    kept = deliver(loader, "targets/old.csv.gz", gzip.compress(b"h\n2024-01-01,A,5\n"))
+    loader.load()
+    kept.write_bytes(b"would fail if opened")
+    os.utime(kept, (0, 1_000_000))
+    deliver(loader, "targets/stray.gz", b"would fail if opened")
+    os.utime(deliver(loader, "targets/late.csv", b"h\n2024-01-01,B,5\n"), (0, 2_000_000))
+    loader.load()
+    assert loader.warehouse.read(BRONZE, TRIP_TARGETS).count() == 2
+
+
 @BOTH_WAYS
 def test_where_files_end_up(loader, load):
     expected = {
