@@ -139,7 +139,7 @@ def _accepted_tokens(matches: DataFrame) -> DataFrame:
     consistent = _all_differ(F.col("bindings.value")) & _all_differ(names["filler"])
     changed_tokens = F.when(consistent, F.array_except("all_tokens", "unchanged_tokens")).otherwise(F.array())
     tokens = alignments.select("*", F.posexplode(F.concat("unchanged_tokens", changed_tokens)).alias("nth", "token"))
-    return tokens.select("document", *_SPELLING, "token", (F.col("nth") < F.size("unchanged_tokens")).alias("unchanged"))
+    return tokens.withColumn("unchanged", F.col("nth") < F.size("unchanged_tokens"))
 
 
 def _tokens_from(starts: Column) -> Column:

@@ -10,14 +10,26 @@ from pyspark.sql import functions as F
 from ridelake.llm.decontamination import find_contamination
 from ridelake.llm.documents import whole_text
 from ridelake.llm.exact_dedup import find_exact_duplicates
+from ridelake.llm.line_dedup import deduplicate_lines
+from ridelake.llm.near_dedup import find_near_duplicates
+from ridelake.llm.packing import cut_pieces, pack
+from ridelake.llm.quality import MIN_SCORE, fit_quality_model, score_quality
+from ridelake.llm.rule_ensemble import RuleEnsemble
 from ridelake.llm.secret_scan import BASE_RULES, BlobLedger
 from ridelake.llm.sharding import assign_shards
+from ridelake.llm.tokenization import SharedTokenizer
 from ridelake.llm.url_filter import ALLOW, BLOCK, judge_urls
 from ridelake.sources.location import Location
 from ridelake.sources.scratch import scratch_folder
 
-SHARDS = 8
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+TOKENIZER, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 4096, 1
+FOLDS, SHARDS = 5, 8
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +37,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet((Location(spark, data_dir) / f"{name}.parquet").literal_glob)
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """The quality classifier for the folder's labelled documents, without those that are held out."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_quality_model(documents, labels.where(~_is_held_out()))
+
+
+def packing_manifest(documents: DataFrame) -> DataFrame:
+    """Where each piece of the documents lies in the training sequences, with a checksum in place of its ids."""
+    pieces = cut_pieces(documents, SharedTokenizer(documents.sparkSession, TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the count of each base kind of secret, a digest of their spans, and all spans as text."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -45,12 +69,35 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text without the lines that stand, exactly or nearly, earlier in the corpus."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it contains benchmark items, as they are or with other parameters, and which."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(documents, benchmark)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, its place in a training sequence of at most 4,096 tokens."""
+    return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the component that links of 75% common five-word shingles put it in."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality score and verdict, and whether its label was held out from learning."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    scored = score_quality(documents, quality_model(spark, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its place in one of eight shards of near-equal bytes, in the order of the texts' hashes."""
     documents = read_corpus_table(spark, data_dir, "documents").select(
@@ -75,3 +122,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = F.array([F.struct(*map(F.lit, rule)) for rule in URL_RULES])
     rules = spark.range(1).select(F.inline(entries)).toDF("host", "path", "verdict")
     return judge_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
