@@ -9,20 +9,22 @@ minus actual, is split into parts that add up to it exactly. A negative part wor
     The effect of the month's numbers of weekdays and weekend days, at the city's usual trips per such day.
 ``higher_fares``, ``lower_ratings``
     The city's change in fare per km and in rating, times the network's response to such changes. The
-    responses are fitted to the data, so they show association rather than proven cause.
+    responses, shown as ``fare_response`` and ``rating_response``, are fitted to the data, so they tell of
+    association rather than proven cause.
 ``fewer_new_passengers``, ``fewer_repeat_passengers``, ``less_repeat_riding``
     What remains, by whom it is missing from. The repeat-trip buckets tell the last two apart.
 ``unexplained``
     Trips without a passenger type, or the whole shortfall where there are no earlier months.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.analytics.demand import day_types, days_per_month
 from ridelake.analytics.passengers import bucket_trips
 from ridelake.analytics.targets import reported_figures
-from ridelake.functions.measures import clamp, growth, or_zero, weighted_mean
+from ridelake.functions.measures import growth, or_zero, sum_or_zero, weighted_mean
 from ridelake.functions.months import month_index, month_key
 from ridelake.functions.trips import NEW, REPEATED, passenger_class, rating_on_scale
 from ridelake.marts.monthly_feeds import CITY_MONTH, typed_buckets
@@ -42,8 +44,10 @@ CAUSES = (
     "unexplained",
 )
 
-# Larger relative changes come from typing errors and lost data rather than from the market.
-_LARGEST_CHANGE = 0.5
+# How much a month's demand varies beyond chance, and how large an elasticity is to be expected.
+_MONTHLY_NOISE, _RESPONSE_SPREAD = 0.06, 1.0
+# A month that lies so many standard deviations off the fit has half its weight in the next pass.
+_OUTLIER_DEVIATIONS, _ROBUST_PASSES = 2.4, 4
 
 
 def explain_misses(
@@ -63,11 +67,16 @@ def explain_misses(
     months = materialize(_against_usual(lookup(figures, days_per_month(calendar), "start_of_month", "left")))
     fare_response, rating_response = _network_responses(months)
     months = months.withColumns(
-        {"fare_loss": -fare_response * F.col("fare_change"), "rating_loss": -rating_response * F.col("rating_change")}
+        {
+            "fare_response": F.lit(fare_response),
+            "rating_response": F.lit(rating_response),
+            "fare_factor": F.exp(fare_response * F.col("fare_change")),
+            "rating_factor": F.exp(rating_response * F.col("rating_change")),
+        }
     )
 
     # The share of the usual month that is left once the calendar, fares and ratings have had their effect.
-    left = F.col("calendar_factor") * (1 - F.col("fare_loss") - F.col("rating_loss"))
+    left = F.col("calendar_factor") * F.col("fare_factor") * F.col("rating_factor")
 
     def missing(name: str) -> Column:
         return left * F.col(f"usual_{name}") - or_zero(name)
@@ -85,8 +94,6 @@ def explain_misses(
 
 def _trip_figures(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     kind = passenger_class(F.col("passenger_type"))
-    fare, distance = F.col("fare_amount"), F.col("distance_travelled_km")
-    priced = (fare > 0) & (distance > 0)
     return per_city_month(
         lookup(trips, day_types(calendar), "date", "left"),
         trips=F.count("*"),
@@ -94,7 +101,7 @@ def _trip_figures(trips: DataFrame, calendar: DataFrame) -> DataFrame:
         repeat_trips=F.count_if(kind == REPEATED),
         weekday_trips=F.count_if("is_weekday"),
         weekend_trips=F.count_if("is_weekend"),
-        fare_per_km=F.sum(F.when(priced, fare)) / F.sum(F.when(priced, distance)),
+        log_fare_per_km=F.avg(F.log("fare_amount") - F.log("distance_travelled_km")),
         rating=F.avg(rating_on_scale(F.col("passenger_rating"))),
     )
 
@@ -120,33 +127,30 @@ def _against_usual(figures: DataFrame) -> DataFrame:
         {
             **{f"usual_{name}": usual(name) for name in counts},
             "calendar_factor": F.coalesce(calendar_factor, F.lit(1.0)),
-            "fare_change": or_zero(_relative_change(F.col("fare_per_km"), usual("fare_per_km"))),
-            "rating_change": or_zero(_relative_change(F.col("rating"), usual("rating"))),
+            "fare_change": or_zero(F.col("log_fare_per_km") - usual("log_fare_per_km")),
+            "rating_change": or_zero(F.log("rating") - usual(F.log("rating"))),
         }
     )
 
 
-def _relative_change(value: Column, earlier: Column) -> Column:
-    return clamp(growth(value, earlier), -_LARGEST_CHANGE, _LARGEST_CHANGE)
-
-
-def _network_responses(months: DataFrame) -> tuple[float, float]:
-    """How demand moves with fares and with ratings: weighted least-squares slopes, between 0 and 1 in size.
+def _network_responses(months: DataFrame) -> list[float]:
+    """The elasticities of demand to fares and to ratings, from one regression over all cities and months.
 
-    A slope with the wrong sign, such as more trips at higher fares, is taken as no response.
+    A month weighs less the fewer trips it has and the further it lies off the last pass's fit, so typing errors
+    and lost data have little say. A prior draws the responses towards 0 where the data says little about them.
     """
     expected = F.col("usual_trips") * F.col("calendar_factor")
-    observed = months.withColumn("demand_change", _relative_change(F.col("trips"), expected))
-
-    def covariance(a: str, b: str) -> Column:
-        a, b = F.col(a), F.col(b)
-        return weighted_mean(a * b, expected) - weighted_mean(a, expected) * weighted_mean(b, expected)
-
-    def slope(cause: str, low: float, high: float) -> Column:
-        return or_zero(clamp(F.try_divide(covariance(cause, "demand_change"), covariance(cause, cause)), low, high))
-
-    slopes = [slope("fare_change", -1.0, 0.0), slope("rating_change", 0.0, 1.0)]
-    return tuple(observed.where(F.isnotnull("demand_change")).agg(*slopes).first())
+    demand_change = F.log(F.try_divide("trips", expected))
+    causes = [F.lit(1.0), F.col("fare_change"), F.col("rating_change")]
+    observed, variance = months.where(demand_change.isNotNull()), F.try_divide(F.lit(1), expected) + _MONTHLY_NOISE**2
+    weight = 1 / variance
+    for _ in range(_ROBUST_PASSES):
+        products = [F.array([sum_or_zero(weight * a * b) for b in [*causes, demand_change]]) for a in causes]
+        moments = np.array(observed.agg(*products).first())
+        fit = np.linalg.solve(moments[:, :-1] + np.eye(len(causes)) / _RESPONSE_SPREAD**2, moments[:, -1])
+        residual = demand_change - sum(slope * cause for slope, cause in zip(fit.tolist(), causes))
+        weight = 1 / (variance + (residual / _OUTLIER_DEVIATIONS) ** 2)
+    return fit[1:].tolist()
 
 
 def _misses(months: DataFrame, measure: str, **passenger_parts: Column) -> DataFrame:
@@ -155,8 +159,8 @@ def _misses(months: DataFrame, measure: str, **passenger_parts: Column) -> DataF
     parts = {
         "ambitious_target": target - usual,
         "day_mix": usual - expected,
-        "higher_fares": expected * F.col("fare_loss"),
-        "lower_ratings": expected * F.col("rating_loss"),
+        "higher_fares": expected * (1 - F.col("fare_factor")),
+        "lower_ratings": expected * F.col("fare_factor") * (1 - F.col("rating_factor")),
         **passenger_parts,
     }
     *explained, rest = CAUSES
@@ -167,6 +171,8 @@ def _misses(months: DataFrame, measure: str, **passenger_parts: Column) -> DataF
         target.alias("target"),
         actual.alias("actual"),
         (target - actual).alias("shortfall"),
+        "fare_response",
+        "rating_response",
         *(F.when(usual.isNotNull(), parts.get(cause, 0) + 0.0).otherwise(0.0).alias(cause) for cause in explained),
     )
     misses = misses.withColumn(rest, F.col("shortfall") - sum(map(F.col, explained)))

@@ -7,7 +7,7 @@ follows the city's trend over the last year, damped the more the less data there
 
 from collections.abc import Mapping
 from datetime import date
-from statistics import fmean
+from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ QUARTER = 3
 _LAST_YEAR, _LAST_QUARTER = range(-12, 0), range(-QUARTER, 0)
 # How much cities' shares typically grow or shrink per month, and how much a month varies beyond chance.
 _TREND_SPREAD, _MONTHLY_NOISE = 0.012, 0.06
-# A seasonal factor beyond this, or its inverse, points to missing data rather than to a season.
-_STRONGEST_SEASON = 2.0
+# Added to both sides of a seasonal ratio, this count draws it towards 1 where there is little behind it.
+_SEASON_PRIOR = 25
 
 
 def months_from(first_month: date) -> Column:
@@ -79,13 +79,17 @@ def backtest_trip_forecast(trips: DataFrame, first_month: date) -> DataFrame:
 
 
 def _network_forecast(totals: Mapping[int, int]) -> list[float]:
-    """The last quarter's mean times last year's seasonal factors, where last year is known."""
-    level = fmean([totals[month] for month in _LAST_QUARTER if month in totals] or [0])
-    year_ago = [totals.get(month - 12) for month in _LAST_QUARTER]
+    """Each month of the last quarter, carried forward as it was a year ago; their median outvotes an odd one.
 
-    def season(step: int) -> float:
-        if not all(year_ago) or step - 12 not in totals:
-            return 1.0
-        return min(max(totals[step - 12] / fmean(year_ago), 1 / _STRONGEST_SEASON), _STRONGEST_SEASON)
+    Where last year isn't known, the forecast is the last quarter's mean.
+    """
+    recent = [month for month in _LAST_QUARTER if month in totals]
+    comparable = [month for month in recent if month - 12 in totals]
+
+    def forecast(step: int) -> float:
+        if len(comparable) < QUARTER or step - 12 not in totals:
+            return fmean([totals[month] for month in recent] or [0])
+        year_ago = totals[step - 12] + _SEASON_PRIOR
+        return median(totals[month] * year_ago / (totals[month - 12] + _SEASON_PRIOR) for month in comparable)
 
-    return [level * season(step) for step in range(QUARTER)]
+    return [forecast(step) for step in range(QUARTER)]

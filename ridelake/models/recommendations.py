@@ -4,9 +4,8 @@ A target is the forecast plus a stretch that the city has earned. One that attai
 targets over the last year gets the plain forecast; the stretch grows to 5% at an attainment of 110%.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import count, takewhile
-from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +20,8 @@ from ridelake.sources.scratch import materialize
 
 LARGEST_STRETCH = 0.05
 NO_STRETCH_AT, FULL_STRETCH_AT = 0.9, 1.1
-# A city without past targets gets one from this monthly mean on. Most below it are mistyped city ids.
-SMALLEST_NEW_TARGET = 10
-
-# A month with less than this share of the usual trips holds stray dates or has only begun.
-_FULL_MONTH = 0.5
+# Below this monthly mean, the proposal for a city without past targets is flagged. Many such ids are mistyped.
+THIN_HISTORY = 10
 
 
 def recommend_targets(
@@ -37,10 +33,12 @@ def recommend_targets(
 ) -> DataFrame:
     """Trip and new-passenger targets per city for three months, by default those after the last full one.
 
-    Beside each stand the forecast, the city's last target and its attainment over the last year.
+    Beside each stand the forecast, the city's last target and its attainment over the last year. Every city
+    with a history gets its rows; ``thin_history_*`` marks the proposals that have little to go on.
     """
     reported = reported_figures(summary, trip_targets, passenger_targets)
-    monthly = materialize(per_city_month(trips, trips=F.count("*")).join(reported, CITY_MONTH, "full"))
+    demand = per_city_month(trips, trips=F.count("*"), last_day=F.max("date"))
+    monthly = materialize(demand.join(reported, CITY_MONTH, "full"))
     first_month = first_month or _first_open_month(monthly)
     both = _recommend(monthly, "trips", first_month).join(
         _recommend(monthly, "new_passengers", first_month), CITY_MONTH, "full"
@@ -49,15 +47,13 @@ def recommend_targets(
 
 
 def _first_open_month(monthly: DataFrame) -> date:
-    """The month after the last full one in the longest unbroken run of months, which stray dates don't reach."""
-    totals = dict(monthly.where(F.col("trips") > 0).groupBy(month_index("start_of_month")).sum("trips").collect())
-    if not totals:
+    """The month of the day after the last trip in the longest unbroken run of months, which stray dates don't reach."""
+    ends = dict(monthly.where("trips > 0").groupBy(month_index("start_of_month")).agg(F.max("last_day")).collect())
+    if not ends:
         return date.today().replace(day=1)
-    starts = sorted((month for month in totals if month - 1 not in totals), reverse=True)
-    run = max((list(takewhile(totals.__contains__, count(start))) for start in starts), key=len)
-    usual = median(totals[month] for month in run)
-    year, months_gone = divmod(max(month for month in run if totals[month] >= _FULL_MONTH * usual), 12)
-    return date(year, months_gone + 1, 1)
+    starts = sorted((month for month in ends if month - 1 not in ends), reverse=True)
+    run = max((list(takewhile(ends.__contains__, count(start))) for start in starts), key=len)
+    return (ends[run[-1]] + timedelta(1)).replace(day=1)
 
 
 def _recommend(monthly: DataFrame, figure: str, first_month: date) -> DataFrame:
@@ -75,12 +71,12 @@ def _recommend(monthly: DataFrame, figure: str, first_month: date) -> DataFrame:
     return (
         forecast_quarter(monthly, figure, first_month)
         .join(record, "city_id", "left")
-        .where(F.isnotnull("last_target") | (F.col("baseline") >= SMALLEST_NEW_TARGET))
         .select(
             *CITY_MONTH,
             F.col("forecast").alias(f"forecast_{figure}"),
             F.col("last_target").alias(f"last_target_{figure}"),
             F.col("attainment").alias(f"past_attainment_{figure}"),
             F.greatest(F.rint(stretched).cast("bigint"), F.lit(1)).alias(f"recommended_{figure}"),
+            (F.isnull("last_target") & (F.col("baseline") < THIN_HISTORY)).alias(f"thin_history_{figure}"),
         )
     )

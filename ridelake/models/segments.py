@@ -56,9 +56,9 @@ def segment_cities(trips: DataFrame, segments: int = 3) -> DataFrame:
         nearest = _nearest(point, centres)
         centres, moved = _centres(cities, point, nearest, segment)
         if moved <= _SETTLED * count:
-            break
+            return cities.select("city_id", *FEATURES, segment.alias("segment"))
         segment = nearest
-    return cities.select("city_id", *FEATURES, segment.alias("segment"))
+    raise RuntimeError(f"the segments haven't settled after {_MOST_PASSES} passes")
 
 
 def _spread(feature: str) -> Column:

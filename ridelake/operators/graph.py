@@ -4,13 +4,16 @@ Chains may be of any length and may form rings. Every step is stored in scratch
 plans short and lets the search survive the loss of executors.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.sources.scratch import materialize
 
 _PAIR = ["source", "target"]
-_SINGLE_HOPS = 16
+# The paths found so far are gathered into one table this often, so that plans stay short on long chains.
+_HOPS_PER_TABLE = 8
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -31,18 +34,17 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def shortest_paths_from(edges: DataFrame, is_start: Column) -> DataFrame:
     """The rows of :func:`shortest_paths` whose ``source`` meets the condition ``is_start``.
 
-    Searching outwards from the starts touches only what they reach, which may be far less than all
-    pairs. It takes a step per edge, though, so unusually long chains are finished by doubling.
+    Searching outwards from the starts takes a step per edge, but forms no pair outside their reach.
     """
     steps = _single_edges(edges)
     paths = frontier = steps.where(is_start)
-    for _ in range(_SINGLE_HOPS):
+    for hop in count(1):
         frontier = _extend(frontier, steps, paths)
         if frontier.isEmpty():
             return paths
         paths = paths.unionByName(frontier)
-    onward = steps.join(steps.select(F.col("target").alias("source")), "source", "left_semi")
-    return paths.unionByName(_extend(frontier, shortest_paths(onward), paths))
+        if hop % _HOPS_PER_TABLE == 0:
+            paths = materialize(paths)
 
 
 def _single_edges(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,8 @@ from ridelake.analytics.queries import explain_target_misses
 from ridelake.analytics.sketches import FARE_QUANTILES, distinct_trips, fare_quantiles
 from ridelake.analytics.target_misses import CAUSES
 from ridelake.models import queries as models
-from ridelake.models.forecast import backtest_trip_forecast
+from ridelake.models import segments
+from ridelake.models.forecast import backtest_trip_forecast, forecast_quarter
 from ridelake.models.low_ratings import score_later_trips
 from ridelake.models.queries import HOLDOUT_START
 from ridelake.models.segments import FEATURES, segment_cities
@@ -109,11 +111,16 @@ def test_planted_segments_are_found(spark):
     assert len(found) == len({segment for _, segment in found}) == 3
 
 
+def test_segments_that_do_not_settle_are_an_error(sample):
+    with patch.multiple(segments, _MOST_PASSES=2, _SETTLED=-1), pytest.raises(RuntimeError, match="haven't settled"):
+        segment_cities(sample)
+
+
 @pytest.mark.parametrize("cities", ["", "A", "ABCD"])
 def test_segments_of_no_or_identical_cities(spark, cities):
     rows = [("t", MONDAY, city, "new", 3) for city in cities] * 30
-    segments = [row.segment for row in segment_cities(frame(spark, TRIPS, rows)).collect()]
-    assert len(segments) == len(cities) and set(segments) <= {1, 2, 3}
+    found = [row.segment for row in segment_cities(frame(spark, TRIPS, rows)).collect()]
+    assert len(found) == len(cities) and set(found) <= {1, 2, 3}
 
 
 def test_forecasts_beat_the_plain_mean_and_ignore_the_future(sample):
@@ -125,6 +132,15 @@ def test_forecasts_beat_the_plain_mean_and_ignore_the_future(sample):
     assert_same_rows(blind.drop("actual_trips"), forecast.drop("actual_trips"))
 
 
+def test_a_strong_season_is_followed_and_a_month_of_lost_data_is_not(spark):
+    months = [date(2023 + (6 + step) // 12, (6 + step) % 12 + 1, 1) for step in range(15)]
+    odd = {date(2023, 8, 1): 300, date(2023, 11, 1): 40_000}
+    monthly = [("A", month, odd.get(month, 10_000)) for month in months]
+    rows = spark.createDataFrame(monthly, "city_id string, start_of_month date, trips long")
+    forecast = [row.forecast for row in forecast_quarter(rows, "trips", HOLDOUT_START).collect()]
+    assert forecast == pytest.approx([10_000, 40_000, 10_000], rel=0.01)
+
+
 def test_forecasts_from_scraps_of_history_are_finite(spark):
     days = {"too old": date(2023, 9, 30), "once": date(2023, 10, 1), "new": date(2024, 9, 30), "later": HOLDOUT_START}
     rows = [("t", day, city) for city, day in days.items()] + [("t", HOLDOUT_START, "new"), ("t", MONDAY), ("t",)]
@@ -151,6 +167,34 @@ def test_cities_that_beat_their_targets_are_stretched(spark, tmp_path):
     )
 
 
+def test_a_small_new_city_is_flagged_and_a_month_of_collapse_counts(spark, tmp_path):
+    trips = [("t", date(2024, month, 15), "large") for month in range(1, 12)] * 100
+    trips += [("t", date(2024, 12, 31), city) for city in ("large", "small")]
+    proposed = models.recommend_monthly_targets(spark, write_snapshot(tmp_path, {TRIPS: trips}))
+    expected = [(f"2025-0{month}", city, city == "small") for month in (1, 2, 3) for city in ("large", "small")]
+    assert_same_rows(proposed.select("month", "city_id", "thin_history_trips"), expected)
+
+
+def test_planted_fare_rating_and_calendar_effects_are_measured(spark, tmp_path):
+    months = [date(2024, month, 1) for month in (1, 2, 3, 4)]
+    # April has a tenth fewer days. Twice the fare, or half the rating, halves what is left.
+    usual, april = (500, 50, 8), {"day_mix": (450, 50, 8), "higher_fares": (225, 100, 8), "lower_ratings": (225, 50, 4)}
+    tables = {TRIPS: [], TRIP_TARGETS: [(months[-1], city, 500) for city in april], CALENDAR: []}
+    for month, days in zip(months, (20, 20, 20, 18)):
+        tables[CALENDAR] += [(month + timedelta(day), month, "", "Weekday") for day in range(days)]
+    for city, changed in april.items():
+        for month, (trips, fare, rating) in zip(months, [usual, usual, usual, changed]):
+            tables[TRIPS] += [("t", month, city, "new", 5, fare, rating)] * trips
+
+    misses = explain_target_misses(spark, write_snapshot(tmp_path, tables)).collect()
+
+    assert sorted((row.city_id, row.main_cause) for row in misses) == [(cause, cause) for cause in april]
+    for row in misses:
+        assert (row.fare_response, row.rating_response) == pytest.approx((-1, 1), abs=0.05)
+        planted = [50, 225 * (row.city_id == "higher_fares"), 225 * (row.city_id == "lower_ratings")]
+        assert [row[cause] for cause in april] == pytest.approx(planted, abs=8)
+
+
 def test_planted_causes_of_misses_are_named(spark, tmp_path):
     months = [date(2024, month, 1) for month in (1, 2, 3, 4)]
     usual = (20, 40, "4-Trips", 60)
