@@ -5,8 +5,8 @@ import importlib
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,18 @@ from ridelake.curation.repair import remove_repeated_loads
 from ridelake.curation.summaries import merge_summaries
 from ridelake.environment import DEFAULT_CONFIG_DIR, Environment, environment_names, open_environment
 from ridelake.governance.masking import export_masked
-from ridelake.ingest.archive import file_outcomes
+from ridelake.governance.stored_tags import TagChange, change_tag
+from ridelake.governance.tags import ALLOWED_VALUES, PII_INFO, tag_of
 from ridelake.ingest.feeds import add_feeds, register_unknown_folders
 from ridelake.ingest.loader import FileLoader
-from ridelake.ingest.replication import FAILED, replicate_tables
+from ridelake.ingest.repairs import reload_repaired, repair_outcomes
+from ridelake.ingest.replication import FAILED, register_tables, replicate_tables
+from ridelake.ingest.screening import copied_files, describe_staged_files, header_drift
 from ridelake.plans.deployment import deploy, describe_tables
 from ridelake.plans.monthly_cycle import refresh, run_monthly_cycle
 from ridelake.plans.promotion import compare_environments, promote
-from ridelake.plans.publishing import publish
+from ridelake.plans.publishing import publish_tables, publish_views
+from ridelake.plans.rollback import roll_back
 from ridelake.quality.checks import QualityError, enforce, validate
 from ridelake.quality.rules import load_checks
 from ridelake.run import Run
@@ -41,7 +45,7 @@ from ridelake.schemas import (
 )
 from ridelake.session import build_session
 from ridelake.sources.csv_formats import READERS
-from ridelake.sources.databases import CatalogDatabase
+from ridelake.sources.databases import SOURCE_TYPES
 from ridelake.sources.location import Location
 from ridelake.sources.scratch import materialize
 from ridelake.streaming.ingest import ingest_new_files
@@ -83,10 +87,10 @@ def _promote(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compare(spark: SparkSession, args: Arguments) -> int:
-    """Show the rows of a bronze table that differ from another environment's, and fail if there are any."""
+    """Give the rows of a bronze table that differ from another environment's, and fail if there are any."""
     sides = [_environment(spark, args, name).warehouse for name in (args.source, args.environment)]
     differences = materialize(compare_environments(*(side.read(BRONZE, args.table) for side in sides)))
-    _show(differences)
+    _show_or_write(differences, args.output)
     return 0 if differences.isEmpty() else 1
 
 
@@ -103,15 +107,20 @@ def _add_feed(spark: SparkSession, args: Arguments) -> None:
         "file_format_type": args.format,
         "is_active": "Y",
     }
-    row = spark.range(1).select([F.lit(value).cast("string").alias(name) for name, value in feed.items()])
-    _show(add_feeds(_environment(spark, args).warehouse.table(AUDIT, FEED_CONTROL), row, _run(spark, args)))
+    control = _environment(spark, args).warehouse.table(AUDIT, FEED_CONTROL)
+    _show(add_feeds(control, _text_row(spark, feed), _run(spark, args)))
 
 
 def _register_feeds(spark: SparkSession, args: Arguments) -> None:
     """Add an inactive feed for each staged folder that no feed knows."""
     loader = _loader(spark, args)
-    delivered = file_outcomes(loader.stage, loader.prepare(), loader.log.read())
-    _show(register_unknown_folders(loader.warehouse.table(AUDIT, FEED_CONTROL), delivered, loader.run))
+    _show(register_unknown_folders(loader.warehouse.table(AUDIT, FEED_CONTROL), loader.outcomes(), loader.run))
+
+
+def _screen(spark: SparkSession, args: Arguments) -> None:
+    """Report on the files that wait in the feeds' folders: their header layouts, or the copies among them."""
+    loader, report = _loader(spark, args), header_drift if args.report == "headers" else copied_files
+    _show_or_write(report(describe_staged_files(loader.stage, loader.feeds), loader.feeds), args.output)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -126,13 +135,41 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     _show(this_run.groupBy("target_table_name", "status").agg(*counts).orderBy("target_table_name", "status"))
 
 
+def _reload(spark: SparkSession, args: Arguments) -> None:
+    """Load quarantined records again from their repaired lines."""
+    loader, repairs = _loader(spark, args), spark.read.parquet(args.repairs)
+    loader.prepare()
+    reload_repaired(loader.warehouse, repairs, loader.run)
+    _show(repair_outcomes(loader.warehouse, repairs).groupBy("target_table_name", "outcome").count())
+
+
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw the rows that were loaded on a day, and bring silver and gold up to date."""
+    roll_back(_environment(spark, args), args.day)
+
+
+def _add_table(spark: SparkSession, args: Arguments) -> None:
+    """Add a source table to those that are replicated into bronze."""
+    environment = _environment(spark, args)
+    copy = {
+        "source_type": args.source_type,
+        "source_db": args.source_db,
+        "source_schema": args.source_schema,
+        "source_table": args.source_table,
+        "target_db": environment.database,
+        "target_schema": BRONZE,
+        "target_table": args.target_table or args.source_table.lower(),
+    }
+    register_tables(environment.warehouse, _text_row(spark, copy))
+
+
 def _replicate(spark: SparkSession, args: Arguments) -> int:
-    """Copy the active source tables, from other environments or the Spark catalog, into the warehouse."""
-    environments = [_environment(spark, args, name) for name in environment_names(args.config_dir)]
-    databases = {"spark_catalog": CatalogDatabase(spark)} | {env.database: env.warehouse for env in environments}
-    warehouse = _environment(spark, args).warehouse
-    replicate_tables(warehouse, databases, _run(spark, args))
-    outcomes = warehouse.read(AUDIT, TABLE_CONTROL)
+    """Copy the active source tables into the warehouse, from the sources that the environment names."""
+    environment = _environment(spark, args)
+    known = [_environment(spark, args, name) for name in environment_names(args.config_dir)]
+    targets = {other.database: other.warehouse for other in known}
+    replicate_tables(environment.warehouse, environment.sources, targets, _run(spark, args))
+    outcomes = environment.warehouse.read(AUDIT, TABLE_CONTROL)
     _show(outcomes)
     return 0 if outcomes.where(F.col("status") == FAILED).isEmpty() else 1
 
@@ -181,24 +218,30 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
     remove_repeated_loads(_environment(spark, args).warehouse.table(BRONZE, args.table))
 
 
+def _tag(spark: SparkSession, args: Arguments) -> None:
+    """Set or remove a tag on a column of a stored table."""
+    layer, _, name = args.table.partition(".")
+    change_tag(_environment(spark, args).warehouse, TagChange(layer, name, args.column, args.tag, args.value or None))
+
+
 def _export(spark: SparkSession, args: Arguments) -> None:
-    """Write a table, masked for a role, to a new folder."""
+    """Write a table, masked for a role by its tags, to a new folder."""
     layer, _, name = args.table.partition(".")
-    export_masked(_environment(spark, args).warehouse.table(layer, name).read_as_stored(), args.role, args.output)
+    rows = _environment(spark, args).warehouse.table(layer, name).read_as_stored()
+    tags = {field.name: tag_of(field) for field in rows.schema if tag_of(field)}
+    export_masked(rows, args.role, args.output, tags | dict(args.tag))
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Register the tables, and masked views of gold, in the Spark catalog."""
-    publish(_environment(spark, args))
+    """Register the tables, and views of gold for ordinary readers and each role, in the Spark catalog."""
+    environment = _environment(spark, args)
+    publish_tables(environment)
+    publish_views(environment, [None, *args.role])
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a report or job on a snapshot folder, and show or write its result."""
-    result = snapshot_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _show_or_write(snapshot_queries()[args.name](spark, args.data), args.output)
 
 
 def _environment(spark: SparkSession, args: Arguments, name: str | None = None) -> Environment:
@@ -214,6 +257,17 @@ def _loader(spark: SparkSession, args: Arguments) -> FileLoader:
     return FileLoader(environment.warehouse, environment.stage, _run(spark, args))
 
 
+def _text_row(spark: SparkSession, values: Mapping[str, str | None]) -> DataFrame:
+    return spark.range(1).select([F.lit(value).cast("string").alias(name) for name, value in values.items()])
+
+
+def _show_or_write(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=40)
 
@@ -230,6 +284,8 @@ def _parser() -> argparse.ArgumentParser:
     stamped = argparse.ArgumentParser(add_help=False, parents=[in_environment])
     stamped.add_argument("--user", help="user to record; by default the session's")
     stamped.add_argument("--run-time", type=datetime.fromisoformat, help="time to record, in UTC; by default now")
+    reporting = argparse.ArgumentParser(add_help=False)
+    reporting.add_argument("--output", help=f"new folder for the whole result; else {_SHOWN_ROWS} rows are shown")
 
     def command(name: str, job: Callable, *parents: argparse.ArgumentParser) -> Callable:
         subparser = commands.add_parser(name, parents=parents, help=job.__doc__, description=job.__doc__)
@@ -243,7 +299,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--source", required=True, help="environment to promote from")
     option("--batch", help="name under which the promotion can be repeated without appending twice")
 
-    option = command("compare", _compare, in_environment)
+    option = command("compare", _compare, in_environment, reporting)
     option("--source", required=True, help="the development environment to compare with")
     option("--table", required=True, choices=list(BRONZE_SCHEMAS), metavar="TABLE")
 
@@ -257,10 +313,26 @@ def _parser() -> argparse.ArgumentParser:
 
     command("register-feeds", _register_feeds, stamped)
 
+    option = command("screen", _screen, stamped, reporting)
+    option("report", choices=["headers", "copies"])
+
     option = command("load", _load, stamped)
     option("--table", action="append", help="load only this table's feeds; may be repeated")
     option("--streaming", action="store_true", help="read each feed's folder as a stream")
 
+    option = command("reload", _reload, stamped)
+    option("--repairs", required=True, help="Parquet folder with the repaired lines")
+
+    option = command("roll-back", _roll_back, in_environment)
+    option("--day", required=True, type=date.fromisoformat, help="date of the faulty load, as yyyy-mm-dd")
+
+    option = command("add-table", _add_table, in_environment)
+    option("--source-type", required=True, choices=SOURCE_TYPES)
+    option("--source-db", required=True, help="name of a source of that type in the environment's file")
+    option("--source-schema", required=True)
+    option("--source-table", required=True)
+    option("--target-table", help="name in bronze; by default that of the source table")
+
     command("replicate", _replicate, stamped)
 
     option = command("validate", _validate, in_environment)
@@ -274,15 +346,22 @@ def _parser() -> argparse.ArgumentParser:
     option = command("repair", _repair, in_environment)
     option("--table", required=True, choices=FILE_FED_TABLES, metavar="TABLE")
 
+    option = command("tag", _tag, in_environment)
+    option("--table", required=True, help="layer.name")
+    option("--column", required=True)
+    option("--tag", choices=list(ALLOWED_VALUES), default=PII_INFO)
+    option("--value", required=True, help="an empty value removes the tag")
+
     option = command("export", _export, in_environment)
     option("--table", required=True, help="layer.name")
     option("--role", help="the reader's active role")
+    option("--tag", nargs=2, action="append", default=[], metavar=("COLUMN", "PII_INFO"), help="for this export only")
     option("--output", required=True)
 
-    command("publish", _publish, in_environment)
+    option = command("publish", _publish, in_environment)
+    option("--role", action="append", default=[], help="role that gets views of its own; may be repeated")
 
-    option = command("query", _query)
+    option = command("query", _query, reporting)
     option("name", choices=sorted(snapshot_queries()), metavar="NAME", help="one of: %(choices)s")
     option("--data", required=True, help="snapshot folder with one <table>.parquet per table")
-    option("--output", help="new folder for the whole result")
     return parser

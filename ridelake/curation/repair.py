@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.bags import without_nulls
 from ridelake.operators.joins import lookup
 from ridelake.sources.table import Table
 
@@ -13,12 +14,24 @@ def latest_loads(rows: DataFrame) -> DataFrame:
     """Of each file only its latest load, with equal rows once. Rows without a file or load time all stay."""
     latest = rows.groupBy("source_file").agg(F.max("load_timestamp").alias("load_timestamp"))
     untracked = rows.where(F.isnull("source_file") | F.isnull("load_timestamp"))
-    return untracked.unionByName(lookup(rows, latest, _LOAD, "left_semi").distinct())
+    # With no shuffle after the join, Spark splits a hot file under its default settings.
+    distinct = without_nulls(rows, *_LOAD).distinct()
+    return untracked.unionByName(lookup(distinct, latest, _LOAD, "left_semi"))
 
 
 def remove_repeated_loads(table: Table) -> None:
     """Delete the superseded rows from a stored table. A stop at any point loses no row that should stay.
 
-    Silver and gold notice that the table was replaced, and follow on their next refresh.
+    Without such rows, the table isn't touched. Otherwise silver and gold notice that it was replaced, and
+    follow on their next refresh.
     """
-    table.rewrite(lambda: latest_loads(table.read()))
+    table.begin_write()
+    if _may_have_repeats(table.read()):
+        table.rewrite(lambda: latest_loads(table.read()))
+
+
+def _may_have_repeats(rows: DataFrame) -> bool:
+    """Whether a file has several loads or rows with equal hashes. Only the hashes are shuffled to find out."""
+    records = without_nulls(rows, *_LOAD).groupBy(*_LOAD, F.xxhash64(F.to_json(F.struct(*rows.columns)))).count()
+    repeated = (F.min("load_timestamp") < F.max("load_timestamp")) | (F.max("count") > 1)
+    return not records.groupBy("source_file").agg(repeated.alias("repeated")).where("repeated").isEmpty()

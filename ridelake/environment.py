@@ -1,10 +1,12 @@
 """Environments, each described by a ``<name>.yml`` in a configuration folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
 import yaml
 
+from ridelake.sources.databases import Sources, configured_sources
 from ridelake.sources.location import Location
 from ridelake.sources.stage import Stage
 from ridelake.sources.warehouse import Warehouse
@@ -12,12 +14,12 @@ from ridelake.sources.warehouse import Warehouse
 DEFAULT_CONFIG_DIR = Path(__file__).parent / "config"
 
 _REQUIRED_KEYS = {"environment", "database", "stage", "quality_rules"}
-_OPTIONAL_KEYS = {"seed_from"}
+_OPTIONAL_KEYS = {"seed_from", "sources"}
 
 
 @dataclass(frozen=True)
 class Environment:
-    """A named warehouse with its stage, its quality rules and the environment it is seeded from."""
+    """A named warehouse with its stage, its quality rules, the environment it is seeded from and its sources."""
 
     name: str
     database: str
@@ -25,6 +27,7 @@ class Environment:
     stage: Stage
     quality_rules: Path
     seed_from: str | None
+    sources: Sources
 
 
 def environment_names(config_dir: str | Path = DEFAULT_CONFIG_DIR) -> list[str]:
@@ -36,22 +39,28 @@ def environment_names(config_dir: str | Path = DEFAULT_CONFIG_DIR) -> list[str]:
 def open_environment(name: str, root: Location, config_dir: str | Path = DEFAULT_CONFIG_DIR) -> Environment:
     """Read an environment's configuration. Its tables lie in its ``database`` folder below ``root``."""
     file = Path(config_dir) / f"{name}.yml"
-    config = _read_config(file)
+    environment = configured_environment(_read_config(file), root, config_dir)
+    if environment.name != name:
+        raise ValueError(f"{file} describes environment {environment.name!r}")
+    return environment
+
+
+def configured_environment(config: Mapping, root: Location, config_dir: str | Path = DEFAULT_CONFIG_DIR) -> Environment:
+    """The environment for the contents of a configuration file."""
     if wrong := (config.keys() - _OPTIONAL_KEYS) ^ _REQUIRED_KEYS:
-        raise ValueError(f"{file} has missing or unknown keys: {sorted(wrong)}")
-    if config["environment"] != name:
-        raise ValueError(f"{file} describes environment {config['environment']!r}")
+        raise ValueError(f"environment {config.get('environment')!r} has missing or unknown keys: {sorted(wrong)}")
     if not str(config["database"]).isidentifier():
-        raise ValueError(f"{file}: database must be a plain name")
+        raise ValueError(f"the database of environment {config['environment']!r} must be a plain name")
 
-    folder, stage = root / config["database"], config["stage"]
+    folder = root / config["database"]
     return Environment(
-        name=name,
+        name=config["environment"],
         database=config["database"],
         warehouse=Warehouse(folder),
-        stage=Stage(Location(root.spark, stage) if stage.startswith("/") or ":" in stage else folder / stage),
+        stage=Stage(folder.resolve(config["stage"])),
         quality_rules=Path(config_dir) / config["quality_rules"],
         seed_from=config.get("seed_from"),
+        sources=configured_sources(config.get("sources") or {}, root),
     )
 
 

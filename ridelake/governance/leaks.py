@@ -41,6 +41,10 @@ _EMPTY_SPLITS = (
     Inference("avg_fare_per_km_new", "NULL", "distance_km_new = 0"),
     Inference("avg_fare_per_km_repeat", "NULL", "distance_km_repeated = 0"),
 )
+_REVENUE_TOTALS = (
+    Inference("total_revenue", "revenue_new + revenue_repeated"),
+    Inference("total_revenue", "revenue_weekday + revenue_weekend"),
+)
 _TARGET = "try_cast(target_new_passengers AS BIGINT)"
 
 # Per mart, the inferences to try. A name such as city_view.x stands for the matching row of that mart.
@@ -50,9 +54,10 @@ INFERENCES = {
         Inference(
             "total_distance_km", "distance_km_new + distance_km_repeated", "trips_new + trips_repeated = total_trips"
         ),
+        *_REVENUE_TOTALS,
         *_EMPTY_SPLITS,
     ),
-    CITY.name: _EMPTY_SPLITS,
+    CITY.name: (*_REVENUE_TOTALS, *_EMPTY_SPLITS),
     PASSENGER.name: (
         Inference("total_passengers", "rint(try_divide(repeat_passengers, repeat_passenger_rate))"),
         Inference("total_passengers", "new_passengers + repeat_passengers"),
@@ -75,7 +80,7 @@ def mask_leaks(marts: Mapping[str, DataFrame]) -> DataFrame:
 
     ``marts`` holds the three standard marts with their clear values and tags. The ``verdict`` is NONE
     without derived values, EXACT if all are right, LIKELY if most are, APPROXIMATE if most are close,
-    and else WEAK.
+    and else WEAK. A tagged column for which no inference is known is NOT_EXAMINED.
     """
     executive, city, passenger = (_readers_view(marts[mart.name]) for mart in (EXECUTIVE, CITY, PASSENGER))
     grain = [*CITY_MONTH, "city_name", "month_name", "day_type"]
@@ -91,7 +96,8 @@ def mask_leaks(marts: Mapping[str, DataFrame]) -> DataFrame:
 
     derived, exact, close = F.col("derived_values"), F.col("exact_values"), F.col("close_values")
     verdict = (
-        F.when(derived == 0, "NONE")
+        F.when(F.col("on_rows_where") == "false", "NOT_EXAMINED")
+        .when(derived == 0, "NONE")
         .when(exact == derived, "EXACT")
         .when(2 * exact > derived, "LIKELY")
         .when(2 * close > derived, "APPROXIMATE")
@@ -116,7 +122,7 @@ def _beside(view: DataFrame, other: DataFrame, name: str, keys: list[str], value
 def _score(name: str, view: DataFrame, mart: DataFrame) -> DataFrame:
     def counts(inference: Inference) -> Column:
         applies, estimate = F.expr(inference.applies), F.expr(inference.estimate).cast("double")
-        truth = F.col(f"clear.{inference.column}").try_cast("double")
+        truth = F.col(f"clear.{inference.column}").cast("string").try_cast("double")
 
         def within(tolerance: float) -> Column:
             near = estimate.eqNullSafe(truth) | (F.abs(estimate - truth) <= tolerance * F.abs(truth))
@@ -133,5 +139,7 @@ def _score(name: str, view: DataFrame, mart: DataFrame) -> DataFrame:
         )
 
     tagged = [field.name for field in mart.schema if tag_of(field)]
-    scores = view.agg(F.array(*map(counts, INFERENCES[name])).alias("scores"))
+    examined = {inference.column for inference in INFERENCES[name]}
+    unexamined = [Inference(column, "NULL", "false") for column in tagged if column not in examined]
+    scores = view.agg(F.array(*map(counts, [*INFERENCES[name], *unexamined])).alias("scores"))
     return scores.select(F.lit(name).alias("table_name"), F.inline("scores")).where(F.col("column_name").isin(tagged))

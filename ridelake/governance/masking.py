@@ -57,13 +57,23 @@ def apply_masking(rows: DataFrame, role: str | None) -> DataFrame:
 
 
 def register_sql_masks(spark: SparkSession) -> None:
-    """Define ``mask_numeric(value, tag, role)`` and ``mask_string(value, tag, role)`` for the session's SQL."""
-    exempt = ", ".join(map(repr, EXEMPT_ROLES))
-    for name, tag, sql_type in (("mask_numeric", NUMERIC_INFO, "BIGINT"), ("mask_string", STRING_INFO, "STRING")):
+    """Define the masks as functions of ``(value, tag, role)`` for the session's SQL.
+
+    ``mask_numeric`` takes any number as a decimal with 18 places. ``mask_double``, ``mask_bigint`` and
+    ``mask_string`` keep their type, and ``mask_bigint`` fails on a clear fraction rather than cutting it.
+    """
+    exempt, decimal = ", ".join(map(repr, EXEMPT_ROLES)), "DECIMAL(38, 18)"
+    whole = "CAST(if(clear % 1 <> 0, raise_error('mask_bigint takes no fractions'), clear) AS BIGINT)"
+    for name, tag, taken, returned, shown in (
+        ("mask_numeric", NUMERIC_INFO, decimal, decimal, "clear"),
+        ("mask_double", NUMERIC_INFO, "DOUBLE", "DOUBLE", "clear"),
+        ("mask_bigint", NUMERIC_INFO, decimal, "BIGINT", whole),
+        ("mask_string", STRING_INFO, "STRING", "STRING", "clear"),
+    ):
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(clear {sql_type}, tag STRING, active_role STRING) "
-            f"RETURNS {sql_type} "
-            f"RETURN if(tag = {tag!r} AND coalesce(active_role, '') NOT IN ({exempt}), {MASKS[tag][1]!r}, clear)"
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(clear {taken}, tag STRING, active_role STRING) "
+            f"RETURNS {returned} "
+            f"RETURN if(tag = {tag!r} AND coalesce(active_role, '') NOT IN ({exempt}), {MASKS[tag][1]!r}, {shown})"
         )
 
 

@@ -1,14 +1,18 @@
 """Masked views and access audits of a snapshot."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.concurrency import for_each, together
 from ridelake.governance import access
 from ridelake.governance.leaks import mask_leaks
 from ridelake.governance.masking import apply_masking, as_seen_by, export_masked, tag_report
-from ridelake.governance.tags import NUMERIC_INFO, STRING_INFO
-from ridelake.marts.gold import STANDARD_MARTS, build_gold
+from ridelake.governance.stored_tags import TagChange, change_tags, describe_exports
+from ridelake.governance.tags import NUMERIC_INFO, PII_INFO, SENSITIVITY, STRING_INFO
+from ridelake.marts.gold import CITY, PASSENGER, STANDARD_MARTS, build_gold, build_mart
 from ridelake.marts.queries import city_view, executive_view, passenger_view
-from ridelake.schemas import ACCESS_GRANTS, BRONZE_SCHEMAS, CATALOG_OBJECTS, TRIPS
+from ridelake.schemas import ACCESS_GRANTS, BRONZE, BRONZE_SCHEMAS, CATALOG_OBJECTS, GOLD, TRIPS
 from ridelake.sources.scratch import scratch_folder
 from ridelake.sources.snapshot import read_table, read_tables, sandbox
 
@@ -20,6 +24,19 @@ TRIP_EXPORT_TAGS = {
     "passenger_rating": NUMERIC_INFO,
     "driver_rating": STRING_INFO,
 }
+# Requests to change stored tags. That for city_id names a value which PII_INFO doesn't accept.
+TAG_CHANGES = [
+    TagChange(BRONZE, TRIPS, "trip_id", PII_INFO, STRING_INFO),
+    TagChange(BRONZE, TRIPS, "fare_amount", PII_INFO, NUMERIC_INFO),
+    TagChange(BRONZE, TRIPS, "city_id", PII_INFO, "SECRET"),
+    TagChange(BRONZE, TRIPS, "driver_rating", SENSITIVITY, "PII"),
+    TagChange(GOLD, CITY.name, "total_distance_km", PII_INFO, NUMERIC_INFO),
+    TagChange(GOLD, CITY.name, "avg_fare_per_km_new", PII_INFO, None),
+    TagChange(GOLD, PASSENGER.name, "target_avg_passenger_rating", PII_INFO, STRING_INFO),
+    TagChange(GOLD, PASSENGER.name, "target_new_passengers", PII_INFO, STRING_INFO),
+]
+
+logger = logging.getLogger(__name__)
 
 
 def gold_column_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +66,24 @@ def masked_trip_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder.literal_glob)
 
 
+def tag_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an analyst's exports of the trips and two marts hide after ``TAG_CHANGES`` and a rebuild."""
+    warehouse = sandbox(spark, data_dir, silver=BRONZE_SCHEMAS)
+    trips, marts = warehouse.table(BRONZE, TRIPS), (CITY, PASSENGER)
+    together(spark, lambda: trips.append(read_table(spark, data_dir, TRIPS)), lambda: build_gold(warehouse))
+    for change, reason in change_tags(warehouse, TAG_CHANGES).items():
+        logger.info("the change to %s.%s is refused: %s", change.table, change.column, reason)
+    for_each(spark, lambda mart: build_mart(warehouse, mart), marts)
+    tables = {TRIPS: trips} | {mart.name: mart.table(warehouse) for mart in marts}
+
+    def export(name: str) -> DataFrame:
+        folder = warehouse.root / "exports" / name
+        export_masked(tables[name].read_as_stored(), "ANALYST", folder.path)
+        return spark.read.parquet(folder.literal_glob)
+
+    return describe_exports(dict(zip(tables, for_each(spark, export, tables))))
+
+
 def mask_leak_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tagged gold values an ordinary reader can work out from clear columns, and in which way."""
     return mask_leaks(_stored_marts(spark, data_dir))

@@ -8,34 +8,38 @@ from pyspark.sql import functions as F
 from ridelake.ingest.feeds import Feed, feed_property, owning_feed
 from ridelake.ingest.process_log import LOAD_FAILED
 from ridelake.sources.scratch import materialize
-from ridelake.sources.stage import Stage
+from ridelake.sources.stage import DELIVERY, Stage
 
 
-def archive_files(stage: Stage, feeds: Sequence[Feed], files: DataFrame, log: DataFrame) -> None:
-    """Move those of the listed ``files`` that were loaded without failing, if their feed has an archive.
+def archive_name(name_is_used: Column) -> Column:
+    """A delivery's place in its archive: under its name or, after an earlier version, in ``resent/<time>/``."""
+    folder = F.when(name_is_used, F.format_string("resent/%d/", "modified_ns")).otherwise("")
+    return F.concat(folder, F.substring_index("stage_path", "/", -1))
 
-    The log decides, not the current run, so a run that was stopped before archiving is made up for.
+
+def archive_files(stage: Stage, feeds: Sequence[Feed], listed: DataFrame, claims: DataFrame) -> None:
+    """Move those of the ``listed`` deliveries that were loaded without failing, if their feed has an archive.
+
+    The ``claims`` of all completed loads decide, so a run that was stopped before archiving is made up for.
+    No file moves to a path under which another was delivered.
     """
-    consumed = log.where(F.col("status") != LOAD_FAILED).selectExpr("file_name AS stage_path")
-    moves = files.join(consumed, "stage_path", "left_semi").withColumn("target_path", _archive_path(feeds))
-    stage.move(moves.where(F.col("target_path").isNotNull()))
+    consumed = claims.where(F.col("status") != LOAD_FAILED).join(listed, DELIVERY, "left_semi")
+    moves = _with_destination(consumed, feeds, "target_path").where(F.isnotnull("target_path"))
+    stage.move(moves.join(claims.selectExpr("stage_path AS target_path"), "target_path", "left_anti"))
 
 
-def file_outcomes(stage: Stage, feeds: Sequence[Feed], log: DataFrame) -> DataFrame:
-    """One row per file that was delivered to the stage: its feed, where it lies now, and why.
+def file_outcomes(stage: Stage, feeds: Sequence[Feed], claims: DataFrame) -> DataFrame:
+    """One row per file in the stage: the path it was delivered under, its feed, where it lies now, and why.
 
     ``outcome`` is ARCHIVED, FAILED (no record was accepted), KEPT (loaded, but the feed has no archive
     or the name is taken there), PENDING (not loaded yet) or UNCLAIMED (no active feed takes it).
     """
     present = materialize(stage.all_files())
-    logged = log.selectExpr("file_name AS stage_path", "status")
-    owner = owning_feed(feeds, "stage_path")
-
+    gone = claims.where(F.col("status") != LOAD_FAILED).join(present, DELIVERY, "left_anti")
     archived = (
-        logged.join(present, "stage_path", "left_anti")
-        .withColumn("metadata_id", owner)
-        .withColumns({"final_path": _archive_path(feeds), "outcome": F.lit("ARCHIVED")})
-        .join(present.withColumnRenamed("stage_path", "final_path"), "final_path")
+        _with_destination(gone, feeds, "final_path")
+        .join(present.selectExpr("stage_path AS final_path", "size_bytes"), ["final_path", "size_bytes"])
+        .withColumn("outcome", F.lit("ARCHIVED"))
     )
     reason = (
         F.when(F.isnull("metadata_id"), "UNCLAIMED")
@@ -46,13 +50,14 @@ def file_outcomes(stage: Stage, feeds: Sequence[Feed], log: DataFrame) -> DataFr
     in_place = (
         present.withColumn("final_path", F.col("stage_path"))
         .join(archived.select("final_path"), "final_path", "left_anti")
-        .join(logged, "stage_path", "left")
-        .withColumn("metadata_id", owner)
+        .join(claims, DELIVERY, "left")
+        .withColumn("metadata_id", owning_feed(feeds, "stage_path"))
         .withColumn("outcome", reason)
     )
     columns = ["stage_path", "metadata_id", "outcome", "final_path", "size_bytes"]
     return archived.select(columns).unionByName(in_place.select(columns))
 
 
-def _archive_path(feeds: Sequence[Feed]) -> Column:
-    return F.concat(feed_property(feeds, lambda feed: feed.archive_prefix), F.substring_index("stage_path", "/", -1))
+def _with_destination(claims: DataFrame, feeds: Sequence[Feed], name: str) -> DataFrame:
+    destination = F.concat(feed_property(feeds, lambda feed: feed.archive_prefix), "archive_name")
+    return claims.withColumn("metadata_id", owning_feed(feeds, "stage_path")).withColumn(name, destination)

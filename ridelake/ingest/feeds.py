@@ -17,9 +17,6 @@ from ridelake.sources.table import Table
 # The values of is_active that switch a feed on, in any case.
 ACTIVE_FLAGS = ("Y", "YES", "TRUE", "1")
 
-# Names that Spark and Hadoop treat as hidden or still being written. No feed takes such a file.
-_HIDDEN_NAME = r"/[._][^/]*\z|\._COPYING_\z"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -67,7 +64,7 @@ def active_feeds(control: DataFrame) -> list[Feed]:
 def owning_feed(feeds: Sequence[Feed], stage_path: str) -> Column:
     """The id of the first feed that takes the file at a stage path column; null if none does."""
     path = F.col(stage_path)
-    owner = F.when(path.rlike(_HIDDEN_NAME), None)
+    owner = F.when(path.isNull(), None)
     for feed in feeds:
         owner = owner.when(feed.matches(path), feed.id)
     return owner.cast("bigint")

@@ -1,17 +1,16 @@
 """The file loader: staged CSV files become bronze rows, quarantined records and process log entries.
 
-A load takes a feed's new files exactly once, wherever it may be stopped:
+Each version of a file, known by its path and a digest of its bytes, is loaded exactly once. A file that
+is sent again under a used name is therefore loaded if it has changed and passed over if not. That holds
+wherever a load may be stopped:
 
-1. It parses the files into scratch space and claims them under a new load id.
-2. It appends their accepted and their rejected records, each as a batch of that name.
-3. It appends their log entries under the same name, which completes the load.
-
-A claim without a log batch is a load that was stopped. The next run repeats it under its old id,
-and the appends that had already happened do nothing. Files are known by their stage path, so a
-corrected file must be sent under a new name.
+1. It prepares its accepted records, its rejected records and its log entries, each beside its table.
+2. It claims its files under the load's name. From here on, the load counts as done.
+3. It commits the three prepared batches, the log last. The next run does that for a load that was stopped.
 """
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from functools import cached_property
 from uuid import uuid4
 
@@ -20,21 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.concurrency import for_each, together
-from ridelake.ingest.archive import archive_files
+from ridelake.ingest.archive import archive_files, archive_name, file_outcomes
 from ridelake.ingest.feeds import Feed, active_feeds, owning_feed
-from ridelake.ingest.process_log import log_entries, rejected_records
+from ridelake.ingest.process_log import LOAD_FAILED, log_entries, rejected_records
 from ridelake.run import Run
 from ridelake.schemas import AUDIT, BRONZE, FEED_CONTROL, LOAD_CLAIMS, PROCESS_LOG, REJECTED_RECORDS, without_lineage
+from ridelake.session import defaults
 from ridelake.sources.csv_formats import NO_FAULT, READERS, file_blocks, number_records
+from ridelake.sources.location import Location
 from ridelake.sources.scratch import materialize, scratch_folder
-from ridelake.sources.stage import Stage
+from ridelake.sources.stage import DELIVERY, HIDDEN_FROM_SPARK, Stage, file_that_caused, in_scans
 from ridelake.sources.warehouse import Warehouse
 
-# Small files are read together until a task, and the bronze file it leads to, has this much input.
-_LEAST_BYTES_PER_TASK = 1 << 20
-# Files this much older than the oldest new one were loaded before, and aren't scanned again.
-_CLOCK_SLACK_SECONDS = 3600
-
 
 class FileLoader:
     """Loads the files of a stage into a warehouse, as the warehouse's file control table directs."""
@@ -58,94 +54,128 @@ class FileLoader:
         self.load_feeds(self.prepare(tables))
 
     def prepare(self, tables: Collection[str] | None = None) -> list[Feed]:
-        """Make sure that the tables a load writes can be read, and return the feeds of ``tables``."""
+        """Complete stopped loads, make the tables that a load writes readable, and return the feeds of ``tables``."""
         known = self.warehouse.bronze_schemas
         tables = set(known) if tables is None else {name.lower() for name in tables}
         if unknown := tables - set(known):
             raise ValueError(f"unknown bronze tables {sorted(unknown)}")
-        for table in (self.log, self.quarantine, *(self.warehouse.table(BRONZE, name) for name in tables)):
+        for table in (self.log, self.claims, self.quarantine, *(self.warehouse.table(BRONZE, name) for name in tables)):
             table.reserve()
+        for load_name in self._stopped_loads():
+            self._commit(load_name)
         return [feed for feed in self.feeds if feed.table in tables]
 
-    def load_feeds(self, feeds: Collection[Feed]) -> None:
-        """Like :meth:`load`, for feeds returned by :meth:`prepare`."""
-        with scratch_folder(self.spark) as scratch:
-            listed = self.stage.files_in(feed.folder for feed in feeds)
-            listed = listed.withColumn("metadata_id", owning_feed(self.feeds, "stage_path"))
-            files = materialize(listed.where(F.col("metadata_id").isin([feed.id for feed in feeds])), scratch)
-            candidates = files.withColumnRenamed("stage_path", "source_file")
-            per_feed = self._not_logged(candidates).groupBy("metadata_id")
-            backlogs = dict(per_feed.agg(F.struct(F.sum("size_bytes"), F.min("unix_time"))).collect())
+    def load_feeds(self, feeds: Collection[Feed], streamed: Collection[Feed] = ()) -> None:
+        """Like :meth:`load`, for feeds returned by :meth:`prepare`.
+
+        Of the ``streamed`` feeds, this takes only the files that a stream never brings: those that are sent
+        again, hidden from Spark, or without any line.
+        """
+        with scratch_folder(self.spark) as scratch, self.few_listing_tasks():
+            listed = materialize(self._list(feeds), scratch)
+            arrivals = materialize(self._arrivals(listed), scratch)
+            is_new = F.isnull("status")
+            backlogs = dict(arrivals.groupBy(F.when(is_new, F.col("metadata_id"))).count().collect())
+            if backlogs.get(None):
+                self.claims.append(arrivals.where(~is_new).select(self.claims.schema.names))
 
             def load_feed(feed: Feed) -> None:
-                self.resume(feed)
-                if feed.id in backlogs:
-                    self._load_new(feed, candidates.where(F.col("metadata_id") == feed.id), *backlogs[feed.id])
+                shares = in_scans(arrivals.where(is_new & (F.col("metadata_id") == feed.id)), backlogs.get(feed.id, 0))
+                for_each(self.spark, lambda share: self._load_files(feed, share, feed in streamed), shares)
 
             try:
                 for_each(self.spark, load_feed, feeds)
             finally:
-                archive_files(self.stage, self.feeds, files, self.log.read())
+                archive_files(self.stage, self.feeds, listed, self._completed_claims())
 
     def load_lines(self, feed: Feed, raw_lines: DataFrame) -> None:
         """Load the feed's new files among those whose lines are given, as a stream hands them over."""
-        self._store(feed, self._parse(feed, raw_lines).hint("rebalance"))
-
-    def resume(self, feed: Feed) -> None:
-        """Complete the feed's loads that were stopped. Their files must still be in the stage."""
-        for load_id in sorted(self.claims.batches(f"feed{feed.id}-*") - self.log.batches(f"feed{feed.id}-*")):
-            files = self.claims.read_batch(load_id).select("source_file").distinct()
-            if gone := files.subtract(self.stage.files_in([feed.folder]).select("stage_path")).first():
-                raise FileNotFoundError(f"load {load_id} was stopped and needs {gone.source_file} to complete")
-            self._store(feed, self._parse(feed, self.stage.lines_in(feed.folder, feed.name_glob)), files, load_id)
-
-    def _load_new(self, feed: Feed, files: DataFrame, size: int, oldest: int, *unreadable: str) -> None:
-        """Load those of the files that aren't logged, which have ``size`` bytes and date from ``oldest`` on.
-
-        A file that can't be read at all is left out, and stays for the next run.
-        """
-        lines = self.stage.lines_in(feed.folder, feed.name_glob, oldest - _CLOCK_SLACK_SECONDS).where(F.lit(size > 0))
-        if unreadable:
-            lines = lines.where(~self.stage.path_of("file_uri").isin(*unreadable))
-            files = files.where(~F.col("source_file").isin(*unreadable))
-        parsed = self._parse(feed, lines).coalesce(size // _LEAST_BYTES_PER_TASK + 1)
-        try:
-            self._store(feed, parsed, self._not_logged(files))
-        except Exception as error:
-            if (culprit := self.stage.file_that_caused(error)) not in (None, *unreadable):
-                self._load_new(feed, files, size, oldest, *unreadable, culprit)
-            raise
-
-    def _store(self, feed: Feed, parsed: DataFrame, files: DataFrame | None = None, load_id: str | None = None) -> None:
-        """Carry out one load of ``files``, by default of the feed's new files that have parsed lines."""
         with scratch_folder(self.spark) as scratch:
-            parsed = materialize(parsed, scratch)
-            blocks = file_blocks(parsed).select(self.stage.path_of("file_uri").alias("source_file"), "*")
-            if files is None:
-                blocks = self._not_logged(blocks.where(owning_feed(self.feeds, "source_file") == feed.id))
-            else:
-                blocks = files.select("source_file").join(blocks, "source_file", "left")
-
-            if load_id is None:
-                load_id = self.claims.append(blocks, f"feed{feed.id}-{uuid4().hex}")
-                blocks = self.claims.read_batch(load_id)
-            else:
-                blocks = materialize(blocks, scratch)
-
-            records, bronze = number_records(parsed, blocks), self.warehouse.table(BRONZE, feed.table)
-            accepted = records.where(F.col("fault") == NO_FAULT).withColumn("load_timestamp", self.run.local_time)
-            together(
-                self.spark,
-                lambda: bronze.append(accepted.select(bronze.schema.names), load_id),
-                lambda: self.quarantine.append(rejected_records(records, feed.table, self._fields(feed)), load_id),
-            )
-            self.log.append(log_entries(blocks, self.quarantine.read_batch(load_id), feed.table, self.run), load_id)
-
-    def _parse(self, feed: Feed, raw_lines: DataFrame) -> DataFrame:
-        return READERS[feed.format](raw_lines, self._fields(feed))
+            parsed, blocks = self._parse(feed, raw_lines, scratch)
+            arrivals = self._arrivals(self._list([feed]).join(blocks, "stage_path", "left_semi"))
+            self._store(feed, materialize(arrivals.where(F.isnull("status")), scratch), parsed, blocks)
+
+    def outcomes(self) -> DataFrame:
+        """Where each file of the stage lies, and why; see :func:`file_outcomes`."""
+        self.claims.reserve()
+        return file_outcomes(self.stage, self.feeds, self._completed_claims())
+
+    def few_listing_tasks(self) -> AbstractContextManager:
+        """Left to itself, Spark starts one task per file just to look up the files that it is told to read."""
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        return defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+    def _stopped_loads(self) -> list[str]:
+        return sorted(self.claims.batches("load-*") - self.log.batches("load-*"))
+
+    def _completed_claims(self) -> DataFrame:
+        claims = self.claims.read()
+        for load_name in self._stopped_loads():
+            claims = claims.join(self.claims.read_batch(load_name), DELIVERY, "left_anti")
+        return claims
+
+    def _list(self, feeds: Collection[Feed]) -> DataFrame:
+        listed = self.stage.files_in(feed.folder for feed in feeds)
+        return listed.where(owning_feed(self.feeds, "stage_path").isin([feed.id for feed in feeds]))
+
+    def _arrivals(self, listed: DataFrame) -> DataFrame:
+        """The unclaimed deliveries as claims. Only those whose bytes were loaded before have a ``status``."""
+        claims = self.claims.read()
+        versions = claims.groupBy("stage_path").agg(F.collect_set(F.struct("digest", "status")).alias("earlier"))
+        arrivals = self.stage.digests(listed.join(claims, DELIVERY, "left_anti")).join(versions, "stage_path", "left")
+        same_bytes = F.filter("earlier", lambda version: version["digest"] == F.col("digest"))
+        return arrivals.withColumns(
+            {
+                "metadata_id": owning_feed(self.feeds, "stage_path"),
+                "status": F.get(same_bytes, 0)["status"],
+                "archive_name": archive_name(F.exists("earlier", lambda version: version["status"] != LOAD_FAILED)),
+                "is_resent": F.isnotnull("earlier"),
+            }
+        ).drop("earlier")
+
+    def _load_files(self, feed: Feed, files: DataFrame, is_streamed: bool) -> None:
+        """Scan just these files. One that can't be read at all is left out, and stays for the next run."""
+        paths = [path for (path,) in files.where(F.col("size_bytes") > 0).select("stage_path").collect()]
+        with scratch_folder(self.spark) as scratch:
+            try:
+                parsed, blocks = self._parse(feed, self.stage.lines_of(paths, scratch), scratch)
+            except Exception as error:
+                if culprit := file_that_caused(error, paths):
+                    self._load_files(feed, files.where(F.col("stage_path") != culprit), is_streamed)
+                raise
+            if is_streamed:
+                streamable = files.where(~F.col("is_resent") & ~F.col("stage_path").rlike(HIDDEN_FROM_SPARK))
+                files = materialize(files.subtract(streamable.join(blocks, "stage_path", "left_semi")), scratch)
+            self._store(feed, files, parsed, blocks)
+
+    def _parse(self, feed: Feed, raw_lines: DataFrame, scratch: Location) -> tuple[DataFrame, DataFrame]:
+        """The parsed lines and their blocks, both stored."""
+        parsed = materialize(READERS[feed.format](raw_lines, self._fields(feed), scratch), scratch)
+        blocks = file_blocks(parsed).withColumn("stage_path", self.stage.path_of("file_uri", scratch))
+        return parsed, materialize(blocks, scratch)
+
+    def _store(self, feed: Feed, files: DataFrame, parsed: DataFrame, blocks: DataFrame) -> None:
+        """Carry out one load of ``files``."""
+        load_name, bronze = f"load-{feed.table}-{uuid4().hex}", self.warehouse.table(BRONZE, feed.table)
+        names, blocks = (rows.withColumnRenamed("stage_path", "source_file") for rows in (files, blocks))
+        records = number_records(parsed, blocks.join(names, "source_file", "left_semi"))
+        records = records.withColumn("load_timestamp", self.run.local_time)
+        blocks = names.select("source_file").join(blocks, "source_file", "left")
+        accepted = records.where(F.col("fault") == NO_FAULT).select(bronze.schema.names)
+        rejected = rejected_records(records, feed, self._fields(feed))
+        *_, entries = together(
+            self.spark,
+            lambda: bronze.prepare(accepted, load_name),
+            lambda: self.quarantine.prepare(rejected, load_name),
+            lambda: self.log.prepare(log_entries(blocks, rejected, feed.table, self.run), load_name),
+        )
+        claims = files.drop("status").join(entries.read().selectExpr("file_name AS stage_path", "status"), "stage_path")
+        self.claims.append(claims.select(self.claims.schema.names), load_name)
+        self._commit(load_name)
+
+    def _commit(self, load_name: str) -> None:
+        for table in (self.warehouse.table(BRONZE, load_name.split("-")[1]), self.quarantine, self.log):
+            table.commit(load_name)
 
     def _fields(self, feed: Feed) -> StructType:
         return without_lineage(self.warehouse.bronze_schemas[feed.table])
-
-    def _not_logged(self, files: DataFrame) -> DataFrame:
-        return files.join(self.log.read().selectExpr("file_name AS source_file"), "source_file", "left_anti")

@@ -4,26 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake.functions.measures import sum_or_zero
-from ridelake.operators.bags import union_all
+from ridelake.functions.measures import or_zero, sum_or_zero
+from ridelake.ingest.feeds import Feed
+from ridelake.operators.bags import count_copies, union_all
 from ridelake.run import Run
-from ridelake.schemas import BRONZE
+from ridelake.schemas import AUDIT, BRONZE, PROCESS_LOG
 from ridelake.sources.csv_formats import NO_FAULT, WRONG_FIELD_COUNT
+from ridelake.sources.warehouse import Warehouse
 
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
 FIELD_COUNT, BAD_VALUE = "FIELD_COUNT", "BAD_VALUE"
 
 
-def rejected_records(records: DataFrame, table: str, fields: StructType) -> DataFrame:
+def rejected_records(records: DataFrame, feed: Feed, fields: StructType) -> DataFrame:
     """The faulty ones among numbered records, with place, reason and raw text, so that they can be repaired."""
     return records.where(F.col("fault") != NO_FAULT).select(
         "source_file",
         "file_row_num",
-        F.lit(table).alias("target_table_name"),
+        F.lit(feed.table).alias("target_table_name"),
         F.when(F.col("fault") == WRONG_FIELD_COUNT, FIELD_COUNT).otherwise(BAD_VALUE).alias("reason"),
         F.get(F.lit(fields.names), F.col("fault") - 1).alias("column_name"),
         "field_count",
         "raw_line",
+        F.lit(feed.format).alias("file_format"),
+        "header",
+        "load_timestamp",
     )
 
 
@@ -53,3 +58,15 @@ def log_entries(blocks: DataFrame, rejected: DataFrame, table: str, run: Run) ->
         errors.alias("error_count"),
         F.lit(run.user).alias("created_by"),
     )
+
+
+def reconcile_log(warehouse: Warehouse) -> DataFrame:
+    """Each log entry for a table with lineage, beside the ``stored_rows`` that bronze holds of its file and time."""
+    load = ["file_name", "last_load_time", "target_table_name"]
+    tables = [name for name, schema in warehouse.bronze_schemas.items() if "source_file" in schema.names]
+    rows = union_all(
+        warehouse.read(BRONZE, name).select("source_file", "load_timestamp", F.lit(name)).toDF(*load) for name in tables
+    )
+    entries = warehouse.read(AUDIT, PROCESS_LOG).where(F.col("target_table_name").isin(tables))
+    counted = entries.join(count_copies(rows), load, "left")
+    return counted.select(*load, "status", "row_count", "error_count", or_zero("copies").alias("stored_rows"))

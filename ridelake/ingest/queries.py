@@ -2,13 +2,14 @@
 
 from collections.abc import Collection
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.ingest.archive import file_outcomes
 from ridelake.ingest.feeds import active_feeds, owning_feed, register_unknown_folders
 from ridelake.ingest.loader import FileLoader
-from ridelake.ingest.screening import copied_files, header_drift
+from ridelake.ingest.repairs import reload_repaired, repair_outcomes
+from ridelake.ingest.screening import copied_files, describe_packed_files, header_drift
 from ridelake.run import Run
 from ridelake.schemas import (
     AUDIT,
@@ -19,6 +20,7 @@ from ridelake.schemas import (
     FEED_CONTROL,
     PASSENGER_TARGETS,
     RATING_TARGETS,
+    RECORD_REPAIRS,
     STAGED_FILES,
     SUMMARY,
     TRIP_TARGETS,
@@ -29,6 +31,7 @@ from ridelake.sources.snapshot import SANDBOX_RUN_TIME, read_table, read_tables,
 from ridelake.sources.stage import Stage
 
 LOADER_RUN = Run("svc_loader", SANDBOX_RUN_TIME)
+REPAIR_RUN = Run("svc_loader", SANDBOX_RUN_TIME + timedelta(weeks=1))
 DEPLOY_RUN = Run("svc_deploy", SANDBOX_RUN_TIME)
 
 
@@ -74,13 +77,19 @@ def load_active_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that loading all active feeds rejects, with place, reason and raw text."""
-    return _load(spark, data_dir).quarantine.read()
+    return _load(spark, data_dir).quarantine.read().drop("file_format", "header", "load_timestamp")
+
+
+def reload_repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has become of each quarantined record once the repairs of the following week are loaded."""
+    warehouse, repairs = _load(spark, data_dir).warehouse, read_table(spark, data_dir, RECORD_REPAIRS)
+    reload_repaired(warehouse, repairs, REPAIR_RUN)
+    return repair_outcomes(warehouse, repairs)
 
 
 def archive_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each staged file lies after loading and archiving, and why."""
-    loader = _load(spark, data_dir)
-    return file_outcomes(loader.stage, loader.feeds, loader.log.read())
+    return _load(spark, data_dir).outcomes()
 
 
 def register_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,13 +105,13 @@ def register_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts that arrive for each table, and how they depart from it."""
     files, control = read_tables(spark, data_dir, STAGED_FILES, FEED_CONTROL)
-    return header_drift(files, active_feeds(control))
+    return header_drift(describe_packed_files(files), active_feeds(control))
 
 
 def copied_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged files that repeat another under a new name, and would double its rows."""
     files, control = read_tables(spark, data_dir, STAGED_FILES, FEED_CONTROL)
-    return copied_files(files, active_feeds(control))
+    return copied_files(describe_packed_files(files), active_feeds(control))
 
 
 def _load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -4,7 +4,6 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -12,87 +11,93 @@ from ridelake.concurrency import for_each
 from ridelake.operators.bags import bag_size, union_all
 from ridelake.run import Run
 from ridelake.schemas import AUDIT, TABLE_CONTROL
-from ridelake.sources.databases import Database
+from ridelake.sources.databases import SOURCE_TYPES, Sources, reports_missing_table
 from ridelake.sources.table import Table
 from ridelake.sources.warehouse import Warehouse
 
 SUCCESS, FAILED, SKIPPED = "SUCCESS", "FAILED", "SKIPPED"
+UNKNOWN_SOURCE_TYPE, NO_CONNECTION = "UNKNOWN_SOURCE_TYPE", "NO_CONNECTION"
 SOURCE_NOT_FOUND, INVALID_TARGET, COPY_FAILED = "SOURCE_NOT_FOUND", "INVALID_TARGET", "COPY_FAILED"
 
-_SOURCE = ["source_db", "source_schema", "source_table"]
+_SOURCE = ["source_type", "source_db", "source_schema", "source_table"]
 _TARGET = ["target_db", "target_schema", "target_table"]
-_NOT_FOUND_CONDITIONS = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
 
 logger = logging.getLogger(__name__)
 
 
-def replicate_tables(warehouse: Warehouse, databases: Mapping[str, Database], run: Run) -> None:
+def register_tables(warehouse: Warehouse, copies: DataFrame) -> None:
+    """Add an active control row for each source and target that has none yet."""
+    control = warehouse.table(AUDIT, TABLE_CONTROL)
+    control.reserve()
+    new = copies.select(*_SOURCE, *_TARGET).subtract(control.read().select(*_SOURCE, *_TARGET))
+    control.append(new.withColumn("is_active", F.lit(True)).to(control.schema))
+
+
+def replicate_tables(warehouse: Warehouse, sources: Sources, targets: Mapping[str, Warehouse], run: Run) -> None:
     """Replace the target of each active control row by its source, and record the outcome on the row.
 
-    ``databases`` holds what the rows' ``source_db`` and ``target_db`` name; targets must be warehouses.
+    A table is sought only where its ``source_type`` and ``source_db`` say, and goes to its ``target_db``.
     A copy that fails stops no other and leaves its target as it was.
     """
     control = warehouse.table(AUDIT, TABLE_CONTROL)
 
+    def copy_in_turn(copies: list[Row]) -> list[tuple]:
+        return [(*copy, _copy(copy, sources, targets)) for copy in copies]
+
     def copy_and_record() -> DataFrame:
         rows = control.read()
         by_target = defaultdict(list)
         for copy in rows.where("is_active").select(*_SOURCE, *_TARGET).distinct().orderBy(_SOURCE).collect():
             by_target[tuple(str(copy[name]).lower() for name in _TARGET)].append(copy)
-        outcomes = for_each(
-            warehouse.spark, lambda copies: [(*copy, _copy(copy, databases)) for copy in copies], by_target.values()
-        )
+        outcomes = for_each(warehouse.spark, copy_in_turn, by_target.values())
         return _with_outcomes(rows, [outcome for group in outcomes for outcome in group], run)
 
     control.rewrite(copy_and_record)
 
 
-def replication_report(warehouse: Warehouse, databases: Mapping[str, Database]) -> DataFrame:
+def replication_report(warehouse: Warehouse, targets: Mapping[str, Warehouse]) -> DataFrame:
     """Each control row's last outcome, with the rows and distinct rows of its target after a success."""
     control = warehouse.read(AUDIT, TABLE_CONTROL)
     key = [*_TARGET, "status"]
     copied = control.where(F.col("status") == SUCCESS).select(key).distinct()
     sizes = [
-        bag_size(_target(row, databases).read_as_stored()).withColumns({name: F.lit(row[name]) for name in key})
+        bag_size(_target(row, targets).read_as_stored()).withColumns({name: F.lit(row[name]) for name in key})
         for row in copied.collect()
     ]
     no_size = F.lit(None).cast("bigint")
     sizes = union_all(sizes or [copied.withColumns({"row_count": no_size, "distinct_rows": no_size})])
     return control.join(sizes, key, "left").select(
-        "source_table",
-        "is_active",
-        "status",
-        "error_code",
-        "current_username",
-        "last_updated_timestamp",
-        F.col("row_count").alias("target_rows"),
-        F.col("distinct_rows").alias("target_distinct_rows"),
+        *control.columns, F.col("row_count").alias("target_rows"), F.col("distinct_rows").alias("target_distinct_rows")
     )
 
 
-def _copy(copy: Row, databases: Mapping[str, Database]) -> str | None:
+def _copy(copy: Row, sources: Sources, targets: Mapping[str, Warehouse]) -> str | None:
     """Carry out one control row and return its error code, if any."""
+    source_type = (copy.source_type or "").strip().upper()
+    if source_type not in SOURCE_TYPES:
+        return UNKNOWN_SOURCE_TYPE
+    if (source := sources.get(source_type, {}).get(copy.source_db)) is None:
+        return NO_CONNECTION
     try:
-        target = _target(copy, databases)
+        target = _target(copy, targets)
     except ValueError:
         return INVALID_TARGET
-    if copy.source_db not in databases or not copy.source_schema or not copy.source_table:
+    if not copy.source_schema or not copy.source_table:
         return SOURCE_NOT_FOUND
     try:
-        target.rewrite(lambda: databases[copy.source_db].read(copy.source_schema, copy.source_table))
+        target.rewrite(lambda: source.read(copy.source_schema, copy.source_table))
     except Exception as error:
-        if isinstance(error, AnalysisException) and error.getCondition() in _NOT_FOUND_CONDITIONS:
+        if reports_missing_table(error):
             return SOURCE_NOT_FOUND
         logger.exception("could not replicate %s", copy.source_table)
         return COPY_FAILED
     return None
 
 
-def _target(row: Row, databases: Mapping[str, Database]) -> Table:
-    warehouse = databases.get(row.target_db)
-    if not isinstance(warehouse, Warehouse):
+def _target(row: Row, targets: Mapping[str, Warehouse]) -> Table:
+    if row.target_db not in targets:
         raise ValueError(f"{row.target_db} isn't a warehouse")
-    return warehouse.table(row.target_schema or "", row.target_table or "")
+    return targets[row.target_db].table(row.target_schema or "", row.target_table or "")
 
 
 def _with_outcomes(control: DataFrame, outcomes: list[tuple], run: Run) -> DataFrame:

@@ -1,21 +1,57 @@
 """Screening arriving files for what the loader would take in silently: changed headers, and copies.
 
-Both reports take files as rows of ``stage_path``, ``modified_at`` and ``file_bytes``.
+Both reports take a description of each file: ``stage_path``, ``modified_at``, ``size_bytes``, a ``digest`` of
+its bytes and its ``header``. Files can be described on a stage or as they are packed into a table.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.ingest.feeds import Feed, feed_property, owning_feed
+from ridelake.operators.bags import union_all
 from ridelake.operators.joins import lookup
 from ridelake.schemas import BRONZE_SCHEMAS, without_lineage
-from ridelake.sources.csv_formats import BY_HEADER, header_names
-from ridelake.sources.scratch import materialize
+from ridelake.sources.csv_formats import BY_HEADER, block_headers, header_names
+from ridelake.sources.scratch import materialize, scratch_folder
+from ridelake.sources.stage import Stage, in_scans
 
 # After any byte-order mark and blank lines, the first line with its CR, if it has one.
-_FIRST_LINE = r"\A\x{FEFF}?(?: *+\r?\n)*+([^\n]*)"
+_FIRST_LINE = r"\A\x{FEFF}?+(?: *+\r?\n)*+([^\n]*)"
+_HEAD_BYTES = 4096
+
+
+def describe_packed_files(packed: DataFrame) -> DataFrame:
+    """Describe rows of ``stage_path``, ``modified_at`` and ``file_bytes``."""
+
+    def first_line(content: Column, ending: str) -> Column:
+        return F.regexp_extract(F.make_valid_utf8(content.cast("string")), _FIRST_LINE + ending, 1)
+
+    # A whole file is decoded only if its first line doesn't end within its head.
+    in_head = F.nullif(first_line(F.substring("file_bytes", 1, _HEAD_BYTES), r"\n"), F.lit(""))
+    header = F.regexp_replace(F.coalesce(in_head, first_line(F.col("file_bytes"), "")), r"\r\z", "")
+    return packed.select(
+        "stage_path",
+        "modified_at",
+        F.length("file_bytes").cast("bigint").alias("size_bytes"),
+        F.sha2("file_bytes", 256).alias("digest"),
+        header.alias("header"),
+    )
+
+
+def describe_staged_files(stage: Stage, feeds: Sequence[Feed]) -> DataFrame:
+    """Describe the files that lie in the feeds' folders. Headers are read only for the header format."""
+    scratch = scratch_folder(stage.root.spark)
+    listed = stage.files_in(feed.folder for feed in feeds).withColumn("metadata_id", owning_feed(feeds, "stage_path"))
+    owned = materialize(listed.where(F.isnotnull("metadata_id")), scratch)
+    by_header = owned.where(feed_property(feeds, lambda feed: feed.format) == BY_HEADER)
+    scans = ([row.stage_path for row in files.collect()] for files in in_scans(by_header, by_header.count() or 1))
+    blocks = union_all(materialize(block_headers(stage.lines_of(paths, scratch)), scratch) for paths in scans)
+    headers = blocks.select(stage.path_of("file_uri", scratch).alias("stage_path"), "header").distinct()
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    modified_at = F.timestamp_add("MICROSECOND", F.expr("modified_ns div 1000"), epoch)
+    return stage.digests(owned).withColumn("modified_at", modified_at).join(headers, "stage_path", "left")
 
 
 def header_drift(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -25,11 +61,9 @@ def header_drift(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """
     table = feed_property(feeds, lambda feed: feed.table if feed.format == BY_HEADER else None)
     columns = feed_property(feeds, lambda feed: without_lineage(BRONZE_SCHEMAS[feed.table]).names, "array<string>")
-    first_line = F.regexp_extract(F.make_valid_utf8(F.col("file_bytes").cast("string")), _FIRST_LINE, 1)
     headers = (
         files.withColumn("metadata_id", owning_feed(feeds, "stage_path"))
         .where(F.col("metadata_id").isin([feed.id for feed in feeds if feed.format == BY_HEADER]))
-        .select("metadata_id", "modified_at", F.regexp_replace(first_line, r"\r\z", "").alias("header"))
         .where(F.trim("header") != "")
         .withColumns({"target_table_name": table, "expected": columns, "names": header_names(F.col("header"))})
     )
@@ -55,15 +89,9 @@ def header_drift(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def copied_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The non-empty files that repeat an earlier file for the same table, whose rows would thus load twice."""
     owned = files.withColumn("metadata_id", owning_feed(feeds, "stage_path"))
-    digests = materialize(
-        owned.where(F.isnotnull("metadata_id") & (F.length("file_bytes") > 0)).select(
-            "stage_path",
-            "modified_at",
-            feed_property(feeds, lambda feed: feed.table).alias("target_table_name"),
-            F.sha2("file_bytes", 256).alias("digest"),
-            F.length("file_bytes").cast("bigint").alias("size_bytes"),
-        )
-    )
+    table = feed_property(feeds, lambda feed: feed.table).alias("target_table_name")
+    filled = owned.where(F.isnotnull("metadata_id") & (F.col("size_bytes") > 0))
+    digests = materialize(filled.select("stage_path", "modified_at", table, "digest", "size_bytes"))
     content = ["target_table_name", "digest"]
     originals = digests.groupBy(content).agg(F.min(F.struct("modified_at", "stage_path")).stage_path.alias("copy_of"))
     copies = lookup(digests, originals, content).where(F.col("stage_path") != F.col("copy_of"))

@@ -3,27 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.measures import sum_or_zero
 from ridelake.functions.months import month_key
-from ridelake.marts.monthly_feeds import CITY_MONTH, typed_buckets
-from ridelake.operators.joins import left_join_many
-from ridelake.operators.shares import share_of_total
+from ridelake.marts.monthly_feeds import typed_buckets
+from ridelake.operators.bags import union_all
+from ridelake.operators.joins import lookup
 from ridelake.schemas import CITY_SCHEMA
+from ridelake.sources.location import Location
+from ridelake.sources.scratch import materialize
 
+_KEY = ["city_id", "month"]
 
-def bucket_shares(buckets: DataFrame) -> DataFrame:
-    """Each repeat-trip bucket row with its share of the repeat passengers of its city and month."""
-    return share_of_total(typed_buckets(buckets), "passengers", CITY_MONTH, "bucket_share").select(
-        "city_id",
-        month_key("start_of_month").alias("month"),
-        F.col("trip_count").alias("trips_bucket"),
-        "repeat_passenger_count",
-        "bucket_share",
-    )
 
-
-def city_view(executive: DataFrame, buckets: DataFrame) -> DataFrame:
+def city_view(executive: DataFrame, buckets: DataFrame, scratch: Location | None = None) -> DataFrame:
     """Each executive row once per bucket row of its city and month, or once with null buckets.
 
-    The executive measures repeat on every bucket row, so don't sum them.
+    ``bucket_share`` is the bucket's part of the repeat passengers of its city and month. The executive
+    measures repeat on every bucket row, so don't sum them. The buckets' text is read once, into ``scratch``.
     """
-    return left_join_many(executive, bucket_shares(buckets), ["city_id", "month"]).select(CITY_SCHEMA.names)
+    label, month = F.col("trip_count").alias("trips_bucket"), month_key("date").alias("month")
+    typed = typed_buckets(buckets).select("city_id", month, label, "repeat_passenger_count", "passengers")
+    typed = materialize(typed, scratch)
+    totalled = lookup(executive, typed.groupBy(_KEY).agg(sum_or_zero("passengers").alias("total")), _KEY, "left")
+    # Spark never splits a hot key on the right of a left join, but it does on either side of an inner join.
+    matched = lookup(typed, totalled, _KEY).withColumn("bucket_share", F.try_divide("passengers", "total"))
+    return union_all([matched, totalled.where(F.isnull("total"))]).select(CITY_SCHEMA.names)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -106,11 +107,13 @@ STANDARD_MARTS = (EXECUTIVE, CITY, PASSENGER)
 
 
 def build_mart(warehouse: Warehouse, mart: Mart) -> Table:
-    """Compute a mart in full and store it by month, with clear values and tags, replacing its contents."""
+    """Compute a mart in full and store it by month, with clear values and tags. It then replaces the old one."""
     inputs = [warehouse.read(GOLD, name) for name in mart.gold_inputs]
     inputs += [warehouse.mirror(name).read() for name in mart.inputs]
     table = mart.table(warehouse)
-    table.overwrite(mart.tagged(mart.compute(*inputs)), by_month_of="start_of_month")
+    draft = table.draft(uuid4().hex)
+    draft.overwrite(mart.tagged(mart.compute(*inputs)), by_month_of="start_of_month")
+    table.swap_in(draft)
     return table
 
 

@@ -32,9 +32,10 @@ def passenger_view(
     """
     months = calendar.select("start_of_month", "month_name")
     goals = count_copies(rating_targets.select("city_id", "target_avg_passenger_rating"), "goal_copies")
+    rated = trips if corrected else on_first_days(trips, calendar)
     rows = (
         _passenger_counts(summary, cities, months.distinct() if corrected else months)
-        .join(_monthly_ratings(trips, rated_days(calendar, corrected)), CITY_MONTH, "left")
+        .join(_monthly_ratings(rated, _rated_days(calendar, corrected)), CITY_MONTH, "left")
         .join(_monthly_targets(trip_targets, passenger_targets), ["city_id", "month_key"], "left")
         .join(goals, "city_id", "left")
     )
@@ -50,7 +51,13 @@ def passenger_view(
     return repeat_rows(rows, copies).select(PASSENGER_SCHEMA.names)
 
 
-def rated_days(calendar: DataFrame, corrected: bool = False) -> DataFrame:
+def on_first_days(trips: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The trips on a day that starts a month. Those days are few, and as constants they reach the scan."""
+    first_days = [day for (day,) in calendar.select("start_of_month").dropna().distinct().collect()]
+    return trips.where(F.col("date").isin(sorted(first_days)))
+
+
+def _rated_days(calendar: DataFrame, corrected: bool) -> DataFrame:
     """Each ``date`` whose trips count towards the ratings of a ``start_of_month``, as often as they count."""
     if corrected:
         return calendar.select("date", "start_of_month")

@@ -1,10 +1,8 @@
-"""Joins shaped so that adaptive execution can split a hot key.
+"""A join shaped so that adaptive execution can split a hot key.
 
-None carries a broadcast hint: Spark broadcasts a side after checking its size, and shuffles otherwise.
+It carries no broadcast hint: Spark broadcasts a side after checking its size, and shuffles otherwise.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 
 
@@ -15,13 +13,3 @@ def lookup(rows: DataFrame, grouped: DataFrame, on: str | list[str] | Column, ho
     side that was just grouped by the join key doesn't, so its partitioning is given up here.
     """
     return rows.join(grouped.hint("rebalance"), on, how)
-
-
-def left_join_many(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join for the case that the hot key is on the right.
-
-    Spark never splits the right side of a left join, but it splits either side of an inner join.
-    """
-    keys = list(keys)
-    unmatched = lookup(rows, details.select(keys).distinct(), keys, "left_anti")
-    return rows.join(details, keys).unionByName(unmatched, allowMissingColumns=True)

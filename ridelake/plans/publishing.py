@@ -1,28 +1,87 @@
 """Making an environment's tables known to the Spark catalog, for those who work in SQL."""
 
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType, StructField
+
 from ridelake.environment import Environment
-from ridelake.governance.masking import masked_sql
+from ridelake.governance.masking import EXEMPT_ROLES, masked_sql
+from ridelake.operators.bags import union_all
 from ridelake.plans.deployment import stored_tables
 from ridelake.schemas import GOLD, LAYERS
+from ridelake.sources.location import escape_glob
 
+# Catalog names ignore case while exemptions don't, so only roles in capitals can have views of their own.
+_ROLE_NAME = re.compile(r"[A-Z][A-Z0-9_]*")
 
-def publish(environment: Environment) -> None:
-    """Register each table as ``<database>_<layer>.<table>``, and a masked view of each gold table.
 
-    The views stand in ``<database>_masked``: grant ordinary readers that database and not the files.
-    The tables are external, so dropping them leaves the data alone. Publish again after tags change.
-    """
-    warehouse, spark = environment.warehouse, environment.warehouse.spark
-    for database in (*LAYERS, "masked"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {environment.database}_{database}")
+def publish_tables(environment: Environment) -> None:
+    """Register each table, unmasked, as ``<database>_<layer>.<table>``. Dropping it leaves the data alone."""
+    warehouse, catalog = environment.warehouse, environment.warehouse.spark.catalog
     for layer in LAYERS:
+        _create_database(environment, database := f"{environment.database}_{layer}")
         for name, rows in stored_tables(warehouse, layer).items():
-            table, path = f"{environment.database}_{layer}.{name}", warehouse.table(layer, name).location.path
-            if spark.catalog.tableExists(table):
-                spark.catalog.refreshTable(table)
+            if catalog.tableExists(table := f"{database}.{name}"):
+                catalog.refreshTable(table)
             else:
-                spark.catalog.createTable(table, path, "parquet", rows.schema, recursiveFileLookup="true")
-            if layer == GOLD:
-                columns = ", ".join(f"{masked_sql(field)} AS `{field.name}`" for field in rows.schema)
-                view = f"{environment.database}_masked.{name}"
-                spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table}")
+                path = warehouse.table(layer, name).location.path
+                catalog.createTable(table, path, "parquet", rows.schema, recursiveFileLookup="true")
+
+
+def publish_views(environment: Environment, roles: Iterable[str | None]) -> None:
+    """Give each role a view of each gold table, masked by its stored tags, in its :func:`role_database`.
+
+    Grant readers that database and not the files. The views name the tables' folders, so they store nothing
+    and always show the current rows. Publish again after tags change.
+    """
+    warehouse = environment.warehouse
+    databases = {role: role_database(environment, role) for role in roles}
+    tables = stored_tables(warehouse, GOLD)
+    for role, database in databases.items():
+        _create_database(environment, database)
+        for name, rows in tables.items():
+            columns = [f"`{f.name}`" if role in EXEMPT_ROLES else f"{masked_sql(f)} AS `{f.name}`" for f in rows.schema]
+            folder = escape_glob(warehouse.table(GOLD, name).location.qualified).replace("`", "``")
+            query = f"SELECT {', '.join(columns)} FROM parquet.`{folder}`"
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
+
+def role_database(environment: Environment, role: str | None) -> str:
+    """``<database>_as_<role>``, or for readers without a role of their own ``<database>_masked``."""
+    if role is None:
+        return f"{environment.database}_masked"
+    if not _ROLE_NAME.fullmatch(role):
+        raise ValueError(f"{role!r} isn't a role name of capitals, digits and underscores")
+    return f"{environment.database}_as_{role.lower()}"
+
+
+def describe_views(environment: Environment, roles: Iterable[str]) -> DataFrame:
+    """Per role, published view and column, as SQL reads it: the type, the rows, the nulls and the sum."""
+    warehouse = environment.warehouse
+
+    def describe(role: str, name: str) -> DataFrame:
+        view = warehouse.spark.table(f"{role_database(environment, role)}.{name}")
+        columns = view.agg(F.array(*map(_describe_column, view.schema)).alias("columns"))
+        return columns.select(F.lit(role).alias("reader_role"), F.lit(name).alias("table_name"), F.inline("columns"))
+
+    return union_all(describe(role, name) for role in roles for name in warehouse.table_names(GOLD))
+
+
+def _describe_column(field: StructField) -> Column:
+    value = F.col(field.name) if isinstance(field.dataType, NumericType) else F.lit(None)
+    total = F.sum(value.cast("decimal(38, 0)" if isinstance(field.dataType, IntegralType) else "double"))
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.lit(field.dataType.simpleString()).alias("data_type"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(field.name)).alias("null_values"),
+        total.cast("double").alias("value_sum"),
+    )
+
+
+def _create_database(environment: Environment, name: str) -> None:
+    folder = re.sub(r"(['\\])", r"\\\1", (environment.warehouse.root / "catalog" / name).qualified)
+    environment.warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{folder}'")

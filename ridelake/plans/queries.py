@@ -1,20 +1,28 @@
 """Environment-wide jobs on a snapshot, whose tables are taken as the development environment's bronze."""
 
+from dataclasses import replace
+from datetime import date
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.environment import Environment
+from ridelake.environment import Environment, open_environment
 from ridelake.ingest.queries import LOADER_RUN
-from ridelake.marts.gold import EXECUTIVE
+from ridelake.marts.gold import CITY, EXECUTIVE, build_gold
 from ridelake.operators.bags import union_all
 from ridelake.plans.deployment import build_silver, deploy, describe_tables, stored_tables
 from ridelake.plans.monthly_cycle import run_monthly_cycle
 from ridelake.plans.promotion import bronze_sizes, promote, promotion_report
+from ridelake.plans.publishing import describe_views, publish_views, role_database
+from ridelake.plans.rollback import roll_back
 from ridelake.quality.profile import profile_columns
 from ridelake.schemas import AUDIT, BRONZE, BRONZE_SCHEMAS, FEED_CONTROL, SILVER, STAGED_FILES
 from ridelake.sources.scratch import scratch_folder
 from ridelake.sources.snapshot import read_table, sandbox
 
+FAULTY_LOAD_DAY = date(2024, 11, 15)
+
 
 def deploy_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of a newly deployed production environment, with their sizes and tags."""
@@ -30,6 +38,28 @@ def monthly_load_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return EXECUTIVE.table(production.warehouse).read()
 
 
+def roll_back_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city mart of a deployed environment after the load of ``FAULTY_LOAD_DAY`` has been undone."""
+    production = _deploy_production(spark, data_dir)
+    roll_back(production, FAULTY_LOAD_DAY)
+    return CITY.table(production.warehouse).read()
+
+
+def publish_role_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an analyst and an account administrator read through their published views of the marts."""
+    warehouse, roles = sandbox(spark, data_dir, silver=BRONZE_SCHEMAS), ("ANALYST", "ACCOUNTADMIN")
+    build_gold(warehouse)
+    production = open_environment("prod", warehouse.root)
+    environment = replace(production, database=f"sandbox_{uuid4().hex}", warehouse=warehouse)
+    try:
+        publish_views(environment, roles)
+        return describe_views(environment, roles)
+    finally:
+        # The catalog may outlive the sandbox whose folders these views name.
+        for role in roles:
+            spark.sql(f"DROP DATABASE IF EXISTS {role_database(environment, role)} CASCADE")
+
+
 def promote_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts around two promotions into empty tables, which show that a promotion only appends."""
     source, target = sandbox(spark, data_dir, bronze=BRONZE_SCHEMAS), sandbox(spark, data_dir)

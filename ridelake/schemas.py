@@ -30,9 +30,11 @@ FEED_CONTROL = "file_load_metadata"
 PROCESS_LOG = "process_log"
 LOAD_CLAIMS = "load_claims"
 REJECTED_RECORDS = "rejected_records"
+RELOADED_RECORDS = "reloaded_records"
 QUALITY_REPORT = "quality_report"
 
 STAGED_FILES = "staged_files"
+RECORD_REPAIRS = "record_repairs"
 CATALOG_OBJECTS = "catalog_objects"
 ACCESS_GRANTS = "access_grants"
 
@@ -223,9 +225,11 @@ AUDIT_SCHEMAS = {
     ),
 }
 
-# The audit tables that the file loader adds on its first run.
+# The audit tables that loading files and repairs adds on its first run.
 LOADER_SCHEMAS = {
-    LOAD_CLAIMS: _schema(source_file=_TEXT, file_uri=_TEXT, block_start=_LONG, records=_LONG, id_to_number=_LONG),
+    LOAD_CLAIMS: _schema(
+        stage_path=_TEXT, size_bytes=_LONG, modified_ns=_LONG, digest=_TEXT, status=_TEXT, archive_name=_TEXT
+    ),
     REJECTED_RECORDS: _schema(
         source_file=_TEXT,
         file_row_num=_LONG,
@@ -234,6 +238,12 @@ LOADER_SCHEMAS = {
         column_name=_TEXT,
         field_count=T.IntegerType(),
         raw_line=_TEXT,
+        file_format=_TEXT,
+        header=_TEXT,
+        load_timestamp=_LOCAL_TIME,
+    ),
+    RELOADED_RECORDS: T.StructType(
+        [*LINEAGE, *_schema(target_table_name=_TEXT, repair_id=_LONG, rejected_at=_LOCAL_TIME)]
     ),
 }
 
@@ -242,6 +252,9 @@ SNAPSHOT_SCHEMAS = {
     **BRONZE_SCHEMAS,
     FEED_CONTROL: AUDIT_SCHEMAS[FEED_CONTROL],
     STAGED_FILES: _schema(stage_path=_TEXT, modified_at=_LOCAL_TIME, file_bytes=T.BinaryType()),
+    RECORD_REPAIRS: _schema(
+        repair_id=_LONG, source_file=_TEXT, file_row_num=_LONG, repaired_line=_TEXT, repaired_at=_LOCAL_TIME
+    ),
     CATALOG_OBJECTS: _schema(
         object_id=_LONG, object_schema=_TEXT, object_kind=_TEXT, object_name=_TEXT, created_at=_LOCAL_TIME
     ),

@@ -28,6 +28,9 @@ LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
 }
 
+# The session setting for the most bytes of files in one micro-batch, and its default.
+MAX_BYTES_PER_TRIGGER, _DEFAULT_BYTES_PER_TRIGGER = "spark.ridelake.maxBytesPerTrigger", 256 << 30
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -37,6 +40,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def file_stream_options(spark: SparkSession) -> dict[str, str]:
+    """Options for every stream of files: a backlog comes in bounded micro-batches, and no file is too old."""
+    most_bytes = spark.conf.get(MAX_BYTES_PER_TRIGGER, str(_DEFAULT_BYTES_PER_TRIGGER))
+    # Spark's default would skip a file that is a week older than the newest one it has seen.
+    return {"maxFileAge": "36500d", "maxBytesPerTrigger": most_bytes}
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the session has chosen itself."""

@@ -17,7 +17,8 @@ from pyspark.sql.types import StringType, StructType
 
 from ridelake.functions.measures import or_zero
 from ridelake.functions.text import read_as
-from ridelake.operators.joins import lookup
+from ridelake.sources.location import Location
+from ridelake.sources.scratch import materialize
 
 POSITIONAL, BY_HEADER = "CSV_FORMAT", "CSV_FORMAT_WITH_HEADER"
 
@@ -29,35 +30,43 @@ _PLACE = [*_BLOCK, "line_id"]
 _FIELD_AND_COMMA = r'( *"(?:[^"]++|"")*+" *|[^,]*),'
 
 
-def read_csv_positional(raw_lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse lines in the positional format. See :func:`_typed` for the columns returned."""
-    split = _clean(raw_lines).withColumn("fields", F.split("line", ","))
-    texts = {name: F.get("fields", index) for index, name in enumerate(schema.names)}
-    return _typed(split, schema, texts, expected_fields=F.lit(len(schema)))
-
-
-def read_csv_by_header(raw_lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse lines in the header format: unknown names are ignored and missing columns are null."""
-    lines = _clean(raw_lines)
-    header = header_names(F.min_by("line", F.struct("block_start", "line_id")))
-    layouts = (
-        lines.groupBy("file_uri")
-        .agg(header.alias("header"))
-        .select(
-            "file_uri",
-            F.size("header").alias("header_fields"),
-            *(F.nullifzero(F.array_position("header", name)).cast("int").alias(f"{name}_at") for name in schema.names),
-        )
-    )
-    split = lookup(lines, layouts, "file_uri").withColumn("fields", _quoted_fields(F.col("line")))
-    split = split.withColumns({name: F.trim(F.try_element_at("fields", f"{name}_at")) for name in schema.names})
-    texts = {name: _unquote(F.col(name)) for name in schema.names}
-    return _typed(split, schema, texts, expected_fields=F.col("header_fields"))
+def read_csv_positional(raw_lines: DataFrame, schema: StructType, scratch: Location | None = None) -> DataFrame:
+    """Parse lines in the positional format, which needs no ``scratch``. See :func:`_typed` for the result."""
+    return _bind_by_position(_clean(raw_lines).withColumn("header", F.lit(None).cast("string")), schema, _PLACE)
+
+
+def read_csv_by_header(raw_lines: DataFrame, schema: StructType, scratch: Location | None = None) -> DataFrame:
+    """Parse lines in the header format: unknown names are ignored and missing columns are null.
+
+    Each block's layout is stored in ``scratch`` first. Spark then knows their size and broadcasts them, or
+    else shuffles the lines by block, so a large file is never one key.
+    """
+    layouts = materialize(_with_layout(block_headers(raw_lines), schema), scratch)
+    return _bind_by_name(_clean(raw_lines).join(layouts, _BLOCK), schema, _PLACE)
 
 
 READERS = {POSITIONAL: read_csv_positional, BY_HEADER: read_csv_by_header}
 
 
+def parse_single_lines(rows: DataFrame, schema: StructType, file_format: str) -> DataFrame:
+    """Parse each ``line`` as a record under its own ``header``, keeping the other columns.
+
+    Rows are left out if their line is null, blank or more than one line.
+    """
+    lines = rows.where((F.trim("line") != "") & ~F.col("line").rlike(r"[\r\n]"))
+    kept = rows.drop("line", "header").columns
+    if file_format == BY_HEADER:
+        return _bind_by_name(_with_layout(lines, schema), schema, kept)
+    return _bind_by_position(lines, schema, kept)
+
+
+def block_headers(raw_lines: DataFrame) -> DataFrame:
+    """Each block that has lines, with its file's first line as ``header``."""
+    first_lines = _clean(raw_lines).groupBy(_BLOCK).agg(F.min_by("line", "line_id").alias("line"))
+    header = F.min_by("line", "block_start").over(Window.partitionBy("file_uri"))
+    return first_lines.select(*_BLOCK, header.alias("header"))
+
+
 def header_names(line: Column) -> Column:
     """The lower-case names in a header line of the header format."""
     return F.transform(_quoted_fields(line), lambda field: F.lower(_unquote(F.trim(field))))
@@ -97,6 +106,24 @@ def _clean(raw_lines: DataFrame) -> DataFrame:
     )
 
 
+def _bind_by_position(lines: DataFrame, schema: StructType, kept: list[str]) -> DataFrame:
+    split = lines.withColumns({"fields": F.split("line", ","), "expected_fields": F.lit(len(schema))})
+    return _typed(split, schema, {name: F.get("fields", index) for index, name in enumerate(schema.names)}, kept)
+
+
+def _with_layout(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add what each ``header`` says: the number of fields, and the place of each column among them."""
+    places = {f"{name}_at": F.nullifzero(F.array_position("names", name)).cast("int") for name in schema.names}
+    named = rows.withColumn("names", header_names(F.col("header")))
+    return named.withColumns({"expected_fields": F.size("names"), **places}).drop("names")
+
+
+def _bind_by_name(lines: DataFrame, schema: StructType, kept: list[str]) -> DataFrame:
+    split = lines.withColumn("fields", _quoted_fields(F.col("line")))
+    split = split.withColumns({name: F.trim(F.try_element_at("fields", f"{name}_at")) for name in schema.names})
+    return _typed(split, schema, {name: _unquote(F.col(name)) for name in schema.names}, kept)
+
+
 def _quoted_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
@@ -106,13 +133,14 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def _typed(split: DataFrame, schema: StructType, texts: dict[str, Column], expected_fields: Column) -> DataFrame:
-    """Per line: its place, the typed columns, ``fault``, ``field_count`` and, if faulty, ``raw_line``."""
+def _typed(split: DataFrame, schema: StructType, texts: dict[str, Column], kept: list[str]) -> DataFrame:
+    """Per line: the kept and typed columns, ``fault``, ``field_count`` and, if faulty, ``raw_line`` and ``header``."""
     bound = split.select(
-        *_PLACE,
+        *kept,
         "line",
+        "header",
         F.size("fields").alias("field_count"),
-        expected_fields.alias("expected_fields"),
+        "expected_fields",
         *(F.nullif(text, F.lit("")).alias(f"{name}_text") for name, text in texts.items()),
     )
     typed = bound.withColumns({field.name: read_as(F.col(f"{field.name}_text"), field.dataType) for field in schema})
@@ -121,7 +149,7 @@ def _typed(split: DataFrame, schema: StructType, texts: dict[str, Column], expec
     for position, field in enumerate(schema, start=1):
         if not isinstance(field.dataType, StringType):
             fault = fault.when(F.isnull(field.name) & F.isnotnull(f"{field.name}_text"), position)
-    raw_line = F.when(F.col("fault") != NO_FAULT, F.col("line")).alias("raw_line")
+    raw_line, header = (F.when(F.col("fault") != NO_FAULT, F.col(name)) for name in ("line", "header"))
     return typed.withColumn("fault", fault.otherwise(NO_FAULT)).select(
-        *_PLACE, *schema.names, "fault", "field_count", raw_line
+        *kept, *schema.names, "fault", "field_count", raw_line.alias("raw_line"), header.alias("header")
     )

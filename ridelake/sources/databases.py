@@ -1,13 +1,26 @@
-"""Databases outside the warehouse from which tables are replicated."""
+"""The sources outside the warehouse from which tables are replicated."""
 
+import logging
+import os
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.sources.location import Location
+from ridelake.sources.table import Table
+
+CATALOG, FILES, DATABASE = SOURCE_TYPES = ("CATALOG", "FILES", "DATABASE")
+
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+# How Spark names a missing path, table or schema, and the SQL states by which databases report one.
+_MISSING_CONDITIONS = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
+_MISSING_SQL_STATES = ("3F000", "42102", "42704", "42P01", "42S02", "42X05", "42Y07", "S0002")
+
+logger = logging.getLogger(__name__)
 
 
 class Database(Protocol):
@@ -16,6 +29,10 @@ class Database(Protocol):
     def read(self, schema: str, table: str, /) -> DataFrame: ...
 
 
+# Per source type, the databases that can be reached, by name.
+Sources = Mapping[str, Mapping[str, Database]]
+
+
 @dataclass(frozen=True)
 class CatalogDatabase:
     """The tables of a Spark catalog."""
@@ -27,31 +44,74 @@ class CatalogDatabase:
         return self.spark.table(qualified_name(self.catalog, schema, table))
 
 
+@dataclass(frozen=True)
+class FolderDatabase:
+    """Parquet folders at ``<folder>/<schema>/<table>`` in lower case, which is how environments store theirs."""
+
+    folder: Location
+
+    def read(self, schema: str, table: str) -> DataFrame:
+        return Table(self.folder / qualified_name(schema, table).lower().replace(".", "/")).read()
+
+
 @dataclass(frozen=True)
 class JdbcDatabase:
     """A database reached with Spark's JDBC ``options``, of which ``url`` is required.
 
     ``split_columns`` names a number or date column for each large table. Such a table is read over
     ``connections`` ranges of that column at once; any other comes through a single connection.
+    ``password_variable`` names the environment variable that holds the password.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     split_columns: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
+    password_variable: str | None = None
 
     def read(self, schema: str, table: str) -> DataFrame:
         name = qualified_name(schema, table)
-        if column := self.split_columns.get(table):
+        if column := {known.lower(): column for known, column in self.split_columns.items()}.get(table.lower()):
             column = qualified_name(column)
             low, high = self._load(query=f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}").first()
             if low is not None:
                 ranges = {"lowerBound": str(low), "upperBound": str(high), "numPartitions": str(self.connections)}
                 return self._load(dbtable=name, partitionColumn=column, **ranges)
+        else:
+            logger.warning("%s has no split column and is read through one connection", name)
         return self._load(dbtable=name)
 
     def _load(self, **options: str) -> DataFrame:
-        return self.spark.read.load(format="jdbc", **{"fetchsize": "10000", **self.options, **options})
+        password = {"password": os.environ[self.password_variable]} if self.password_variable else {}
+        return self.spark.read.load(format="jdbc", **{"fetchsize": "10000", **self.options, **password, **options})
+
+
+def configured_sources(config: Mapping[str, Mapping[str, Mapping]], root: Location) -> Sources:
+    """The databases that a configuration describes by type and name. Relative folders lie below ``root``."""
+    connect = {
+        CATALOG: lambda **settings: CatalogDatabase(root.spark, **settings),
+        FILES: lambda folder: FolderDatabase(root.resolve(folder)),
+        DATABASE: lambda **settings: JdbcDatabase(root.spark, **settings),
+    }
+    if unknown := config.keys() - connect.keys():
+        raise ValueError(f"unknown source types {sorted(unknown)}; known are {', '.join(SOURCE_TYPES)}")
+    return {
+        kind: {name: connect[kind](**(settings or {})) for name, settings in (databases or {}).items()}
+        for kind, databases in config.items()
+    }
+
+
+def reports_missing_table(error: Exception) -> bool:
+    """Whether reading a source failed because it has no such table."""
+    if isinstance(error, PySparkException) and error.getCondition() in _MISSING_CONDITIONS:
+        return True
+    # A database's own exception reaches Python as it is, or as the cause of one of Spark's.
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        if "getSQLState" in dir(cause) and cause.getSQLState() in _MISSING_SQL_STATES:
+            return True
+        cause = cause.getCause()
+    return False
 
 
 def qualified_name(*parts: str) -> str:

@@ -1,7 +1,9 @@
 """A file or folder on any file system that the Spark session can reach."""
 
 import re
+from contextlib import closing
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -21,15 +23,24 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def resolve(self, path: str) -> "Location":
+        """A URI or an absolute path as it is, and any other path below this folder."""
+        return Location(self.spark, path) if path.startswith("/") or ":" in path else self / path
+
     @property
     def literal_glob(self) -> str:
         """The path for Spark's readers, which would otherwise expand brackets and stars in it."""
         return escape_glob(self.path)
 
+    @cached_property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same in every session."""
+        return self._file_system.makeQualified(self._path).toString()
+
     @cached_property
     def uri(self) -> str:
-        """The absolute, percent-encoded form of the path, as Spark's ``_metadata.file_path`` shows it."""
-        return self._hadoop_path(self._file_system.makeQualified(self._path).toString()).toUri().toString()
+        """The percent-encoded form of the qualified path, as Spark's ``_metadata.file_path`` shows it."""
+        return self._hadoop_path(self.qualified).toUri().toString()
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -48,9 +59,21 @@ class Location:
         return self
 
     def rename(self, target: "Location") -> None:
+        self._file_system.mkdirs(target._path.getParent())
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._path)) as source:
+            return bytes(source.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, whole or not at all."""
+        unfinished = Location(self.spark, f"{self.path}.{uuid4().hex}")
+        with closing(self._file_system.create(unfinished._path, False)) as sink:
+            sink.write(text.encode())
+        unfinished.rename(self)
+
     def _hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

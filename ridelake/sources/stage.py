@@ -1,14 +1,20 @@
 """The stage: the folder tree in which delivered files wait to be loaded, and in which they are archived.
 
-A file is known by its ``stage_path``, the path below the stage's root. Contents are read by Spark's
-text source, in splits. Listing and moving run in tasks, through Arrow's file systems: Spark's own
-sources can't move files and don't show empty ones.
+A file is known by its ``stage_path``, the path below the stage's root, and one *delivery* of it by that
+path, its size and its modification time. Contents are read by Spark's text source, in splits. Listing,
+hashing and moving run in tasks, through Arrow's file systems: Spark's own sources can't move files and
+don't show empty or hidden ones.
 """
 
+import hashlib
+import math
 import re
-from collections.abc import Callable, Iterable, Iterator
+import shutil
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
-from urllib.parse import quote, unquote, urlsplit
+from pathlib import PurePosixPath
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,14 +22,22 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.session import file_stream_options
 from ridelake.sources.location import Location
 
 Batches = Iterator[pa.RecordBatch]
 
+DELIVERY = ["stage_path", "size_bytes", "modified_ns"]
+# The paths that Spark's file sources pass over, taking them for hidden or unfinished.
+HIDDEN_FROM_SPARK = r"/[._][^/]*$|\._COPYING_$"
+
 # Folders this far below the root, such as <stage>/inbound/<feed>/, are listed by one task each.
 _LISTING_DEPTH = 3
-# The start of the name under which a file is written before it is renamed into place.
-_PARTIAL = ".partial-"
+_FILES_PER_BATCH, _FILES_PER_SCAN = 10_000, 20_000
+# Files are hashed in blocks of this size, side by side. Digests of another block size can't be compared.
+_DIGEST_BLOCK_BYTES = 64 << 20
+# The folder, outside those of the feeds, in which files are written before they are renamed into place.
+_UNFINISHED = ".unfinished"
 # Delivered files have no Hadoop checksum files, and looking for them fails on a colon in the name.
 _WITHOUT_LOCAL_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -33,16 +47,14 @@ _WITHOUT_LOCAL_CHECKSUMS = {
 
 @dataclass(frozen=True)
 class Stage:
-    """A stage at ``root``. Senders must put files in place whole, by writing aside and renaming."""
+    """A stage at ``root``. Senders must put files in place whole, by writing elsewhere and renaming."""
 
     root: Location
 
     def files_in(self, folders: Iterable[str]) -> DataFrame:
-        """``stage_path``, ``size_bytes`` and ``unix_time`` of the files directly in folders that end in a slash."""
+        """The ``DELIVERY`` columns of the files directly in folders that end in a slash."""
         folders = sorted(set(folders))
-        folder = F.get(F.lit(folders).cast("array<string>"), F.col("id").cast("int"))
-        tasks = self.root.spark.range(len(folders), numPartitions=len(folders) or 1)
-        return self._list(tasks.select(folder.alias("folder"), F.lit(False).alias("recursive")))
+        return self._list(self._dealt_out(folders, "folder").withColumn("recursive", F.lit(False)))
 
     def all_files(self) -> DataFrame:
         """Like :meth:`files_in`, for every file, archived ones included."""
@@ -64,41 +76,71 @@ class Stage:
 
         spark = self.root.spark
         folders = spark.range(1, numPartitions=1).mapInArrow(upper_folders, "folder string, recursive boolean")
-        return self._list(folders.repartition(spark.sparkContext.defaultParallelism))
+        return self._list(folders.repartition(self._cores))
+
+    def digests(self, deliveries: DataFrame) -> DataFrame:
+        """Each delivery with a ``digest`` of all its bytes; null if the file can't be read."""
+        uri, block_bytes = self._arrow_uri, _DIGEST_BLOCK_BYTES
 
-    def lines_in(self, folder: str, names: str = "*", since: int | None = None, streaming: bool = False) -> DataFrame:
-        """The raw lines (``value``) of the files directly in a folder, with ``file_uri`` and ``block_start``.
+        def hash_blocks(batches: Batches) -> Batches:
+            files, root = arrow_fs.FileSystem.from_uri(uri)
 
-        Files are opened only if they match the glob ``names`` and weren't modified before the Unix time ``since``.
+            def hashed(block: dict) -> str | None:
+                with suppress(OSError), files.open_input_file(f"{root}/{block['stage_path']}") as source:
+                    length = min(block_bytes, block["size_bytes"] - block["start"])
+                    return hashlib.sha256(source.read_at(length, block["start"])).hexdigest()
+                return None
+
+            for batch in batches:
+                yield batch.append_column("digest", pa.array(map(hashed, batch.to_pylist()), pa.string()))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes))
+        blocks = deliveries.select(*DELIVERY, F.explode(starts).alias("start")).repartition(self._cores)
+        hashed_blocks = blocks.mapInArrow(hash_blocks, blocks.schema.toNullable().add("digest", "string"))
+        in_order = F.array_join(F.sort_array(F.collect_list(F.struct("start", "digest")))["digest"], "")
+        digest = F.when(F.count("digest") == F.count("*"), F.sha2(in_order, 256))
+        return hashed_blocks.groupBy(DELIVERY).agg(digest.alias("digest"))
+
+    def lines_of(self, paths: Collection[str], scratch: Location) -> DataFrame:
+        """The raw lines (``value``) of just these files, with ``file_uri`` and ``block_start``.
+
+        Files that Spark would pass over are read from copies, which tasks first make in ``scratch``.
         """
-        location = self.root / folder
         spark = self.root.spark
-        # Spark's default would skip a file that is a week older than the newest one it has seen.
-        reader = spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
-        if self.root.uri.startswith("file:"):
-            reader = reader.options(**_WITHOUT_LOCAL_CHECKSUMS)
-        # A recursive lookup keeps subfolders from being taken for partitions; the filter prunes their files.
-        text = reader.text(location.literal_glob, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
-        if since is not None:
-            text = text.where(F.unix_seconds("_metadata.file_modification_time") >= since)
-        file_uri = F.col("_metadata.file_path")
-        return text.where(file_uri == F.concat(F.lit(f"{location.uri}/"), "_metadata.file_name")).select(
-            file_uri.alias("file_uri"), F.col("_metadata.file_block_start").alias("block_start"), "value"
-        )
-
-    def path_of(self, file_uri: str) -> Column:
-        """The stage path for a ``file_uri`` column of :meth:`lines_in`."""
-        below_root = F.substr(file_uri, F.lit(len(self.root.uri) + 2))
-        return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-
-    def file_that_caused(self, error: Exception) -> str | None:
-        """The stage path of the file that Spark failed to read, if that is what the error says."""
-        root = re.escape(urlsplit(self.root.uri).path)
-        found = re.search(rf"FAILED_READ_FILE\S* .*? file \S*?{root}/(\S+)\.(?:\s|$)", str(error))
-        return unquote(found[1]) if found else None
+        if not paths:
+            return spark.createDataFrame([], "file_uri string, block_start bigint, value string").limit(0)
+        copies = {path: _name_of_copy(path) for path in paths if re.search(HIDDEN_FROM_SPARK, path)}
+        if copies:
+            self._copy(copies, Stage(scratch))
+        readable = [(scratch / copies[path] if path in copies else self.root / path).path for path in paths]
+        return _with_places(spark.read.options(**self._text_options, __globPaths__=False).text(readable))
+
+    def arriving_lines(self, folder: str, names: str) -> DataFrame:
+        """Like :meth:`lines_of`, as a stream of the files directly in a folder that match the glob ``names``.
+
+        A stream brings each name only once, and none that is ``HIDDEN_FROM_SPARK``.
+        """
+        location, spark = self.root / folder, self.root.spark
+        reader = spark.readStream.options(**self._text_options, **file_stream_options(spark))
+        text = reader.text(location.literal_glob, pathGlobFilter=names)
+        in_folder = F.col("_metadata.file_path") == F.concat(F.lit(f"{location.uri}/"), "_metadata.file_name")
+        return _with_places(text.where(in_folder))
+
+    def path_of(self, file_uri: str, scratch: Location) -> Column:
+        """The stage path for a ``file_uri`` column of lines that were read with this ``scratch`` folder."""
+
+        def below(folder: Location) -> Column:
+            rest = F.substr(file_uri, F.lit(len(folder.uri) + 2))
+            return F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
+
+        is_copy = F.col(file_uri).startswith(f"{scratch.uri}/")
+        return F.when(is_copy, F.regexp_replace(below(scratch), r"/[^/]*\z", "")).otherwise(below(self.root))
 
     def move(self, moves: DataFrame) -> None:
-        """Move each ``stage_path`` to its ``target_path``. A file stays where it is if that name is taken."""
+        """Move each delivery to its ``target_path``, unless the file has changed or that name is taken.
+
+        Of several files with one target, that with the least stage path gets it.
+        """
         uri = self._arrow_uri
 
         def move_files(batches: Batches) -> Batches:
@@ -107,63 +149,119 @@ class Stage:
                 for move in batch.to_pylist():
                     source, target = f"{root}/{move['stage_path']}", f"{root}/{move['target_path']}"
                     here, there = files.get_file_info([source, target])
-                    if here.is_file and there.type == arrow_fs.FileType.NotFound:
+                    unchanged = (here.size, here.mtime_ns) == (move["size_bytes"], move["modified_ns"])
+                    if unchanged and there.type == arrow_fs.FileType.NotFound:
                         files.create_dir(target.rpartition("/")[0])
                         files.move(source, target)
             yield from ()
 
-        moves = moves.select(_inside_stage("stage_path"), _inside_stage("target_path"))
-        _run_tasks(moves.repartition(self.root.spark.sparkContext.defaultParallelism, "target_path"), move_files)
+        moves = moves.select(_inside_stage("stage_path"), _inside_stage("target_path"), "size_bytes", "modified_ns")
+        _run_tasks(moves.repartition(self._cores, "target_path").sortWithinPartitions("stage_path"), move_files)
 
-    def unpack(self, packed: DataFrame) -> None:
+    def unpack(self, packed: DataFrame, resend: bool = False) -> None:
         """Deliver files that are packed into rows of ``stage_path`` and ``file_bytes``.
 
-        A file that exists already is left as it is.
+        A file that exists already is left as it is, unless this is to ``resend`` it.
         """
         uri = self._arrow_uri
 
         def write_files(batches: Batches) -> Batches:
             files, root = arrow_fs.FileSystem.from_uri(uri)
+            files.create_dir(f"{root}/{_UNFINISHED}")
             for batch in batches:
                 for path, content in zip(batch["stage_path"].to_pylist(), batch["file_bytes"]):
-                    target = f"{root}/{path}"
-                    if not files.get_file_info(target).is_file:
-                        folder = target.rpartition("/")[0]
-                        partial = f"{folder}/{_PARTIAL}{uuid4().hex}"
-                        files.create_dir(folder)
-                        with files.open_output_stream(partial, compression=None) as sink:
+                    target, unfinished = f"{root}/{path}", f"{root}/{_UNFINISHED}/{uuid4().hex}"
+                    if resend or not files.get_file_info(target).is_file:
+                        files.create_dir(target.rpartition("/")[0])
+                        with files.open_output_stream(unfinished, compression=None) as sink:
                             sink.write(content.as_buffer())
-                        files.move(partial, target)
+                        files.move(unfinished, target)
             yield from ()
 
         _run_tasks(packed.select(_inside_stage("stage_path"), "file_bytes"), write_files)
 
+    def _copy(self, targets: dict[str, str], other: "Stage") -> None:
+        uris = self._arrow_uri, other._arrow_uri
+
+        def copy_files(batches: Batches) -> Batches:
+            (files, root), (other_files, other_root) = map(arrow_fs.FileSystem.from_uri, uris)
+            for path in (path for batch in batches for path in batch["stage_path"].to_pylist()):
+                target = f"{other_root}/{targets[path]}"
+                other_files.create_dir(target.rpartition("/")[0])
+                with (
+                    files.open_input_stream(f"{root}/{path}", compression=None) as source,
+                    other_files.open_output_stream(unfinished := f"{target}.{uuid4().hex}", compression=None) as sink,
+                ):
+                    shutil.copyfileobj(source, sink)
+                other_files.move(unfinished, target)
+            yield from ()
+
+        _run_tasks(self._dealt_out(list(targets), "stage_path"), copy_files)
+
     def _list(self, folders: DataFrame) -> DataFrame:
-        uri = self._arrow_uri
+        uri, files_per_batch = self._arrow_uri, _FILES_PER_BATCH
 
         def list_folders(batches: Batches) -> Batches:
             files, root = arrow_fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    folder = f"{root}/{row['folder']}"
-                    selector = arrow_fs.FileSelector(folder, allow_not_found=True, recursive=row["recursive"])
-                    if found := [entry for entry in files.get_file_info(selector) if entry.is_file]:
+            waiting = [(f"{root}/{row['folder']}", row["recursive"]) for batch in batches for row in batch.to_pylist()]
+            while waiting:
+                folder, recursive = waiting.pop()
+                entries = files.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
+                if recursive:
+                    waiting += [(entry.path, True) for entry in entries if entry.type == arrow_fs.FileType.Directory]
+                for start in range(0, len(entries), files_per_batch):
+                    if found := [entry for entry in entries[start : start + files_per_batch] if entry.is_file]:
                         yield pa.record_batch(
                             {
                                 "stage_path": [entry.path.removeprefix(f"{root}/") for entry in found],
                                 "size_bytes": [entry.size for entry in found],
-                                "unix_time": [entry.mtime_ns // 10**9 for entry in found],
+                                "modified_ns": [entry.mtime_ns for entry in found],
                             }
                         )
 
-        listed = folders.mapInArrow(list_folders, "stage_path string, size_bytes bigint, unix_time bigint")
-        return listed.where(~F.substring_index("stage_path", "/", -1).startswith(_PARTIAL))
+        return folders.mapInArrow(list_folders, "stage_path string, size_bytes bigint, modified_ns bigint")
+
+    def _dealt_out(self, texts: list[str], name: str) -> DataFrame:
+        tasks = self.root.spark.range(len(texts), numPartitions=min(len(texts), self._cores) or 1)
+        return tasks.select(F.get(F.lit(texts).cast("array<string>"), F.col("id").cast("int")).alias(name))
+
+    @property
+    def _cores(self) -> int:
+        return self.root.spark.sparkContext.defaultParallelism
+
+    @property
+    def _text_options(self) -> dict[str, str]:
+        # A recursive lookup keeps folder names from being taken for partitions.
+        options = {"lineSep": "\n", "recursiveFileLookup": "true"}
+        return options | (_WITHOUT_LOCAL_CHECKSUMS if self.root.uri.startswith("file:") else {})
 
     @property
     def _arrow_uri(self) -> str:
         return re.sub(r"^s3[an]:", "s3:", quote(unquote(self.root.uri), safe=":/@"))
 
 
+def in_scans(files: DataFrame, n_files: int) -> list[DataFrame]:
+    """Files in shares of bounded number, because Spark plans a scan from the list of its paths."""
+    scans = math.ceil(n_files / _FILES_PER_SCAN)
+    return [files.where(F.pmod(F.xxhash64("stage_path"), scans) == share) for share in range(scans)]
+
+
+def file_that_caused(error: Exception, paths: Iterable[str]) -> str | None:
+    """Which of the stage paths Spark failed to read, if that is what the error says."""
+    found = re.search(r"FAILED_READ_FILE\S* .*? file (\S+)\.(?:\s|$)", str(error))
+    unread = unquote(found[1]) if found else ""
+    return next((path for path in paths if unread.endswith((f"/{path}", f"/{_name_of_copy(path)}"))), None)
+
+
+def _name_of_copy(path: str) -> str:
+    """A path that Spark reads and that still tells the original's. The suffix decides on decompression."""
+    return f"{path}/copy{PurePosixPath(path).suffix.removesuffix('._COPYING_')}"
+
+
+def _with_places(text: DataFrame) -> DataFrame:
+    return text.selectExpr("_metadata.file_path AS file_uri", "_metadata.file_block_start AS block_start", "value")
+
+
 def _inside_stage(column: str) -> Column:
     """The path column, failing the job on a path that would lead out of the stage."""
     leaves = F.col(column).rlike(r"(\A|/)\.\.(/|\z)")

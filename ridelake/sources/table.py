@@ -1,61 +1,70 @@
 """A stored table: a folder of Parquet files, written so that every job can simply be run again.
 
-Column tags travel in the Parquet footers. A table takes one replacing writer at a time; appends may
-run side by side. Like Spark's streaming checkpoints, appends rely on an atomic rename.
+New rows are written into the folder ``<table>.aside`` and then renamed into place, so like Spark's
+streaming checkpoints a table relies on an atomic rename. What a rename displaces is kept there, below
+``replaced``. A table takes one replacing writer at a time; appends may run side by side.
 """
 
+import json
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ridelake.functions.months import month_partition
+from ridelake.session import file_stream_options
 from ridelake.sources.location import Location, OwnFolder
 
-_PARTITION = "calendar_month"
-_BATCH = "batch-"
+_PARTITION, _BATCH = "calendar_month", "append_batch"
 _GENERATION = "_generation-"
-_READY, _APPLIED = "_ready", "_applied"
+_NEXT, _NEXT_MONTHS = "next", "next-months"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``location``. With a declared ``schema``, reading needn't inspect the files."""
+    """A table at ``location``. With a declared ``schema``, reading needn't inspect the files.
+
+    With ``appended_by_month_of``, the name of a date column, each appended batch is partitioned by month.
+    """
 
     location: Location
     schema: StructType | None = None
     read_only: bool = False
+    appended_by_month_of: str | None = None
 
     def exists(self) -> bool:
-        return self.location.exists()
+        return self.location.exists() or (self._aside / _NEXT).exists()
 
     def read(self) -> DataFrame:
         """All rows, with the declared schema if there is one."""
         return self._scan(self.schema, recursive=True)
 
     def read_as_stored(self) -> DataFrame:
-        """All rows, with the columns, types and tags found in the files."""
+        """All rows, with the columns, types and tags found in storage."""
         return self._scan(None, recursive=True)
 
     def read_months(self, months: Collection[str]) -> DataFrame:
         """The rows of some partitions of a table that was written by month."""
         rows = self._scan(self.schema, recursive=False)
-        if _PARTITION not in rows.columns:
-            return rows.where(F.lit(False))
-        return rows.where(F.col(_PARTITION).isin(*months)).drop(_PARTITION)
+        if _PARTITION in rows.columns:
+            return rows.where(F.col(_PARTITION).isin(*months)).drop(_PARTITION, _BATCH)
+        if self.appended_by_month_of:
+            return self.read().where(month_partition(self.appended_by_month_of).isin(*months))
+        return rows.where(F.lit(False))
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were appended under a batch name."""
-        return Table(self.location / f"{_BATCH}{batch}", self.schema, read_only=True).read()
+        """The rows that were appended under a batch name, since the table was last rewritten."""
+        return Table(self._batch(batch), self.schema, read_only=True).read()
 
     def stream(self, **options) -> DataFrame:
         """The rows of each file that is added to the table, as a streaming DataFrame."""
-        reader = self.location.spark.readStream.schema(self.schema or self.read_as_stored().schema)
-        # Spark's default would skip a file that is a week older than the newest one it has seen.
-        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d", **options)
+        spark = self.location.spark
+        reader = spark.readStream.schema(self.schema or self.read_as_stored().schema)
+        reader = reader.options(recursiveFileLookup=True, **file_stream_options(spark), **options)
         return reader.parquet(self.location.literal_glob)
 
     def generation(self) -> str:
@@ -65,110 +74,157 @@ class Table:
         """
         if self.read_only:
             return f"{self.location.path}@{self.location.modified_at()}"
+        self.begin_write()
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.location.path}")
-        self._require_whole()
         if not self.location.names(f"{_GENERATION}*"):
             (self.location / f"{_GENERATION}{uuid4().hex}").make_folder()
         return self.location.names(f"{_GENERATION}*")[0]
 
     def batches(self, pattern: str = "*") -> set[str]:
         """The names of the appended batches that match a glob."""
-        return {name.removeprefix(_BATCH) for name in self.location.names(f"{_BATCH}{pattern}")}
+        return {name.removeprefix(f"{_BATCH}=") for name in self.location.names(f"{_BATCH}={pattern}")}
+
+    def annotate(self, column: str, key: str, value: str | None) -> None:
+        """Set or remove an entry of a column's metadata for all later reads, whatever is written meanwhile."""
+        self.begin_write()
+        changes, folder = self._annotations(), self._aside / "annotations"
+        changes.setdefault(column, {})[key] = value
+        (folder / f"{len(folder.names('*.json')):08}.json").write_text(json.dumps(changes))
 
     def reserve(self) -> None:
         """Make the folder of a table with a declared schema, which then reads as empty until it has rows."""
-        if not self.exists():
-            self._begin_write()
+        if not self.location.exists():
+            self.begin_write()
             self.location.make_folder()
 
     def create(self, schema: StructType | None = None, replace: bool = False) -> None:
         """Create the table without rows. An existing one is left alone, unless ``replace`` is set."""
-        self._begin_write()
+        self.begin_write()
         if replace or not self.exists():
             self._write(self._no_rows(schema or self.schema))
 
     def overwrite(self, rows: DataFrame, by_month_of: Column | str | None = None) -> None:
-        """Replace all contents by rows that can be computed again, optionally partitioned by month."""
-        self._begin_write()
-        self._write(_partitioned(rows, by_month_of))
-        if by_month_of is not None and not self.location.names(f"{_PARTITION}=*"):
+        """Replace all contents, in place, by rows that can be computed again. Batch names are forgotten."""
+        self.begin_write()
+        if self.appended_by_month_of:
+            self._write(rows.withColumn(_BATCH, F.lit("whole")), self.appended_by_month_of)
+        else:
+            self._write(rows, by_month_of)
+        if not self.location.names("[!_.]*"):
             self._write(self._no_rows(rows.schema))
 
     def overwrite_months(self, rows: DataFrame, by_month_of: Column | str) -> None:
         """Replace the months that occur in ``rows`` and leave the files of all others alone."""
-        self._begin_write()
-        self._write(_partitioned(rows, by_month_of), keep_other_months=True)
+        self.begin_write()
+        self._write(rows, by_month_of, keep_other_months=True)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> str:
         """Add all of the rows or none, and return the batch's name. A name is appended only once."""
-        self._begin_write()
-        batch = batch or uuid4().hex
-        target = self.location / f"{_BATCH}{batch}"
-        if not target.exists():
-            hidden = self.location / f"_pending-{uuid4().hex}"
-            rows.write.parquet(hidden.path)
-            hidden.rename(target)
+        self.begin_write()
+        attempt = uuid4().hex
+        batch = batch or attempt
+        if not self._batch(batch).exists():
+            self.prepare(rows, attempt).location.rename(self._batch(batch))
         return batch
 
+    def prepare(self, rows: DataFrame, batch: str) -> "Table":
+        """Write a batch under a new name without adding it yet, so that several tables can take theirs together."""
+        self.begin_write()
+        draft = self.draft(batch)
+        draft._write(rows, self.appended_by_month_of, mode="errorifexists")
+        return draft
+
+    def commit(self, batch: str) -> None:
+        """Add the batch that was prepared under this name, if there is one."""
+        if (prepared := self.draft(batch).location).exists():
+            self.begin_write()
+            prepared.rename(self._batch(batch))
+
+    def draft(self, name: str) -> "Table":
+        """A table of the same kind that readers of this one don't see."""
+        return replace(self, location=self._aside / "drafts" / name)
+
+    def swap_in(self, draft: "Table") -> None:
+        """Put a finished draft in the table's place. Until then, readers see the old rows."""
+        self.begin_write()
+        draft.location.rename(self._aside / _NEXT)
+        self.begin_write()
+
     def rewrite(self, compute: Callable[[], DataFrame], by_month_of: Column | str | None = None) -> None:
         """Replace contents that exist nowhere else: all of them, or only the months returned.
 
-        ``compute`` may read the table itself. Its rows are copied aside before the table is
-        touched, so a failure while computing changes nothing, and after a stop while replacing,
-        the table's next write finishes the job from the copy.
+        ``compute`` may read the table itself. Its rows are written once, aside, and then swapped in, so a
+        failure changes nothing. The names of the appended batches stay taken.
         """
-        self._begin_write()
-        rows = _partitioned(compute(), by_month_of)
-        copy = OwnFolder(self._copies, uuid4().hex)
+        self.begin_write()
+        rows, folder = compute(), OwnFolder(self._aside / "drafts", uuid4().hex)
+        draft = replace(self, location=folder)
         try:
-            rows.write.parquet((copy / "rows").path)
+            draft.overwrite(rows, by_month_of)
         except Exception:
-            copy.remove()
+            folder.remove()
             raise
-        ready = OwnFolder(copy, _READY)
-        self._apply(copy, rows.schema)
-        ready.remove()
-        copy.remove()
-
-    @property
-    def _copies(self) -> Location:
-        return Location(self.location.spark, f"{self.location.path}.rewrite")
+        for batch in self.batches():
+            draft._batch(batch).make_folder()
+        folder.rename(self._aside / (_NEXT if by_month_of is None else _NEXT_MONTHS))
+        self.begin_write()
 
-    def _unfinished_rewrites(self) -> list[Location]:
-        copies = [] if self.read_only else [self._copies / name for name in self._copies.names()]
-        return [copy for copy in copies if (copy / _READY).exists() and not (copy / _APPLIED).exists()]
-
-    def _require_whole(self) -> None:
-        if self._unfinished_rewrites():
-            raise RuntimeError(f"a rewrite of {self.location.path} is unfinished; run its job again")
-
-    def _begin_write(self) -> None:
+    def begin_write(self) -> None:
+        """Make sure that the table may be written, and complete a swap that is due or was stopped."""
         if self.read_only:
             raise PermissionError(f"{self.location.path} is mounted read-only")
-        for copy in self._unfinished_rewrites():
-            self._apply(copy)
-            (copy / _APPLIED).make_folder()
-
-    def _apply(self, copy: Location, schema: StructType | None = None) -> None:
-        self._write(Table(copy / "rows", schema, read_only=True).read(), keep_other_months=True)
+        for name in self._aside.names(f"{_NEXT}*"):
+            ready = self._aside / name
+            replaced = self._aside / "replaced" / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+            for part in [""] if name == _NEXT else ready.names(f"{_PARTITION}=*"):
+                if (self.location / part).exists():
+                    (self.location / part).rename(replaced / part)
+                (ready / part).rename(self.location / part)
+            if name == _NEXT_MONTHS:
+                ready.rename(replaced / "_applied")
 
-    def _write(self, rows: DataFrame, keep_other_months: bool = False) -> None:
+    @property
+    def _aside(self) -> Location:
+        return Location(self.location.spark, f"{self.location.path}.aside")
+
+    def _batch(self, name: str) -> Location:
+        return self.location / f"{_BATCH}={name}"
+
+    def _annotations(self) -> dict[str, dict[str, str | None]]:
+        folder = self._aside / "annotations"
+        versions = [] if self.read_only else folder.names("*.json")
+        return json.loads((folder / versions[-1]).read_text()) if versions else {}
+
+    def _write(
+        self,
+        rows: DataFrame,
+        by_month_of: Column | str | None = None,
+        keep_other_months: bool = False,
+        mode: str = "overwrite",
+    ) -> None:
         writer = rows.write
-        if _PARTITION in rows.columns:
+        if by_month_of is not None:
             # Rebalancing gives a small month one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+            by_month = rows.withColumn(_PARTITION, month_partition(by_month_of)).hint("rebalance", _PARTITION)
+            writer = by_month.write.partitionBy([name for name in (_BATCH, _PARTITION) if name in by_month.columns])
             writer = writer.option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
-        writer.parquet(self.location.path, mode="overwrite")
+        writer.parquet(self.location.path, mode=mode)
 
     def _scan(self, schema: StructType | None, recursive: bool) -> DataFrame:
-        self._require_whole()
+        due = [] if self.read_only else self._aside.names(f"{_NEXT}*")
+        if _NEXT_MONTHS in due:
+            raise RuntimeError(f"a rewrite of {self.location.path} is unfinished; run its job again")
+        path = (self._aside / _NEXT if due else self.location).literal_glob
         reader = self.location.spark.read.option("recursiveFileLookup", recursive)
-        return (reader.schema(schema) if schema else reader).parquet(self.location.literal_glob)
+        if changes := self._annotations():
+            schema = StructType([_annotated(field, changes) for field in schema or reader.parquet(path).schema])
+        return (reader.schema(schema) if schema else reader).parquet(path)
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.location.spark.createDataFrame([], schema).where(F.lit(False))
 
 
-def _partitioned(rows: DataFrame, by_month_of: Column | str | None) -> DataFrame:
-    return rows if by_month_of is None else rows.withColumn(_PARTITION, month_partition(by_month_of))
+def _annotated(field: StructField, changes: dict[str, dict[str, str | None]]) -> StructField:
+    metadata = field.metadata | changes.get(field.name, {})
+    return StructField(field.name, field.dataType, metadata={k: v for k, v in metadata.items() if v is not None})

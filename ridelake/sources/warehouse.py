@@ -16,12 +16,15 @@ from ridelake.schemas import (
     LAYERS,
     LOADER_SCHEMAS,
     SILVER,
+    TRIPS,
     mirror_name,
 )
 from ridelake.sources.location import Location
 from ridelake.sources.table import Table
 
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
+# The tables whose appends are partitioned by month, with the column that decides it.
+_APPENDED_BY_MONTH = {(SILVER, mirror_name(TRIPS)): "date"}
 
 
 @dataclass(frozen=True)
@@ -44,10 +47,9 @@ class Warehouse:
         layer, name = layer.lower(), name.lower()
         if layer not in LAYERS or not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"{layer}.{name} isn't a valid table name")
-        schema = self._declared_schemas(layer).get(name)
-        if mounted := self.mounts.get((layer, name)):
-            return Table(Location(self.spark, mounted), schema, read_only=True)
-        return Table(self.root / layer / name, schema)
+        schema, mounted = self._declared_schemas(layer).get(name), self.mounts.get((layer, name))
+        location = Location(self.spark, mounted) if mounted else self.root / layer / name
+        return Table(location, schema, bool(mounted), _APPENDED_BY_MONTH.get((layer, name)))
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()

@@ -1,12 +1,14 @@
 """Keeping the gold marts equal to a full rebuild while silver grows.
 
 Every mart row belongs to one month, so a refresh rewrites only the months that new rows touch. New
-cities and rating targets touch all months. If an input was replaced, the mart is built afresh, which
-is the only way in which a month can lose its rows. Mounted inputs are taken as complete.
+cities and rating targets touch all months. If an input was replaced, the mart is built afresh beside
+the old one, which is the only way in which a month can lose its rows. Mounted inputs are taken as complete.
 """
 
 from collections.abc import Collection, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +19,18 @@ from ridelake.marts.city import city_view
 from ridelake.marts.executive import executive_view_from_subtotals, trip_subtotals, with_calendar
 from ridelake.marts.gold import CITY, EXECUTIVE, PASSENGER, Mart
 from ridelake.marts.monthly_feeds import month_date
-from ridelake.marts.passenger import passenger_view, rated_days
+from ridelake.marts.passenger import on_first_days, passenger_view
 from ridelake.operators.bags import union_all
 from ridelake.operators.month_filters import distinct_months, within_months
 from ridelake.schemas import BUCKETS, CALENDAR, CITIES, MONTHLY_TABLES, PASSENGER_TARGETS, SUMMARY, TRIP_TARGETS, TRIPS
 from ridelake.sources.location import Location
+from ridelake.sources.scratch import scratch_folder
 from ridelake.sources.table import Table
 from ridelake.sources.warehouse import Warehouse
-from ridelake.streaming.incremental import add_subtotals, for_each_delivery, state_folder
+from ridelake.streaming.incremental import for_each_delivery, maintained
 
 _ALL_MONTHS = "all"
+_DATED_INPUTS = (CALENDAR, *MONTHLY_TABLES)
 
 
 def refresh_gold(warehouse: Warehouse) -> None:
@@ -43,65 +47,107 @@ def refresh_executive_and_city(warehouse: Warehouse) -> None:
 def refresh_executive_view(warehouse: Warehouse) -> None:
     """Each trip is read once, when it arrives, and lives on in subtotals per city, month and day type.
 
-    The subtotals depend on the calendar, so any change to it starts the mart afresh.
+    Only a new calendar row has trips read again, and just those of its month.
     """
-    inputs, mart = _inputs(warehouse, EXECUTIVE), EXECUTIVE.table(warehouse)
-    calendar = inputs[CALENDAR].read()
-    state = _state(warehouse, EXECUTIVE, inputs.values(), *sorted(calendar.inputFiles()))
-    others = (CITIES, SUMMARY, TRIP_TARGETS, PASSENGER_TARGETS)
-
-    def apply(arrivals: DataFrame, batch_id: int) -> None:
-        # Rows of the other inputs pass through the aggregate without a city, only to name their months.
-        new, subtotals = add_subtotals(state, trip_subtotals(arrivals, "touches_all"), batch_id)
-        if months := _touched_months(new):
-            if _ALL_MONTHS not in months:
-                subtotals = within_months(subtotals, F.col("start_of_month"), months)
-            rows = executive_view_from_subtotals(subtotals, *(_read(inputs, name, months) for name in others))
-            mart.overwrite_months(EXECUTIVE.tagged(rows), "start_of_month")
-
-    trips = with_calendar(inputs[TRIPS].stream(), calendar).drop("trip_id", "date")
-    for_each_delivery(_with_changes(trips, inputs, others), state, apply)
+    inputs = _inputs(warehouse, EXECUTIVE)
+    with _maintained(warehouse, EXECUTIVE, inputs.values()) as (mart, state):
+        _ExecutiveRefresh(inputs, mart, state).run()
 
 
 def refresh_city_view(warehouse: Warehouse) -> None:
     """Follows the files of the stored executive mart, so it catches up whenever and however that changed."""
-    inputs, mart = _inputs(warehouse, CITY), CITY.table(warehouse)
+    inputs = _inputs(warehouse, CITY)
     executive = replace(EXECUTIVE.table(warehouse), schema=EXECUTIVE.schema)
-    state = _state(warehouse, CITY, [executive, *inputs.values()])
+    with _maintained(warehouse, CITY, [executive, *inputs.values()]) as (mart, state):
 
-    def apply(arrivals: DataFrame, _: int) -> None:
-        if months := _touched_months(arrivals):
-            rows = city_view(executive.read_months(months), _read(inputs, BUCKETS, months))
-            mart.overwrite_months(CITY.tagged(rows), "start_of_month")
+        def apply(arrivals: DataFrame, _: int) -> None:
+            if months := _touched_months(arrivals):
+                with scratch_folder(warehouse.spark) as scratch:
+                    rows = city_view(executive.read_months(months), _read(inputs, BUCKETS, months), scratch)
+                    mart.overwrite_months(CITY.tagged(rows), "start_of_month")
 
-    # A file that is gone was replaced by a newer one of the same month, which a later batch brings.
-    rewritten = executive.stream(ignoreMissingFiles=True).select("start_of_month")
-    for_each_delivery(_with_changes(rewritten, inputs, CITY.inputs), state, apply)
+        # A file that is gone was replaced by a newer one of the same month, which a later batch brings.
+        rewritten = executive.stream(ignoreMissingFiles=True).select("start_of_month")
+        for_each_delivery(_with_changes(rewritten, inputs, CITY.inputs), state, apply)
 
 
 def refresh_passenger_view(warehouse: Warehouse) -> None:
     """Only trips on the first of a month count here, so no others are read back or touch a month."""
-    inputs, mart = _inputs(warehouse, PASSENGER), PASSENGER.table(warehouse)
-    state = _state(warehouse, PASSENGER, inputs.values())
-    others = [name for name in PASSENGER.inputs if name != TRIPS]
+    inputs = _inputs(warehouse, PASSENGER)
+    with _maintained(warehouse, PASSENGER, inputs.values()) as (mart, state):
+
+        def apply(arrivals: DataFrame, _: int) -> None:
+            if months := _touched_months(arrivals):
+                rows = passenger_view(*(_read(inputs, name, months) for name in PASSENGER.inputs))
+                mart.overwrite_months(PASSENGER.tagged(rows), "start_of_month")
 
-    def apply(arrivals: DataFrame, _: int) -> None:
-        if months := _touched_months(arrivals):
-            days = rated_days(_read(inputs, CALENDAR, months)).select("date").collect()
-            trips = inputs[TRIPS].read().where(F.col("date").isin([day for (day,) in days]))
-            rows = passenger_view(trips, *(_read(inputs, name, months) for name in others))
-            mart.overwrite_months(PASSENGER.tagged(rows), "start_of_month")
+        rated = on_first_days(inputs[TRIPS].stream(), inputs[CALENDAR].read()).selectExpr("date AS start_of_month")
+        for_each_delivery(_with_changes(rated, inputs, [name for name in inputs if name != TRIPS]), state, apply)
 
-    rated = inputs[TRIPS].stream().join(rated_days(inputs[CALENDAR].read()), "date").select("start_of_month")
-    for_each_delivery(_with_changes(rated, inputs, others), state, apply)
+
+class _ExecutiveRefresh:
+    """The subtotals are those of all trips so far, joined to the calendar rows that are *counted*.
+
+    Those rows are copied into the state: the calendar as it first was, and then each batch of new ``days``. Such
+    a batch is counted from the moment that the subtotals of its trips are appended, under the same name.
+    """
+
+    _OTHERS = (CITIES, SUMMARY, TRIP_TARGETS, PASSENGER_TARGETS)
+
+    def __init__(self, inputs: Mapping[str, Table], mart: Table, state: Location):
+        self.inputs, self.mart, self.state = inputs, mart, state
+        self.trips, self.calendar = inputs[TRIPS], inputs[CALENDAR].read()
+        self.days = Table(state / "days", inputs[CALENDAR].schema)
+        subtotals = Table(state / "subtotals", appended_by_month_of="start_of_month")
+        batches = [self.days.append(self.calendar, "first"), *subtotals.batches("days-*")]
+        self.counted = union_all(map(self.days.read_batch, batches))
+        dated = with_calendar(self.trips.stream(), self.counted).drop("trip_id", "date")
+        self.arrivals = _with_changes(dated, inputs, self._OTHERS)
+        self.subtotals = replace(subtotals, schema=trip_subtotals(self.arrivals, "touches_all").schema)
+
+    def run(self) -> None:
+        new_days = self.calendar.exceptAll(self.counted)
+        if self.inputs[CALENDAR].read_only or not (months := distinct_months(new_days, month_partition("date"))):
+            self._take_arrivals()
+        else:
+            trips = self._trips_taken(months)
+            batch = self.days.append(new_days, f"days-{uuid4().hex}")
+            dated = with_calendar(trips, self.days.read_batch(batch)).withColumn("touches_all", F.lit(False))
+            self.subtotals.append(trip_subtotals(dated, "touches_all"), batch)
+        for batch in self.subtotals.batches("days-*") - set((self.state / "shown").names()):
+            self._show(batch)
+            (self.state / "shown" / batch).make_folder()
+
+    def _take_arrivals(self) -> None:
+        def apply(arrivals: DataFrame, batch_id: int) -> None:
+            # Rows of the other inputs pass through the aggregate without a city, only to name their months.
+            self._show(self.subtotals.append(trip_subtotals(arrivals, "touches_all"), str(batch_id)))
+
+        for_each_delivery(self.arrivals, self.state, apply)
+
+    def _trips_taken(self, months: Collection[str]) -> DataFrame:
+        """Take all arrivals, and return those trips of the months that have then been taken, and no later ones."""
+        while True:
+            batches, trips = self.trips.batches(), self.trips.read_months(months)
+            self._take_arrivals()
+            if self.trips.batches() == batches:
+                return trips
+
+    def _show(self, batch: str) -> None:
+        """Rewrite the months of the mart that a batch of subtotals touches."""
+        if months := _touched_months(self.subtotals.read_batch(batch)):
+            subtotals = self.subtotals.read() if _ALL_MONTHS in months else self.subtotals.read_months(months)
+            others = (_read(self.inputs, name, months) for name in self._OTHERS)
+            rows = executive_view_from_subtotals(subtotals, *others)
+            self.mart.overwrite_months(EXECUTIVE.tagged(rows), "start_of_month")
 
 
 def _inputs(warehouse: Warehouse, mart: Mart) -> dict[str, Table]:
     return {name: warehouse.mirror(name) for name in mart.inputs}
 
 
-def _state(warehouse: Warehouse, mart: Mart, sources: Collection[Table], *conditions: str) -> Location:
-    return state_folder(mart.table(warehouse), mart.tagged_schema, sources, *mart.sensitive_columns, *conditions)
+def _maintained(warehouse: Warehouse, mart: Mart, sources: Collection[Table]) -> AbstractContextManager:
+    return maintained(mart.table(warehouse), mart.tagged_schema, sources, *mart.sensitive_columns)
 
 
 def _with_changes(stream: DataFrame, inputs: Mapping[str, Table], names: Collection[str]) -> DataFrame:
@@ -110,8 +156,8 @@ def _with_changes(stream: DataFrame, inputs: Mapping[str, Table], names: Collect
     for name in names:
         if not inputs[name].read_only:
             rows = inputs[name].stream()
-            if name in MONTHLY_TABLES:
-                changes.append(rows.select(month_date(rows).alias("start_of_month")).dropna())
+            if name in _DATED_INPUTS:
+                changes.append(rows.select(_month_of(name, rows).alias("start_of_month")).dropna())
             else:
                 changes.append(rows.select(F.lit(True).alias("touches_all")))
     return union_all(changes)
@@ -124,7 +170,13 @@ def _touched_months(changes: DataFrame) -> list[str]:
 
 def _read(inputs: Mapping[str, Table], name: str, months: Collection[str]) -> DataFrame:
     """The rows of an input that bear on the months."""
+    if name == TRIPS and _ALL_MONTHS not in months:
+        return inputs[name].read_months(months)
     rows = inputs[name].read()
-    if _ALL_MONTHS in months or name not in (CALENDAR, *MONTHLY_TABLES):
+    if _ALL_MONTHS in months or name not in _DATED_INPUTS:
         return rows
-    return within_months(rows, F.col("start_of_month") if name == CALENDAR else month_date(rows), months)
+    return within_months(rows, _month_of(name, rows), months)
+
+
+def _month_of(name: str, rows: DataFrame) -> Column:
+    return F.col("start_of_month") if name == CALENDAR else month_date(rows)

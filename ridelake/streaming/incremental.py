@@ -7,13 +7,15 @@ jobs only append subtotals under the batch's id and overwrite months with what t
 
 import hashlib
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from ridelake.functions.months import month_partition
+from ridelake.operators.month_filters import distinct_months
 from ridelake.sources.location import Location
 from ridelake.sources.table import Table
 
@@ -29,30 +31,34 @@ LARGE_STATE_SETTINGS = {
 _CALLBACK_SETUP = threading.Lock()
 
 
-def state_folder(target: Table, schema: StructType, sources: Iterable[Table], *conditions: str) -> Location:
-    """The folder for the state of the job that derives ``target`` from ``sources``.
+@contextmanager
+def maintained(
+    target: Table, schema: StructType, sources: Iterable[Table], *conditions: str
+) -> Iterator[tuple[Table, Location]]:
+    """The table to write and the state folder, for the job that derives ``target`` from ``sources``.
 
     State is valid only while the sources merely grow and the further ``conditions`` stay the same.
-    Otherwise, and on first use, the target is emptied and the job starts from the beginning.
+    Otherwise, and on first use, the job starts from the beginning in a draft, which takes the target's place
+    when the block ends. Until then readers see the old rows, and after a stop the draft is carried on.
     """
+    target.begin_write()
     identity = "\n".join([*(source.generation() for source in sources), *conditions])
-    folder = target.location / f"_state-{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
-    if not folder.exists():
-        target.create(schema, replace=True)
-        folder.make_folder()
-    return folder
-
-
-def run_until_current(writer: DataStreamWriter, state: Location) -> None:
-    """Run a stream over everything that has arrived so far; a failure is raised."""
-    writer.trigger(availableNow=True).start(checkpointLocation=(state / "checkpoint").path).awaitTermination()
+    name = hashlib.sha256(identity.encode()).hexdigest()[:16]
+    table = target if (target.location / f"_state-{name}").exists() else target.draft(name)
+    state = table.location / f"_state-{name}"
+    if not state.exists():
+        table.create(schema, replace=True)
+        state.make_folder()
+    yield table, state
+    if table is not target:
+        target.swap_in(table)
 
 
 def for_each_delivery(stream: DataFrame, state: Location, apply: Callable[[DataFrame, int], None]) -> None:
-    """Call ``apply`` with each micro-batch of new or changed rows and its id."""
+    """Call ``apply`` with each micro-batch of new or changed rows and its id, until all has been taken."""
     with _CALLBACK_SETUP:
         writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    run_until_current(writer, state)
+    writer.trigger(availableNow=True).start(checkpointLocation=(state / "checkpoint").path).awaitTermination()
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -63,10 +69,14 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
     return table.read_batch(table.append(rows, str(batch_id)))
 
 
-def add_subtotals(state: Location, subtotals: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Store a micro-batch's subtotals, once. Returns them, and those of all batches so far."""
-    table = Table(state / "subtotals", subtotals.schema)
-    return append_once(table, subtotals, batch_id), table.read()
+def add_daily_subtotals(state: Location, subtotals: DataFrame, batch_id: int) -> DataFrame | None:
+    """Store a micro-batch's subtotals by the month of their ``date``, once.
+
+    Returns the subtotals of all batches so far for the months that it touches, if there are any.
+    """
+    table = Table(state / "subtotals", subtotals.schema, appended_by_month_of="date")
+    months = distinct_months(append_once(table, subtotals, batch_id), month_partition("date"))
+    return table.read_months(months) if months else None
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -7,30 +7,33 @@ from ridelake.concurrency import for_each
 from ridelake.ingest.feeds import Feed
 from ridelake.ingest.loader import FileLoader
 from ridelake.schemas import FILE_FED_TABLES
-from ridelake.session import defaults
 from ridelake.streaming.incremental import for_each_delivery
 
 
 def ingest_new_files(loader: FileLoader, tables: Collection[str] = FILE_FED_TABLES) -> None:
     """Take in the files that have arrived for the tables' feeds, each exactly once, and archive them.
 
-    A stream remembers the files it has read, so those that stay in the stage aren't scanned again.
     A feed that fails stops no other; its error is raised at the end.
     """
+    feeds, stalled = loader.prepare(tables), []
 
     def ingest(feed: Feed) -> None:
-        loader.resume(feed)
-        if (loader.stage.root / feed.folder).exists():
-            state = loader.log.location / f"_feed{feed.id}-{hashlib.sha256(repr(feed).encode()).hexdigest()[:16]}"
-            lines = loader.stage.lines_in(feed.folder, feed.name_glob, streaming=True)
+        if not (loader.stage.root / feed.folder).exists():
+            return
+        # Which files a feed owns also depends on the other feeds of its folder.
+        definition = repr([other for other in loader.feeds if other.folder == feed.folder])
+        state = loader.log.location / f"_feed{feed.id}-{hashlib.sha256(definition.encode()).hexdigest()[:16]}"
+        lines = loader.stage.arriving_lines(feed.folder, feed.name_glob)
+        try:
             for_each_delivery(lines, state, lambda arrived, _: loader.load_lines(feed, arrived))
+        except Exception as error:
+            if "FAILED_READ_FILE" in str(error):
+                stalled.append(feed)
+            raise
 
-    feeds = loader.prepare(tables)
-    # Left to itself, Spark starts one task per file just to look up the files of a micro-batch.
-    listing_tasks = str(loader.spark.sparkContext.defaultParallelism)
     try:
-        with defaults(loader.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        with loader.few_listing_tasks():
             for_each(loader.spark, ingest, feeds)
     finally:
-        # The batch loader takes what the streams can't, such as files without lines, and archives.
-        loader.load_feeds(feeds)
+        # This archives, and takes what no stream can bring, such as the files behind an unreadable one.
+        loader.load_feeds(feeds, streamed=[feed for feed in feeds if feed not in stalled])

@@ -19,7 +19,7 @@ from ridelake.streaming.incremental import (
     append_once,
     first_arrivals,
     for_each_delivery,
-    state_folder,
+    maintained,
 )
 
 # The rules file, in the configuration folder, with the checks that follow the trips.
@@ -45,17 +45,19 @@ def refresh_quality_report(warehouse: Warehouse, checks: Sequence[Check]) -> Non
     flags = _things_to_count(source.stream(), checks)
     tallies = replace(tallies, schema=StructType([StructField(name, LongType()) for name in flags.columns]))
 
-    def tally(delivery: DataFrame, batch_id: int) -> None:
-        append_once(tallies, delivery.agg(*(F.count_if(name).alias(name) for name in delivery.columns)), batch_id)
+    def tally(delivery: DataFrame) -> DataFrame:
+        return delivery.agg(*(F.count_if(name).alias(name) for name in delivery.columns))
 
     def observed(check: Check) -> Column:
         if check.kind == NULL:
             return sum_or_zero(f"null_{check.column}")
         return sum_or_zero("rows") - (0 if check.kind == COUNT else sum_or_zero(f"new_{check.column}"))
 
-    state = state_folder(tallies, tallies.schema, [source], *flags.columns)
-    with defaults(state.spark, LARGE_STATE_SETTINGS):
-        for_each_delivery(flags, state, tally)
+    with (
+        maintained(tallies, tallies.schema, [source], *flags.columns) as (table, state),
+        defaults(warehouse.spark, LARGE_STATE_SETTINGS),
+    ):
+        for_each_delivery(flags, state, lambda delivery, batch_id: append_once(table, tally(delivery), batch_id))
     results.overwrite(report(tallies.read(), {check: observed(check) for check in checks}))
 
 

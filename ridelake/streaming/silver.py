@@ -5,14 +5,14 @@ from collections.abc import Iterable
 from ridelake.concurrency import for_each
 from ridelake.schemas import BRONZE, BRONZE_SCHEMAS
 from ridelake.sources.warehouse import Warehouse
-from ridelake.streaming.incremental import run_until_current, state_folder
+from ridelake.streaming.incremental import for_each_delivery, maintained
 
 
 def refresh_mirror(warehouse: Warehouse, name: str) -> None:
     """Append a bronze table's new rows to its mirror, exactly once; copy it afresh if it was replaced."""
-    bronze, silver = warehouse.table(BRONZE, name), warehouse.mirror(name)
-    state = state_folder(silver, silver.schema, [bronze])
-    run_until_current(bronze.stream().writeStream.format("parquet").option("path", silver.location.path), state)
+    bronze, mirror = warehouse.table(BRONZE, name), warehouse.mirror(name)
+    with maintained(mirror, mirror.schema, [bronze]) as (silver, state):
+        for_each_delivery(bronze.stream(), state, lambda rows, batch_id: silver.append(rows, str(batch_id)))
 
 
 def refresh_silver(warehouse: Warehouse, tables: Iterable[str] = tuple(BRONZE_SCHEMAS)) -> None:

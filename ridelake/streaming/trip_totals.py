@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.measures import sum_or_zero
-from ridelake.functions.months import month_key, month_partition, month_start
+from ridelake.functions.months import month_key, month_start
 from ridelake.marts.monthly_feeds import CITY_MONTH, typed_trip_targets
 from ridelake.operators.bags import count_copies, without_nulls
 from ridelake.operators.latest import current_values
-from ridelake.operators.month_filters import distinct_months, within_months
 from ridelake.schemas import (
     BRONZE,
     DAILY_TOTALS,
@@ -23,10 +22,10 @@ from ridelake.session import defaults
 from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming.incremental import (
     LARGE_STATE_SETTINGS,
-    add_subtotals,
+    add_daily_subtotals,
     first_arrivals,
     for_each_delivery,
-    state_folder,
+    maintained,
 )
 
 _CITY_DAY = ["city_id", "date"]
@@ -38,37 +37,33 @@ def refresh_distinct_totals(warehouse: Warehouse) -> None:
     Every distinct row stays in the stream's state, whose number of partitions is fixed on the first
     run: set ``spark.sql.shuffle.partitions`` for the size that the table will reach.
     """
-    trips, totals = warehouse.table(BRONZE, TRIPS), warehouse.table(GOLD, DAILY_TOTALS)
-    state = state_folder(totals, DAILY_TOTALS_SCHEMA, [trips])
+    trips = warehouse.table(BRONZE, TRIPS)
+    with maintained(warehouse.table(GOLD, DAILY_TOTALS), DAILY_TOTALS_SCHEMA, [trips]) as (totals, state):
 
-    def apply(new_trips: DataFrame, batch_id: int) -> None:
-        new, subtotals = add_subtotals(state, _daily_totals(new_trips), batch_id)
-        if months := distinct_months(new, month_partition("date")):
-            sums = [F.sum(name).alias(name) for name in ("trips", "revenue", "distance_km")]
-            rows = within_months(subtotals, F.col("date"), months).groupBy(_CITY_DAY).agg(*sums)
-            totals.overwrite_months(rows, "date")
+        def apply(new_trips: DataFrame, batch_id: int) -> None:
+            if (subtotals := add_daily_subtotals(state, _daily_totals(new_trips), batch_id)) is not None:
+                sums = [F.sum(name).alias(name) for name in ("trips", "revenue", "distance_km")]
+                totals.overwrite_months(subtotals.groupBy(_CITY_DAY).agg(*sums), "date")
 
-    with defaults(state.spark, LARGE_STATE_SETTINGS):
-        for_each_delivery(first_arrivals(trips.stream()), state, apply)
+        with defaults(state.spark, LARGE_STATE_SETTINGS):
+            for_each_delivery(first_arrivals(trips.stream()), state, apply)
 
 
 def refresh_target_progress(warehouse: Warehouse) -> None:
     """Keep :func:`target_progress` current as trips arrive and, unless they are mounted, as targets do."""
     trips, trip_targets = warehouse.table(BRONZE, TRIPS), warehouse.table(BRONZE, TRIP_TARGETS)
-    progress = warehouse.table(GOLD, TARGET_PROGRESS)
-    state = state_folder(progress, TARGET_PROGRESS_SCHEMA, [trips, trip_targets])
-
-    def apply(arrivals: DataFrame, batch_id: int) -> None:
-        new, subtotals = add_subtotals(state, _daily_counts(arrivals), batch_id)
-        if months := distinct_months(new, month_partition("date")):
-            rows = target_progress(within_months(subtotals, F.col("date"), months), trip_targets.read())
-            progress.overwrite_months(rows, F.col("month").cast("date"))
-
-    arrivals = trips.stream().select(_CITY_DAY)
-    if not trip_targets.read_only:
-        # Without a city, a new target adds no trips and only touches its month.
-        arrivals = arrivals.unionByName(trip_targets.stream().selectExpr("month AS date"), allowMissingColumns=True)
-    for_each_delivery(arrivals, state, apply)
+    target = warehouse.table(GOLD, TARGET_PROGRESS)
+    with maintained(target, TARGET_PROGRESS_SCHEMA, [trips, trip_targets]) as (progress, state):
+
+        def apply(arrivals: DataFrame, batch_id: int) -> None:
+            if (subtotals := add_daily_subtotals(state, _daily_counts(arrivals), batch_id)) is not None:
+                progress.overwrite_months(target_progress(subtotals, trip_targets.read()), F.col("month").cast("date"))
+
+        arrivals = trips.stream().select(_CITY_DAY)
+        if not trip_targets.read_only:
+            # Without a city, a new target adds no trips and only touches its month.
+            arrivals = arrivals.unionByName(trip_targets.stream().selectExpr("month AS date"), allowMissingColumns=True)
+        for_each_delivery(arrivals, state, apply)
 
 
 def target_progress(daily_counts: DataFrame, trip_targets: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ FEEDS = [
 
 def messy_tables(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
-    return {**_bronze(rng), **_files(rng), **_access(rng)}
+    tables = {**_bronze(rng), **_files(rng), **_access(rng)}
+    return tables | {schemas.RECORD_REPAIRS: _repairs(rng, [path for path, *_ in tables[schemas.STAGED_FILES]])}
 
 
 def _bronze(rng: random.Random) -> dict[str, list[tuple]]:
@@ -118,6 +119,9 @@ def _files(rng: random.Random) -> dict[str, list[tuple]]:
     ]:
         files |= {f"{start}{name}.csv": content(table, by_header) for name in ("", "1", " (é)", "%41+", "{a,b}", "k=v")}
         files |= {f"{start}empty.csv": b"", f"{start}blank.csv": b"\xef\xbb\xbf \r\n\n", f"{start}bad.csv": b"h\na,b"}
+    files |= {f"s/in/city [1]/{name}.csv": content(schemas.CITIES, True) for name in ("_u", ".d", ".partial-p")}
+    files |= {"s/in/shared/s;.csv": b"month;city_id\n2024-02-01;C\xf4te", "s/in/shared/b;.csv": b"h\na;b;c;d"}
+    files["s/done/city/c1.csv"] = b"an older file"
     created = datetime(2024, 1, 1)
     return {
         schemas.STAGED_FILES: [(path, pick(GRANT_TIMES), data) for path, data in files.items()],
@@ -128,6 +132,16 @@ def _files(rng: random.Random) -> dict[str, list[tuple]]:
     }
 
 
+def _repairs(rng: random.Random, paths: list[str]) -> list[tuple]:
+    pick = rng.choice
+    lines = [None, "", "  ", "a,b\n", "a\r,b", "A,", '"x, y",b', " 2024-02-01 ,A,+3", "7,2024-01-31,7", "7,7"]
+    lines += ["a,b,c,d", "a,b,c,d,e", "a,b,c,d,e,f", "t,2024-02-01,A,new, 07 ,,-1,+2", "t,2024-02-30,A,new,1,1,1,1"]
+    return [
+        (repair_id, pick([*paths, None]), pick([*range(1, 12), None]), pick(lines), pick(GRANT_TIMES[:2]))
+        for repair_id in rng.sample(range(10_000), 1500)
+    ]
+
+
 def _access(rng: random.Random) -> dict[str, list[tuple]]:
     pick = rng.choice
     roles = [f"R{i}" for i in range(14)] + ["A_RO", "B_RO", "C_RO", "d_ro", "XRO", "MASKING_ADMIN", "ACCOUNTADMIN"]

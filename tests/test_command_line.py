@@ -6,10 +6,22 @@ from ridelake.cli import main
 from ridelake.environment import open_environment
 from ridelake.plans.deployment import deploy
 from ridelake.plans.promotion import promote
-from ridelake.schemas import AUDIT, BRONZE, CALENDAR, CITIES, FEED_CONTROL, GOLD, PROCESS_LOG, SILVER, TRIPS
+from ridelake.schemas import (
+    AUDIT,
+    BRONZE,
+    CALENDAR,
+    CITIES,
+    FEED_CONTROL,
+    GOLD,
+    PROCESS_LOG,
+    SILVER,
+    TABLE_CONTROL,
+    TRIPS,
+)
 from ridelake.sources.location import Location
+from ridelake.sources.table import Table
 from ridelake.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, stopping
 from tests.tiny import TINY_TABLES
 
 
@@ -37,13 +49,18 @@ def test_deploy_load_refresh_check_and_serve(spark, tmp_path, capsys):
     assert_same_rows(trips_per_city(), [("A", 4), ("B", 1), ("Z", 1)])
     assert production.read(AUDIT, "quality_report").count() == 2 * 18
 
-    assert run("register-feeds") == run("replicate") == run("curate") == 0
+    source = ["--source-type", "FILES", "--source-db", "rides_dev", "--source-schema", BRONZE, "--source-table", TRIPS]
+    assert run("add-table", *source, "--target-table", "copy") == run("add-table", *source, "--target-table", "copy")
+    assert run("register-feeds") == run("replicate") == run("curate") == run("screen", "headers") == 0
+    assert (production.read(AUDIT, TABLE_CONTROL).count(), production.read(BRONZE, "copy").count()) == (1, 7)
     assert_same_rows(production.read(AUDIT, FEED_CONTROL).select("file_path"), [("in/",), ("stray/",)])
     assert production.read(SILVER, "fact_trips_cleansed").count() == 6
 
     assert run("track") == 0
     assert production.read(GOLD, "target_progress").count() == 4
-    assert [run("compare", "--source", "dev", "--table", name) for name in (TRIPS, CITIES)] == [0, 1]
+    assert run("compare", "--source", "dev", "--table", TRIPS) == 0
+    assert run("compare", "--source", "dev", "--table", CITIES, "--output", str(tmp_path / "differences")) == 1
+    assert spark.read.parquet(str(tmp_path / "differences")).first().city_name == "Zeta"
 
     assert run("validate") == 1
     assert "unique check of fact_trips.city_id" in capsys.readouterr().err
@@ -51,11 +68,26 @@ def test_deploy_load_refresh_check_and_serve(spark, tmp_path, capsys):
     assert run("export", "--table", "gold.city_view", "--role", "BI", "--output", str(tmp_path / "out")) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("total_revenue").distinct(), [(-1,)])
 
-    assert run("publish") == run("publish") == 0
-    revenue = "SELECT sum(total_revenue) FROM rides_prod_{}.executive_view"
-    assert [spark.sql(revenue.format(database)).first()[0] for database in ("gold", "masked")] == [351, -4]
+    trips = ["--table", "bronze.fact_trips"]
+    assert run("tag", *trips, "--column", "fare_amount", "--value", "NUMERIC_INFO") == 0
+    assert run("export", *trips, "--tag", "trip_id", "STRING_INFO", "--output", str(tmp_path / "trips")) == 0
+    exported = spark.read.parquet(str(tmp_path / "trips")).select("trip_id", "fare_amount").distinct()
+    assert_same_rows(exported, [("**MASKED**", -1)])
+
+    def revenue(*databases: str) -> list[int]:
+        query = "SELECT sum(total_revenue) FROM rides_prod_{}.executive_view"
+        return [spark.sql(query.format(database)).first()[0] for database in databases]
+
+    assert run("publish") == run("publish", "--role", "BI", "--role", "ACCOUNTADMIN") == 0
+    assert revenue("gold", "masked", "as_bi", "as_accountadmin") == [351, -4, -4, 351]
     assert spark.table("rides_prod_silver.dim_city_dynamic").count() == 3
 
+    with stopping(Table, "rewrite"):
+        run("roll-back", "--day", "2025-04-15")
+    assert run("roll-back", "--day", "2025-04-15") == 0
+    assert_same_rows(production.read(AUDIT, "dim_city_withdrawn").select("city_name"), [("Zeta",)])
+    assert revenue("as_bi", "as_accountadmin") == [-3, 350]
+
     assert run("deploy", "--replace") == 0
     assert_same_rows(trips_per_city(), [("A", 4), ("B", 1)])
     assert production.read(AUDIT, PROCESS_LOG).isEmpty()

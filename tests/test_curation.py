@@ -17,7 +17,7 @@ from ridelake.schemas import (
 )
 from ridelake.sources.snapshot import read_tables
 from ridelake.sources.table import Table
-from tests.support import assert_same_rows, frame, stopping
+from tests.support import assert_same_rows, data_files, frame, stopping
 from tests.tiny import FEBRUARY, JANUARY
 
 FIRST, SECOND, THIRD = (datetime(2024, month, 15) for month in (3, 4, 5))
@@ -77,3 +77,7 @@ def test_a_stopped_repair_is_completed_and_repairing_again_changes_nothing(spark
         remove_repeated_loads(table)
     remove_repeated_loads(table)
     assert_same_rows(table.read(), [latest, typed_in, typed_in])
+
+    files, generation = data_files(table), table.generation()
+    remove_repeated_loads(table)
+    assert (data_files(table), table.generation()) == (files, generation)

@@ -22,12 +22,13 @@ from ridelake.schemas import (
     TRIP_TARGETS,
     TRIPS,
 )
+from ridelake.session import MAX_BYTES_PER_TRIGGER
 from ridelake.sources.table import Table
-from ridelake.streaming.gold import refresh_gold
+from ridelake.streaming.gold import refresh_executive_view, refresh_gold
 from ridelake.streaming.quality import refresh_quality_report, report_name
 from ridelake.streaming.silver import refresh_mirror
 from ridelake.streaming.trip_totals import refresh_distinct_totals, refresh_target_progress
-from tests.support import assert_same_rows, data_files, frame, stopping
+from tests.support import assert_same_rows, data_files, frame, rows_of, settings, stopping
 from tests.tiny import FEBRUARY, JANUARY, TINY_TABLES
 
 MARCH = date(2024, 3, 1)
@@ -80,11 +81,32 @@ def test_late_cities_and_calendar_days_bring_in_old_trips(refreshed):
     assert_gold_is_current(refreshed)
 
     arrive(refreshed, CALENDAR, [(MARCH, MARCH, "March", "Weekday")])
-    refresh_gold(refreshed)
+    assert rewritten_months(refreshed) == {EXECUTIVE.name: {"2024-03"}, CITY.name: {"2024-03"}}
     assert_gold_is_current(refreshed)
     assert EXECUTIVE.table(refreshed).read().where("city_id = 'Z' OR month = '2024-03'").count() == 2
 
 
+def test_calendar_days_that_come_with_trips_and_stops_count_each_trip_once(refreshed):
+    for step, table_name in (("append", "subtotals"), ("overwrite_months", EXECUTIVE.name)):
+        arrive(refreshed, CALENDAR, [(MARCH, MARCH, "March", "Weekday"), (JANUARY, FEBRUARY, "February", "Weekend")])
+        with stopping(Table, step, lambda table, *_, name=table_name: table.location.path.endswith(name)):
+            refresh_executive_view(refreshed)
+    arrive(refreshed, CALENDAR, [(MARCH, MARCH, "March", "Weekday")])
+    arrive(refreshed, TRIPS, [LATE_TRIP, ("t9", MARCH, "B", "new", 1, 2, 3, 4)])
+    refresh_gold(refreshed)
+    assert_gold_is_current(refreshed)
+
+
+def test_a_backlog_is_taken_whole_in_bounded_micro_batches(spark, warehouse):
+    for name, rows in TINY_TABLES.items():
+        warehouse.mirror(name).append(frame(spark, name, rows).coalesce(1))
+    with settings(spark, {MAX_BYTES_PER_TRIGGER: "1"}):
+        refresh_executive_view(warehouse)
+    mart = EXECUTIVE.table(warehouse)
+    assert len(list(Path(mart.location.path).glob("_state-*/subtotals/append_batch=[012]/calendar_month=*"))) >= 3
+    assert_same_rows(mart.read(), EXECUTIVE.compute(*(warehouse.mirror(name).read() for name in EXECUTIVE.inputs)))
+
+
 def test_stops_within_and_between_marts_count_nothing_twice(refreshed):
     for mart in (EXECUTIVE, CITY):
         arrive(refreshed, TRIPS, [LATE_TRIP])
@@ -95,11 +117,13 @@ def test_stops_within_and_between_marts_count_nothing_twice(refreshed):
     assert_gold_is_current(refreshed)
 
 
-def test_replaced_trips_take_their_months_with_them(spark, refreshed):
+def test_replaced_trips_take_their_months_with_them_only_once_the_rebuild_is_complete(spark, refreshed):
     refreshed.table(BRONZE, TRIPS).overwrite(frame(spark, TRIPS, [LATE_TRIP]))
     refresh_mirror(refreshed, TRIPS)
+    before = [rows_of(mart.table(refreshed).read()) for mart in STANDARD_MARTS]
     with stopping(Table, "overwrite_months"):
         refresh_gold(refreshed)
+    assert [rows_of(mart.table(refreshed).read()) for mart in STANDARD_MARTS] == before
     refresh_gold(refreshed)
     assert_gold_is_current(refreshed)
     assert_same_rows(EXECUTIVE.table(refreshed).read().select("month", "total_trips"), [("2024-01", 1)])

@@ -2,21 +2,37 @@
 
 import gzip
 import os
+import re
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from ridelake.ingest.archive import file_outcomes
 from ridelake.ingest.feeds import add_feeds, register_unknown_folders
 from ridelake.ingest.loader import FileLoader
+from ridelake.ingest.repairs import reload_repaired, repair_outcomes
+from ridelake.ingest.screening import copied_files, describe_staged_files, header_drift
 from ridelake.run import Run
-from ridelake.schemas import AUDIT, BRONZE, CITIES, FEED_CONTROL, STAGED_FILES, TRIP_TARGETS
+from ridelake.schemas import (
+    AUDIT,
+    BRONZE,
+    BRONZE_SCHEMAS,
+    CITIES,
+    FEED_CONTROL,
+    RECORD_REPAIRS,
+    STAGED_FILES,
+    TRIP_TARGETS,
+    without_lineage,
+)
+from ridelake.sources.csv_formats import read_csv_by_header
 from ridelake.sources.location import Location
+from ridelake.sources.scratch import scratch_folder
 from ridelake.sources.stage import Stage
 from ridelake.sources.table import Table
 from ridelake.streaming.ingest import ingest_new_files
-from tests.support import assert_same_rows, frame, settings, stopping
+from tests.support import assert_same_rows, executed_plan, frame, settings, stopping
 
 RUN = Run("loader", datetime(2025, 4, 15, 2))
 FEEDS = [
@@ -44,11 +60,15 @@ def cities(loader: FileLoader):
 
 
 def outcomes(loader: FileLoader) -> dict[str, str]:
-    return dict(file_outcomes(loader.stage, loader.feeds, loader.log.read()).select("stage_path", "outcome").collect())
+    return dict(loader.outcomes().select("stage_path", "outcome").collect())
+
 
+def writing_to(name: str):
+    return stopping(Table, "prepare", lambda table, *_: table.location.path.endswith(name))
 
-def appending_to(name: str):
-    return stopping(Table, "append", lambda table, *_: table.location.path.endswith(name))
+
+def committing_to(name: str):
+    return stopping(Table, "commit", lambda table, *_: table.location.path.endswith(name))
 
 
 def test_each_file_binds_to_its_own_header(loader):
@@ -71,7 +91,7 @@ def test_bad_records_are_logged_and_quarantined(loader):
         ],
     )
     assert_same_rows(
-        loader.quarantine.read().drop("source_file", "target_table_name"),
+        loader.quarantine.read().select("file_row_num", "reason", "column_name", "field_count", "raw_line"),
         [(2, "BAD_VALUE", "month", 3, "2024-02-30,B,x"), (3, "FIELD_COUNT", None, 2, "2024-01-01,C")],
     )
     [entry] = loader.log.read().collect()
@@ -84,24 +104,25 @@ def test_record_numbers_are_exact_in_a_file_of_many_splits(spark, loader, load):
     lines = [f"name,{number}\r\n" + "\r\n" * (number % 3) for number in range(1, 3001)]
     deliver(loader, "cities/big.csv", ("\n" * 5000 + "city_name,city_id\n" + "".join(lines)).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4001"}):
-        assert loader.stage.lines_in("s/cities/").select("block_start").distinct().count() > 10
+        blocks = loader.stage.lines_of(["s/cities/big.csv"], scratch_folder(spark)).select("block_start")
+        assert blocks.distinct().count() > 10
         load(loader)
     assert_same_rows(cities(loader), [(str(number), "name", number) for number in range(1, 3001)])
     assert loader.log.read().first().row_parsed == 3000
 
 
 @pytest.mark.parametrize(
-    "first, second, stop_at",
+    "first, second, step, stop_at",
     [
-        (FileLoader.load, FileLoader.load, "rejected_records"),
-        (FileLoader.load, ingest_new_files, "process_log"),
-        (ingest_new_files, ingest_new_files, "process_log"),
-        (ingest_new_files, FileLoader.load, CITIES),
+        (FileLoader.load, FileLoader.load, committing_to, "rejected_records"),
+        (FileLoader.load, ingest_new_files, writing_to, "load_claims"),
+        (ingest_new_files, ingest_new_files, committing_to, "process_log"),
+        (ingest_new_files, FileLoader.load, writing_to, CITIES),
     ],
 )
-def test_a_stopped_load_is_completed_once_though_more_files_have_come(loader, first, second, stop_at):
+def test_a_stopped_load_is_completed_once_though_more_files_have_come(loader, first, second, step, stop_at):
     early = deliver(loader, "cities/a.csv", b"city_id,city_name\nA,Ash\nshort\n")
-    with appending_to(stop_at):
+    with step(stop_at):
         first(loader)
     assert early.exists()
 
@@ -113,16 +134,86 @@ def test_a_stopped_load_is_completed_once_though_more_files_have_come(loader, fi
     assert not early.exists()
 
 
-def test_a_stopped_load_waits_for_a_file_that_has_gone(loader):
-    file = deliver(loader, "cities/a.csv", b"city_id\nA\n")
-    with appending_to("process_log"):
-        loader.load()
-    elsewhere = file.rename(file.with_suffix(".away"))
-    with pytest.raises(FileNotFoundError, match="s/cities/a.csv"):
+def test_a_stopped_load_is_completed_though_its_file_was_sent_again(loader):
+    deliver(loader, "cities/a.csv", b"city_id\nA\n")
+    with committing_to(CITIES):
         loader.load()
-    elsewhere.rename(file)
+    deliver(loader, "cities/a.csv", b"city_id\nB\nC\n")
+    loader.load()
+    assert_same_rows(cities(loader), [("A", None, 1), ("B", None, 1), ("C", None, 2)])
+    assert_same_rows(loader.log.read().select("row_count"), [(1,), (2,)])
+
+
+@BOTH_WAYS
+def test_a_file_sent_again_is_loaded_only_if_it_has_changed(loader, load):
+    first = {"cities/same.csv": b"city_id\nA\n", "cities/new.csv": b"city_id\nB\n", "cities/bad.csv": b"city_id\nC,\n"}
+    second = first | {"cities/new.csv": b"city_id\nD\n", "cities/bad.csv": b"city_id\nEE\n"}
+    for files in (first, second, {}):
+        for path, content in files.items():
+            deliver(loader, path, content)
+        load(loader)
+
+    assert_same_rows(cities(loader).select("city_id"), [("A",), ("B",), ("D",), ("EE",)])
+    assert loader.log.read().count() == 5
+    archived = [file.read_bytes() for file in Path(loader.stage.root.path, "s/done").rglob("*.csv")]
+    assert sorted(archived) == sorted([first["cities/same.csv"], first["cities/new.csv"], *second.values()])
+    assert [row.outcome for row in loader.outcomes().collect()] == ["ARCHIVED"] * 5
+
+
+def test_ordinary_files_are_stored_by_the_stream_and_by_nothing_else(loader):
+    deliver(loader, "cities/a.csv", b"city_id\nA\n")
+    with patch("ridelake.streaming.ingest.for_each_delivery"):
+        ingest_new_files(loader)
+    assert outcomes(loader) == {"s/cities/a.csv": "PENDING"}
+
+    with patch.object(FileLoader, "load_feeds"):
+        ingest_new_files(loader)
+    assert_same_rows(cities(loader), [("A", None, 1)])
+
+
+def test_a_file_of_many_splits_is_parsed_by_many_tasks_even_without_broadcasts(spark, loader):
+    deliver(loader, "cities/big.csv", b"city_name,city_id\n" + b"name,A\n" * 10_000)
+    as_if_huge = {
+        "spark.sql.files.maxPartitionBytes": "2001",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_if_huge):
+        lines = loader.stage.lines_of(["s/cities/big.csv"], scratch_folder(spark))
+        parsed = read_csv_by_header(lines, without_lineage(BRONZE_SCHEMAS[CITIES]))
+        assert not re.search(r"hashpartitioning\(file_uri#\d+, \d", executed_plan(parsed))
+        assert parsed.select(F.spark_partition_id()).distinct().count() >= 6
+
+
+def test_waiting_files_are_screened_on_the_stage(loader):
+    for path in ("cities/a.csv", "cities/_copy.csv"):
+        os.utime(deliver(loader, path, b"\n CITY_NAME,note\nAsh,x\n"), (0, 86_400 * len(path)))
+    deliver(loader, "targets/a.csv", b"h\n")
+    files = describe_staged_files(loader.stage, loader.feeds)
+    drift = header_drift(files, loader.feeds).select("layout", "files", "first_seen", "missing_columns")
+    assert_same_rows(drift, [("city_name,note", 2, datetime(1970, 1, 13), "city_id")])
+    copies = copied_files(files, loader.feeds).select("stage_path", "copy_of")
+    assert_same_rows(copies, [("s/cities/_copy.csv", "s/cities/a.csv")])
+
+
+@pytest.mark.parametrize("stop_at", ["append", "commit", "rewrite"])
+def test_a_stopped_reload_moves_each_repaired_record_once(spark, loader, stop_at):
+    deliver(loader, "cities/a.csv", b"city_name,city_id\nAsh\nBirch\nCedar\nElm,E\n")
     loader.load()
-    assert cities(loader).count() == loader.log.read().first().row_count == 1
+    later = Run("repairer", datetime(2025, 4, 22))
+    lines = [(1, "too late", RUN.time), (1, '"Ash, old",A', later.time), (2, "Birch", RUN.time), (4, "Oak,O", RUN.time)]
+    repairs = frame(spark, RECORD_REPAIRS, [(9 - n, "s/cities/a.csv", *line) for n, line in enumerate(lines)])
+
+    with stopping(Table, stop_at):
+        reload_repaired(loader.warehouse, repairs, later)
+    reload_repaired(loader.warehouse, repairs, later)
+
+    assert_same_rows(cities(loader), [("A", "Ash, old", 1), ("E", "Elm", 4)])
+    assert_same_rows(loader.quarantine.read().select("raw_line"), [("Birch",), ("Cedar",)])
+    assert_same_rows(
+        repair_outcomes(loader.warehouse, repairs).select("file_row_num", "repair_id", "outcome", "stored_row"),
+        [(1, 8, "RELOADED", "A|Ash, old"), (2, 7, "STILL_REJECTED", None), (3, None, "UNREPAIRED", None)],
+    )
 
 
 def test_a_stop_before_archiving_is_made_up_for_without_loading_again(loader):
@@ -138,7 +229,7 @@ def test_a_stop_before_archiving_is_made_up_for_without_loading_again(loader):
 def test_a_failing_feed_stops_no_other(loader, load):
     deliver(loader, "cities/a.csv", b"city_id\nA\n")
     deliver(loader, "targets/a.csv", b"h\n2024-01-01,A,5\n")
-    with appending_to(TRIP_TARGETS):
+    with writing_to(TRIP_TARGETS):
         load(loader)
     assert outcomes(loader) == {"s/cities/a.csv": "ARCHIVED", "s/targets/a.csv": "PENDING"}
 
@@ -156,17 +247,28 @@ def test_a_file_that_cannot_be_read_stops_no_other_and_is_tried_again(loader, lo
     assert_same_rows(cities(loader), [("A", None, 1), ("B", None, 1)])
 
 
-def test_stray_files_and_those_loaded_long_ago_are_not_opened(loader):
-    kept = deliver(loader, "targets/old.csv.gz", gzip.compress(b"h\n2024-01-01,A,5\n"))
+def test_a_late_file_is_scanned_without_the_stray_and_loaded_ones(loader):
+    kept = deliver(loader, "targets/kept.csv.gz", gzip.compress(b"h\n2024-01-01,A,5\n"))
     loader.load()
-    kept.write_bytes(b"would fail if opened")
-    os.utime(kept, (0, 1_000_000))
+    # With its size and time as they were, this file would fail the load only if it were opened.
+    before = kept.stat()
+    kept.write_bytes(b"x" * before.st_size)
+    os.utime(kept, ns=(0, before.st_mtime_ns))
     deliver(loader, "targets/stray.gz", b"would fail if opened")
-    os.utime(deliver(loader, "targets/late.csv", b"h\n2024-01-01,B,5\n"), (0, 2_000_000))
+    os.utime(deliver(loader, "targets/late.csv", b"h\n2024-01-01,B,5\n"), (0, 1_000_000))
     loader.load()
     assert loader.warehouse.read(BRONZE, TRIP_TARGETS).count() == 2
 
 
+def test_a_backlog_is_taken_whole_in_several_loads(loader):
+    for number in range(9):
+        deliver(loader, f"targets/{number}.csv", b"h\n2024-01-01,A,%d\n" % number)
+    with patch("ridelake.sources.stage._FILES_PER_SCAN", 4):
+        loader.load()
+    assert len(loader.log.batches()) == 3
+    assert_same_rows(loader.warehouse.read(BRONZE, TRIP_TARGETS).select("total_target_trips"), zip(range(9)))
+
+
 @BOTH_WAYS
 def test_where_files_end_up(loader, load):
     expected = {
@@ -176,7 +278,10 @@ def test_where_files_end_up(loader, load):
         "cities/taken.csv": (b"city_id\nA\n", "KEPT"),
         "done/taken.csv": (b"an older file", "UNCLAIMED"),
         "cities/old/a.csv": (b"city_id\nB\n", "UNCLAIMED"),
-        "cities/_hidden.csv": (b"city_id\nC\n", "UNCLAIMED"),
+        "cities/_b.csv": (b"city_id\nC\n", "ARCHIVED"),
+        "cities/.c.csv.gz": (gzip.compress(b"city_id\nD\n"), "ARCHIVED"),
+        "cities/.partial-d.csv": (b"city_id\nE\n", "ARCHIVED"),
+        "cities/e.csv._COPYING_": (b"city_id\nF\n", "ARCHIVED"),
         "targets/a.csv": (b"h\n2024-01-01,A,5\n", "KEPT"),
     }
     for path, (content, _) in expected.items():
@@ -184,7 +289,8 @@ def test_where_files_end_up(loader, load):
     for _ in range(2):
         load(loader)
         assert outcomes(loader) == {f"s/{path}": outcome for path, (_, outcome) in expected.items()}
-    assert loader.log.read().count() == 5
+    assert loader.log.read().count() == 9
+    assert_same_rows(cities(loader).select("city_id"), zip("ACDEF"))
     assert Path(loader.stage.root.path, "s/done/taken.csv").read_bytes() == b"an older file"
 
 

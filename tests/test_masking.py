@@ -4,10 +4,12 @@ import pytest
 
 from ridelake.governance.leaks import mask_leaks
 from ridelake.governance.masking import TagMismatchWarning, apply_masking, export_masked, register_sql_masks
+from ridelake.governance.stored_tags import TagChange, change_tags
 from ridelake.governance.tags import NUMERIC_INFO, PII_INFO, SENSITIVITY, STRING_INFO, tag_columns
 from ridelake.marts.gold import CITY, EXECUTIVE, PASSENGER, STANDARD_MARTS, build_gold
+from ridelake.schemas import BRONZE, TRIPS
 from ridelake.sources.snapshot import sandbox
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_files, frame
 from tests.tiny import TINY_TABLES
 
 CLEAR = [("x", 5, Decimal("1.50"), 1), (None, None, None, None)]
@@ -67,6 +69,32 @@ def test_the_masks_are_available_in_sql(spark):
     assert_same_rows(seen, [("ANALYST", *masked), ("ACCOUNTADMIN", 5, "x", "x"), (None, *masked)])
 
 
+def test_sql_masks_never_cut_a_fraction(spark):
+    register_sql_masks(spark)
+    masks = "mask_numeric(8.75, tag, role), mask_double(1 / 3, tag, role), mask_bigint(9007199254740993, tag, role)"
+    readers = "VALUES ('NUMERIC_INFO', 'BI'), ('NUMERIC_INFO', 'ACCOUNTADMIN') AS readers(tag, role)"
+    seen = spark.sql(f"SELECT {masks} FROM {readers}")
+    assert_same_rows(seen, [(Decimal(-1), -1.0, -1), (Decimal("8.75"), 1 / 3, 9007199254740993)])
+    with pytest.raises(Exception, match="takes no fractions"):
+        spark.sql("SELECT mask_bigint(0.93, NULL, 'BI')").collect()
+
+
+def test_changed_tags_outlast_all_writes_and_touch_no_data(spark, warehouse):
+    trips, rows = warehouse.table(BRONZE, TRIPS), frame(spark, TRIPS, TINY_TABLES[TRIPS])
+    trips.append(tag_columns(rows, PII_INFO, {"trip_id": STRING_INFO}))
+    files = data_files(trips)
+    wanted = [("FARE_AMOUNT", PII_INFO, NUMERIC_INFO), ("trip_id", PII_INFO, None), ("date", SENSITIVITY, "any")]
+    faulty = [("city_id", PII_INFO, "SECRET"), ("absent", PII_INFO, None), ("city_id", "HUE", "red")]
+
+    refused = change_tags(warehouse, [TagChange(BRONZE, TRIPS, *change) for change in faulty + wanted])
+
+    assert [change[2:] for change in refused] == faulty and data_files(trips) == files
+    for write in (lambda _: None, trips.append, trips.overwrite, lambda _: trips.rewrite(trips.read)):
+        write(rows)
+        tags = {field.name: field.metadata for field in trips.read_as_stored().schema if field.metadata}
+        assert tags == {"fare_amount": {PII_INFO: NUMERIC_INFO}, "date": {SENSITIVITY: "any"}}
+
+
 def test_leaks_are_found_and_vanish_once_their_source_is_tagged(spark, tiny_snapshot):
     warehouse = sandbox(spark, tiny_snapshot, silver=TINY_TABLES)
     build_gold(warehouse)
@@ -78,6 +106,8 @@ def test_leaks_are_found_and_vanish_once_their_source_is_tagged(spark, tiny_snap
             for row in mask_leaks(marts).collect()
         }
 
+    reported = mask_leaks(marts).select("table_name", "column_name").distinct()
+    assert_same_rows(reported, [(mart.name, column) for mart in STANDARD_MARTS for column in mart.sensitive_columns])
     found = findings()
     assert found[EXECUTIVE.name, "city_view.total_distance_km"] == (3, 3, "EXACT")
     assert found[EXECUTIVE.name, "distance_km_new + distance_km_repeated"] == (2, 2, "EXACT")
@@ -85,4 +115,6 @@ def test_leaks_are_found_and_vanish_once_their_source_is_tagged(spark, tiny_snap
     assert found[PASSENGER.name, "executive_view.avg_driver_rating"] == (2, 0, "WEAK")
 
     marts[CITY.name] = tag_columns(marts[CITY.name], PII_INFO, EXECUTIVE.tags)
-    assert findings()[EXECUTIVE.name, "city_view.total_distance_km"] == (0, 0, "NONE")
+    found = findings()
+    assert found[EXECUTIVE.name, "city_view.total_distance_km"] == (0, 0, "NONE")
+    assert found[CITY.name, "NULL"] == (0, 0, "NOT_EXAMINED")

@@ -3,16 +3,17 @@
 import random
 from collections import Counter
 from itertools import accumulate, groupby
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.bags import compare_bags, repeat_rows
 from ridelake.operators.graph import shortest_paths, shortest_paths_from
-from ridelake.operators.joins import left_join_many
 from ridelake.operators.latest import greatest_rows, superseded_rows
 from ridelake.operators.ordered import run_starts, with_rank, with_running_total
 from ridelake.operators.shares import share_of_total
+from ridelake.sources.scratch import materialize
 from tests.support import assert_same_rows, settings
 
 KEYS = ["hot", "cold", None]
@@ -63,11 +64,6 @@ def test_greatest_and_superseded_rows_together_are_the_input(rows):
     assert_same_rows(kept.unionByName(superseded_rows(versions, ["key"], ["value"])), versions)
 
 
-def test_left_join_many_is_a_left_join(spark, rows):
-    left = spark.createDataFrame([("hot", 1), ("hot", 1), ("lonely", 2), (None, 3)], "key string, id int")
-    assert_same_rows(left_join_many(left, rows, ["key"]), left.join(rows, "key", "left"))
-
-
 def test_rows_repeat_across_chunk_ends(spark):
     wanted = {0: 0, 1: 1, 2: 10_000, 3: 10_001, 4: 25_000}
     repeated = repeat_rows(spark.createDataFrame(wanted.items(), "id int, times bigint"), F.col("times"))
@@ -98,3 +94,11 @@ def test_paths_on_a_long_ring_with_shortcuts(spark):
     assert_same_rows(
         shortest_paths_from(graph, F.col("source").isin(60, 7, 50)), breadth_first(edges, 60) + breadth_first(edges, 7)
     )
+
+
+def test_a_deep_search_forms_no_pair_outside_its_reach(spark):
+    edges = [(node, node + 1) for node in [*range(18), *range(100, 200)]]
+    with patch("ridelake.operators.graph.materialize", wraps=materialize) as stored:
+        paths = shortest_paths_from(spark.createDataFrame(edges, "source int, target int"), F.col("source") == 0)
+    assert paths.count() == 18
+    assert all(call.args[0].where("source <> 0").isEmpty() for call in stored.call_args_list[-6:])

@@ -2,20 +2,25 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridelake.cli import snapshot_queries
+from ridelake.curation.repair import latest_loads
 from ridelake.functions.months import NO_MONTH
 from ridelake.governance.masking import apply_masking
-from ridelake.marts.city import bucket_shares
-from ridelake.marts.gold import EXECUTIVE, PASSENGER
-from ridelake.operators.joins import left_join_many, lookup
+from ridelake.marts.gold import CITY, EXECUTIVE, PASSENGER
+from ridelake.operators.joins import lookup
 from ridelake.operators.month_filters import within_months
 from ridelake.schemas import TRIPS
+from ridelake.sources.scratch import materialize
 from ridelake.sources.snapshot import read_tables
-from tests.support import executed_plan, settings
+from ridelake.sources.table import Table
+from ridelake.streaming.gold import refresh_passenger_view
+from tests.support import executed_plan, frame, settings
+from tests.tiny import TINY_TABLES
 
 QUERIES = snapshot_queries()
 
@@ -25,6 +30,7 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -99,19 +105,43 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, skewed):
         assert "skew=true" in executed_plan(lookup(skewed, totals, "key", "left"))
 
 
-def test_a_hot_key_is_split_on_the_right_of_a_left_join(spark, skewed):
-    with settings(spark, AS_IF_HUGE):
-        keys = spark.range(600).select((F.col("id") % 550).alias("key"))
-        assert "skew=true" not in executed_plan(keys.join(skewed, "key", "left"))
-        assert "skew=true" in executed_plan(left_join_many(keys, skewed, ["key"]))
-
-
-def test_a_hot_city_month_is_split_for_its_bucket_shares(spark, skewed):
+def test_a_hot_city_month_is_split_in_the_city_mart(spark, skewed):
     buckets = skewed.select(
         F.lit(str(date(2024, 1, 1))).alias("month"),
         F.col("key").cast("string").alias("city_id"),
         F.col("value").cast("string").alias("trip_count"),
         F.lit("1").alias("repeat_passenger_count"),
     )
+    executive = materialize(spark.range(600).selectExpr("string(id) AS city_id", "'2024-01' AS month"))
     with settings(spark, AS_IF_HUGE):
-        assert "skew=true" in executed_plan(bucket_shares(buckets))
+        assert "skew=true" in executed_plan(CITY.compute(executive.to(EXECUTIVE.schema), buckets))
+
+
+def test_the_city_mart_scans_the_raw_buckets_once(spark, messy_snapshot):
+    executive = EXECUTIVE.compute(*read_tables(spark, messy_snapshot, *EXECUTIVE.inputs))
+    with patch("ridelake.marts.city.materialize", wraps=materialize) as stored:
+        mart = CITY.compute(materialize(executive), *read_tables(spark, messy_snapshot, *CITY.inputs))
+    plans = "\n".join(map(executed_plan, [mart, *(call.args[0] for call in stored.call_args_list)]))
+    assert len(re.findall("FileScan.*dim_repeat_trip_distribution", plans)) == 1
+
+
+def test_only_first_days_are_scanned_for_the_passenger_mart(spark, tiny_snapshot):
+    [scan] = trip_scans(executed_plan(PASSENGER.compute(*read_tables(spark, tiny_snapshot, *PASSENGER.inputs))))
+    assert "In(date, [2024-01-01,2024-02-01])" in scan
+
+
+def test_a_passenger_refresh_opens_only_the_trip_months_it_rewrites(spark, warehouse):
+    for name, rows in TINY_TABLES.items():
+        warehouse.mirror(name).append(frame(spark, name, rows))
+    refresh_passenger_view(warehouse)
+    warehouse.mirror(TRIPS).append(frame(spark, TRIPS, TINY_TABLES[TRIPS][:1]))
+    with patch.object(Table, "overwrite_months") as write:
+        refresh_passenger_view(warehouse)
+    [scan] = trip_scans(executed_plan(write.call_args.args[0]))
+    assert re.search(r"PartitionFilters: \[[^\]]*calendar_month#\d+ = 2024-01", scan)
+
+
+def test_a_hot_file_is_split_in_a_repair_without_any_special_setting(spark, skewed):
+    rows = skewed.selectExpr("value", "string(key) AS source_file", "timestamp_seconds(key) AS load_timestamp")
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        assert "skew=true" in executed_plan(latest_loads(rows))

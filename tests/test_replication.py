@@ -1,4 +1,5 @@
 from datetime import UTC, datetime
+from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 from ridelake.ingest.replication import replicate_tables, replication_report
 from ridelake.run import Run
 from ridelake.schemas import AUDIT, BRONZE, TABLE_CONTROL, TRIPS
-from ridelake.sources.databases import CatalogDatabase, JdbcDatabase
+from ridelake.sources.databases import CatalogDatabase, JdbcDatabase, configured_sources, reports_missing_table
+from ridelake.sources.location import Location
 from ridelake.sources.snapshot import sandbox
 from tests.support import assert_same_rows, settings
 from tests.tiny import TINY_TABLES
@@ -18,35 +20,37 @@ TIME = datetime(2025, 4, 15, 2, tzinfo=UTC)
 def test_each_control_row_gets_its_own_outcome(spark, warehouse, tiny_snapshot):
     flaky = MagicMock()
     flaky.read.return_value = spark.range(9).where(F.raise_error("connection lost").isNull())
-    databases = {
-        "ops": sandbox(spark, tiny_snapshot, bronze=[TRIPS]),
-        "flaky": flaky,
-        "catalog": CatalogDatabase(spark),
-        "dwh": warehouse,
+    sources = {
+        "FILES": {"ops": sandbox(spark, tiny_snapshot, bronze=[TRIPS])},
+        "DATABASE": {"flaky": flaky},
+        "CATALOG": {"ops": CatalogDatabase(spark)},
     }
     cases = [
-        ("ops", "FACT_TRIPS", TRIPS, True, "SUCCESS", None),
-        ("ops", "fact_refunds", "refunds", True, "FAILED", "SOURCE_NOT_FOUND"),
-        ("catalog", "absent", "absent", True, "FAILED", "SOURCE_NOT_FOUND"),
-        ("flaky", "payments", "payments", True, "FAILED", "COPY_FAILED"),
-        ("ops", TRIPS, "../gold", True, "FAILED", "INVALID_TARGET"),
-        ("ops", "off", "off", False, "SKIPPED", None),
-        ("ops", "unset", "unset", None, "SKIPPED", None),
+        (" files ", "ops", "FACT_TRIPS", TRIPS, True, "SUCCESS", None),
+        ("FILES", "ops", "fact_refunds", "refunds", True, "FAILED", "SOURCE_NOT_FOUND"),
+        ("CATALOG", "ops", TRIPS, "absent", True, "FAILED", "SOURCE_NOT_FOUND"),
+        ("DATABASE", "flaky", "payments", "payments", True, "FAILED", "COPY_FAILED"),
+        ("DATABASE", "ops", TRIPS, "live", True, "FAILED", "NO_CONNECTION"),
+        (None, "ops", TRIPS, "untyped", True, "FAILED", "UNKNOWN_SOURCE_TYPE"),
+        ("FILES", "ops", TRIPS, "../gold", True, "FAILED", "INVALID_TARGET"),
+        ("FILES", "ops", "off", "off", False, "SKIPPED", None),
+        ("FILES", "ops", "unset", "unset", None, "SKIPPED", None),
     ]
-    control = warehouse.table(AUDIT, TABLE_CONTROL)
-    rows = [(None, db, BRONZE, source, "dwh", BRONZE, target, on, *[None] * 4) for db, source, target, on, *_ in cases]
+    control, targets = warehouse.table(AUDIT, TABLE_CONTROL), {"dwh": warehouse}
+    rows = [(kind, db, BRONZE, name, "dwh", BRONZE, to, on, *[None] * 4) for kind, db, name, to, on, *_ in cases]
     control.append(spark.createDataFrame(rows, control.schema))
     warehouse.table(BRONZE, "payments").append(spark.range(2))
 
     nulls = (None, None)
     expected = [
-        (source, on, status, error, *(("copier", TIME) if on else nulls), *((7, 7) if status == "SUCCESS" else nulls))
-        for _, source, _, on, status, error in cases
+        (target, on, *(("copier", TIME) if on else nulls), error, status, *((7, 7) if status == "SUCCESS" else nulls))
+        for *_, target, on, status, error in cases
     ]
     for zone in ("UTC", "Asia/Kolkata"):
         with settings(spark, {"spark.sql.session.timeZone": zone}):
-            replicate_tables(warehouse, databases, Run("copier", TIME))
-        assert_same_rows(replication_report(warehouse, databases), expected)
+            replicate_tables(warehouse, sources, targets, Run("copier", TIME))
+        report = replication_report(warehouse, targets)
+        assert_same_rows(report.select(report.columns[6:]), expected)
     assert_same_rows(warehouse.read(BRONZE, TRIPS), TINY_TABLES[TRIPS])
     assert warehouse.read(BRONZE, "payments").count() == 2
     assert warehouse.table_names(BRONZE) == [TRIPS, "payments"]
@@ -66,3 +70,21 @@ def test_a_jdbc_table_with_a_split_column_is_read_in_ranges():
     assert "partitionColumn" not in session.read.load.call_args.kwargs
     with pytest.raises(ValueError):
         database.read("ops", "trips; DROP TABLE trips")
+
+
+def test_a_configured_database_is_reached_with_its_password_and_may_lack_a_table(monkeypatch):
+    # The address and the password are made up for the test.
+    monkeypatch.setenv("OPS_PASSWORD", "made-up")
+    connection = {"options": {"url": "jdbc:example"}, "password_variable": "OPS_PASSWORD"}
+    session = MagicMock()
+    configured_sources({"DATABASE": {"ops": connection}}, Location(session, "/"))["DATABASE"]["ops"].read("a", "b")
+    assert session.read.load.call_args.kwargs.items() >= {("url", "jdbc:example"), ("password", "made-up")}
+
+    def failure(sql_state: str) -> Exception:
+        error, cause = Exception(), SimpleNamespace(getSQLState=lambda: sql_state, getCause=lambda: None)
+        error.java_exception = SimpleNamespace(getCause=lambda: cause)
+        return error
+
+    assert reports_missing_table(failure("42P01")) and not reports_missing_table(failure("08001"))
+    with pytest.raises(ValueError, match="QUEUE"):
+        configured_sources({"QUEUE": {}}, Location(session, "/"))

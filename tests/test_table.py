@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,19 +57,41 @@ def test_the_generation_survives_appends_but_not_a_plain_spark_overwrite(spark,
     assert table.generation() != generation
 
 
-def test_a_rewrite_that_was_stopped_after_emptying_the_table_loses_nothing(spark, table):
+def test_a_rewrite_that_was_stopped_between_its_renames_loses_nothing(spark, table):
     table.append(spark.range(10))
-    with stopping(Table, "_write"):
+    with stopping(Location, "rename", lambda _, target: target.path == table.location.path):
         table.rewrite(lambda: table.read().where("id < 4"))
-    spark.range(0).write.parquet(table.location.path, mode="overwrite")
+    assert not table.location.exists()
 
-    with pytest.raises(RuntimeError, match="unfinished"):
-        table.read()
+    assert table.read().count() == 4
     table.append(spark.range(20, 21))
     table.rewrite(lambda: table.read().where("id > 0"))
     assert_same_rows(table.read(), [(1,), (2,), (3,), (20,)])
 
 
+def test_a_stopped_rewrite_of_months_is_not_read_until_it_is_completed(spark, table):
+    table.overwrite(days(spark, (JANUARY, 1), (FEBRUARY, 2), (None, 3)), by_month_of="day")
+    with stopping(Location, "rename", lambda _, target: target.path.endswith("table/calendar_month=2024-02")):
+        table.rewrite(lambda: days(spark, (JANUARY, 4), (FEBRUARY, 5)), by_month_of="day")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.read()
+    table.begin_write()
+    assert_same_rows(table.read(), [(JANUARY, 4), (FEBRUARY, 5), (None, 3)])
+
+
+def test_a_rewrite_writes_once_and_keeps_the_batch_names_that_a_replacement_clears(spark, table):
+    table.append(spark.range(5), "seed")
+    with patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        table.rewrite(lambda: table.read().where("id < 2"))
+    assert write.call_count == 1
+    table.append(spark.range(5), "seed")
+    assert table.read().count() == 2
+
+    table.create(table.read().schema, replace=True)
+    table.append(spark.range(5), "seed")
+    assert table.read().count() == 5
+
+
 def test_a_rewrite_that_fails_while_computing_changes_nothing(spark, table):
     table.append(spark.range(3))
     with pytest.raises(Exception, match="broken"):
