@@ -6,6 +6,8 @@ columns that they were given. Any column may be null, texts may have any length,
 any name, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ridelake.llm.near_dedup import drop_near_duplicates
 from ridelake.llm.quality import drop_low_quality
 from ridelake.llm.queries import packing_manifest, quality_model, read_corpus_table
 from ridelake.llm.steps import store
+from ridelake.session import build_session
 from ridelake.sources.scratch import scratch_folder
 
 
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the place of every piece")
+    parser.add_argument("--master", help="Spark master, such as local[*]; by default that of spark-submit")
+    args = parser.parse_args()
+    run(build_session(args.master), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
