@@ -36,6 +36,7 @@ def roll_back(environment: Environment, day: date) -> None:
 def _withdraw(bronze: Table, withdrawn: Table, day: date) -> None:
     start, end = (F.lit(str(bound)).cast("timestamp_ntz") for bound in (day, day + timedelta(1)))
     on_day = (F.col("load_timestamp") >= start) & (F.col("load_timestamp") < end)
+    bronze.begin_write()
     generation = bronze.generation()
     faulty = bronze.read().where(on_day)
     if faulty.isEmpty():

@@ -6,11 +6,13 @@ streaming checkpoints a table relies on an atomic rename. What a rename displace
 """
 
 import json
+import threading
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -22,6 +24,8 @@ from ridelake.sources.location import Location, OwnFolder
 _PARTITION, _BATCH = "calendar_month", "append_batch"
 _GENERATION = "_generation-"
 _NEXT, _NEXT_MONTHS = "next", "next-months"
+# Jobs run side by side in threads, which mustn't both complete one swap or both mark one generation.
+_FOLDER_CHANGES = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -44,8 +48,13 @@ class Table:
         return self._scan(self.schema, recursive=True)
 
     def read_as_stored(self) -> DataFrame:
-        """All rows, with the columns, types and tags found in storage."""
-        return self._scan(None, recursive=True)
+        """All rows, with the columns, types and tags found in storage, or declared if there is no file yet."""
+        try:
+            return self._scan(None, recursive=True)
+        except AnalysisException as error:
+            if self.schema is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.read()
 
     def read_months(self, months: Collection[str]) -> DataFrame:
         """The rows of some partitions of a table that was written by month."""
@@ -74,11 +83,13 @@ class Table:
         """
         if self.read_only:
             return f"{self.location.path}@{self.location.modified_at()}"
-        self.begin_write()
+        if self._aside.names(f"{_NEXT}*"):
+            raise self._unfinished()
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.location.path}")
-        if not self.location.names(f"{_GENERATION}*"):
-            (self.location / f"{_GENERATION}{uuid4().hex}").make_folder()
+        with _FOLDER_CHANGES:
+            if not self.location.names(f"{_GENERATION}*"):
+                (self.location / f"{_GENERATION}{uuid4().hex}").make_folder()
         return self.location.names(f"{_GENERATION}*")[0]
 
     def batches(self, pattern: str = "*") -> set[str]:
@@ -174,15 +185,21 @@ class Table:
         """Make sure that the table may be written, and complete a swap that is due or was stopped."""
         if self.read_only:
             raise PermissionError(f"{self.location.path} is mounted read-only")
-        for name in self._aside.names(f"{_NEXT}*"):
-            ready = self._aside / name
-            replaced = self._aside / "replaced" / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-            for part in [""] if name == _NEXT else ready.names(f"{_PARTITION}=*"):
-                if (self.location / part).exists():
-                    (self.location / part).rename(replaced / part)
-                (ready / part).rename(self.location / part)
-            if name == _NEXT_MONTHS:
-                ready.rename(replaced / "_applied")
+        with _FOLDER_CHANGES:
+            for name in self._aside.names(f"{_NEXT}*"):
+                self._swap(self._aside / name, by_month=name == _NEXT_MONTHS)
+
+    def _swap(self, ready: Location, by_month: bool) -> None:
+        replaced = self._aside / "replaced" / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        for part in ready.names(f"{_PARTITION}=*") if by_month else [""]:
+            if (self.location / part).exists():
+                (self.location / part).rename(replaced / part)
+            (ready / part).rename(self.location / part)
+        if by_month:
+            ready.rename(replaced / "_applied")
+
+    def _unfinished(self) -> RuntimeError:
+        return RuntimeError(f"a rewrite of {self.location.path} is unfinished; run its job again")
 
     @property
     def _aside(self) -> Location:
@@ -214,7 +231,7 @@ class Table:
     def _scan(self, schema: StructType | None, recursive: bool) -> DataFrame:
         due = [] if self.read_only else self._aside.names(f"{_NEXT}*")
         if _NEXT_MONTHS in due:
-            raise RuntimeError(f"a rewrite of {self.location.path} is unfinished; run its job again")
+            raise self._unfinished()
         path = (self._aside / _NEXT if due else self.location).literal_glob
         reader = self.location.spark.read.option("recursiveFileLookup", recursive)
         if changes := self._annotations():
