@@ -10,12 +10,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.buckets import bucket_groups
 from ridelake.llm.documents import document_key, keyed, whole_text
-from ridelake.llm.linking import fingerprint, link_groups, with_class
+from ridelake.llm.linking import fingerprint, link_groups, sieve, with_class
 from ridelake.llm.ragged import Ragged, scramble
 from ridelake.llm.shingles import character_shingles
 from ridelake.llm.steps import store
@@ -23,40 +23,49 @@ from ridelake.llm.tiles import Jaccard
 from ridelake.operators.joins import lookup
 from ridelake.sources.scratch import scratch_folder
 
-# Every hash function passes over all shingles of a slice, so these should fit into the processor's cache.
-_SLICE_BYTES = 128 << 10
-_NOT_BLANK = r"(?U)\S"
+# Hashing passes over the shingles of a slice many times, so these should fit into the processor's cache.
+_SLICE_BYTES = 512 << 10
+_EMPTY = np.uint32(1 << 31)
 
 
 @dataclass(frozen=True)
 class MinHash:
     """Signatures of ``bands`` times ``rows`` minima over shingles of ``width`` characters.
 
-    The defaults propose 99.8% of the pairs at a similarity of 0.8, and 99.99% of those at 0.85.
+    One hash deals the shingles into as many bins, and each bin keeps its minimum (Li et al., "One Permutation
+    Hashing", 2012). The defaults propose over 99% of the pairs at a similarity of 0.8, and more above it.
     """
 
     width: int = 5
     bands: int = 20
     rows: int = 6
-    seed: int = 0
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines of this similarity agree in some band."""
+        """The chance that two lines of this similarity agree in some band, were the bins independent."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def band_keys(self, lines: pa.Array) -> Ragged:
         """One hash per band for each line that has shingles."""
         shingles = character_shingles(lines, self.width)
-        has_shingles = shingles.lengths > 0
-        starts, values = shingles.offsets[:-1][has_shingles], shingles.values.astype(np.uint32)
-        # The shingles are hashes already, so multiplying by an odd number is a good enough permutation.
-        factors = np.random.default_rng(self.seed).integers(1 << 32, size=(self.rows, self.bands), dtype=np.uint32) | 1
-        keys = np.tile(np.arange(self.bands, dtype=np.uint64) << np.uint64(32), (len(starts), 1))
-        permuted = np.empty_like(values)
-        for row in factors:
-            minima = [np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts) for factor in row]
-            keys = scramble(keys + np.stack(minima, axis=1))
-        return Ragged.of(has_shingles * self.bands, keys.ravel())
+        signatures = self._signatures(shingles)
+        keys = np.arange(self.bands, dtype=np.uint64) << np.uint64(32)
+        for row in range(self.rows):
+            keys = scramble(keys + signatures[:, row :: self.rows])
+        return Ragged.of((shingles.lengths > 0) * self.bands, keys.ravel())
+
+    def _signatures(self, shingles: Ragged) -> np.ndarray:
+        """The minima of each line with shingles. Empty bins borrow from others, in an order that all lines share."""
+        n_bins, n_lines = self.bands * self.rows, len(shingles.lengths)
+        values, bins = shingles.values.astype(np.uint32) >> 1, (shingles.values >> 32).view(np.int64) * n_bins >> 32
+        bins += np.repeat(np.arange(n_lines) * n_bins, shingles.lengths)
+        minima = np.full(n_lines * n_bins, _EMPTY)
+        np.minimum.at(minima, bins, values)
+        minima = minima.reshape(-1, n_bins)[shingles.lengths > 0]
+        lenders, sparse = np.random.default_rng(0), np.arange(len(minima))
+        while (sparse := sparse[minima[sparse].max(axis=1) == _EMPTY]).size:
+            own = minima[sparse]
+            minima[sparse] = np.where(own == _EMPTY, own.take(lenders.permutation(n_bins), axis=1), own)
+        return minima
 
 
 def deduplicate_lines(documents: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()) -> DataFrame:
@@ -82,32 +91,38 @@ def drop_duplicate_lines(documents: DataFrame, threshold: float = 0.8, minhash:
 
 def _cut_lines(documents: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
     """Each ``row`` with its new text, beside ``n_kept`` and ``n_removed``."""
-    rows = keyed(documents).join(_line_verdicts(documents, threshold, minhash), "document", "left")
-    rows = rows.withColumn("lines", F.split(whole_text("row.text"), "\n"))
+    rows = keyed(documents).join(_removed_lines(documents, threshold, minhash), "document", "left")
+    lines = F.split(whole_text("row.text"), "\n")
+    rows = rows.withColumns({"lines": lines, "removed": F.coalesce("removed", F.array())})
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(staying, lambda place: F.get("lines", place)), "\n")
-    n_removed = F.coalesce(F.array_size("removed"), F.lit(0)).cast("long")
+    n_removed = F.size("removed").cast("long")
     return rows.select(
         F.col("row").withField("text", F.when(n_removed > 0, shortened).otherwise(F.col("row.text"))).alias("row"),
-        F.coalesce("n_kept", F.lit(0)).alias("n_kept"),
+        (F.size(F.filter("lines", _is_filled)) - n_removed).alias("n_kept"),
         n_removed.alias("n_removed"),
     )
 
 
-def _line_verdicts(documents: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
-    """Per ``document`` with any line: how many stay (``n_kept``), and the places of those that are ``removed``."""
+def _removed_lines(documents: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
+    """Per ``document`` that loses lines, the places of those that are ``removed``."""
     jaccard = Jaccard.at_least(threshold, partial(character_shingles, width=minhash.width))
     lines = documents.select(document_key(), whole_text().alias("whole"))
     lines = lines.select("document", F.posexplode(F.split("whole", "\n")).alias("place", "text"))
-    lines = lines.where(F.col("text").rlike(_NOT_BLANK)).select("*", *fingerprint("text"))
+    lines = lines.where(_is_filled(F.col("text"))).select("*", *fingerprint("text"))
     with scratch_folder(documents.sparkSession) as work:
         uses = store(lines.drop("text"), work)
         groups = bucket_groups(lines, minhash.band_keys, uses.count() * minhash.bands, _SLICE_BYTES, work)
-        uses = store(with_class(uses, link_groups(lines, groups, jaccard, work)), work)
+        linked = store(link_groups(lines, groups, jaccard, work), work)
+        copied = uses.groupBy("handle").count().where("count > 1")
+        recurring = store(copied.select("handle").union(linked.select("handle")), work)
+        contested = store(with_class(sieve(uses, recurring), linked), work)
 
         position = F.struct(F.col("document.doc_id").isNull(), "document", "place")
-        firsts = uses.groupBy("class").agg(F.min(position).alias("first"), F.count("*").alias("uses"))
-        removed = F.collect_set(F.when(position != F.col("first"), F.col("place")))
-        n_kept = (F.size(F.collect_set("place")) - F.size(removed)).cast("long")
-        judged = lookup(uses, firsts.where("uses > 1"), "class", "left")
-        return store(judged.groupBy("document").agg(n_kept.alias("n_kept"), removed.alias("removed")))
+        firsts = contested.groupBy("class").agg(F.min(position).alias("first"))
+        later = lookup(contested, firsts, "class").where(position != F.col("first"))
+        return store(later.groupBy("document").agg(F.collect_set("place").alias("removed")))
+
+
+def _is_filled(line: Column) -> Column:
+    return F.ascii(line).between(ord("!"), ord("~")) | line.rlike(r"(?U)\S")

@@ -22,6 +22,7 @@ FINGERPRINT = ["handle", "check"]
 
 _FIRST_PROBES, _PROBE_GROWTH = 3, 32
 _BLOCK_BYTES, _BYTES_BESIDE_BITMAP = 128 << 10, 64
+_MAX_SIEVE_WORDS = 1 << 20
 
 
 def fingerprint(text: str) -> list[Column]:
@@ -34,20 +35,22 @@ def link_groups(texts: DataFrame, groups: DataFrame, jaccard: Jaccard, folder: L
 
     ``texts`` has a fingerprint and ``text``, and may hold copies; ``groups`` has ``group`` and ``handle``.
     """
-    nodes = store(_nodes(texts, groups, jaccard), folder)
+    nodes = active = store(_nodes(texts, groups, jaccard), folder)
     members = store(_cell_members(groups, nodes), folder)
     links = texts.sparkSession.range(0).selectExpr("id AS left", "id AS right").limit(0)
     components = links.toDF("node", "component")
     for wave in count():
         n_probes = _FIRST_PROBES * _PROBE_GROWTH**wave
         unsettled = store(_unsettled_cells(members, components, n_probes), folder)
-        found = store(_verify(_screen(unsettled, nodes, n_probes, jaccard), nodes, jaccard), folder)
+        found = store(_verify(_screen(unsettled, active, n_probes, jaccard), active, jaccard), folder)
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links, folder)
         members = unsettled.where(~F.col("is_probe") & (F.col("strays") > n_probes)).select(members.columns)
         if members.isEmpty():
             return nodes.join(components, "node").select(*FINGERPRINT, "component")
+        if wave == 0:
+            active = store(nodes.join(members, "node", "left_semi"), folder)
 
 
 def with_class(rows: DataFrame, linked: DataFrame) -> DataFrame:
@@ -57,12 +60,24 @@ def with_class(rows: DataFrame, linked: DataFrame) -> DataFrame:
     return rows.join(linked, FINGERPRINT, "left").withColumn("class", name).drop(*FINGERPRINT, "component")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``handle`` is wanted, and those others that a broadcast bit table of bounded size lets through.
+
+    This spares most of the other rows a shuffle. Beyond some ten million handles, it spares ever fewer.
+    """
+    n_words = min(wanted.count() + 1, _MAX_SIEVE_WORDS)
+    word, bit = F.pmod(F.shiftright("handle", 6), n_words).alias("word"), F.col("handle").bitwiseAND(63).cast("int")
+    table = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    probed = rows.select("*", word).join(F.broadcast(table), "word")
+    return probed.where(F.getbit("bits", bit) == 1).select(rows.columns)
+
+
 def _nodes(texts: DataFrame, groups: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The distinct texts that are in any group, each with a number and its signature."""
-    wanted = lookup(texts, groups.select("handle").distinct(), "handle", "left_semi")
-    distinct = wanted.groupBy(FINGERPRINT).agg(F.first("text").alias("text"))
+    distinct = sieve(texts, groups).groupBy(FINGERPRINT).agg(F.first("text").alias("text"))
+    wanted = distinct.join(groups.select("handle").distinct(), "handle", "left_semi")
     columns = "handle long, check long, text string, size long, band int, bitmap binary"
-    return distinct.mapInArrow(jaccard.sign, columns).withColumn("node", F.monotonically_increasing_id())
+    return wanted.mapInArrow(jaccard.sign, columns).withColumn("node", F.monotonically_increasing_id())
 
 
 def _cell_members(groups: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -124,8 +139,9 @@ def _screen(unsettled: DataFrame, nodes: DataFrame, n_probes: int, jaccard: Jacc
     tiles = seated.repartition("cell", "down", "across").groupBy("cell", "down", "across").agg(
         F.collect_list(F.when(F.col("probing"), F.col("signature"))).alias("probes"),
         F.collect_list(F.when(~F.col("probing"), F.col("signature"))).alias("members"),
+        F.min(F.length("signature.bitmap")).alias("width"),
     )
-    filled = tiles.where((F.size("probes") > 0) & (F.size("members") > 0)).select("probes", "members")
+    filled = tiles.where((F.size("probes") > 0) & (F.size("members") > 0)).select("probes", "members", "width")
     return filled.mapInArrow(jaccard.screen, "left long, right long").distinct()
 
 

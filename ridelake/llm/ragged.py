@@ -25,6 +25,10 @@ class Ragged(NamedTuple):
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def owners(self) -> np.ndarray:
+        """For each value, the number of its row."""
+        return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
+
     def rows(self) -> list[np.ndarray]:
         """Views of the rows."""
         return [self.values[start:end] for start, end in pairwise(self.offsets.tolist())]
@@ -50,9 +54,13 @@ def slices(batches: Batches, max_bytes: int, *texts: str) -> Batches:
     """
     for batch in batches:
         sizes = sum(pc.binary_length(batch[text]).to_numpy().astype(np.int64) for text in texts)
-        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
-        for start, end in pairwise([*starts.tolist(), len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from (batch[span] for span in spans(sizes, max_bytes))
+
+
+def spans(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut a sequence into runs whose sizes add up to about ``limit``."""
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
+    return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)])]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

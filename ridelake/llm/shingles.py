@@ -33,7 +33,7 @@ def word_shingles(texts: pa.Array, width: int) -> Ragged:
 
 def character_shingles(texts: pa.Array, width: int) -> Ragged:
     """Shingles of each text in lower case, trimmed and with single spaces for its white space."""
-    offsets, points = code_points([" ".join(text.lower().split()) for text in texts.to_numpy(zero_copy_only=False)])
+    offsets, points = code_points([_single_spaced(text.lower()) for text in texts.to_numpy(zero_copy_only=False)])
     return hash_runs(Ragged(offsets, points + np.uint64(1)), width)
 
 
@@ -61,3 +61,8 @@ def sorted_sets(items: Ragged) -> Ragged:
     np.not_equal(ordered.values[1:], ordered.values[:-1], out=is_new[1:])
     is_new[items.offsets[:-1][items.lengths > 0]] = True
     return ordered.where(is_new)
+
+
+def _single_spaced(text: str) -> str:
+    # The space is the only white space that is printable, so most texts needn't be taken apart.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())

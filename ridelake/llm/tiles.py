@@ -10,16 +10,15 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from ridelake.llm.ragged import Batches, Ragged, slices
+from ridelake.llm.ragged import Batches, Ragged, slices, spans
 from ridelake.llm.shingles import sorted_sets
 
 _BITS_PER_SHINGLE = 3
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES, _WORDS_AT_ONCE = 1 << 20, 1 << 17
 
 
 @dataclass(frozen=True)
@@ -56,12 +55,14 @@ class Jaccard:
             yield pa.record_batch([*batch.columns, *signature], [*batch.column_names, "size", "band", "bitmap"])
 
     def screen(self, batches: Batches) -> Batches:
-        """For each tile of ``probes`` and ``members``, the pairs of two components that may be similar."""
+        """For each tile of ``probes`` and ``members``, the pairs of two components that may be similar.
+
+        A tile's ``width`` is the number of bytes in its narrowest bitmap.
+        """
         for batch in batches:
-            for pairs in map(self._screen_tile, _blocks(batch["probes"]), _blocks(batch["members"])):
-                if pairs:
-                    left, right = np.sort(np.concatenate(pairs, axis=1), axis=0)
-                    yield pa.record_batch({"left": left, "right": right})
+            for width in batch["width"].unique().to_pylist():
+                tiles = batch.filter(batch["width"].to_numpy() == width)
+                yield from self._screen_tiles(*(_Blocks(tiles[side], width // 8) for side in ("probes", "members")))
 
     def verify(self, batches: Batches) -> Batches:
         """The pairs whose ``left_text`` and ``right_text`` are similar, by intersecting their sorted sets."""
@@ -72,18 +73,34 @@ class Jaccard:
             similar = [self.is_enough(_overlap(one, other), len(one) + len(other)) for one, other in pairs]
             yield batch.select(["left", "right"]).filter(pa.array(similar))
 
-    def _screen_tile(self, probes: dict[str, np.ndarray], members: dict[str, np.ndarray]) -> list[np.ndarray]:
-        n_words = min(map(len, [*probes["bitmap"], *members["bitmap"]])) // 8
-        bitmaps = np.stack([_fold(bitmap, n_words) for bitmap in members["bitmap"]])
-        pairs = []
-        for node, component, size, bitmap in zip(probes["node"], probes["component"], probes["size"], probes["bitmap"]):
-            total_size = size + members["size"]
-            differing = np.bitwise_count(bitmaps ^ _fold(bitmap, n_words)).sum(axis=1, dtype=np.int64)
-            most_overlap = np.minimum((total_size - differing) // 2, np.minimum(size, members["size"]))
-            partners = members["node"][self.is_enough(most_overlap, total_size) & (members["component"] != component)]
-            if len(partners):
-                pairs.append(np.stack([np.full_like(partners, node), partners]))
-        return pairs
+    def _screen_tiles(self, probes: "_Blocks", members: "_Blocks") -> Batches:
+        tile = probes.nodes.owners()
+        n_partners, first_partner = members.nodes.lengths[tile], members.nodes.offsets[tile]
+        for span in spans(n_partners * probes.bitmaps.shape[1], _WORDS_AT_ONCE):
+            counts = n_partners[span]
+            probe = np.repeat(np.arange(span.start, span.stop), counts)
+            member = np.arange(len(probe)) + np.repeat(first_partner[span] - np.cumsum(counts) + counts, counts)
+            sizes = probes.sizes[probe], members.sizes[member]
+            differing = np.bitwise_count(probes.bitmaps[probe] ^ members.bitmaps[member]).sum(axis=1, dtype=np.int64)
+            most_overlap = np.minimum((sum(sizes) - differing) // 2, np.minimum(*sizes))
+            passed = self.is_enough(most_overlap, sum(sizes)) & (probes.components[probe] != members.components[member])
+            nodes = probes.nodes.values[probe[passed]], members.nodes.values[member[passed]]
+            yield pa.record_batch({"left": np.minimum(*nodes), "right": np.maximum(*nodes)})
+
+
+class _Blocks:
+    """One side of several tiles, as columns. The bitmaps are folded to the tiles' common width."""
+
+    def __init__(self, blocks: pa.ListArray, n_words: int):
+        signatures = blocks.flatten()
+        self.nodes = Ragged.of(blocks.value_lengths().to_numpy(), signatures.field("node").to_numpy())
+        self.components, self.sizes = (signatures.field(name).to_numpy() for name in ("component", "size"))
+        bitmaps = signatures.field("bitmap").to_numpy(zero_copy_only=False)
+        layers = Ragged.of(
+            [len(bitmap) // (8 * n_words) for bitmap in bitmaps],
+            np.frombuffer(b"".join(bitmaps), np.uint64).reshape(-1, n_words),
+        )
+        self.bitmaps = np.bitwise_xor.reduceat(layers.values, layers.offsets[:-1])
 
 
 def _bitmaps(sets: Ragged) -> Ragged:
@@ -95,20 +112,6 @@ def _bitmaps(sets: Ragged) -> Ragged:
     return Ragged.of(widths // 8, np.packbits(parities))
 
 
-def _fold(bitmap: bytes, n_words: int) -> np.ndarray:
-    """The narrower bitmap of the same set."""
-    words = np.frombuffer(bitmap, np.uint64)
-    return words if len(words) == n_words else np.bitwise_xor.reduce(words.reshape(-1, n_words))
-
-
-def _blocks(lists: pa.ListArray) -> list[dict[str, np.ndarray]]:
-    """Each list of structs as its columns."""
-    flat = lists.flatten()
-    columns = {field.name: flat.field(field.name).to_numpy(zero_copy_only=False) for field in flat.type}
-    bounds = pairwise([0, *np.cumsum(lists.value_lengths().to_numpy()).tolist()])
-    return [{name: column[start:end] for name, column in columns.items()} for start, end in bounds]
-
-
 def _overlap(one: np.ndarray, other: np.ndarray) -> int:
     """The size of the intersection of two sorted sets: merged, their common values stand side by side."""
     merged = np.concatenate([one, other])

@@ -91,7 +91,8 @@ def test_bitmaps_rule_out_most_dissimilar_pairs_and_no_similar_one():
     signed = next(jaccard.sign([batch.append_column("component", batch["node"])])).to_struct_array()
     block = pa.ListArray.from_arrays([0, len(signed)], signed)
 
-    passed = next(jaccard.screen([pa.record_batch({"probes": block, "members": block})]))
+    tile = pa.record_batch({"probes": block, "members": block, "width": [64]})
+    passed = pa.Table.from_batches(jaccard.screen([tile]))
 
     proposed = set(zip(passed["left"].to_pylist(), passed["right"].to_pylist()))
     sets = [set(base[start:end]) for start, end in spans]
