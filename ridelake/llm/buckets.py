@@ -26,19 +26,26 @@ _POSTINGS_PER_SLOT = 250_000
 _POSTINGS_PER_DELIVERY = 1_000_000
 
 
-def bucket_groups(texts: DataFrame, keys_of: KeysOf, n_postings: int, slice_bytes: int, folder: Location) -> DataFrame:
-    """Rows of ``group`` and ``handle`` such that any two texts with a common key are in a common group.
+def shared_postings(texts: DataFrame, keys_of: KeysOf, n_postings: int, slice_bytes: int) -> DataFrame:
+    """The ``key`` and ``handle``, once or more, of each posting whose key also comes with another handle.
 
     ``texts`` has ``handle`` and ``text``. ``keys_of`` gives the 64-bit keys for ``slice_bytes`` of texts at a
-    time, about ``n_postings`` in all. Similar texts share many keys, so the buckets that have the same least
-    handle are merged into one group.
+    time, about ``n_postings`` in all.
     """
     n_slots = max(math.ceil(n_postings / _POSTINGS_PER_SLOT), 1)
     post = partial(_post, keys_of=keys_of, n_slots=n_slots, slice_bytes=slice_bytes)
     posted = texts.select("handle", "text").mapInArrow(post, "slot long, postings binary")
-    shared = store(posted.groupBy("slot").applyInArrow(_open_slot, "key long, handle long"), folder)
-    least = shared.groupBy("key").agg(F.min("handle").alias("group"))
-    return store(lookup(shared, least, "key").select("group", "handle").distinct(), folder)
+    return posted.groupBy("slot").applyInArrow(_open_slot, "key long, handle long")
+
+
+def bucket_groups(postings: DataFrame, folder: Location) -> DataFrame:
+    """Rows of ``group`` and ``handle`` such that any two handles with a common key are in a common group.
+
+    Similar texts share many keys, so the buckets that have the same least handle are merged into one group.
+    """
+    postings = store(postings, folder)
+    buckets = postings.groupBy("key").agg(F.min("handle").alias("group"), F.max("handle").alias("last"))
+    return store(lookup(postings, buckets.where("group < last"), "key").select("group", "handle").distinct(), folder)
 
 
 def _post(batches: Batches, keys_of: KeysOf, n_slots: int, slice_bytes: int) -> Batches:

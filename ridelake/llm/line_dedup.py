@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.buckets import bucket_groups
+from ridelake.llm.buckets import bucket_groups, shared_postings
 from ridelake.llm.documents import document_key, keyed, whole_text
 from ridelake.llm.linking import fingerprint, link_groups, sieve, with_class
 from ridelake.llm.ragged import Ragged, scramble
@@ -112,8 +112,8 @@ def _removed_lines(documents: DataFrame, threshold: float, minhash: MinHash) ->
     lines = lines.where(_is_filled(F.col("text"))).select("*", *fingerprint("text"))
     with scratch_folder(documents.sparkSession) as work:
         uses = store(lines.drop("text"), work)
-        groups = bucket_groups(lines, minhash.band_keys, uses.count() * minhash.bands, _SLICE_BYTES, work)
-        linked = store(link_groups(lines, groups, jaccard, work), work)
+        postings = shared_postings(lines, minhash.band_keys, uses.count() * minhash.bands, _SLICE_BYTES)
+        linked = store(link_groups(lines, bucket_groups(postings, work), jaccard, work), work)
         copied = uses.groupBy("handle").count().where("count > 1")
         recurring = store(copied.select("handle").union(linked.select("handle")), work)
         contested = store(with_class(sieve(uses, recurring), linked), work)

@@ -94,7 +94,7 @@ def _cell_members(groups: DataFrame, nodes: DataFrame) -> DataFrame:
 def _unsettled_cells(members: DataFrame, components: DataFrame, n_probes: int) -> DataFrame:
     """The members of the cells that have ``strays``. About ``n_probes`` of those, and at least one, are probes."""
     labelled = members.join(components, "node", "left").withColumns(
-        {"component": F.coalesce("component", "node"), "draw": F.shiftrightunsigned(F.xxhash64("node"), 11) / 2.0**53}
+        {"component": F.coalesce("component", "node"), "draw": _draw("node")}
     )
     shares = labelled.groupBy("cell", "component").agg(
         F.count("*").alias("members"),
@@ -146,6 +146,14 @@ def _screen(unsettled: DataFrame, nodes: DataFrame, n_probes: int, jaccard: Jacc
 
 
 def _verify(pairs: DataFrame, nodes: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The similar pairs. A probe's text is joined last, when its pairs are heavy enough for Spark to split them."""
+    ends = F.sort_array(F.array([F.struct(_draw(side), F.col(side).alias("node")) for side in ("left", "right")]))
+    pairs = pairs.select(ends[1]["node"].alias("left"), ends[0]["node"].alias("right"))
     for side in ("left", "right"):
         pairs = pairs.join(nodes.selectExpr(f"node AS {side}", f"text AS {side}_text"), side)
     return pairs.mapInArrow(jaccard.verify, "left long, right long")
+
+
+def _draw(node: str) -> Column:
+    """A fixed number from 0 to 1 for each node. Low ones are the first to become probes."""
+    return F.shiftrightunsigned(F.xxhash64(node), 11) / 2.0**53

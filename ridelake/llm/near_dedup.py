@@ -4,10 +4,12 @@ Sets are compared in size-banded tiles: bitmap signatures bound each overlap fro
 is intersected exactly (see ``tiles`` and ``linking``). Tiling a whole size band would be a cross join, so
 tiles are laid only over documents that share a shingle of their *prefixes*. That loses no link: in any one
 order of all shingles, two similar sets have a common shingle among the first ``1 - threshold`` of each.
-Frequent shingles come last in that order, which keeps boilerplate out of the prefixes.
+Frequent shingles come last in that order, which keeps boilerplate out of the prefixes. And each shingle
+by which both prefixes are extended adds a common one, which rules out documents that share a few by chance.
 """
 
 import math
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from ridelake.llm.buckets import bucket_groups
+from ridelake.llm.buckets import bucket_groups, shared_postings
 from ridelake.llm.documents import document_key, keep_documents, whole_text
 from ridelake.llm.linking import fingerprint, link_groups, with_class
 from ridelake.llm.ragged import Batches, Ragged, slices
@@ -30,6 +32,8 @@ from ridelake.sources.location import Location
 from ridelake.sources.scratch import scratch_folder
 
 _SLICE_BYTES = 4 << 20
+# The share of a set by which its prefix is extended. The value affects only speed.
+_EXTENSION = Fraction(1, 16)
 # So many shingles at most are broadcast as frequent, at 9 bytes each. The number affects only speed.
 _MAX_FREQUENT_SHINGLES = 2_000_000
 
@@ -62,13 +66,14 @@ def _verdicts(documents: DataFrame, width: int, threshold: float) -> DataFrame:
         census = store(_census(texts, jaccard), work)
         sizes = census.select(F.inline("documents"))
         n_documents, n_shingles = sizes.agg(F.count("*"), F.sum("n_shingles")).first()
-        n_postings = n_documents + int((n_shingles or 0) * (1 - threshold))
+        n_postings = n_documents + int((n_shingles or 0) * (1 - threshold + _EXTENSION))
 
         frequent = spark.sparkContext.broadcast(_frequent_shingles(census, work))
         prefixes = partial(_prefixes, jaccard=jaccard, frequent=frequent)
-        groups = bucket_groups(texts, prefixes, n_postings, _SLICE_BYTES, work)
+        postings = store(shared_postings(texts, prefixes, n_postings, _SLICE_BYTES), work)
         frequent.destroy()
 
+        groups = bucket_groups(_of_possible_partners(postings, sizes, jaccard), work)
         classes = with_class(sizes, link_groups(texts, groups, jaccard, work))
         own_class = F.struct("class", F.when(F.col("n_shingles") == 0, F.col("document")).alias("empty_document"))
         rows = store(classes.withColumns({"class": own_class, "row_id": F.monotonically_increasing_id()}))
@@ -108,11 +113,24 @@ def _frequent_shingles(census: DataFrame, folder: Location) -> pd.Series:
 
 
 def _prefixes(texts: pa.Array, jaccard: Jaccard, frequent: Broadcast) -> Ragged:
-    """The first shingles of each text, by frequency level and then by hash; too many for a similar set to lack."""
+    """The first shingles of each text, by frequency level and then by hash: all that a partner may lack, and more."""
+
+    def prefix_length(size: int) -> int:
+        return size - math.ceil(jaccard.threshold * size) + math.ceil(_EXTENSION * size)
+
     sets = jaccard.sets(texts)
     levels = Ragged(sets.offsets, frequent.value.reindex(sets.values.view(np.int64), fill_value=0).to_numpy())
     prefixes = [
-        shingles[np.argsort(level, kind="stable")[: len(shingles) - math.ceil(jaccard.threshold * len(shingles)) + 1]]
+        shingles[np.argsort(level, kind="stable")[: prefix_length(len(shingles))]]
         for shingles, level in zip(sets.rows(), levels.rows())
     ]
     return Ragged.of([len(prefix) for prefix in prefixes], np.concatenate(prefixes))
+
+
+def _of_possible_partners(postings: DataFrame, sizes: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The postings of the texts that share as many as the prefix of their smallest possible partner is extended by."""
+    share = _EXTENSION * jaccard.threshold
+    least_sizes = sizes.groupBy("handle").agg(F.min("n_shingles").alias("size"))
+    counted = postings.groupBy("handle").count().join(least_sizes, "handle")
+    enough = counted.where(share.denominator * F.col("count") >= share.numerator * F.col("size"))
+    return lookup(postings, enough.select("handle"), "handle", "left_semi")

@@ -51,6 +51,12 @@ def test_thresholds_chains_and_odd_texts(spark):
     assert (component[1], component[2], component[6], component[len(texts) - 1]) == (0, 2, 6, 17)
 
 
+def test_a_link_survives_when_the_rarest_quarter_of_a_set_is_its_own(spark):
+    pairs = [(prose(quarter, 4 * quarter + 4), prose(quarter, 3 * quarter + 4)) for quarter in range(1, 70)]
+    component = assert_equals_all_pairs(spark, [text for pair in pairs for text in pair])
+    assert len(set(component.values())) == len(pairs)
+
+
 def test_crowded_groups_near_the_threshold_with_tiny_tiles_and_no_frequency_order(spark):
     chance, texts = random.Random(2), []
     for number in range(360):
