@@ -54,7 +54,9 @@ def _post(batches: Batches, keys_of: KeysOf, n_slots: int, slice_bytes: int) ->
     Postings that share a key within the delivery need no other to prove it, and go together to a salted slot.
     """
     for postings in _deliveries(slices(batches, slice_bytes, "text"), keys_of):
-        firsts, shared = postings[~pd.Index(postings["key"]).duplicated()], _shared(postings)
+        keys = pd.factorize(postings["key"])[0]
+        # Keys are numbered in order of appearance, so a key's first posting raises the running maximum.
+        firsts, shared = postings[np.diff(np.maximum.accumulate(keys), prepend=-1) > 0], _shared(postings, keys)
         slots = np.concatenate([firsts["key"], shared["key"] ^ postings["handle"].sum()]) % n_slots
         slots = slots.astype(np.min_scalar_type(n_slots))
         used, counts = np.unique(slots, return_counts=True)
@@ -78,12 +80,13 @@ def _deliveries(batches: Batches, keys_of: KeysOf) -> Iterator[np.ndarray]:
 
 
 def _open_slot(slot: pa.Table) -> pa.Table:
-    shared = _shared(np.frombuffer(b"".join(slot["postings"].to_pylist()), _POSTING))
+    postings = np.frombuffer(b"".join(slot["postings"].to_pylist()), _POSTING)
+    shared = _shared(postings, pd.factorize(postings["key"])[0])
     return pa.table({"key": shared["key"], "handle": shared["handle"]})
 
 
-def _shared(postings: np.ndarray) -> np.ndarray:
-    """The distinct postings whose key comes with more than one handle."""
-    repeated = postings[pd.Index(postings["key"]).duplicated(keep=False)]
+def _shared(postings: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The distinct postings whose key comes with more than one handle. ``keys`` numbers their keys."""
+    repeated = postings[np.bincount(keys)[keys] > 1]
     distinct = repeated[~pd.DataFrame(repeated).duplicated().to_numpy(bool)]
     return distinct[pd.Index(distinct["key"]).duplicated(keep=False)]

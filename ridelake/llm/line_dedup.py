@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.buckets import bucket_groups, shared_postings
-from ridelake.llm.documents import document_key, keyed, whole_text
+from ridelake.llm.documents import document_key, keyed
 from ridelake.llm.linking import fingerprint, link_groups, sieve, with_class
 from ridelake.llm.ragged import Ragged, scramble
 from ridelake.llm.shingles import character_shingles
@@ -92,8 +92,7 @@ def drop_duplicate_lines(documents: DataFrame, threshold: float = 0.8, minhash:
 def _cut_lines(documents: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
     """Each ``row`` with its new text, beside ``n_kept`` and ``n_removed``."""
     rows = keyed(documents).join(_removed_lines(documents, threshold, minhash), "document", "left")
-    lines = F.split(whole_text("row.text"), "\n")
-    rows = rows.withColumns({"lines": lines, "removed": F.coalesce("removed", F.array())})
+    rows = rows.withColumns({"lines": _lines("row.text"), "removed": F.coalesce("removed", F.array())})
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(staying, lambda place: F.get("lines", place)), "\n")
     n_removed = F.size("removed").cast("long")
@@ -107,8 +106,8 @@ def _cut_lines(documents: DataFrame, threshold: float, minhash: MinHash) -> Data
 def _removed_lines(documents: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
     """Per ``document`` that loses lines, the places of those that are ``removed``."""
     jaccard = Jaccard.at_least(threshold, partial(character_shingles, width=minhash.width))
-    lines = documents.select(document_key(), whole_text().alias("whole"))
-    lines = lines.select("document", F.posexplode(F.split("whole", "\n")).alias("place", "text"))
+    lines = documents.select(document_key(), F.col("text").alias("whole"))
+    lines = lines.select("document", F.posexplode(_lines("whole")).alias("place", "text"))
     lines = lines.where(_is_filled(F.col("text"))).select("*", *fingerprint("text"))
     with scratch_folder(documents.sparkSession) as work:
         uses = store(lines.drop("text"), work)
@@ -124,5 +123,10 @@ def _removed_lines(documents: DataFrame, threshold: float, minhash: MinHash) ->
         return store(later.groupBy("document").agg(F.collect_set("place").alias("removed")))
 
 
+def _lines(text: str) -> Column:
+    """Splitting decodes the text, so the lines are valid UTF-8 without a pass of their own."""
+    return F.split(F.coalesce(text, F.lit("")), "\n")
+
+
 def _is_filled(line: Column) -> Column:
     return F.ascii(line).between(ord("!"), ord("~")) | line.rlike(r"(?U)\S")

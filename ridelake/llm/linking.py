@@ -74,10 +74,11 @@ def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _nodes(texts: DataFrame, groups: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The distinct texts that are in any group, each with a number and its signature."""
-    distinct = sieve(texts, groups).groupBy(FINGERPRINT).agg(F.first("text").alias("text"))
-    wanted = distinct.join(groups.select("handle").distinct(), "handle", "left_semi")
+    by_handle = sieve(texts, groups).groupBy("handle").agg(F.collect_set("text").alias("texts"))
+    wanted = by_handle.join(groups.select("handle").distinct(), "handle", "left_semi")
+    distinct = wanted.select(F.explode("texts").alias("text")).select(*fingerprint("text"), "text")
     columns = "handle long, check long, text string, size long, band int, bitmap binary"
-    return wanted.mapInArrow(jaccard.sign, columns).withColumn("node", F.monotonically_increasing_id())
+    return distinct.mapInArrow(jaccard.sign, columns).withColumn("node", F.monotonically_increasing_id())
 
 
 def _cell_members(groups: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ class Ragged(NamedTuple):
 
     def where(self, keep: np.ndarray) -> "Ragged":
         """The same rows with only the values that ``keep`` marks."""
-        dropped_before = np.searchsorted(np.flatnonzero(~keep), self.offsets)
-        return Ragged(self.offsets - dropped_before, self.values[keep])
+        dropped = np.flatnonzero(~keep)
+        return Ragged(self.offsets - dropped.searchsorted(self.offsets), self.values[keep]) if len(dropped) else self
 
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)

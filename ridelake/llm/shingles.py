@@ -24,7 +24,7 @@ def word_hashes(texts: pa.Array) -> Ragged:
 
 
 def code_points(texts: list[str]) -> Ragged:
-    return Ragged.of([len(text) for text in texts], np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32))
+    return Ragged.of(list(map(len, texts)), np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32))
 
 
 def word_shingles(texts: pa.Array, width: int) -> Ragged:
@@ -33,8 +33,16 @@ def word_shingles(texts: pa.Array, width: int) -> Ragged:
 
 def character_shingles(texts: pa.Array, width: int) -> Ragged:
     """Shingles of each text in lower case, trimmed and with single spaces for its white space."""
-    offsets, points = code_points([_single_spaced(text.lower()) for text in texts.to_numpy(zero_copy_only=False)])
-    return hash_runs(Ragged(offsets, points + np.uint64(1)), width)
+    offsets, points = code_points(list(map(str.strip, texts.to_numpy(zero_copy_only=False))))
+    alphabet = np.arange(points.max(initial=0) + 1, dtype=np.uint32).view("U1")
+    # The letters are looked up in a table, which reaches only as far as these texts need it to.
+    plain = np.where(np.strings.isspace(alphabet), " ", alphabet)
+    cased = np.strings.istitle(alphabet)
+    plain[cased] = np.strings.lower(alphabet[cased])
+    items = (plain.view(np.uint32) + np.uint64(1)).take(points)
+    is_space = items == ord(" ") + 1
+    # No text ends in a space, so the shift carries none from one text into the next.
+    return hash_runs(Ragged(offsets, items).where(~(is_space & np.roll(is_space, 1))), width)
 
 
 def hash_runs(items: Ragged, width: int) -> Ragged:
@@ -61,8 +69,3 @@ def sorted_sets(items: Ragged) -> Ragged:
     np.not_equal(ordered.values[1:], ordered.values[:-1], out=is_new[1:])
     is_new[items.offsets[:-1][items.lengths > 0]] = True
     return ordered.where(is_new)
-
-
-def _single_spaced(text: str) -> str:
-    # The space is the only white space that is printable, so most texts needn't be taken apart.
-    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())

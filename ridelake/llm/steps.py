@@ -8,7 +8,11 @@ from ridelake.sources.scratch import materialize
 
 _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Most columns are hashes, for which a dictionary would be built only to be thrown away.
+    "parquet.enable.dictionary": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where one side's partitions turn out to be no larger than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Nothing reads a step's shuffle files once its table is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # If a repeated task deals its rows differently, all the tasks that read it are repeated too.

@@ -4,7 +4,7 @@ import pyarrow as pa
 
 from ridelake.llm.line_dedup import MinHash, deduplicate_lines, drop_duplicate_lines
 from ridelake.llm.queries import deduplicated_lines, read_corpus_table
-from tests.llm.support import assert_clashing_columns_kept, components, corpus, prose, with_clashing_columns
+from tests.llm.support import assert_clashing_columns_kept, components, corpus, prose, table, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -75,3 +75,10 @@ def test_query_equals_comparing_all_lines(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     rows = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     assert_same_rows(deduplicated_lines(spark, data_dir), by_all_pairs(rows))
+
+
+def test_invalid_bytes_and_any_white_space_are_compared_plainly(spark):
+    # The broken bytes are made up for the test.
+    rows = [(1, b"caf\xe9 au lait"), (2, b"CAF\xff \t au\xc2\xa0lait\nrest")]
+    documents = table(spark, "doc_id long, text binary", rows).selectExpr("doc_id", "string(text) AS text")
+    assert_same_rows(deduplicate_lines(documents).drop("text"), [(1, 1, 0), (2, 1, 1)])
