@@ -20,6 +20,7 @@ STATISTICS = (
     "capital_share",
     "digit_share",
     "symbol_share",
+    "doubled_word_share",
     "repeated_word_share",
     "repeated_pair_share",
     "repeated_phrase_share",
@@ -29,6 +30,8 @@ STATISTICS = (
 _CAPITAL, _LETTER, _DIGIT, _SPACE, _STOP, _PUNCTUATION, _SYMBOL = _CLASSES = range(7)
 _STOPS, _PROSE_PUNCTUATION = ".。।", ",;:'\"()-?¿’‘“”„«»–—，、"
 _PHRASE_WORDS = 5
+# Any long text repeats most of its words, so a word counts as repeated only within a stretch of this length.
+_STRETCH_WORDS = 200
 _SLICE_BYTES = 2 << 20
 
 
@@ -49,6 +52,8 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     letters, visible = counts[_CAPITAL] + counts[_LETTER], counts.sum(axis=0) - counts[_SPACE]
     filled_lines = ([line for line in string.split("\n") if line.strip()] for string in strings)
     n_lines, n_distinct_lines = np.array([(len(lines), len(set(lines))) for lines in filled_lines]).T
+    place = (np.arange(len(words.values)) - np.repeat(words.offsets[:-1], words.lengths)).view(np.uint64)
+    doubled = (place > 0) & (words.values == np.roll(words.values, 1))
     return {
         "words": words.lengths,
         "characters_per_word": _ratio(visible, words.lengths),
@@ -58,7 +63,8 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
         "capital_share": _ratio(counts[_CAPITAL], letters),
         "digit_share": _ratio(counts[_DIGIT], visible),
         "symbol_share": _ratio(counts[_SYMBOL], visible),
-        "repeated_word_share": _repeated_share(words),
+        "doubled_word_share": _ratio(np.bincount(words.owners()[doubled], minlength=len(texts)), words.lengths),
+        "repeated_word_share": _repeated_share(Ragged(words.offsets, words.values + place // _STRETCH_WORDS)),
         "repeated_pair_share": _repeated_share(hash_runs(words, 2)),
         "repeated_phrase_share": _repeated_share(hash_runs(words, _PHRASE_WORDS)),
         "repeated_line_share": _ratio(n_lines - n_distinct_lines, n_lines),

@@ -22,10 +22,19 @@ def test_statistics_by_hand(spark):
     measured, empty = (row[0].asDict() for row in texts.select(text_statistics(F.col("text"))).collect())
     assert empty == dict.fromkeys(STATISTICS, 0.0)
     assert list(measured.values()) == pytest.approx(
-        [8, 17 / 8, 8 / 3, 2 / 8, 10 / 17, 2 / 10, 2 / 17, 2 / 17, 3 / 8, 2 / 7, 0, 1 / 3]
+        [8, 17 / 8, 8 / 3, 2 / 8, 10 / 17, 2 / 10, 2 / 17, 2 / 17, 0, 3 / 8, 2 / 7, 0, 1 / 3]
     )
 
 
+def test_repetition_does_not_grow_with_the_length_of_a_text(spark):
+    chance, vocabulary = random.Random(9), prose("vocabulary", 2000).split()
+    texts = [" ".join(chance.choices(vocabulary, k=count)) for count in (1000, 100_000)] + ["so so so it", "it is"]
+    measured = corpus(spark, enumerate(texts)).select(text_statistics(F.col("text")))
+    short, long, *doubled = (row[0] for row in measured.collect())
+    assert long.repeated_word_share == pytest.approx(short.repeated_word_share, abs=0.02)
+    assert [row.doubled_word_share for row in doubled] == [0.5, 0]
+
+
 def test_rules_learn_an_interaction_sparsely_and_survive_saving(spark):
     chance = random.Random(8)
     points = [(chance.random(), chance.random(), chance.random()) for _ in range(3000)]
