@@ -5,6 +5,9 @@ wave, some of a cell's *strays*, the members outside its largest component, are
 all its members, tile by tile, and then leave the cell. A cell is settled once it has no stray, because
 pairs within a component can't change the result. A million near copies thus cost a few probes rather than
 their square, while the number of probes grows from wave to wave until every cell is settled.
+
+For the same reason, one link into a component is enough. Only a probe's most promising partner there is
+verified. If that one fails while others were withheld, the probe stays and next time verifies them all.
 """
 
 from itertools import count
@@ -42,11 +45,13 @@ def link_groups(texts: DataFrame, groups: DataFrame, jaccard: Jaccard, folder: L
     for wave in count():
         n_probes = _FIRST_PROBES * _PROBE_GROWTH**wave
         unsettled = store(_unsettled_cells(members, components, n_probes), folder)
-        found = store(_verify(_screen(unsettled, active, n_probes, jaccard), active, jaccard), folder)
+        pairs = store(_screen(unsettled, active, n_probes, jaccard), folder)
+        found = store(_verify(pairs, active, jaccard), folder)
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links, folder)
-        members = unsettled.where(~F.col("is_probe") & (F.col("strays") > n_probes)).select(members.columns)
+        misled = pairs.where("withheld").join(found, ["left", "right"], "left_anti").selectExpr("probe AS node")
+        members = _remaining(unsettled, store(misled.distinct(), folder), n_probes, folder).select(members.columns)
         if members.isEmpty():
             return nodes.join(components, "node").select(*FINGERPRINT, "component")
         if wave == 0:
@@ -89,6 +94,7 @@ def _cell_members(groups: DataFrame, nodes: DataFrame) -> DataFrame:
         "node",
         (F.col("step") == 0).alias("at_home"),
         (F.length("bitmap") + _BYTES_BESIDE_BITMAP).alias("row_bytes"),
+        F.lit(False).alias("exhaustive"),
     )
 
 
@@ -134,7 +140,7 @@ def _screen(unsettled: DataFrame, nodes: DataFrame, n_probes: int, jaccard: Jacc
     as_probe = F.transform(all_blocks(members), lambda block: seat(own_block(probes), block, True))
     seated = unsettled.join(nodes.select("node", "size", "bitmap"), "node").select(
         "cell",
-        F.struct("node", "component", "size", "bitmap").alias("signature"),
+        F.struct("node", "component", "exhaustive", "size", "bitmap").alias("signature"),
         F.inline(F.when(F.col("is_probe"), F.concat(as_member, as_probe)).otherwise(as_member)),
     )
     tiles = seated.repartition("cell", "down", "across").groupBy("cell", "down", "across").agg(
@@ -143,18 +149,32 @@ def _screen(unsettled: DataFrame, nodes: DataFrame, n_probes: int, jaccard: Jacc
         F.min(F.length("signature.bitmap")).alias("width"),
     )
     filled = tiles.where((F.size("probes") > 0) & (F.size("members") > 0)).select("probes", "members", "width")
-    return filled.mapInArrow(jaccard.screen, "left long, right long").distinct()
+    columns = "probe long, target long, partner long, promise double, withheld boolean"
+    withheld = F.bool_or("withheld") | (F.min("partner") < F.max("partner"))
+    best = filled.mapInArrow(jaccard.screen, columns).groupBy("probe", "target").agg(
+        F.max_by("partner", "promise").alias("partner"), withheld.alias("withheld")
+    )
+    ends = F.sort_array(F.array([F.struct(_draw(end), F.col(end).alias("node")) for end in ("probe", "partner")]))
+    return best.select("probe", "withheld", ends[1]["node"].alias("left"), ends[0]["node"].alias("right"))
 
 
 def _verify(pairs: DataFrame, nodes: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The similar pairs. A probe's text is joined last, when its pairs are heavy enough for Spark to split them."""
-    ends = F.sort_array(F.array([F.struct(_draw(side), F.col(side).alias("node")) for side in ("left", "right")]))
-    pairs = pairs.select(ends[1]["node"].alias("left"), ends[0]["node"].alias("right"))
+    pairs = pairs.select("left", "right").distinct()
     for side in ("left", "right"):
         pairs = pairs.join(nodes.selectExpr(f"node AS {side}", f"text AS {side}_text"), side)
     return pairs.mapInArrow(jaccard.verify, "left long, right long")
 
 
+def _remaining(unsettled: DataFrame, misled: DataFrame, n_probes: int, folder: Location) -> DataFrame:
+    """The members for the next wave. A probe leaves, unless it was ``misled`` and has to be exhaustive."""
+    marked = unsettled.join(misled.withColumn("misled", F.lit(True)), "node", "left")
+    repeats = F.col("is_probe") & F.isnotnull("misled")
+    open_cells = store(marked.where(repeats | (F.col("strays") > n_probes)).select("cell").distinct(), folder)
+    staying = marked.where(~F.col("is_probe") | repeats).withColumn("exhaustive", F.col("exhaustive") | repeats)
+    return store(staying.join(open_cells, "cell", "left_semi"), folder)
+
+
 def _draw(node: str) -> Column:
     """A fixed number from 0 to 1 for each node. Low ones are the first to become probes."""
     return F.shiftrightunsigned(F.xxhash64(node), 11) / 2.0**53

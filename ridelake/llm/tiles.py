@@ -55,9 +55,10 @@ class Jaccard:
             yield pa.record_batch([*batch.columns, *signature], [*batch.column_names, "size", "band", "bitmap"])
 
     def screen(self, batches: Batches) -> Batches:
-        """For each tile of ``probes`` and ``members``, the pairs of two components that may be similar.
+        """For each ``probe`` of a tile, its most promising ``partner`` in each other component, the ``target``.
 
-        A tile's ``width`` is the number of bytes in its narrowest bitmap.
+        ``withheld`` tells that further members of the target may be similar. For an ``exhaustive`` probe, every
+        member is a target of its own. A tile's ``width`` is the number of bytes in its narrowest bitmap.
         """
         for batch in batches:
             for width in batch["width"].unique().to_pylist():
@@ -84,8 +85,10 @@ class Jaccard:
             differing = np.bitwise_count(probes.bitmaps[probe] ^ members.bitmaps[member]).sum(axis=1, dtype=np.int64)
             most_overlap = np.minimum((sum(sizes) - differing) // 2, np.minimum(*sizes))
             passed = self.is_enough(most_overlap, sum(sizes)) & (probes.components[probe] != members.components[member])
-            nodes = probes.nodes.values[probe[passed]], members.nodes.values[member[passed]]
-            yield pa.record_batch({"left": np.minimum(*nodes), "right": np.maximum(*nodes)})
+            probe, member, promise = probe[passed], member[passed], most_overlap[passed] / sum(sizes)[passed]
+            partner = members.nodes.values[member]
+            target = np.where(probes.exhaustive[probe], partner, members.components[member])
+            yield _best_partners(probes.nodes.values[probe], target, partner, promise)
 
 
 class _Blocks:
@@ -95,6 +98,7 @@ class _Blocks:
         signatures = blocks.flatten()
         self.nodes = Ragged.of(blocks.value_lengths().to_numpy(), signatures.field("node").to_numpy())
         self.components, self.sizes = (signatures.field(name).to_numpy() for name in ("component", "size"))
+        self.exhaustive = signatures.field("exhaustive").to_numpy(zero_copy_only=False)
         bitmaps = signatures.field("bitmap").to_numpy(zero_copy_only=False)
         layers = Ragged.of(
             [len(bitmap) // (8 * n_words) for bitmap in bitmaps],
@@ -103,6 +107,16 @@ class _Blocks:
         self.bitmaps = np.bitwise_xor.reduceat(layers.values, layers.offsets[:-1])
 
 
+def _best_partners(probe: np.ndarray, target: np.ndarray, partner: np.ndarray, promise: np.ndarray) -> pa.RecordBatch:
+    order = np.lexsort((-promise, target, probe))
+    is_best = np.ones(len(order), bool)
+    is_best[1:] = (np.diff(probe[order]) != 0) | (np.diff(target[order]) != 0)
+    starts = np.flatnonzero(is_best)
+    withheld = np.minimum.reduceat(partner[order], starts) < np.maximum.reduceat(partner[order], starts)
+    pairs = pa.record_batch({"probe": probe, "target": target, "partner": partner, "promise": promise})
+    return pairs.take(order[starts]).append_column("withheld", pa.array(withheld))
+
+
 def _bitmaps(sets: Ragged) -> Ragged:
     """The bytes of each set's bitmap. Its width is a power of two that grows with the set."""
     widths = 1 << np.ceil(np.log2(np.maximum(sets.lengths * _BITS_PER_SHINGLE, 64))).astype(np.int64)

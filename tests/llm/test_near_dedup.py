@@ -7,13 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ridelake.llm import buckets, linking, near_dedup
+from ridelake.llm import buckets, linking, near_dedup, tiles
 from ridelake.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from ridelake.llm.queries import near_duplicate_groups, read_corpus_table
+from ridelake.llm.ragged import Ragged
 from ridelake.llm.shingles import word_shingles
 from ridelake.llm.steps import store
 from ridelake.llm.tiles import Jaccard
 from ridelake.llm.union_find import connected_components
+from ridelake.sources.location import OwnFolder
 from tests.llm.support import (
     assert_clashing_columns_kept,
     assert_matches_definition,
@@ -75,6 +77,23 @@ def test_crowded_groups_near_the_threshold_with_tiny_tiles_and_no_frequency_orde
     assert 20 < len(set(component.values())) < 300
 
 
+def test_no_link_is_lost_when_the_bitmaps_tell_nothing(spark):
+    road = words("winding road", 400)
+    texts = [" ".join(road[start : start + 154]) for start in [*range(0, 40, 2), *range(59, 240, 21)]]
+
+    def blank_bitmaps(sets):
+        return Ragged.of([8] * len(sets.lengths), np.zeros(8 * len(sets.lengths), np.uint8))
+
+    with (
+        patch.object(tiles, "_bitmaps", blank_bitmaps),
+        patch.object(linking, "_remaining", wraps=linking._remaining) as remaining,
+        patch.object(OwnFolder, "remove"),
+    ):
+        component = assert_equals_all_pairs(spark, texts)
+        assert any(not call.args[1].isEmpty() for call in remaining.call_args_list)
+    assert set(component.values()) == {0}
+
+
 def test_a_large_group_of_near_copies_costs_few_exact_comparisons(spark):
     texts = [f"{prose('copied', 150)} tail{number}" for number in range(3000)] + [prose("copied", 150)] * 3000
     verify, compared = linking._verify, []
@@ -94,13 +113,14 @@ def test_bitmaps_rule_out_most_dissimilar_pairs_and_no_similar_one():
     jaccard, base = Jaccard.at_least(0.75, partial(word_shingles, width=1)), words("bitmaps", 400)
     spans = [(start, start + length) for start in range(0, 200, 9) for length in (150, 170, 171, 200)]
     batch = pa.record_batch({"node": range(len(spans)), "text": [" ".join(base[start:end]) for start, end in spans]})
-    signed = next(jaccard.sign([batch.append_column("component", batch["node"])])).to_struct_array()
+    batch = batch.append_column("component", batch["node"]).append_column("exhaustive", pa.repeat(False, len(batch)))
+    signed = next(jaccard.sign([batch])).to_struct_array()
     block = pa.ListArray.from_arrays([0, len(signed)], signed)
 
     tile = pa.record_batch({"probes": block, "members": block, "width": [64]})
     passed = pa.Table.from_batches(jaccard.screen([tile]))
 
-    proposed = set(zip(passed["left"].to_pylist(), passed["right"].to_pylist()))
+    proposed = {tuple(sorted(pair)) for pair in zip(passed["probe"].to_pylist(), passed["partner"].to_pylist())}
     sets = [set(base[start:end]) for start, end in spans]
     index = {(i, j): len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for j in range(len(sets)) for i in range(j)}
     assert {pair for pair in index if index[pair] >= 0.75} <= proposed
