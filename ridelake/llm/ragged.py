@@ -52,9 +52,11 @@ def slices(batches: Batches, max_bytes: int, *texts: str) -> Batches:
 
     A longer text is never cut; it just makes its slice larger.
     """
+    _release_unused_memory()
     for batch in batches:
         sizes = sum(pc.binary_length(batch[text]).to_numpy().astype(np.int64) for text in texts)
         yield from (batch[span] for span in spans(sizes, max_bytes))
+    _release_unused_memory()
 
 
 def spans(sizes: np.ndarray, limit: int) -> list[slice]:
@@ -69,3 +71,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values *= np.uint64(0xD6E8FEB86659FD93)
     values ^= values >> np.uint64(32)
     return values
+
+
+def _release_unused_memory() -> None:
+    """Arrow and NumPy each hold on to what they have freed, which adds up in a worker that runs task after task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -10,6 +10,7 @@ _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Most columns are hashes, for which a dictionary would be built only to be thrown away.
     "parquet.enable.dictionary": "false",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting where one side's partitions turn out to be no larger than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
