@@ -4,6 +4,10 @@ Documents and benchmark items are reduced to templates, and all windows of a doc
 hash-joined with those of the items. Windows that match at one distance form an *alignment*, which binds
 the item's slot values to the document's. It counts if it is *consistent*: each value of the item has one
 replacement, and different names stay different. Otherwise only its windows without any change count.
+
+A stock phrase can stand in thousands of items and in a large part of the corpus. Its windows are therefore
+only *supporting*: they are paired with an item once the document has matched one of its other windows. That
+loses nothing, because an item has supporting windows only if these together are too short to count as a leak.
 """
 
 from dataclasses import dataclass
@@ -14,9 +18,14 @@ from pyspark.sql import functions as F
 from ridelake.llm.documents import document_key, keyed, whole_text
 from ridelake.llm.steps import store
 from ridelake.llm.templates import NAME, is_placeholder, with_template
+from ridelake.operators.joins import lookup
+from ridelake.sources.location import Location
+from ridelake.sources.scratch import scratch_folder
 
 _SPELLING = ["item_id", "spelling", "item_tokens", "width"]
 _INDEX_ROW_BYTES = 128
+# A window in more spellings than this is a stock phrase. The number affects only speed.
+_MAX_SPELLINGS = 16
 
 
 @dataclass(frozen=True)
@@ -61,12 +70,18 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One stored row per contaminated ``document``."""
-    tokens = _accepted_tokens(_matching_windows(documents, store(_item_windows(benchmark, matching)), matching))
+    with scratch_folder(documents.sparkSession) as work:
+        index = store(_with_roles(store(_item_windows(benchmark, matching), work), matching), work)
+        return store(_covered_items(_accepted_tokens(_matching_windows(documents, index, matching, work)), matching))
+
+
+def _covered_items(tokens: DataFrame, matching: Matching) -> DataFrame:
+    """Per ``document``, the items of which enough tokens are covered."""
     covered = tokens.groupBy("document", *_SPELLING).agg(
         F.size(F.collect_set("token")).alias("covered"),
         F.size(F.collect_set(F.when(F.col("unchanged"), F.col("token")))).alias("unchanged"),
     )
-    needed = F.least(F.lit(matching.min_tokens), "item_tokens")
+    needed = _needed_tokens(matching)
     items = (
         covered.where(F.col("covered") >= needed)
         .groupBy("document", "item_id")
@@ -75,15 +90,17 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
             F.bool_and(F.col("unchanged") < needed).alias("reparameterised"),
         )
     )
-    return store(
-        items.groupBy("document").agg(
-            F.sort_array(F.collect_list("item_id")).alias("item_ids"),
-            F.max("coverage").alias("coverage"),
-            F.bool_or("reparameterised").alias("reparameterised"),
-        )
+    return items.groupBy("document").agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+        F.max("coverage").alias("coverage"),
+        F.bool_or("reparameterised").alias("reparameterised"),
     )
 
 
+def _needed_tokens(matching: Matching) -> Column:
+    return F.least(F.lit(matching.min_tokens), "item_tokens")
+
+
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of the items with their ``slots``. An item that is shorter than a window is one window.
 
@@ -105,6 +122,16 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return telling.select("window", *_SPELLING, F.col("start").alias("item_start"), "slots")
 
 
+def _with_roles(index: DataFrame, matching: Matching) -> DataFrame:
+    """Mark the stock windows of an item as ``supporting``, unless they alone could make a document contaminated."""
+    sharing = index.groupBy("window").agg((F.count_distinct("spelling") > _MAX_SPELLINGS).alias("stock"))
+    marked = lookup(index, sharing, "window")
+    stock_starts = F.collect_set(F.when(F.col("stock"), F.col("item_start")))
+    reach = marked.groupBy("spelling", "width").agg(F.size(_tokens_from(stock_starts)).alias("stock_tokens"))
+    supporting = F.col("stock") & (F.col("stock_tokens") < _needed_tokens(matching))
+    return lookup(marked, reach.drop("width"), "spelling").select(*index.columns, supporting.alias("supporting"))
+
+
 def _windows(templates: DataFrame, max_width: int) -> DataFrame:
     """A row for each run of ``width`` tokens, with its ``start`` and the hash of its template as ``window``."""
     last_start = F.size("template") - F.col("width")
@@ -113,15 +140,18 @@ def _windows(templates: DataFrame, max_width: int) -> DataFrame:
     return started.withColumn("window", F.xxhash64(*entries))
 
 
-def _matching_windows(documents: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
-    """The pairs of equal windows, with the document's tokens there as ``fillers``."""
+def _matching_windows(documents: DataFrame, index: DataFrame, matching: Matching, work: Location) -> DataFrame:
+    """The pairs of equal windows that can matter, with the document's tokens there as ``fillers``."""
     index_bytes = F.sum(F.octet_length(F.to_json("slots")) + _INDEX_ROW_BYTES)
     widths, size = index.agg(F.collect_set("width"), F.coalesce(index_bytes, F.lit(0))).first()
     templates = with_template(documents.select(document_key(), whole_text().alias("text")))
     windows = _windows(templates.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))), matching.window)
     fillers = F.slice("values", F.col("start") + 1, F.col("width")).alias("fillers")
     items = F.broadcast(index) if size <= matching.max_broadcast_bytes else index
-    return windows.select("document", "window", "start", fillers).join(items, "window")
+    hits = store(windows.select("document", "window", "start", fillers).join(items, "window", "left_semi"), work)
+    leading = hits.join(items.where(~F.col("supporting")), "window")
+    wanted = leading.select("document", "spelling").distinct().join(items.where("supporting"), "spelling")
+    return leading.unionByName(wanted.join(hits, ["document", "window"]))
 
 
 def _accepted_tokens(matches: DataFrame) -> DataFrame:

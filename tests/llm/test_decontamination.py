@@ -1,5 +1,8 @@
+from unittest.mock import patch
+
 import pytest
 
+from ridelake.llm import decontamination
 from ridelake.llm.decontamination import Matching, drop_contaminated, find_contamination
 from ridelake.llm.queries import benchmark_contamination, read_corpus_table
 from ridelake.llm.templates import with_template
@@ -49,6 +52,25 @@ def test_copies_and_consistent_changes_are_caught_and_nothing_else(spark, max_br
     assert_same_rows(found.drop("coverage"), expected)
 
 
+def test_a_stock_phrase_counts_without_pairing_all_its_items_and_documents(spark):
+    opening, preamble = prose("opening", 10), prose("preamble", 13)
+    items = [(n, f"{opening} {prose(n, 20)}") for n in range(200)]
+    items += [(n, f"{preamble} {prose(n, 20)}") for n in range(200, 220)]
+    rows = [(n, f"{opening} {prose(f'clean {n}', 20)}") for n in range(200)]
+    rows += [(200, f"{opening} {prose(7, 3)}"), (201, f"{opening} {prose(7, 2)}"), (202, preamble)]
+    accept, paired = decontamination._accepted_tokens, []
+
+    def counting(matches):
+        paired.append(matches.count())
+        return accept(matches)
+
+    with patch.object(decontamination, "_accepted_tokens", counting):
+        found = find_contamination(corpus(spark, rows), table(spark, ITEMS, items))
+
+    assert_same_rows(found.where("contaminated").select("doc_id", "item_ids"), [(200, [7]), (202, [*range(200, 220)])])
+    assert sum(paired) < len(rows)
+
+
 def test_odd_rows_and_columns(spark):
     long = f"{prose('long', 200_000)} {'1,' * 50_000} {PASSAGE}"
     rows = [(1, None), (2, ""), (3, long), (None, PASSAGE), (None, "clean"), (4, PASSAGE), (4, PASSAGE), (4, "7 km")]
