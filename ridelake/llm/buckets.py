@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.ragged import Batches, Ragged, slices
+from ridelake.llm.ragged import Batches, Ragged, scramble, slices
 from ridelake.llm.steps import store
 from ridelake.operators.joins import lookup
 from ridelake.sources.location import Location
@@ -54,14 +54,27 @@ def _post(batches: Batches, keys_of: KeysOf, n_slots: int, slice_bytes: int) ->
     Postings that share a key within the delivery need no other to prove it, and go together to a salted slot.
     """
     for postings in _deliveries(slices(batches, slice_bytes, "text"), keys_of):
-        keys = pd.factorize(postings["key"])[0]
-        # Keys are numbered in order of appearance, so a key's first posting raises the running maximum.
-        firsts, shared = postings[np.diff(np.maximum.accumulate(keys), prepend=-1) > 0], _shared(postings, keys)
-        slots = np.concatenate([firsts["key"], shared["key"] ^ postings["handle"].sum()]) % n_slots
-        slots = slots.astype(np.min_scalar_type(n_slots))
-        used, counts = np.unique(slots, return_counts=True)
-        packed = Ragged.of(counts, np.concatenate([firsts, shared]).take(np.argsort(slots, kind="stable")))
-        yield pa.record_batch({"slot": used.astype(np.int64), "postings": packed.to_binary()})
+        postings, addresses = _by_address(postings)
+        slots = (addresses * n_slots >> 32).view(np.int64)
+        is_first = np.ones(len(postings), bool)
+        np.not_equal(postings["key"][1:], postings["key"][:-1], out=is_first[1:])
+        shared, salt = _shared(postings, np.cumsum(is_first)), postings["handle"].sum() % n_slots
+        for places, shift in ((np.flatnonzero(is_first), 0), (shared, salt)):
+            starts = np.flatnonzero(np.diff(slots.take(places), prepend=-1))
+            packed = Ragged(np.append(starts, len(places)), postings.take(places))
+            yield pa.record_batch({"slot": (slots[places[starts]] + shift) % n_slots, "postings": packed.to_binary()})
+
+
+def _by_address(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The postings in the order of a hash of their keys, and the top 32 bits of that hash.
+
+    A place rides in the hash's low bits, because sorting numbers is much faster than sorting indices. Should two
+    keys agree in the other bits, their runs may be interleaved, which only sends their slot a few postings more.
+    """
+    place_mask = np.uint64((1 << len(postings).bit_length()) - 1)
+    ordered = scramble(postings["key"].astype(np.uint64)) & ~place_mask | np.arange(len(postings), dtype=np.uint64)
+    ordered.sort()
+    return postings.take((ordered & place_mask).view(np.int64)), ordered >> 32
 
 
 def _deliveries(batches: Batches, keys_of: KeysOf) -> Iterator[np.ndarray]:
@@ -81,12 +94,12 @@ def _deliveries(batches: Batches, keys_of: KeysOf) -> Iterator[np.ndarray]:
 
 def _open_slot(slot: pa.Table) -> pa.Table:
     postings = np.frombuffer(b"".join(slot["postings"].to_pylist()), _POSTING)
-    shared = _shared(postings, pd.factorize(postings["key"])[0])
+    shared = postings.take(_shared(postings, pd.factorize(postings["key"])[0]))
     return pa.table({"key": shared["key"], "handle": shared["handle"]})
 
 
 def _shared(postings: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The distinct postings whose key comes with more than one handle. ``keys`` numbers their keys."""
-    repeated = postings[np.bincount(keys)[keys] > 1]
-    distinct = repeated[~pd.DataFrame(repeated).duplicated().to_numpy(bool)]
-    return distinct[pd.Index(distinct["key"]).duplicated(keep=False)]
+    """The places of the distinct postings whose key comes with more than one handle. ``keys`` numbers their keys."""
+    repeated = np.flatnonzero(np.bincount(keys).take(keys) > 1)
+    distinct = repeated[~pd.DataFrame(postings.take(repeated)).duplicated().to_numpy(bool)]
+    return distinct[pd.Index(postings["key"][distinct]).duplicated(keep=False)]

@@ -46,7 +46,8 @@ class MinHash:
 
     def band_keys(self, lines: pa.Array) -> Ragged:
         """One hash per band for each line that has shingles."""
-        shingles = character_shingles(lines, self.width)
+        # Shingles that collide only make lines look more alike, so 32 bits are enough to propose candidates.
+        shingles = character_shingles(lines, self.width, np.uint32)
         signatures = self._signatures(shingles)
         keys = np.arange(self.bands, dtype=np.uint64) << np.uint64(32)
         for row in range(self.rows):
@@ -56,16 +57,17 @@ class MinHash:
     def _signatures(self, shingles: Ragged) -> np.ndarray:
         """The minima of each line with shingles. Empty bins borrow from others, in an order that all lines share."""
         n_bins, n_lines = self.bands * self.rows, len(shingles.lengths)
-        values, bins = shingles.values.astype(np.uint32) >> 1, (shingles.values >> 32).view(np.int64) * n_bins >> 32
-        bins += np.repeat(np.arange(n_lines) * n_bins, shingles.lengths)
+        bins = np.repeat(np.arange(n_lines) * n_bins, shingles.lengths)
+        bins += (shingles.values >> 16) * n_bins >> 16
         minima = np.full(n_lines * n_bins, _EMPTY)
-        np.minimum.at(minima, bins, values)
-        minima = minima.reshape(-1, n_bins)[shingles.lengths > 0]
-        lenders, sparse = np.random.default_rng(0), np.arange(len(minima))
-        while (sparse := sparse[minima[sparse].max(axis=1) == _EMPTY]).size:
-            own = minima[sparse]
-            minima[sparse] = np.where(own == _EMPTY, own.take(lenders.permutation(n_bins), axis=1), own)
-        return minima
+        np.minimum.at(minima, bins, shingles.values >> 1)
+        minima = minima.reshape(-1, n_bins)[shingles.lengths > 0].ravel()
+        lenders, empty = np.random.default_rng(0), np.flatnonzero(minima == _EMPTY)
+        while empty.size:
+            to_lender = lenders.permutation(n_bins) - np.arange(n_bins)
+            minima[empty] = borrowed = minima.take(empty + to_lender.take(empty - empty // n_bins * n_bins))
+            empty = empty.compress(borrowed == _EMPTY)
+        return minima.reshape(-1, n_bins)
 
 
 def deduplicate_lines(documents: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()) -> DataFrame:
@@ -115,12 +117,14 @@ def _removed_lines(documents: DataFrame, threshold: float, minhash: MinHash) ->
         linked = store(link_groups(lines, bucket_groups(postings, work), jaccard, work), work)
         copied = uses.groupBy("handle").count().where("count > 1")
         recurring = store(copied.select("handle").union(linked.select("handle")), work)
-        contested = store(with_class(sieve(uses, recurring), linked), work)
+        contested = store(with_class(sieve(uses, recurring), linked).select("class.*", "document", "place"), work)
 
+        # Both groupings sort, and Spark sorts much faster by a leading number than by a struct.
         position = F.struct(F.col("document.doc_id").isNull(), "document", "place")
-        firsts = contested.groupBy("class").agg(F.min(position).alias("first"))
-        later = lookup(contested, firsts, "class").where(position != F.col("first"))
-        return store(later.groupBy("document").agg(F.collect_set("place").alias("removed")))
+        firsts = contested.groupBy("name", "check").agg(F.min(position).alias("first"))
+        later = lookup(contested, firsts, ["name", "check"]).where(position != F.col("first"))
+        removed = later.groupBy("document.text_hash", "document").agg(F.collect_set("place").alias("removed"))
+        return store(removed.select("document", "removed"))
 
 
 def _lines(text: str) -> Column:

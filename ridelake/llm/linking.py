@@ -60,8 +60,8 @@ def link_groups(texts: DataFrame, groups: DataFrame, jaccard: Jaccard, folder: L
 
 def with_class(rows: DataFrame, linked: DataFrame) -> DataFrame:
     """Replace the rows' fingerprint by a ``class`` that copies share, and all texts of a component."""
-    alone = F.col("component").isNull()
-    name = F.struct(F.coalesce("component", "handle").alias("name"), F.when(alone, F.col("check")).alias("check"))
+    check = F.when(F.col("component").isNull(), F.col("check")).otherwise(0)
+    name = F.struct(F.coalesce("component", "handle").alias("name"), check.alias("check"))
     return rows.join(linked, FINGERPRINT, "left").withColumn("class", name).drop(*FINGERPRINT, "component")
 
 
@@ -88,12 +88,13 @@ def _nodes(texts: DataFrame, groups: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 def _cell_members(groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """In each of its groups, a node is ``at_home`` in the cell of its band and visits the next larger one."""
-    placed = groups.join(nodes, "handle").withColumn("step", F.explode(F.lit([0, 1])))
+    measured = nodes.select("handle", "node", "band", (F.length("bitmap") + _BYTES_BESIDE_BITMAP).alias("row_bytes"))
+    placed = groups.join(measured, "handle").withColumn("step", F.explode(F.lit([0, 1])))
     return placed.select(
         F.xxhash64("group", F.col("band") + F.col("step")).alias("cell"),
         "node",
         (F.col("step") == 0).alias("at_home"),
-        (F.length("bitmap") + _BYTES_BESIDE_BITMAP).alias("row_bytes"),
+        "row_bytes",
         F.lit(False).alias("exhaustive"),
     )
 

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
+_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+
 
 class Ragged(NamedTuple):
     """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -66,10 +68,11 @@ def spans(sizes: np.ndarray, limit: int) -> list[slice]:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """Map unsigned 64-bit numbers, in place and one to one, to numbers that look random."""
-    values ^= values >> np.uint64(32)
-    values *= np.uint64(0xD6E8FEB86659FD93)
-    values ^= values >> np.uint64(32)
+    """Map unsigned numbers of 32 or 64 bits, in place and one to one, to numbers that look random."""
+    half = 4 * values.itemsize
+    values ^= values >> half
+    values *= _MULTIPLIER.astype(values.dtype)
+    values ^= values >> half
     return values
 
 

@@ -1,9 +1,11 @@
 """Hashed shingles of a batch of texts, for use inside tasks.
 
-A shingle is a run of ``width`` words or characters, and stands as its 64-bit hash. A shorter text is
+A shingle is a run of ``width`` words or characters, and stands as its hash. A shorter text is
 one shingle, and a text of nothing but white space has none.
 """
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +14,7 @@ import xxhash
 from ridelake.llm.ragged import Ragged, scramble
 
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
+_PLAIN_ALPHABETS: dict[int, np.ndarray] = {}
 
 
 def word_hashes(texts: pa.Array) -> Ragged:
@@ -31,28 +34,24 @@ def word_shingles(texts: pa.Array, width: int) -> Ragged:
     return hash_runs(word_hashes(texts), width)
 
 
-def character_shingles(texts: pa.Array, width: int) -> Ragged:
+def character_shingles(texts: pa.Array, width: int, dtype: type = np.uint64) -> Ragged:
     """Shingles of each text in lower case, trimmed and with single spaces for its white space."""
     offsets, points = code_points(list(map(str.strip, texts.to_numpy(zero_copy_only=False))))
-    alphabet = np.arange(points.max(initial=0) + 1, dtype=np.uint32).view("U1")
-    # The letters are looked up in a table, which reaches only as far as these texts need it to.
-    plain = np.where(np.strings.isspace(alphabet), " ", alphabet)
-    cased = np.strings.istitle(alphabet)
-    plain[cased] = np.strings.lower(alphabet[cased])
-    items = (plain.view(np.uint32) + np.uint64(1)).take(points)
+    items = _plain_alphabet(int(points.max(initial=0)).bit_length()).take(points)
     is_space = items == ord(" ") + 1
     # No text ends in a space, so the shift carries none from one text into the next.
-    return hash_runs(Ragged(offsets, items).where(~(is_space & np.roll(is_space, 1))), width)
+    offsets, items = Ragged(offsets, items).where(~(is_space & np.roll(is_space, 1)))
+    return hash_runs(Ragged(offsets, items.astype(dtype, copy=False)), width)
 
 
 def hash_runs(items: Ragged, width: int) -> Ragged:
-    """The hash of each run of ``width`` non-zero items within a row. Shorter rows are filled up with zeros."""
+    """The hash, as wide as an item, of each run of ``width`` non-zero items in a row. Zeros fill up shorter rows."""
     lengths = items.lengths
     missing = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
     filled = np.insert(items.values, np.repeat(items.offsets[1:], missing), 0) if missing.any() else items.values
-    hashes = filled.copy()
+    hashes, radix = filled.copy(), _RADIX.astype(filled.dtype)
     for step in range(1, width):
-        hashes *= _RADIX
+        hashes *= radix
         hashes[:-step] += filled[step:]
     runs = Ragged.of(lengths + missing, scramble(hashes))
     within_row = np.ones(len(hashes), bool)
@@ -69,3 +68,14 @@ def sorted_sets(items: Ragged) -> Ragged:
     np.not_equal(ordered.values[1:], ordered.values[:-1], out=is_new[1:])
     is_new[items.offsets[:-1][items.lengths > 0]] = True
     return ordered.where(is_new)
+
+
+def _plain_alphabet(bits: int) -> np.ndarray:
+    """For each code point of up to ``bits`` bits, 1 more than that of its lower case, or of a space if it is blank."""
+    if bits not in _PLAIN_ALPHABETS:
+        alphabet = np.arange(min(1 << bits, sys.maxunicode + 1), dtype=np.uint32).view("U1")
+        plain = np.where(np.strings.isspace(alphabet), " ", alphabet)
+        cased = np.strings.istitle(alphabet)
+        plain[cased] = np.strings.lower(alphabet[cased])
+        _PLAIN_ALPHABETS[bits] = plain.view(np.uint32) + 1
+    return _PLAIN_ALPHABETS[bits]

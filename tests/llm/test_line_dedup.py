@@ -1,6 +1,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 
 from ridelake.llm.line_dedup import MinHash, deduplicate_lines, drop_duplicate_lines
 from ridelake.llm.queries import deduplicated_lines, read_corpus_table
@@ -48,6 +49,21 @@ def test_banding_has_high_recall_at_the_threshold_and_proposes_no_strangers():
     assert len(set(whole.ravel())) == whole.size
 
 
+@pytest.mark.parametrize("n_shingles", [5, 10, 30, 500, 5000])
+def test_recall_holds_for_short_and_long_lines(n_shingles):
+    lines = [prose(seed, n_shingles // 4 + 2).replace(" ", "_")[: n_shingles + 4] for seed in range(600)]
+    shortened = [line[: n_shingles * 4 // 5 + 4] for line in lines]
+    whole, cut = (MinHash().band_keys(pa.array(texts)).values.reshape(600, -1) for texts in (lines, shortened))
+    assert (whole == cut).any(axis=1).mean() > 0.99
+
+
+def test_a_line_has_the_same_bands_in_any_company():
+    alone = MinHash().band_keys(pa.array(["Café  noir"])).rows()
+    among_others = MinHash().band_keys(pa.array(["\U0010ffff 語", " ", "CAFÉ noir", prose(1, 500)])).rows()
+    assert [len(keys) for keys in among_others] == [20, 0, 20, 20]
+    assert among_others[2].tolist() == alone[0].tolist()
+
+
 def test_odd_rows_and_columns(spark):
     long, many = prose("long", 100_000), "\n".join(["again"] * 30_000)
     rows = [(None, "hello\nmine"), (1, None), (2, ""), (3, "\n \n"), (4, "Hello\n\nab\nAB\n"), (4, "Hello\n\nab\nAB\n")]
