@@ -40,13 +40,13 @@ def link_groups(texts: DataFrame, groups: DataFrame, jaccard: Jaccard, folder: L
     """
     nodes = active = store(_nodes(texts, groups, jaccard), folder)
     members = store(_cell_members(groups, nodes), folder)
-    links = texts.sparkSession.range(0).selectExpr("id AS left", "id AS right").limit(0)
-    components = links.toDF("node", "component")
+    components = _no_components(nodes)
+    links = components.toDF("left", "right")
     for wave in count():
         n_probes = _FIRST_PROBES * _PROBE_GROWTH**wave
         unsettled = store(_unsettled_cells(members, components, n_probes), folder)
         pairs = store(_screen(unsettled, active, n_probes, jaccard), folder)
-        found = store(_verify(pairs, active, jaccard), folder)
+        found = store(_verify(pairs, active, jaccard).drop("overlap"), folder)
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links, folder)
@@ -58,6 +58,22 @@ def link_groups(texts: DataFrame, groups: DataFrame, jaccard: Jaccard, folder: L
             active = store(nodes.join(members, "node", "left_semi"), folder)
 
 
+def list_links(texts: DataFrame, groups: DataFrame, jaccard: Jaccard, folder: Location) -> DataFrame:
+    """Each link between different texts of a group, once: their ``left`` and ``right`` fingerprints and ``overlap``.
+
+    This is a single wave in which every stray is an exhaustive probe, so its cost grows with the links it returns.
+    """
+    nodes = store(_nodes(texts, groups, jaccard), folder)
+    members = store(_cell_members(groups, nodes).withColumn("exhaustive", F.lit(True)), folder)
+    n_probes = nodes.count()
+    cells = store(_unsettled_cells(members, _no_components(nodes), n_probes), folder)
+    links = store(_verify(store(_screen(cells, nodes, n_probes, jaccard), folder), nodes, jaccard), folder)
+    for side in ("left", "right"):
+        named = nodes.select(F.col("node").alias(side), F.struct(*FINGERPRINT).alias("fingerprint"))
+        links = links.join(named, side).drop(side).withColumnRenamed("fingerprint", side)
+    return links
+
+
 def with_class(rows: DataFrame, linked: DataFrame) -> DataFrame:
     """Replace the rows' fingerprint by a ``class`` that copies share, and all texts of a component."""
     check = F.when(F.col("component").isNull(), F.col("check")).otherwise(0)
@@ -86,6 +102,10 @@ def _nodes(texts: DataFrame, groups: DataFrame, jaccard: Jaccard) -> DataFrame:
     return distinct.mapInArrow(jaccard.sign, columns).withColumn("node", F.monotonically_increasing_id())
 
 
+def _no_components(nodes: DataFrame) -> DataFrame:
+    return nodes.sparkSession.range(0).selectExpr("id AS node", "id AS component").limit(0)
+
+
 def _cell_members(groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """In each of its groups, a node is ``at_home`` in the cell of its band and visits the next larger one."""
     measured = nodes.select("handle", "node", "band", (F.length("bitmap") + _BYTES_BESIDE_BITMAP).alias("row_bytes"))
@@ -164,7 +184,7 @@ def _verify(pairs: DataFrame, nodes: DataFrame, jaccard: Jaccard) -> DataFrame:
     pairs = pairs.select("left", "right").distinct()
     for side in ("left", "right"):
         pairs = pairs.join(nodes.selectExpr(f"node AS {side}", f"text AS {side}_text"), side)
-    return pairs.mapInArrow(jaccard.verify, "left long, right long")
+    return pairs.mapInArrow(jaccard.verify, "left long, right long, overlap long")
 
 
 def _remaining(unsettled: DataFrame, misled: DataFrame, n_probes: int, folder: Location) -> DataFrame:

@@ -11,6 +11,7 @@ by which both prefixes are extended adds a common one, which rules out documents
 import math
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ridelake.llm.buckets import bucket_groups, shared_postings
 from ridelake.llm.documents import document_key, keep_documents, whole_text
-from ridelake.llm.linking import fingerprint, link_groups, with_class
+from ridelake.llm.linking import FINGERPRINT, fingerprint, link_groups, list_links, with_class
 from ridelake.llm.ragged import Batches, Ragged, slices
 from ridelake.llm.shingles import word_shingles
 from ridelake.llm.steps import store
@@ -38,6 +39,13 @@ _EXTENSION = Fraction(1, 16)
 _MAX_FREQUENT_SHINGLES = 2_000_000
 
 
+class SimilarityJoin(NamedTuple):
+    """The ``pairs`` of similar texts, each named by a representative, and the ``members`` that these stand for."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def find_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size`` and ``kept``.
 
@@ -58,22 +66,66 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return keep_documents(documents, _verdicts(documents, width, threshold))
 
 
-def _verdicts(documents: DataFrame, width: int, threshold: float) -> DataFrame:
-    spark = documents.sparkSession
+def join_similar(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> SimilarityJoin:
+    """All the links behind :func:`find_near_duplicates`, without expanding identical texts into their pairs.
+
+    ``members`` has for every row its ``doc_id``, the smallest id with the same text as ``representative_id``, and
+    ``n_links``, the number of other rows that it links with. ``pairs`` has for every two different texts that link
+    their representatives ``left_id`` and ``right_id``, the smaller first, their ``overlap`` and their ``similarity``.
+    The pairs of a group of near copies can be as many as its square; to de-duplicate, the components are enough.
+
+    A null, empty or blank text stands for itself and has no links. Long texts are compared whole. Null ids sort
+    last, and repeated rows link with each other. Further columns are ignored, and no rows give no rows.
+    """
     jaccard = Jaccard.at_least(threshold, partial(word_shingles, width=width))
+    with scratch_folder(documents.sparkSession) as work:
+        texts, sizes, groups = _candidates(documents, jaccard, work)
+        rows = sizes.select("document.doc_id", F.struct(*FINGERPRINT).alias("text"), "n_shingles")
+        copies = [F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.min("n_shingles").alias("size")]
+        distinct = store(rows.where("n_shingles > 0").groupBy("text").agg(*copies), work)
+        links = list_links(texts, groups, jaccard, work)
+        for side in ("left", "right"):
+            links = links.join(distinct.select(F.col("text").alias(side), F.struct("*").alias(f"{side}_end")), side)
+        links = store(links.select("left_end", "right_end", "overlap"), work)
+        return SimilarityJoin(store(_named_pairs(links)), store(_counted_members(rows, distinct, links)))
+
+
+def _named_pairs(links: DataFrame) -> DataFrame:
+    ids, overlap = F.array_sort(F.array("left_end.id", "right_end.id")), F.col("overlap")
+    similarity = overlap / (F.col("left_end.size") + F.col("right_end.size") - overlap)
+    return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), overlap, similarity.alias("similarity"))
+
+
+def _counted_members(rows: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """A row links with the other copies of its text, and with all copies of each similar text."""
+    shares = distinct.selectExpr("text", "id", "copies - 1 AS n_links")
+    for own, other in (("left_end", "right_end"), ("right_end", "left_end")):
+        shares = shares.union(links.select(f"{own}.text", f"{own}.id", f"{other}.copies"))
+    totals = shares.groupBy("text", "id").agg(F.sum("n_links").alias("n_links"))
+    return lookup(rows, totals, "text", "left").select(
+        "doc_id", F.coalesce("id", "doc_id").alias("representative_id"), F.zeroifnull("n_links").alias("n_links")
+    )
+
+
+def _candidates(documents: DataFrame, jaccard: Jaccard, work: Location) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fingerprinted texts, each row's set size, and groups such that any two similar texts share one."""
     texts = documents.select(document_key(), whole_text().alias("text")).select("*", *fingerprint("text"))
-    with scratch_folder(spark) as work:
-        census = store(_census(texts, jaccard), work)
-        sizes = census.select(F.inline("documents"))
-        n_documents, n_shingles = sizes.agg(F.count("*"), F.sum("n_shingles")).first()
-        n_postings = n_documents + int((n_shingles or 0) * (1 - threshold + _EXTENSION))
-
-        frequent = spark.sparkContext.broadcast(_frequent_shingles(census, work))
-        prefixes = partial(_prefixes, jaccard=jaccard, frequent=frequent)
-        postings = store(shared_postings(texts, prefixes, n_postings, _SLICE_BYTES), work)
-        frequent.destroy()
-
-        groups = bucket_groups(_of_possible_partners(postings, sizes, jaccard), work)
+    census = store(_census(texts, jaccard), work)
+    sizes = census.select(F.inline("documents"))
+    n_documents, n_shingles = sizes.agg(F.count("*"), F.sum("n_shingles")).first()
+    n_postings = n_documents + int((n_shingles or 0) * (1 - jaccard.threshold + _EXTENSION))
+
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_shingles(census, work))
+    prefixes = partial(_prefixes, jaccard=jaccard, frequent=frequent)
+    postings = store(shared_postings(texts, prefixes, n_postings, _SLICE_BYTES), work)
+    frequent.destroy()
+    return texts, sizes, bucket_groups(_of_possible_partners(postings, sizes, jaccard), work)
+
+
+def _verdicts(documents: DataFrame, width: int, threshold: float) -> DataFrame:
+    jaccard = Jaccard.at_least(threshold, partial(word_shingles, width=width))
+    with scratch_folder(documents.sparkSession) as work:
+        texts, sizes, groups = _candidates(documents, jaccard, work)
         classes = with_class(sizes, link_groups(texts, groups, jaccard, work))
         own_class = F.struct("class", F.when(F.col("n_shingles") == 0, F.col("document")).alias("empty_document"))
         rows = store(classes.withColumns({"class": own_class, "row_id": F.monotonically_increasing_id()}))

@@ -66,13 +66,14 @@ class Jaccard:
                 yield from self._screen_tiles(*(_Blocks(tiles[side], width // 8) for side in ("probes", "members")))
 
     def verify(self, batches: Batches) -> Batches:
-        """The pairs whose ``left_text`` and ``right_text`` are similar, by intersecting their sorted sets."""
+        """The pairs whose ``left_text`` and ``right_text`` are similar, with the ``overlap`` of their sorted sets."""
         for batch in slices(batches, _SLICE_BYTES, "left_text", "right_text"):
             texts = pa.concat_arrays([batch["left_text"], batch["right_text"]]).dictionary_encode()
-            sets = self.sets(texts.dictionary).rows()
-            pairs = ((sets[left], sets[right]) for left, right in texts.indices.to_numpy().reshape(2, -1).T.tolist())
-            similar = [self.is_enough(_overlap(one, other), len(one) + len(other)) for one, other in pairs]
-            yield batch.select(["left", "right"]).filter(pa.array(similar))
+            sets, ends = self.sets(texts.dictionary), texts.indices.to_numpy().reshape(2, -1)
+            rows = sets.rows()
+            overlaps = np.array([_overlap(rows[left], rows[right]) for left, right in ends.T.tolist()], np.int64)
+            measured = batch.select(["left", "right"]).append_column("overlap", pa.array(overlaps))
+            yield measured.filter(self.is_enough(overlaps, sets.lengths[ends].sum(axis=0)))
 
     def _screen_tiles(self, probes: "_Blocks", members: "_Blocks") -> Batches:
         tile = probes.nodes.owners()

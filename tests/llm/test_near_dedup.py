@@ -1,6 +1,8 @@
 import random
 import re
+from collections import Counter
 from functools import partial
+from itertools import combinations
 from unittest.mock import patch
 
 import numpy as np
@@ -8,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from ridelake.llm import buckets, linking, near_dedup, tiles
-from ridelake.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from ridelake.llm.near_dedup import drop_near_duplicates, find_near_duplicates, join_similar
 from ridelake.llm.queries import near_duplicate_groups, read_corpus_table
 from ridelake.llm.ragged import Ragged
 from ridelake.llm.shingles import word_shingles
@@ -109,6 +111,33 @@ def test_a_large_group_of_near_copies_costs_few_exact_comparisons(spark):
     assert 3000 <= sum(compared) < 10 * 3000
 
 
+def test_the_join_returns_every_link_and_counts_those_of_copies(spark):
+    road, long = words("road", 400), prose("long", 50_000)
+    texts = [" ".join(road[start : start + length]) for start in range(0, 150, 4) for length in (79, 104, 130)]
+    texts += [*texts[:5], *texts[:2], long, f"{long} end", "a b", "A  b", None, "", "", " "]
+    sets, first = list(map(shingle_set, texts)), [texts.index(text) for text in texts]
+    pairs, n_links = [], Counter()
+    for left, right in combinations(range(len(texts)), 2):
+        common = len(sets[left] & sets[right])
+        either = len(sets[left]) + len(sets[right]) - common
+        if common and 4 * common >= 3 * either:
+            n_links.update([left, right])
+            if (first[left], first[right]) == (left, right):
+                pairs.append((left, right, common, common / either))
+    twins = [(None, "twin"), (None, "twin"), (500, "TWIN")]
+
+    with patch.object(linking, "_BLOCK_BYTES", 1000):
+        joined = join_similar(with_clashing_columns(corpus(spark, [*enumerate(texts), *twins])))
+
+    members = [(doc_id, first[doc_id] if sets[doc_id] else doc_id, n_links[doc_id]) for doc_id in range(len(texts))]
+    assert_same_rows(joined.pairs, [*pairs, (500, None, 1, 1.0)])
+    assert_same_rows(joined.members, [*members, (None, None, 2), (None, None, 2), (500, 500, 2)])
+
+
+def test_the_join_of_no_rows_is_empty(spark):
+    assert [part.collect() for part in join_similar(corpus(spark, []))] == [[], []]
+
+
 def test_bitmaps_rule_out_most_dissimilar_pairs_and_no_similar_one():
     jaccard, base = Jaccard.at_least(0.75, partial(word_shingles, width=1)), words("bitmaps", 400)
     spans = [(start, start + length) for start in range(0, 200, 9) for length in (150, 170, 171, 200)]
