@@ -3,11 +3,17 @@
 Documents and benchmark items are reduced to templates, and all windows of a document's template are
 hash-joined with those of the items. Windows that match at one distance form an *alignment*, which binds
 the item's slot values to the document's. It counts if it is *consistent*: each value of the item has one
-replacement, and different names stay different. Otherwise only its windows without any change count.
+replacement, and different names stay different. It must also hold a few plain words, since placeholders alone
+fit any list. Otherwise only its windows without any change count.
+
+A window of nothing but placeholders is indexed twice, so that lists aren't all paired with each other: by its
+literal values, which finds it anywhere, and by its template as *extending*, which is looked up only at the place
+where an alignment of worded windows expects it. So every token of an item can be covered, changed or not.
 
 A stock phrase can stand in thousands of items and in a large part of the corpus. Its windows are therefore
 only *supporting*: they are paired with an item once the document has matched one of its other windows. That
-loses nothing, because an item has supporting windows only if these together are too short to count as a leak.
+loses nothing, because an item has supporting windows only if these and its extending ones together are too short
+to count as a leak.
 """
 
 from dataclasses import dataclass
@@ -33,7 +39,8 @@ class Matching:
     """When a document counts as containing an item.
 
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a shorter item.
-    A window needs ``min_words`` tokens that aren't placeholders, so an item with fewer matches nothing.
+    Changed values count only in an alignment with ``min_words`` tokens that aren't placeholders. An item with
+    fewer is found only with its own values, and one with fewer tokens of any kind, like "7 km", matches nothing.
     The items' windows are broadcast if they measure at most ``max_broadcast_bytes``, and shuffled otherwise.
     """
 
@@ -77,7 +84,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
 
 def _covered_items(tokens: DataFrame, matching: Matching) -> DataFrame:
     """Per ``document``, the items of which enough tokens are covered."""
-    covered = tokens.groupBy("document", *_SPELLING).agg(
+    telling = tokens.where(F.col("unchanged") | (F.col("words") >= max(matching.min_words, 1)))
+    covered = telling.groupBy("document", *_SPELLING).agg(
         F.size(F.collect_set("token")).alias("covered"),
         F.size(F.collect_set(F.when(F.col("unchanged"), F.col("token")))).alias("unchanged"),
     )
@@ -117,16 +125,26 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         ),
     )
     slots = F.filter(entries, lambda entry: is_placeholder(entry["kind"]))
-    windows = _windows(items, matching.window).withColumn("slots", slots)
-    telling = windows.where(F.col("width") - F.size("slots") >= max(matching.min_words, 1))
-    return telling.select("window", *_SPELLING, F.col("start").alias("item_start"), "slots")
+    windows = _windows(items.where(F.col("item_tokens") >= max(matching.min_words, 1)), matching.window)
+    extending = F.explode(F.when(_is_wordless(), F.lit([False, True])).otherwise(F.lit([False])))
+    indexed = windows.select("window", *_SPELLING, F.col("start").alias("item_start"), slots.alias("slots"))
+    key = F.when(_is_wordless() & ~F.col("extending"), _literal_key("slots.value")).otherwise(F.col("window"))
+    return indexed.withColumn("extending", extending).withColumn("window", key)
+
+
+def _is_wordless() -> Column:
+    return F.size("slots") == F.col("width")
+
+
+def _literal_key(values: str) -> Column:
+    return F.xxhash64("window", values)
 
 
 def _with_roles(index: DataFrame, matching: Matching) -> DataFrame:
     """Mark the stock windows of an item as ``supporting``, unless they alone could make a document contaminated."""
     sharing = index.groupBy("window").agg((F.count_distinct("spelling") > _MAX_SPELLINGS).alias("stock"))
     marked = lookup(index, sharing, "window")
-    stock_starts = F.collect_set(F.when(F.col("stock"), F.col("item_start")))
+    stock_starts = F.collect_set(F.when(F.col("stock") | F.col("extending"), F.col("item_start")))
     reach = marked.groupBy("spelling", "width").agg(F.size(_tokens_from(stock_starts)).alias("stock_tokens"))
     supporting = F.col("stock") & (F.col("stock_tokens") < _needed_tokens(matching))
     return lookup(marked, reach.drop("width"), "spelling").select(*index.columns, supporting.alias("supporting"))
@@ -149,26 +167,43 @@ def _matching_windows(documents: DataFrame, index: DataFrame, matching: Matching
     fillers = F.slice("values", F.col("start") + 1, F.col("width")).alias("fillers")
     items = F.broadcast(index) if size <= matching.max_broadcast_bytes else index
     hits = store(windows.select("document", "window", "start", fillers).join(items, "window", "left_semi"), work)
-    leading = hits.join(items.where(~F.col("supporting")), "window")
-    wanted = leading.select("document", "spelling").distinct().join(items.where("supporting"), "spelling")
-    return leading.unionByName(wanted.join(hits, ["document", "window"]))
+    probes = hits.withColumn("window", F.explode(F.array("window", _literal_key("fillers"))))
+    anywhere = items.where(~F.col("extending"))
+    leading = probes.join(anywhere.where(~F.col("supporting")), "window")
+    wanted = leading.select("document", "spelling").distinct().join(anywhere.where("supporting"), "spelling")
+    matches = leading.unionByName(wanted.join(probes, ["document", "window"]))
+    return matches.unionByName(_extensions(matches, hits, items.where("extending")))
+
+
+def _extensions(matches: DataFrame, hits: DataFrame, extending: DataFrame) -> DataFrame:
+    """The pairs of wordless windows that lie in an alignment of worded ``matches``."""
+    distance = (F.col("start") - F.col("item_start")).alias("distance")
+    alignments = matches.where(~_is_wordless()).select("document", "spelling", distance).distinct()
+    expected = alignments.join(extending, "spelling").withColumn("start", F.col("item_start") + F.col("distance"))
+    return expected.drop("distance").join(hits, ["document", "window", "start"])
 
 
 def _accepted_tokens(matches: DataFrame) -> DataFrame:
-    """Each ``token`` of an item that an alignment covers, and whether it lies in an ``unchanged`` window."""
+    """Each ``token`` of an item that an alignment covers, and whether it lies in an ``unchanged`` window.
+
+    ``words`` is the number of plain words in that alignment.
+    """
     bindings = F.transform(
         "slots", lambda slot: slot.withField("filler", F.get("fillers", slot["place"])).dropFields("place")
     )
     unchanged = F.forall(bindings, lambda binding: binding["value"] == binding["filler"])
+    slot_tokens = F.transform("slots", lambda slot: F.col("item_start") + slot["place"])
     alignments = matches.groupBy("document", *_SPELLING, F.col("start") - F.col("item_start")).agg(
         F.array_distinct(F.flatten(F.collect_set(bindings))).alias("bindings"),
         _tokens_from(F.collect_set("item_start")).alias("all_tokens"),
+        F.flatten(F.collect_set(slot_tokens)).alias("slot_tokens"),
         _tokens_from(F.collect_set(F.when(unchanged, F.col("item_start")))).alias("unchanged_tokens"),
     )
     names = F.filter("bindings", lambda binding: binding["kind"] == NAME)
     consistent = _all_differ(F.col("bindings.value")) & _all_differ(names["filler"])
     changed_tokens = F.when(consistent, F.array_except("all_tokens", "unchanged_tokens")).otherwise(F.array())
-    tokens = alignments.select("*", F.posexplode(F.concat("unchanged_tokens", changed_tokens)).alias("nth", "token"))
+    counted = alignments.withColumn("words", F.size(F.array_except("all_tokens", "slot_tokens")))
+    tokens = counted.select("*", F.posexplode(F.concat("unchanged_tokens", changed_tokens)).alias("nth", "token"))
     return tokens.withColumn("unchanged", F.col("nth") < F.size("unchanged_tokens"))
 
 

@@ -71,6 +71,64 @@ def test_a_stock_phrase_counts_without_pairing_all_its_items_and_documents(spark
     assert sum(paired) < len(rows)
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_questions_that_are_mostly_numbers_names_or_units_are_caught(spark, max_broadcast_bytes):
+    # The questions are made up for the test.
+    items = [
+        "What is the median of 3, 7, 8, 12, 15, 21, 30?",
+        "Find the mean of 12, 15, 18, 22, 30, 41, 55, 60, 72, 88.",
+        "Is Tom 3 kg, Ann 5 kg, Bob 7 kg and Eve 9 kg, Li 11 kg, Tom 13 kg enough?",
+        "2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37, 41, 43, ?",
+        "What is 17 * 23?",
+    ]
+    cases = [(text, [n], False) for n, text in enumerate(items)]
+    cases += [
+        (items[2].upper(), [2], False),
+        ("What is the median of 4, 9, 10, 13, 16, 22, 31?", [0], True),
+        ("Find the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10.", [1], True),
+        ("Is Sue 1 lb, Max 2 lb, Joe 4 lb and Kim 6 lb, Al 8 lb, Sue 10 lb enough?", [2], True),
+        ("Is Sue 1 lb, Max 2 lb, Joe 4 lb and Kim 6 lb, Al 8 lb, Ida 10 lb enough?", [], False),
+        ("Sue 1 lb, Max 2 lb, Joe 4 lb and Kim 6 lb, Al 8 lb, Sue 10 lb", [], False),
+        ("Find the mean of 1, 2, 3, 4, 5, but not of 6, 7, 8, 9, 10, 11, 12, 13, 14, 15.", [], False),
+        ("12, 15, 18, 22, 30, 41, 55, 60, 72, 88", [], False),
+        ("2, 3, 5, 7, 11, 13, 17, 19, 20, 21, 22, 23, 24, 25", [], False),
+        ("What is 18 * 24?", [], False),
+    ]
+    documents = corpus(spark, [(n, f"{prose(n, 30)} {case[0]} {prose(-n, 30)}") for n, case in enumerate(cases)])
+    benchmark = table(spark, ITEMS, list(enumerate(items)))
+
+    with settings(spark, NO_BROADCASTS):
+        found = find_contamination(documents, benchmark, Matching(max_broadcast_bytes=max_broadcast_bytes))
+
+    assert_same_rows(found, [(n, bool(ids), ids, float(bool(ids)), other) for n, (_, ids, other) in enumerate(cases)])
+
+
+def test_a_stock_phrase_before_a_list_of_numbers_is_caught(spark):
+    def question(n: int) -> str:
+        return f"Find the mean of {list(range(10 * n, 10 * n + 10))}."
+
+    benchmark = table(spark, ITEMS, [(n, question(n)) for n in range(20)])
+    documents = corpus(spark, [(1, question(3)), (2, question(99)), (3, "Find the mean of 1, 2, 3, 4, 5.")])
+    assert_same_rows(drop_contaminated(documents, benchmark).select("doc_id"), [(3,)])
+
+
+def test_lists_of_numbers_are_not_all_paired_with_each_other(spark):
+    items = [(n, f"{prose(n, 4)} {list(range(20 * n, 20 * n + 20))}") for n in range(50)]
+    numbers = str(list(range(5000, 5500)))
+    rows = [(n, numbers) for n in range(50)] + [(50, f"{items[7][1]} {numbers}")]
+    accept, paired = decontamination._accepted_tokens, []
+
+    def counting(matches):
+        paired.append(matches.count())
+        return accept(matches)
+
+    with patch.object(decontamination, "_accepted_tokens", counting):
+        found = find_contamination(corpus(spark, rows), table(spark, ITEMS, items))
+
+    assert_same_rows(found.where("contaminated").select("doc_id", "item_ids", "coverage"), [(50, [7], 1.0)])
+    assert sum(paired) < len(rows)
+
+
 def test_odd_rows_and_columns(spark):
     long = f"{prose('long', 200_000)} {'1,' * 50_000} {PASSAGE}"
     rows = [(1, None), (2, ""), (3, long), (None, PASSAGE), (None, "clean"), (4, PASSAGE), (4, PASSAGE), (4, "7 km")]
