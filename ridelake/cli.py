@@ -18,7 +18,7 @@ from ridelake.curation.repair import remove_repeated_loads
 from ridelake.curation.summaries import merge_summaries
 from ridelake.environment import DEFAULT_CONFIG_DIR, Environment, environment_names, open_environment
 from ridelake.governance.masking import export_masked
-from ridelake.governance.stored_tags import TagChange, change_tag
+from ridelake.governance.stored_tags import TagChange, change_tag, read_tagged
 from ridelake.governance.tags import ALLOWED_VALUES, PII_INFO, tag_of
 from ridelake.ingest.feeds import add_feeds, register_unknown_folders
 from ridelake.ingest.loader import FileLoader
@@ -227,7 +227,7 @@ def _tag(spark: SparkSession, args: Arguments) -> None:
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write a table, masked for a role by its tags, to a new folder."""
     layer, _, name = args.table.partition(".")
-    rows = _environment(spark, args).warehouse.table(layer, name).read_as_stored()
+    rows = read_tagged(_environment(spark, args).warehouse, layer, name)
     tags = {field.name: tag_of(field) for field in rows.schema if tag_of(field)}
     export_masked(rows, args.role, args.output, tags | dict(args.tag))
 

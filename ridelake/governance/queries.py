@@ -8,7 +8,7 @@ from ridelake.concurrency import for_each, together
 from ridelake.governance import access
 from ridelake.governance.leaks import mask_leaks
 from ridelake.governance.masking import apply_masking, as_seen_by, export_masked, tag_report
-from ridelake.governance.stored_tags import TagChange, change_tags, describe_exports
+from ridelake.governance.stored_tags import TagChange, change_tags, describe_exports, read_tagged
 from ridelake.governance.tags import NUMERIC_INFO, PII_INFO, SENSITIVITY, STRING_INFO
 from ridelake.marts.gold import CITY, PASSENGER, STANDARD_MARTS, build_gold, build_mart
 from ridelake.marts.queries import city_view, executive_view, passenger_view
@@ -74,14 +74,14 @@ def tag_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for change, reason in change_tags(warehouse, TAG_CHANGES).items():
         logger.info("the change to %s.%s is refused: %s", change.table, change.column, reason)
     for_each(spark, lambda mart: build_mart(warehouse, mart), marts)
-    tables = {TRIPS: trips} | {mart.name: mart.table(warehouse) for mart in marts}
+    layers = {TRIPS: BRONZE} | {mart.name: GOLD for mart in marts}
 
     def export(name: str) -> DataFrame:
         folder = warehouse.root / "exports" / name
-        export_masked(tables[name].read_as_stored(), "ANALYST", folder.path)
+        export_masked(read_tagged(warehouse, layers[name], name), "ANALYST", folder.path)
         return spark.read.parquet(folder.literal_glob)
 
-    return describe_exports(dict(zip(tables, for_each(spark, export, tables))))
+    return describe_exports(dict(zip(layers, for_each(spark, export, layers))))
 
 
 def mask_leak_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

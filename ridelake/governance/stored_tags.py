@@ -1,19 +1,23 @@
 """Changing the tags of stored tables.
 
-A change is kept beside the table's files and overrides the tags in them. So it rewrites no data, outlasts
-appends, refreshes and rebuilds, and reaches every export. Tables made from this one need their own tags.
+A change is a row of ``audit.tag_history``. In :func:`read_tagged`, the latest one per table, column and tag
+overrides the tag in the table's files. So it rewrites no data, outlasts appends, refreshes and rebuilds, and
+reaches every export. Tables made from this one need their own tags.
 """
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from ridelake.governance.masking import MASKS
 from ridelake.governance.tags import PII_INFO, SENSITIVITY, tag_of, tag_schema
 from ridelake.operators.bags import union_all
+from ridelake.operators.latest import greatest_rows
+from ridelake.schemas import AUDIT, TAG_HISTORY
 from ridelake.sources.warehouse import Warehouse
 
 
@@ -35,7 +39,13 @@ def change_tag(warehouse: Warehouse, change: TagChange) -> None:
     if (column := columns.get(change.column.lower())) is None:
         raise ValueError(f"{change.layer}.{change.table} has no column {change.column!r}")
     tagged = tag_schema(schema, change.tag, {} if change.value is None else {column: change.value})
-    table.annotate(column, change.tag, tag_of(tagged[column], change.tag))
+    table.begin_write()
+    history = warehouse.table(AUDIT, TAG_HISTORY)
+    history.reserve()
+    entry = (change.layer.lower(), change.table.lower(), column.lower(), change.tag, tag_of(tagged[column], change.tag))
+    next_id = F.coalesce(F.max("change_id"), F.lit(0)) + 1
+    row = history.read().agg(next_id, *(F.lit(text).cast("string") for text in entry))
+    history.append(row.toDF(*history.schema.names))
 
 
 def change_tags(warehouse: Warehouse, changes: Iterable[TagChange]) -> dict[TagChange, str]:
@@ -49,6 +59,31 @@ def change_tags(warehouse: Warehouse, changes: Iterable[TagChange]) -> dict[TagC
     return refused
 
 
+def read_tagged(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
+    """All rows of a stored table, with its current tags. Changes to columns that it no longer has are ignored."""
+    table = warehouse.table(layer, name)
+    rows = table.read_as_stored()
+    if not (changes := _latest_changes(warehouse, layer, name)):
+        return rows
+    schema = StructType([_retagged(field, changes.get(field.name.lower(), {})) for field in rows.schema])
+    return replace(table, schema=schema).read()
+
+
+def _latest_changes(warehouse: Warehouse, layer: str, name: str) -> dict[str, dict[str, str | None]]:
+    """Per column of a table, in lower case, the latest value of each changed tag."""
+    history, changes = warehouse.table(AUDIT, TAG_HISTORY), {}
+    if history.exists():
+        own = history.read().where((F.col("layer") == layer.lower()) & (F.col("table_name") == name.lower()))
+        for row in greatest_rows(own, ["column_name", "tag"], ["change_id"]).collect():
+            changes.setdefault(row.column_name, {})[row.tag] = row.value
+    return changes
+
+
+def _retagged(field: StructField, changes: Mapping[str, str | None]) -> StructField:
+    metadata = {tag: value for tag, value in {**field.metadata, **changes}.items() if value is not None}
+    return StructField(field.name, field.dataType, metadata=metadata)
+
+
 def describe_exports(exports: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of exports as read back: its tags, its values, and how many of those look like a mask."""
     return union_all(

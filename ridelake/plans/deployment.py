@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ridelake.concurrency import for_each
 from ridelake.environment import DEFAULT_CONFIG_DIR, Environment, open_environment
 from ridelake.functions.measures import or_zero
+from ridelake.governance.stored_tags import read_tagged
 from ridelake.governance.tags import tag_of
 from ridelake.operators.bags import count_copies, union_all
 from ridelake.plans.promotion import promote
 from ridelake.schemas import AUDIT, AUDIT_SCHEMAS, BRONZE, BRONZE_SCHEMAS, LAYERS, LOADER_SCHEMAS
 from ridelake.sources.location import Location
-from ridelake.sources.table import Table
 from ridelake.sources.warehouse import Warehouse
 from ridelake.streaming.gold import refresh_gold
 from ridelake.streaming.silver import refresh_silver
@@ -68,9 +68,9 @@ def build_silver(warehouse: Warehouse) -> None:
 
 
 def stored_tables(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
-    """The tables of a layer, with the columns and tags found in storage."""
-    tables = {name: warehouse.table(layer, name) for name in warehouse.table_names(layer)}
-    return dict(zip(tables, for_each(warehouse.spark, Table.read_as_stored, tables.values())))
+    """The tables of a layer, with the columns found in storage and their current tags."""
+    names = warehouse.table_names(layer)
+    return dict(zip(names, for_each(warehouse.spark, lambda name: read_tagged(warehouse, layer, name), names)))
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

@@ -32,6 +32,7 @@ LOAD_CLAIMS = "load_claims"
 REJECTED_RECORDS = "rejected_records"
 RELOADED_RECORDS = "reloaded_records"
 QUALITY_REPORT = "quality_report"
+TAG_HISTORY = "tag_history"
 
 STAGED_FILES = "staged_files"
 RECORD_REPAIRS = "record_repairs"
@@ -247,6 +248,11 @@ LOADER_SCHEMAS = {
     ),
 }
 
+# The audit table that the first change of a tag adds. Deployments leave it alone, even when they replace tables.
+GOVERNANCE_SCHEMAS = {
+    TAG_HISTORY: _schema(change_id=_LONG, layer=_TEXT, table_name=_TEXT, column_name=_TEXT, tag=_TEXT, value=_TEXT),
+}
+
 # Everything that a snapshot of a warehouse may hold.
 SNAPSHOT_SCHEMAS = {
     **BRONZE_SCHEMAS,

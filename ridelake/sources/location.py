@@ -1,9 +1,7 @@
 """A file or folder on any file system that the Spark session can reach."""
 
 import re
-from contextlib import closing
 from functools import cached_property
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -63,17 +61,6 @@ class Location:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def read_text(self) -> str:
-        with closing(self._file_system.open(self._path)) as source:
-            return bytes(source.readAllBytes()).decode()
-
-    def write_text(self, text: str) -> None:
-        """Create a small file, whole or not at all."""
-        unfinished = Location(self.spark, f"{self.path}.{uuid4().hex}")
-        with closing(self._file_system.create(unfinished._path, False)) as sink:
-            sink.write(text.encode())
-        unfinished.rename(self)
-
     def _hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

@@ -13,6 +13,7 @@ from ridelake.schemas import (
     BRONZE,
     BRONZE_SCHEMAS,
     CURATED_SCHEMAS,
+    GOVERNANCE_SCHEMAS,
     LAYERS,
     LOADER_SCHEMAS,
     SILVER,
@@ -70,4 +71,4 @@ class Warehouse:
     def _declared_schemas(self, layer: str) -> Mapping[str, StructType]:
         if layer == SILVER:
             return CURATED_SCHEMAS | {mirror_name(name): schema for name, schema in self.bronze_schemas.items()}
-        return {BRONZE: self.bronze_schemas, AUDIT: AUDIT_SCHEMAS | LOADER_SCHEMAS}.get(layer, {})
+        return {BRONZE: self.bronze_schemas, AUDIT: AUDIT_SCHEMAS | LOADER_SCHEMAS | GOVERNANCE_SCHEMAS}.get(layer, {})

@@ -4,10 +4,11 @@ import pytest
 
 from ridelake.governance.leaks import mask_leaks
 from ridelake.governance.masking import TagMismatchWarning, apply_masking, export_masked, register_sql_masks
-from ridelake.governance.stored_tags import TagChange, change_tags
+from ridelake.governance.stored_tags import TagChange, change_tags, read_tagged
 from ridelake.governance.tags import NUMERIC_INFO, PII_INFO, SENSITIVITY, STRING_INFO, tag_columns
 from ridelake.marts.gold import CITY, EXECUTIVE, PASSENGER, STANDARD_MARTS, build_gold
-from ridelake.schemas import BRONZE, TRIPS
+from ridelake.plans.deployment import create_tables, stored_tables
+from ridelake.schemas import AUDIT, BRONZE, GOLD, TAG_HISTORY, TRIPS
 from ridelake.sources.snapshot import sandbox
 from tests.support import assert_same_rows, data_files, frame
 from tests.tiny import TINY_TABLES
@@ -91,10 +92,30 @@ def test_changed_tags_outlast_all_writes_and_touch_no_data(spark, warehouse):
     assert [change[2:] for change in refused] == faulty and data_files(trips) == files
     for write in (lambda _: None, trips.append, trips.overwrite, lambda _: trips.rewrite(trips.read)):
         write(rows)
-        tags = {field.name: field.metadata for field in trips.read_as_stored().schema if field.metadata}
+        tags = {field.name: field.metadata for field in read_tagged(warehouse, BRONZE, TRIPS).schema if field.metadata}
         assert tags == {"fare_amount": {PII_INFO: NUMERIC_INFO}, "date": {SENSITIVITY: "any"}}
 
 
+def test_tag_changes_are_audit_rows_and_the_latest_counts(spark, warehouse, tmp_path):
+    for layer in (BRONZE, GOLD):
+        warehouse.table(layer, TRIPS).append(frame(spark, TRIPS, TINY_TABLES[TRIPS]))
+    changes = [
+        TagChange(BRONZE, TRIPS, "fare_amount", PII_INFO, STRING_INFO),
+        TagChange(BRONZE, TRIPS, "fare_amount", PII_INFO, NUMERIC_INFO),
+        TagChange(GOLD, TRIPS, "fare_amount", PII_INFO, STRING_INFO),
+        TagChange(GOLD, TRIPS, "fare_amount", SENSITIVITY, "any"),
+        TagChange(GOLD, TRIPS, "fare_amount", PII_INFO, None),
+    ]
+
+    assert not change_tags(warehouse, [change._replace(table=TRIPS.upper()) for change in changes])
+    create_tables(warehouse, replace=True)
+
+    assert not list(tmp_path.rglob("*.json"))
+    assert_same_rows(warehouse.read(AUDIT, TAG_HISTORY), [(n, *change) for n, change in enumerate(changes, 1)])
+    tags = [stored_tables(warehouse, layer)[TRIPS].schema["fare_amount"].metadata for layer in (BRONZE, GOLD)]
+    assert tags == [{PII_INFO: NUMERIC_INFO}, {SENSITIVITY: "any"}]
+
+
 def test_leaks_are_found_and_vanish_once_their_source_is_tagged(spark, tiny_snapshot):
     warehouse = sandbox(spark, tiny_snapshot, silver=TINY_TABLES)
     build_gold(warehouse)
