@@ -44,14 +44,15 @@ def link_groups(texts: DataFrame, groups: DataFrame, jaccard: Jaccard, folder: L
     links = components.toDF("left", "right")
     for wave in count():
         n_probes = _FIRST_PROBES * _PROBE_GROWTH**wave
-        unsettled = store(_unsettled_cells(members, components, n_probes), folder)
+        unsettled = store(_unsettled_cells(members, n_probes), folder)
         pairs = store(_screen(unsettled, active, n_probes, jaccard), folder)
         found = store(_verify(pairs, active, jaccard).drop("overlap"), folder)
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(links, folder)
         misled = pairs.where("withheld").join(found, ["left", "right"], "left_anti").selectExpr("probe AS node")
-        members = _remaining(unsettled, store(misled.distinct(), folder), n_probes, folder).select(members.columns)
+        remaining = _remaining(unsettled, misled, n_probes, folder)
+        members = store(_relabelled(remaining, components).select(members.columns), folder)
         if members.isEmpty():
             return nodes.join(components, "node").select(*FINGERPRINT, "component")
         if wave == 0:
@@ -66,7 +67,7 @@ def list_links(texts: DataFrame, groups: DataFrame, jaccard: Jaccard, folder: Lo
     nodes = store(_nodes(texts, groups, jaccard), folder)
     members = store(_cell_members(groups, nodes).withColumn("exhaustive", F.lit(True)), folder)
     n_probes = nodes.count()
-    cells = store(_unsettled_cells(members, _no_components(nodes), n_probes), folder)
+    cells = store(_unsettled_cells(members, n_probes), folder)
     links = store(_verify(store(_screen(cells, nodes, n_probes, jaccard), folder), nodes, jaccard), folder)
     for side in ("left", "right"):
         named = nodes.select(F.col("node").alias(side), F.struct(*FINGERPRINT).alias("fingerprint"))
@@ -107,7 +108,10 @@ def _no_components(nodes: DataFrame) -> DataFrame:
 
 
 def _cell_members(groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """In each of its groups, a node is ``at_home`` in the cell of its band and visits the next larger one."""
+    """In each of its groups, a node is ``at_home`` in the cell of its band and visits the next larger one.
+
+    At first, every node is a ``component`` of its own.
+    """
     measured = nodes.select("handle", "node", "band", (F.length("bitmap") + _BYTES_BESIDE_BITMAP).alias("row_bytes"))
     placed = groups.join(measured, "handle").withColumn("step", F.explode(F.lit([0, 1])))
     return placed.select(
@@ -116,14 +120,13 @@ def _cell_members(groups: DataFrame, nodes: DataFrame) -> DataFrame:
         (F.col("step") == 0).alias("at_home"),
         "row_bytes",
         F.lit(False).alias("exhaustive"),
+        F.col("node").alias("component"),
     )
 
 
-def _unsettled_cells(members: DataFrame, components: DataFrame, n_probes: int) -> DataFrame:
+def _unsettled_cells(members: DataFrame, n_probes: int) -> DataFrame:
     """The members of the cells that have ``strays``. About ``n_probes`` of those, and at least one, are probes."""
-    labelled = members.join(components, "node", "left").withColumns(
-        {"component": F.coalesce("component", "node"), "draw": _draw("node")}
-    )
+    labelled = members.withColumn("draw", _draw("node"))
     shares = labelled.groupBy("cell", "component").agg(
         F.count("*").alias("members"),
         F.min("draw").alias("draw"),
@@ -141,7 +144,7 @@ def _unsettled_cells(members: DataFrame, components: DataFrame, n_probes: int) -
     drawn = (F.col("draw") * F.col("strays") < n_probes) | (F.col("draw") == F.col("sure_draw"))
     unsettled = lookup(labelled, cells.where((F.col("strays") > 0) & F.col("inhabited")), "cell")
     is_probe = ((F.col("component") != F.col("largest")) & drawn).alias("is_probe")
-    return unsettled.select(*members.columns, "component", "members", "strays", "block_rows", is_probe)
+    return unsettled.select(*members.columns, "members", "strays", "block_rows", is_probe)
 
 
 def _screen(unsettled: DataFrame, nodes: DataFrame, n_probes: int, jaccard: Jaccard) -> DataFrame:
@@ -189,11 +192,17 @@ def _verify(pairs: DataFrame, nodes: DataFrame, jaccard: Jaccard) -> DataFrame:
 
 def _remaining(unsettled: DataFrame, misled: DataFrame, n_probes: int, folder: Location) -> DataFrame:
     """The members for the next wave. A probe leaves, unless it was ``misled`` and has to be exhaustive."""
-    marked = unsettled.join(misled.withColumn("misled", F.lit(True)), "node", "left")
-    repeats = F.col("is_probe") & F.isnotnull("misled")
-    open_cells = store(marked.where(repeats | (F.col("strays") > n_probes)).select("cell").distinct(), folder)
-    staying = marked.where(~F.col("is_probe") | repeats).withColumn("exhaustive", F.col("exhaustive") | repeats)
-    return store(staying.join(open_cells, "cell", "left_semi"), folder)
+    repeating = lookup(unsettled.where("is_probe"), misled.distinct(), "node", "left_semi")
+    repeating = store(repeating.withColumn("exhaustive", F.lit(True)), folder)
+    crowded = unsettled.where(F.col("strays") > n_probes)
+    open_cells = store(crowded.unionByName(repeating).select("cell").distinct(), folder)
+    return unsettled.where(~F.col("is_probe")).join(open_cells, "cell", "left_semi").unionByName(repeating)
+
+
+def _relabelled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members with the ``component`` that they are in by now."""
+    labelled = members.drop("component").join(components, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _draw(node: str) -> Column:

@@ -1,8 +1,10 @@
 import random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
+from ridelake.llm import linking
 from ridelake.llm.line_dedup import MinHash, deduplicate_lines, drop_duplicate_lines
 from ridelake.llm.queries import deduplicated_lines, read_corpus_table
 from tests.llm.support import assert_clashing_columns_kept, components, corpus, prose, table, with_clashing_columns
@@ -40,6 +42,25 @@ def test_result_equals_comparing_all_lines(spark):
     assert_same_rows(deduplicate_lines(corpus(spark, rows)), by_all_pairs(rows))
 
 
+def test_a_group_of_near_copies_is_labelled_once_per_wave(spark):
+    chance = random.Random(2)
+
+    def near_copy() -> str:
+        words = prose("common", 40).split()
+        for place in chance.sample(range(len(words)), chance.choice([1, 1, 6])):
+            words[place] = str(chance.randrange(10**6))
+        return " ".join(words)
+
+    rows = [(doc_id, near_copy()) for doc_id in range(300)]
+    with (
+        patch.object(linking, "store", wraps=linking.store) as steps,
+        patch.object(linking, "_screen", wraps=linking._screen) as waves,
+    ):
+        assert_same_rows(deduplicate_lines(corpus(spark, rows)), by_all_pairs(rows))
+    plans = "".join(call.args[0]._jdf.queryExecution().analyzed().toString() for call in steps.call_args_list)
+    assert plans.count("Join LeftOuter") == waves.call_count > 1
+
+
 def test_banding_has_high_recall_at_the_threshold_and_proposes_no_strangers():
     minhash, lines = MinHash(), [prose(seed, 30).replace(" ", "_")[:104] for seed in range(3000)]
     shortened = [line[:84] for line in lines]
