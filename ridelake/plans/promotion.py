@@ -35,8 +35,11 @@ def promote(
 
 def bronze_sizes(warehouse: Warehouse) -> DataFrame:
     """Per bronze table, its ``row_count`` and ``distinct_rows`` as they are now."""
-    sizes = (bag_size(warehouse.read(BRONZE, name)).withColumn("table_name", F.lit(name)) for name in BRONZE_SCHEMAS)
-    return materialize(union_all(sizes))
+
+    def size(name: str) -> DataFrame:
+        return bag_size(warehouse.read(BRONZE, name)).withColumn("table_name", F.lit(name))
+
+    return materialize(union_all(for_each(warehouse.spark, size, BRONZE_SCHEMAS)))
 
 
 def promotion_report(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.functions.months import month_partition
-from ridelake.session import file_stream_options
+from ridelake.session import file_stream_options, rows_per_task
 from ridelake.sources.location import Location, OwnFolder
 
 _PARTITION, _BATCH = "calendar_month", "append_batch"
@@ -213,6 +213,8 @@ class Table:
             by_month = rows.withColumn(_PARTITION, month_partition(by_month_of)).hint("rebalance", _PARTITION)
             writer = by_month.write.partitionBy([name for name in (_BATCH, _PARTITION) if name in by_month.columns])
             writer = writer.option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
+        # No reader can split a row group, so these are kept well below what one task may take.
+        writer = writer.option("parquet.block.row.count.limit", max(rows_per_task(rows.sparkSession) // 2, 1))
         writer.parquet(self.location.path, mode=mode)
 
     def _scan(self, schema: StructType | None, recursive: bool) -> DataFrame:
