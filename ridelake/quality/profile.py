@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, IntegralType, StructField
 from ridelake.functions.measures import or_zero, sum_or_zero
 from ridelake.functions.text import decimal_number, iso_date, whole_number
 from ridelake.operators.bags import count_copies, union_all
+from ridelake.operators.task_sizes import in_bounded_tasks
 from ridelake.schemas import BUCKETS, BUSINESS_KEYS, LINEAGE, PASSENGER_TARGETS, RATING_TARGETS, SUMMARY
 
 # The text columns that the marts read as dates or numbers, and how.
@@ -32,7 +33,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is scanned once and unpivoted, and equal values are counted before the one large
     shuffle. Integers and dates are compared as numbers and all else as text; ties for the most
-    frequent value go to the smallest. Statistics that the caller doesn't select aren't computed.
+    frequent value go to the smallest. Large tables are profiled at once, in tasks of bounded size.
     """
     columns = [(name, ordinal, field) for name, rows in tables.items() for ordinal, field in enumerate(rows.schema, 1)]
     cells = union_all(
@@ -63,7 +64,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         [(i, name, f.name, ordinal, f.dataType == DateType()) for i, (name, ordinal, f) in enumerate(columns)],
         "column_id int, table_name string, column_name string, ordinal int, is_date boolean",
     )
-    return described.join(statistics, "column_id", "left").select(
+    return described.join(in_bounded_tasks(statistics, *tables.values()), "column_id", "left").select(
         "table_name",
         "column_name",
         "ordinal",

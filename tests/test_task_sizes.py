@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.bags import bag_size
+from ridelake.quality.profile import profile_columns
 from ridelake.schemas import BRONZE
 from tests.support import assert_same_rows, data_files, settings
 
@@ -61,3 +62,8 @@ def test_a_stored_file_can_be_split_between_tasks(spark, warehouse):
     table.append(spark.range(10 * TASK_ROWS, numPartitions=1))
     [footer] = (pq.read_metadata(f"{table.location.path}/{file}") for file in data_files(table))
     assert max(footer.row_group(group).num_rows for group in range(footer.num_row_groups)) <= TASK_ROWS
+
+
+def test_columns_are_profiled_in_bounded_tasks(stored, n_rows):
+    profile = profile_columns({"numbers": stored}).select("row_count", "distinct_count", "top_value", "top_count")
+    assert_same_rows(profile, [(n_rows, n_rows - 1, "1", 2)])
