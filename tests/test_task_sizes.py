@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.bags import bag_size
+from ridelake.plans.promotion import compare_environments
 from ridelake.quality.profile import profile_columns
 from ridelake.schemas import BRONZE
 from tests.support import assert_same_rows, data_files, settings
@@ -67,3 +68,7 @@ def test_a_stored_file_can_be_split_between_tasks(spark, warehouse):
 def test_columns_are_profiled_in_bounded_tasks(stored, n_rows):
     profile = profile_columns({"numbers": stored}).select("row_count", "distinct_count", "top_value", "top_count")
     assert_same_rows(profile, [(n_rows, n_rows - 1, "1", 2)])
+
+
+def test_environments_are_compared_in_bounded_tasks(stored):
+    assert_same_rows(compare_environments(stored, stored.replace(2, 1)), [(1, 2, 3), (2, 1, 0)])
