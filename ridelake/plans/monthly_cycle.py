@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 
-from ridelake.concurrency import together
 from ridelake.environment import Environment
 from ridelake.ingest.loader import FileLoader
 from ridelake.quality.checks import QualityError, enforce, validate
@@ -28,7 +27,11 @@ def run_monthly_cycle(environment: Environment, run: Run) -> None:
     try:
         FileLoader(warehouse, environment.stage, run).load()
     finally:
-        together(warehouse.spark, lambda: refresh(warehouse), lambda: _report_quality(warehouse, checks, run))
+        # Run beside the checks, the refresh would take on their small tasks and write small files.
+        try:
+            refresh(warehouse)
+        finally:
+            _report_quality(warehouse, checks, run)
 
 
 def refresh(warehouse: Warehouse) -> None:

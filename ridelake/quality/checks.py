@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.months import month_key, month_start
 from ridelake.operators.bags import union_all
+from ridelake.operators.task_sizes import in_bounded_tasks
 from ridelake.quality.rules import COUNT, NULL, UNIQUE, Check, RuleError
 from ridelake.schemas import LAYERS
 from ridelake.sources.warehouse import Warehouse
@@ -35,7 +36,8 @@ def check_table(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The report rows for checks of one table."""
     require_columns(rows, checks)
     measures = {NULL: null_count, UNIQUE: duplicate_count, COUNT: lambda _: F.count("*")}
-    return report(rows, {check: measures[check.kind](check.column) for check in checks})
+    results = report(rows, {check: measures[check.kind](check.column) for check in checks})
+    return in_bounded_tasks(results, rows) if any(check.kind == UNIQUE for check in checks) else results
 
 
 def report(rows: DataFrame, observed: Mapping[Check, Column]) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.bags import bag_size
 from ridelake.plans.promotion import compare_environments
+from ridelake.quality.checks import check_table
 from ridelake.quality.profile import profile_columns
+from ridelake.quality.rules import UNIQUE, Check
 from ridelake.schemas import BRONZE
 from tests.support import assert_same_rows, data_files, settings
 
@@ -72,3 +74,7 @@ def test_columns_are_profiled_in_bounded_tasks(stored, n_rows):
 
 def test_environments_are_compared_in_bounded_tasks(stored):
     assert_same_rows(compare_environments(stored, stored.replace(2, 1)), [(1, 2, 3), (2, 1, 0)])
+
+
+def test_uniqueness_is_checked_in_bounded_tasks(stored):
+    assert_same_rows(check_table(stored, [Check(UNIQUE, "numbers", "id")]).select("observed", "passed"), [(1, False)])
