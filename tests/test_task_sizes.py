@@ -1,18 +1,23 @@
 """Aggregates with a group per row take a bounded number of rows per task, however many there are per core."""
 
-from datetime import date
+from datetime import date, datetime
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.ingest.replication import register_tables, replicate_tables, replication_report
 from ridelake.operators.bags import bag_size
 from ridelake.plans.promotion import compare_environments
 from ridelake.quality.checks import check_table
 from ridelake.quality.profile import profile_columns
 from ridelake.quality.rules import UNIQUE, Check
-from ridelake.schemas import BRONZE
+from ridelake.run import Run
+from ridelake.schemas import AUDIT_SCHEMAS, BRONZE, TABLE_CONTROL
+from ridelake.sources.table import Table
 from tests.support import assert_same_rows, data_files, settings
 
 TASK_ROWS = 100
@@ -78,3 +83,14 @@ def test_environments_are_compared_in_bounded_tasks(stored):
 
 def test_uniqueness_is_checked_in_bounded_tasks(stored):
     assert_same_rows(check_table(stored, [Check(UNIQUE, "numbers", "id")]).select("observed", "passed"), [(1, False)])
+
+
+@pytest.mark.parametrize("source_type", ["CATALOG"])
+def test_a_replicated_table_is_measured_in_bounded_tasks(spark, warehouse, numbers, n_rows, source_type):
+    sources, targets = {source_type: {"ops": SimpleNamespace(read=lambda *_: numbers)}}, {"dwh": warehouse}
+    copy = (source_type, "ops", BRONZE, "numbers", "dwh", BRONZE, "numbers")
+    register_tables(warehouse, spark.createDataFrame([copy], AUDIT_SCHEMAS[TABLE_CONTROL][:7]))
+    replicate_tables(warehouse, sources, targets, Run("copier", datetime(2025, 4, 15, 2)))
+    with patch.object(Table, "read_as_stored", lambda table: guarded(table.read())):
+        report = replication_report(warehouse, targets)
+    assert_same_rows(report.select("target_rows", "target_distinct_rows"), [(n_rows, n_rows - 1)])
