@@ -85,7 +85,7 @@ def test_uniqueness_is_checked_in_bounded_tasks(stored):
     assert_same_rows(check_table(stored, [Check(UNIQUE, "numbers", "id")]).select("observed", "passed"), [(1, False)])
 
 
-@pytest.mark.parametrize("source_type", ["CATALOG"])
+@pytest.mark.parametrize("source_type", ["CATALOG", "FILES"])
 def test_a_replicated_table_is_measured_in_bounded_tasks(spark, warehouse, numbers, n_rows, source_type):
     sources, targets = {source_type: {"ops": SimpleNamespace(read=lambda *_: numbers)}}, {"dwh": warehouse}
     copy = (source_type, "ops", BRONZE, "numbers", "dwh", BRONZE, "numbers")
