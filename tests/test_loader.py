@@ -71,6 +71,21 @@ def committing_to(name: str):
     return stopping(Table, "commit", lambda table, *_: table.location.path.endswith(name))
 
 
+def test_many_small_files_share_few_tasks_in_a_default_session(spark, loader):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        deliver(loader, f"targets/{number}.csv", b"month,city,trips\n2025-01-01,C%d,7" % number)
+    with (
+        settings(spark, {"spark.sql.files.openCostInBytes": "4m"}),
+        patch.object(FileLoader, "_store", autospec=True, side_effect=FileLoader._store) as store,
+    ):
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        loader.load()
+    *_, parsed, _ = store.call_args.args
+    assert len(parsed.inputFiles()) <= cores + 1
+    assert loader.warehouse.read(BRONZE, TRIP_TARGETS).select("city_id").distinct().count() == 100 * cores
+
+
 def test_each_file_binds_to_its_own_header(loader):
     deliver(loader, "cities/a.csv", b'\xef\xbb\xbfcity_id,city_name\r\nA, "x, ""y"" " \r\n\r\nB,C\xf4te\r\nC\r\nD,""')
     deliver(loader, "cities/b.csv", b' "CITY_NAME" ,note,City_Id\n Elm ,n,E\n')
